@@ -1,0 +1,36 @@
+"""What the streaming jobs share."""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from isohyet.operators.partitions import distinct_dates
+from isohyet.sources.lake import Lake
+from isohyet.sources.table import Table
+
+
+def start_job(
+    lake: Lake, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], interval: str | None
+) -> StreamingQuery:
+    """Start a job where it left off. It runs every ``interval``, or without one until the present input is done.
+
+    The offsets lie in the lake, because they and the job's tables are valid only together.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{lake.root}/streams/{name}/checkpoint").start()
+
+
+def fold_batch(table: Table, partial: DataFrame, combine: Sequence[Column], batch_id: int) -> list[date]:
+    """Combine a micro-batch's aggregates with the stored ones of the same keys, and return the dates concerned.
+
+    The table notes the batch's number in the same step, so a batch that is replayed after a stop counts once.
+    """
+    dates = distinct_dates(partial, table.dated_by)
+    if dates and batch_id > table.version().notes.get("batch_id", -1):
+        table.rewrite(
+            dates, lambda stored: stored.unionByName(partial).groupBy(*table.keys).agg(*combine), batch_id=batch_id
+        )
+    return dates
