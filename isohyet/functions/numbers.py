@@ -25,16 +25,22 @@ def floor_div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
 
 
-def round_decimal(value: Column, places: int) -> Column:
-    """Round as a database's exact numbers do: to 15 significant digits first, then halves away from zero.
+def round_decimal_sql(value: str, places: int) -> str:
+    """SQL that rounds as a database's exact numbers do: to 15 significant digits first, then halves away from zero.
 
     The first step absorbs the noise of floating-point sums, so 2.6749999999999994 gives 2.68 in whatever order its
     terms were added. NaN, infinities and values too large to have decimals pass through.
     """
-    decimal = F.format_string("%.14e", value).try_cast("decimal(38,18)")
-    return F.coalesce(F.round(decimal, places).cast("double"), value)
-
-
-def round_decimal_sql(value: str, places: int) -> str:
-    """``round_decimal`` as SQL text, for views."""
-    return f"coalesce(double(round(try_cast(format_string('%.14e', {value}) AS decimal(38,18)), {places})), {value})"
+    text = f"format_string('%.16e', {value})"
+    digits = f"bround(try_cast(split_part({text}, 'e', 1) AS decimal(18,16)), 14)"
+    decimal = f"try_cast(concat({digits}, 'e', split_part({text}, 'e', 2)) AS decimal(38,18))"
+    scaled = f"({value}) * 1e{places}"
+    # Going through text is slow, and matters only close to a half. Adding zero turns -0.0 into 0.0.
+    return f"""CASE WHEN abs({scaled}) < 1e9 AND abs({scaled} - rint({scaled})) < 0.499
+                    THEN rint({scaled}) / 1e{places} + 0
+                    ELSE coalesce(double(round({decimal}, {places})), {value}) END"""
+
+
+def round_decimal(value: str, places: int) -> Column:
+    """The SQL expression ``value``, rounded by ``round_decimal_sql``. Tables and SQL views thus share one rule."""
+    return F.expr(round_decimal_sql(value, places))

@@ -122,7 +122,7 @@ def heatwave_periods(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> D
         hot_days(daily, thresholds),
         thresholds.heatwave_days,
         peak_temp_c=F.max("avg_temp_c"),
-        mean_temp_c=round_decimal(F.avg("avg_temp_c"), 2),
+        mean_temp_c=round_decimal("avg(avg_temp_c)", 2),
     )
 
 

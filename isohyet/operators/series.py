@@ -25,21 +25,29 @@ def _within_day() -> WindowSpec:
 
 
 def resample_hourly(observations: DataFrame) -> DataFrame:
-    """One row per location and clock hour. The weather code is the most frequent one, the greatest on a tie."""
+    """One row per location and clock hour. The weather code is the most frequent one, the greatest on a tie.
+
+    Readings are summed per code first. Unlike ``mode``, that keeps both steps in plain hash aggregation.
+    """
     means = ["temperature_c", "humidity_pct", "pressure_hpa", "wind_speed_kmh"]
-    # A deterministic mode takes the least value on a tie, so it is taken of the codes in reverse order.
-    usual_code = F.bitwise_not(F.mode(F.bitwise_not("weather_code"), deterministic=True))
-    return (
+    mergeable = [F.sum("precipitation_mm").alias("precipitation_mm"), F.max("wind_gusts_kmh").alias("wind_gusts_kmh")]
+    codes = (
         without_nan(observations)
-        .groupBy("location_id", hour_start("timestamp").alias("hour_start"))
+        .groupBy("location_id", hour_start("timestamp").alias("hour_start"), "weather_code")
         .agg(
             F.count("*").alias("readings"),
-            *[F.avg(name).alias(name) for name in means],
-            F.sum("precipitation_mm").alias("precipitation_mm"),
-            F.max("wind_gusts_kmh").alias("wind_gusts_kmh"),
-            usual_code.alias("weather_code"),
+            *[F.sum(name).alias(f"sum_{name}") for name in means],
+            *[F.count(name).alias(f"count_{name}") for name in means],
+            *mergeable,
         )
     )
+    frequency_then_code = F.col("readings") * 2**32 + F.col("weather_code")
+    return codes.groupBy("location_id", "hour_start").agg(
+        F.sum("readings").alias("readings"),
+        *[F.try_divide(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in means],
+        *mergeable,
+        F.max_by("weather_code", frequency_then_code).alias("weather_code"),
+    )
 
 
 def observation_gaps(observations: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def _days(condition: Column) -> Column:
 def climate_volatility(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """How far temperatures swung at each location in each month, and how many days were extreme."""
     return daily.groupBy("location_id", "location_name", F.trunc("date", "month").alias("month")).agg(
-        round_decimal(F.stddev_samp("avg_temp_c"), 3).alias("stddev_temp_c"),
-        round_decimal(F.max("max_temp_c") - F.min("min_temp_c"), 2).alias("temp_range_c"),
+        round_decimal("stddev_samp(avg_temp_c)", 3).alias("stddev_temp_c"),
+        round_decimal("max(max_temp_c) - min(min_temp_c)", 2).alias("temp_range_c"),
         _days(F.col("max_temp_c") > thresholds.heat_c).alias("extreme_heat_days"),
         _days(F.col("min_temp_c") < thresholds.cold_c).alias("extreme_cold_days"),
         _days(F.col("total_precip_mm") >= thresholds.heavy_rain_day_mm).alias("heavy_rain_days"),
@@ -97,11 +97,11 @@ def climate_volatility(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) ->
 def city_comparison(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """Each location's yearly profile. ``heatwave_days`` counts days by their highest reading, and needs no run."""
     return daily.groupBy("location_id", "location_name", "country", F.year("date").alias("year")).agg(
-        round_decimal(F.avg("avg_temp_c"), 2).alias("avg_temp_c"),
-        round_decimal(F.sum("total_precip_mm"), 1).alias("total_precip_mm"),
-        round_decimal(F.max("max_temp_c"), 2).alias("max_temp_c"),
-        round_decimal(F.min("min_temp_c"), 2).alias("min_temp_c"),
-        round_decimal(F.stddev_samp("avg_temp_c"), 3).alias("stddev_temp_c"),
+        round_decimal("avg(avg_temp_c)", 2).alias("avg_temp_c"),
+        round_decimal("sum(total_precip_mm)", 1).alias("total_precip_mm"),
+        round_decimal("max(max_temp_c)", 2).alias("max_temp_c"),
+        round_decimal("min(min_temp_c)", 2).alias("min_temp_c"),
+        round_decimal("stddev_samp(avg_temp_c)", 3).alias("stddev_temp_c"),
         _days(F.col("max_temp_c") > thresholds.heat_c).alias("heatwave_days"),
         _days(F.col("total_precip_mm") >= thresholds.heavy_rain_day_mm).alias("heavy_rain_days"),
     )
@@ -134,12 +134,12 @@ def location_stats(observations: DataFrame, locations: DataFrame, missing: Missi
             F.min("timestamp").alias("first_record"),
             F.max("timestamp").alias("last_record"),
             F.count("*").alias("total_hours"),
-            round_decimal(F.avg("temperature_c"), 2).alias("mean_temp_c"),
-            round_decimal(F.stddev_samp("temperature_c"), 2).alias("stddev_temp_c"),
-            round_decimal(F.min("temperature_c"), 2).alias("record_low_c"),
-            round_decimal(F.max("temperature_c"), 2).alias("record_high_c"),
-            round_decimal(F.sum("precipitation_mm"), 1).alias("total_precip_mm"),
-            round_decimal(F.max("wind_gusts_kmh"), 1).alias("record_gust_kmh"),
+            round_decimal("avg(temperature_c)", 2).alias("mean_temp_c"),
+            round_decimal("stddev_samp(temperature_c)", 2).alias("stddev_temp_c"),
+            round_decimal("min(temperature_c)", 2).alias("record_low_c"),
+            round_decimal("max(temperature_c)", 2).alias("record_high_c"),
+            round_decimal("sum(precipitation_mm)", 1).alias("total_precip_mm"),
+            round_decimal("max(wind_gusts_kmh)", 1).alias("record_gust_kmh"),
         )
     )
     return with_location(stats, locations).drop("timezone")

@@ -9,7 +9,7 @@ from isohyet.plans.prepare import prepare_documents
 from isohyet.plans.run import Run, StageReport
 from isohyet.plans.serve import refresh_serve_layer
 from isohyet.schemas import PAIR
-from isohyet.session import materialize
+from isohyet.session import materialize, on_all_cores
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
 from isohyet.variables import Variable
@@ -39,7 +39,7 @@ def promote_variable(lake: Lake, variable: Variable) -> Lake:
     unreadable; no other rule applies. The files of other batches stay as they are and show null in the new columns.
     """
     wider = lake.with_variables([*lake.variables, variable])
-    assessed = assess_documents(wider.bronze.read().select(*PAIR, "body"), wider.variables)
+    assessed = assess_documents(on_all_cores(wider.bronze.read().select(*PAIR, "body")), wider.variables)
     readable = materialize(assessed.where(F.isnotnull("kept")))
     rows = silver_rows(readable, wider.variables).where("timestamp IS NOT NULL")
     wider.silver.replace(distinct_dates(readable), readable.select(*PAIR), rows)

@@ -10,7 +10,7 @@ from isohyet.operators.partitions import unprepared
 from isohyet.operators.readings import range_violations
 from isohyet.plans.run import Gate, Run, StageReport, issues_of, tally_by_date
 from isohyet.schemas import PAIR
-from isohyet.session import concurrently, materialize
+from isohyet.session import concurrently, materialize, on_all_cores
 
 
 def prepare_documents(run: Run, stage: str, documents: DataFrame) -> StageReport:
@@ -32,20 +32,20 @@ def prepare_documents(run: Run, stage: str, documents: DataFrame) -> StageReport
     return StageReport(accepted.select(*PAIR), tallies, issues)
 
 
-def prepare(run: Run, bronze: Gate | None = None, *, reprocess: bool = False) -> StageReport:
+def prepare(run: Run, verified: Gate | None = None, *, reprocess: bool = False) -> StageReport:
     """Turn the targets' documents into Silver for every date that is complete in Bronze, and verify Silver.
 
-    Pairs that Silver has already are skipped unless ``reprocess`` is set. ``bronze`` is the gate of a collection that
-    has just ended; without it, Bronze is verified first.
+    Pairs that Silver has already are skipped unless ``reprocess`` is set. ``verified`` is the gate of a collection
+    that has just ended; without it, Bronze is verified first.
     """
     lake = run.lake
-    bronze = bronze or run.verify("bronze", run.dates)
-    documents = run.of_targets(lake.bronze.read(bronze.ready))
+    bronze = verified or run.verify("bronze", run.dates)
+    documents = run.of_targets(on_all_cores(lake.bronze.read(bronze.ready)))
     if not reprocess:
         documents = unprepared(documents, lake.silver.read(bronze.ready))
     report = prepare_documents(run, "prepare", documents)
-    silver = run.verify("silver", bronze.ready)
+    gates = [bronze, run.verify("silver", bronze.ready)]
     issues = report.issues
-    if bronze.blocked or silver.blocked:
-        issues = issues.union(run.record_issues("prepare", bronze.issues(), silver.issues()))
-    return run.finish("prepare", replace(report, issues=issues, gates=[bronze, silver]))
+    if shortfalls := [gate.issues() for gate in gates if gate.blocked and gate is not verified]:
+        issues = issues.union(run.record_issues("prepare", *shortfalls))
+    return run.finish("prepare", replace(report, issues=issues, gates=gates))

@@ -20,6 +20,9 @@ from isohyet.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
+# Comma-separated location ids, a DataFrame with location_id, or None for the whole catalog.
+Targets = str | DataFrame | None
+
 
 class Tally(NamedTuple):
     batches: int = 0
@@ -85,6 +88,7 @@ class Run:
     lake: Lake
     targets: DataFrame
     target_count: int
+    whole_catalog: bool
     dates: Sequence[date] | None
     run_id: str
     started_at: datetime
@@ -128,11 +132,11 @@ def date_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def select_targets(catalog: DataFrame, target_ids: str | None) -> DataFrame:
-    """The catalog rows named in a comma-separated list. Blank and unknown items are dropped; no list means all."""
-    if target_ids is None:
-        return catalog
-    return catalog.where(F.col("location_id").isin(sorted({item.strip() for item in target_ids.split(",")} - {""})))
+def select_targets(catalog: DataFrame, targets: Targets) -> DataFrame:
+    """The catalog rows of the targets. Blank and unknown items of a list are dropped."""
+    if isinstance(targets, str):
+        return catalog.where(F.col("location_id").isin(sorted({item.strip() for item in targets.split(",")} - {""})))
+    return catalog if targets is None else catalog.join(targets, "location_id", "left_semi")
 
 
 def start_run(
@@ -141,7 +145,7 @@ def start_run(
     *,
     logical_time: datetime | None = None,
     dates: Iterable[date] | None = None,
-    target_ids: str | None = None,
+    targets: Targets = None,
     run_id: str | None = None,
     now: datetime | None = None,
 ) -> Run:
@@ -151,7 +155,14 @@ def start_run(
     if logical_time is not None:
         dates = [business_date_of(logical_time)]
     started_at = as_utc(now or datetime.now(UTC))
-    targets = select_targets(catalog.select(*LOCATIONS), target_ids)
-    _, target_count = concurrently(lake.spark, lambda: enforce_location_rules(targets), targets.count)
-    run_id = run_id or f"run_{as_utc(logical_time or started_at):%Y%m%dT%H%M%S}"
-    return Run(lake, targets, target_count, None if dates is None else sorted(set(dates)), run_id, started_at)
+    locations = select_targets(catalog.select(*LOCATIONS), targets)
+    _, target_count = concurrently(lake.spark, lambda: enforce_location_rules(locations), locations.count)
+    return Run(
+        lake=lake,
+        targets=locations,
+        target_count=target_count,
+        whole_catalog=targets is None,
+        dates=None if dates is None else sorted(set(dates)),
+        run_id=run_id or f"run_{as_utc(logical_time or started_at):%Y%m%dT%H%M%S}",
+        started_at=started_at,
+    )

@@ -42,15 +42,15 @@ def refresh_days(
 def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune: bool = False) -> None:
     """Bring the daily summary up to date, and from it the monthly summary and the four derived tables.
 
-    Each table notes the versions of fact and dimension that it was built from. If ``change`` is all that has happened
-    since, only its days, months and years are redone. Otherwise, such as after a stop, everything is.
+    Each table notes the rules, and the versions of fact and dimension, that it was built from. If ``change`` is all
+    that has happened since, only its days, months and years are redone. Otherwise, such as after a stop, everything is.
 
     Derived tables are upserted, so an event that a correction has undone stays in them. ``prune`` rebuilds them.
     """
-    locations_version = lake.locations.version().number
-    notes = {"built_from": [lake.observations.version().number, locations_version]}
-    built_from = [table.version().notes.get("built_from") for table in (lake.summaries | lake.derived_tables).values()]
-    in_part = change and not prune and all(sources == [change.since, locations_version] for sources in built_from)
+    inputs = {"locations": lake.locations.version().number, "rules": f"{lake.thresholds}, missing={lake.missing}"}
+    notes = {"fact": lake.observations.version().number, **inputs}
+    tables = (lake.summaries | lake.derived_tables).values()
+    in_part = change and not prune and all(t.version().notes == {"fact": change.since, **inputs} for t in tables)
     dates = change.dates if in_part else None
     if in_part and not dates:
         return

@@ -15,9 +15,9 @@ from isohyet.findings import refuse
 from isohyet.plans.collect import collect
 from isohyet.plans.prepare import prepare
 from isohyet.plans.publish import publish
-from isohyet.plans.run import Run, StageReport, Tally, date_range, start_run
+from isohyet.plans.run import Run, StageReport, Tally, Targets, date_range, start_run
 from isohyet.schemas import PAIR, PROGRESS, ddl
-from isohyet.session import no_rows
+from isohyet.session import materialize, no_rows
 from isohyet.sources.archive import Archive
 from isohyet.sources.lake import Lake
 
@@ -75,17 +75,17 @@ def run_all_stages(run: Run, archive: Archive) -> RunReport:
 
 
 def daily_run(
-    lake: Lake, catalog: DataFrame, archive: Archive, logical_time: datetime, target_ids: str | None = None
+    lake: Lake, catalog: DataFrame, archive: Archive, logical_time: datetime, targets: Targets = None
 ) -> RunReport:
     """Take the day before a logical time from the archive to Gold."""
-    return run_all_stages(start_run(lake, catalog, logical_time=logical_time, target_ids=target_ids), archive)
+    return run_all_stages(start_run(lake, catalog, logical_time=logical_time, targets=targets), archive)
 
 
 def backfill(
-    lake: Lake, catalog: DataFrame, archive: Archive, first: date, last: date, target_ids: str | None = None
+    lake: Lake, catalog: DataFrame, archive: Archive, first: date, last: date, targets: Targets = None
 ) -> RunReport:
     """Take the business dates from ``first`` to ``last``, both included, from the archive to Gold."""
-    return run_all_stages(start_run(lake, catalog, dates=date_range(first, last), target_ids=target_ids), archive)
+    return run_all_stages(start_run(lake, catalog, dates=date_range(first, last), targets=targets), archive)
 
 
 def resume(run: Run) -> RunReport:
@@ -103,4 +103,5 @@ def onboard_new_locations(lake: Lake, catalog: DataFrame) -> RunReport:
 
     They alone are the targets, so other locations neither hold a date back nor change.
     """
-    return resume(start_run(lake, catalog.join(lake.locations.read(), "location_id", "left_anti")))
+    newcomers = materialize(catalog.select("location_id").join(lake.locations.read(), "location_id", "left_anti"))
+    return resume(start_run(lake, catalog, targets=newcomers))

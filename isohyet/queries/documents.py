@@ -6,7 +6,7 @@ from isohyet.findings import warn_of
 from isohyet.operators import documents
 from isohyet.queries.workspace import lake_with
 from isohyet.schemas import PAIR
-from isohyet.session import materialize
+from isohyet.session import materialize, on_all_cores
 from isohyet.sources.archive import replay_calls
 from isohyet.sources.inputs import read_table, read_tables
 
@@ -60,7 +60,7 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload would reach Gold, or which rule stops it."""
-    assessed = documents.assess_documents(_uploads(spark, data_dir))
+    assessed = documents.assess_documents(on_all_cores(_uploads(spark, data_dir)))
     return assessed.select("upload_id", *PAIR, "verdict", "raw_rows", "kept_rows")
 
 
@@ -71,4 +71,4 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every upload that tell a revised response from a repeated one."""
-    return documents.fingerprint_uploads(_uploads(spark, data_dir))
+    return documents.fingerprint_uploads(on_all_cores(_uploads(spark, data_dir)))

@@ -105,5 +105,5 @@ def calendar_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's imperial measures at the precision at which they are usually reported."""
     places = {"temperature_f": 1, "wind_speed_mph": 1, "pressure_inhg": 2, "precipitation_in": 3}
-    rounded = [numbers.round_decimal(F.col(name), decimals).alias(name) for name, decimals in places.items()]
+    rounded = [numbers.round_decimal(name, decimals).alias(name) for name, decimals in places.items()]
     return without_nan(read_table(spark, data_dir, "hourly_observations")).select(*OBSERVATION_KEY, *rounded)

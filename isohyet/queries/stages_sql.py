@@ -17,10 +17,11 @@ from isohyet.queries.shared_sql import (
 )
 
 _COLLECTED = f"""{FETCHES}, collected AS (
-    SELECT *, response_id AS upload_id FROM fetches JOIN location_catalog USING (location_id) WHERE succeeded
+    SELECT * REPLACE ('{{"response":' || body || '}}' AS body), response_id AS upload_id
+    FROM fetches JOIN location_catalog USING (location_id) WHERE succeeded
 )"""
 
-_NO_SILVER = f"silver AS (SELECT {PAIR} FROM (SELECT '' AS location_id, current_date AS business_date) WHERE false)"
+_NO_SILVER = "silver AS (SELECT NULL::VARCHAR AS location_id, NULL::DATE AS business_date WHERE false)"
 
 
 def _prepare(bronze: str, targets: str = "location_catalog") -> str:
@@ -44,8 +45,8 @@ _BRONZE_PAIRS = f"(SELECT {PAIR} FROM collected UNION SELECT {PAIR} FROM bronze_
 COLLECT_WEATHER = f"""WITH {_COLLECTED}
 SELECT {PAIR}, name AS location_name, latitude, longitude, 'climate_hourly_weather' AS dataset, 'replay' AS run_id,
        {utc("requested_at")} AS fetched_at,
-       CASE WHEN json_type(body, '$.hourly.time') = 'ARRAY'
-            THEN json_array_length(body, '$.hourly.time')::INT END AS readings,
+       CASE WHEN json_type(body, '$.response.hourly.time') = 'ARRAY'
+            THEN json_array_length(body, '$.response.hourly.time')::INT END AS readings,
        business_date IN {complete_dates(_BRONZE_PAIRS)} AS date_ready
 FROM collected"""
 

@@ -25,9 +25,12 @@ STREAM_DATE_READINESS = f"""WITH arrivals AS (
     SELECT {PAIR}, {utc("min(uploaded_at)")} AS arrived_at
     FROM bronze_documents SEMI JOIN location_catalog USING (location_id) GROUP BY ALL
 )
-SELECT business_date, (SELECT count(*) FROM location_catalog) AS expected, arrived, arrived = expected AS ready,
-       CASE WHEN ready THEN last_arrival END AS ready_at
-FROM (SELECT business_date, count(*) AS arrived, max(arrived_at) AS last_arrival FROM arrivals GROUP BY ALL)"""
+SELECT business_date, expected, arrived, arrived = expected AS ready, CASE WHEN ready THEN last_arrival END AS ready_at
+FROM (
+    SELECT business_date, (SELECT count(*) FROM location_catalog) AS expected, count(*) AS arrived,
+           max(arrived_at) AS last_arrival
+    FROM arrivals GROUP BY business_date
+)"""
 
 STREAM_EXTREME_ALERTS = f"""WITH {READINGS}, qualifying AS (
     SELECT location_id, timestamp, 'heat' AS kind, temperature_2m AS value FROM readings WHERE temperature_2m > 35

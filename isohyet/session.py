@@ -19,25 +19,18 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Spark offers these two per session only, so they are also set on a session that the caller brings.
-REQUIRED_SETTINGS = {
-    # JSON may repeat a member name; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def session_builder(app_name: str = "isohyet") -> SparkSession.Builder:
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | REQUIRED_SETTINGS)
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
 def configured(spark: SparkSession) -> SparkSession:
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Let JSON repeat a member name, with the last one counting. Spark offers that choice only per session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -73,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to occupy the cluster, ahead of costly work per row. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     columns = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.items())

@@ -6,14 +6,14 @@ removes any data.
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.numbers import round_decimal_sql
 from isohyet.operators.extremes import EVENT_MEASURES, extremes
 from isohyet.operators.missing import missing_as_sql
 from isohyet.schemas import ddl
 from isohyet.sources.lake import Lake
-from isohyet.sources.table import PERIOD, WHOLE, Table
+from isohyet.sources.table import PERIOD, WHOLE, Table, Version
 
 _LAKE_PROPERTY = "isohyet.lake"
 _VERSION_PROPERTY = "isohyet.version"
@@ -57,20 +57,8 @@ def _views(lake: Lake) -> dict[str, str]:
     }
 
 
-def _register_table(lake: Lake, name: str, table: Table) -> None:
-    spark = lake.spark
-    partitioning = f"PARTITIONED BY ({PERIOD} date)" if table.dated_by else ""
-    spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}
-            LOCATION {_quoted(table.empty_folder())}
-            TBLPROPERTIES ('{_LAKE_PROPERTY}' = '{lake.id}', '{_VERSION_PROPERTY}' = '0')"""
-    )
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if properties.get(_LAKE_PROPERTY) != lake.id:
-        raise ValueError(f"{name} exists already and does not belong to this lake")
-    registered, current = table.version(int(properties[_VERSION_PROPERTY])), table.version()
-    if registered.number == current.number:
-        return
+def _repointing(spark: SparkSession, name: str, table: Table, registered: Version, current: Version) -> list[str]:
+    """The ALTER TABLE clauses that take an SQL table from one version to another. After a stop they pick up again."""
 
     def partition(period: str) -> str:
         return "" if period == WHOLE else f"PARTITION ({PERIOD} = '{period}')"
@@ -82,14 +70,34 @@ def _register_table(lake: Lake, name: str, table: Table) -> None:
     if table.dated_by:
         listed = {row[0].removeprefix(f"{PERIOD}=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     moved = {period for period, folder in current.folders.items() if folder != registered.folders.get(period)}
-    changes = [f"{partition(period)} SET {location(period)}" for period in moved & listed]
+    clauses = [f"{partition(period)} SET {location(period)}" for period in moved & listed]
     if added := current.folders.keys() - listed:
-        changes.append("ADD " + " ".join(f"{partition(period)} {location(period)}" for period in added))
+        clauses.append("ADD " + " ".join(f"{partition(period)} {location(period)}" for period in added))
     if emptied := listed - current.folders.keys():
-        changes.append("DROP " + ", ".join(map(partition, emptied)))
-    for change in [*changes, f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{current.number}')"]:
-        spark.sql(f"ALTER TABLE {name} {change}")
-    spark.catalog.refreshTable(name)
+        clauses.append("DROP " + ", ".join(map(partition, emptied)))
+    known_columns = spark.table(name).columns
+    if new_columns := {column: kind for column, kind in table.schema.items() if column not in known_columns}:
+        clauses.append(f"ADD COLUMNS ({ddl(new_columns)})")
+    return clauses
+
+
+def _register_table(lake: Lake, name: str, table: Table) -> None:
+    spark = lake.spark
+    partitioning = f"PARTITIONED BY ({PERIOD} date)" if table.dated_by else ""
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}
+            LOCATION {_quoted(table.empty_folder())}
+            TBLPROPERTIES ('{_LAKE_PROPERTY}' = '{lake.id}', '{_VERSION_PROPERTY}' = '0')"""
+    )
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if properties.get(_LAKE_PROPERTY) != lake.id:
+        raise ValueError(f"{name} exists already and does not belong to this lake")
+    registered, current = table.version(int(properties[_VERSION_PROPERTY])), table.version()
+    if registered.number != current.number:
+        for clause in _repointing(spark, name, table, registered, current):
+            spark.sql(f"ALTER TABLE {name} {clause}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{current.number}')")
+        spark.catalog.refreshTable(name)
 
 
 def register_gold(lake: Lake) -> None:

@@ -1,12 +1,13 @@
 """Carry a stream of Bronze uploads on to Silver and Gold."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from isohyet.functions.times import instant
 from isohyet.operators import merge
 from isohyet.operators.documents import assess_documents, current_documents, silver_rows
 from isohyet.operators.partitions import distinct_dates
@@ -14,7 +15,7 @@ from isohyet.plans.load import FactChange, store_locations
 from isohyet.plans.run import Run, issues_of, start_run
 from isohyet.plans.serve import refresh_serve_layer
 from isohyet.schemas import LOCATION_DAY, PAIR
-from isohyet.session import concurrently, materialize
+from isohyet.session import concurrently, materialize, on_all_cores
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
 from isohyet.streaming.batches import start_job
@@ -84,8 +85,10 @@ class IngestStream:
 
     def _assess(self, uploads: DataFrame) -> DataFrame:
         known = self.catalog.select("location_id", F.lit(True).alias("known"))
-        assessed = assess_documents(uploads.hint("rebalance"), self.lake.variables).join(known, "location_id", "left")
-        return assessed.withColumn("verdict", F.when(F.col("known"), F.col("verdict")).otherwise("unknown_location"))
+        assessed = assess_documents(on_all_cores(uploads), self.lake.variables).join(known, "location_id", "left")
+        is_unlabelled = F.greatest(*[F.isnull(name) for name in (*_UPLOAD, "uploaded_at")])
+        verdict = F.when(is_unlabelled, "unlabelled").when(F.isnull("known"), "unknown_location")
+        return assessed.withColumn("verdict", verdict.otherwise(F.col("verdict")))
 
     def _elect(self, run: Run, before: DataFrame, acceptable: DataFrame) -> DataFrame:
         """The winners of the micro-batch's dates. A date stays published even if the catalog grows."""
@@ -107,7 +110,10 @@ class IngestStream:
         change = FactChange.ahead(lake, stale)
         if not change.dates:
             return
-        of_other_dates = self.winners.read().where(F.col("published") & ~F.col("business_date").isin(dates))
+        start = instant(datetime.combine(change.dates[0], time.min))
+        end = instant(datetime.combine(change.dates[-1], time.max))
+        overlapping = self.winners.read().where((F.col("last_time") >= start) & (F.col("first_time") <= end))
+        of_other_dates = overlapping.where(F.col("published") & ~F.col("business_date").isin(dates))
         nearby = merge.covered_days(of_other_dates.unionByName(after)).join(change.days, LOCATION_DAY, "left_semi")
         ranges, _ = concurrently(
             lake.spark,

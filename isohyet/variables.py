@@ -73,6 +73,9 @@ VARIABLES = (
 
 DEW_POINT = Variable("dew_point_2m", [Measure("dew_point_c"), Measure("dew_point_f", units.celsius_to_fahrenheit)])
 
+# Variables that a lake can be opened with in addition, by name.
+OPTIONAL_VARIABLES = {DEW_POINT.name: DEW_POINT}
+
 
 def measures_of(variables: Sequence[Variable]) -> list[Measure]:
     return [measure for variable in variables for measure in variable.measures]

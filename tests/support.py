@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet import schemas
 from isohyet.sources.inputs import INPUT_TABLES
+from isohyet.sources.table import Table
 
 NAN = float("nan")
 DAY = date(2026, 3, 14)
@@ -83,6 +85,15 @@ def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     return str(folder)
 
 
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+def stop_before_commit(table: Table):
+    """Within this context, a change of the table stops when its files are written and its version is not."""
+    return mock.patch.object(table, "_commit", side_effect=Stopped)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
