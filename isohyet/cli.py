@@ -117,10 +117,8 @@ class Commands:
 
     def unused(self) -> None:
         """List the folders that no table needs any more. Nothing is removed."""
-        lake = self._lake()
-        for table in (lake.bronze, lake.silver, *lake.gold_tables.values()):
-            for folder in table.unused_folders():
-                print(folder)
+        for folder in self._lake().unused_folders():
+            print(folder)
 
     def query(self) -> None:
         """Run a ready-made query over a folder of input tables."""

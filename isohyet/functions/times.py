@@ -44,8 +44,18 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def _date_literals(dates: Iterable[date]) -> str:
+    return ", ".join(f"DATE '{day}'" for day in dates)
+
+
 def date_array(dates: Iterable[date]) -> Column:
-    return F.expr("array({})".format(", ".join(f"DATE '{day}'" for day in dates))).cast("array<date>")
+    return F.expr(f"array({_date_literals(dates)})").cast("array<date>")
+
+
+def date_in(column: str, dates: Iterable[date]) -> Column:
+    """Like ``isin``, but built in one call to the JVM however many dates there are."""
+    literals = _date_literals(dates)
+    return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
 def utc_date(timestamp: Column | str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.findings import refuse
+from isohyet.operators.locations import mark_known
 from isohyet.schemas import OBSERVATION_KEY, PAIR, REQUIRED_LOCATION_COLUMNS
 
 
@@ -33,10 +34,9 @@ def constraint_violations(silver: DataFrame, known_locations: DataFrame) -> Data
             F.sum("count").alias("rows"),
         )
     )
-    known = known_locations.select("location_id").distinct().withColumn("known", F.lit(True))
     return (
-        batches.join(known, "location_id", "left")
-        .withColumn("foreign_key", F.when(F.isnull("known"), F.col("rows")))
+        mark_known(batches, known_locations.select("location_id").distinct())
+        .withColumn("foreign_key", F.when(~F.col("known"), F.col("rows")))
         .unpivot(PAIR, ["not_null", "primary_key", "foreign_key"], "rule", "violating_rows")
         .where("violating_rows > 0")
     )

@@ -80,16 +80,13 @@ def wrap_responses(fetched: DataFrame, run_id: str, source: str = SOURCE) -> Dat
 
 
 def current_documents(uploads: DataFrame) -> DataFrame:
-    """Each pair's latest upload. Every input partition drops its own superseded uploads before the shuffle."""
-    latest_first = Window.partitionBy(*PAIR).orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
-    return uploads.withColumn("recency", F.row_number().over(latest_first)).where("recency = 1").drop("recency")
+    """Each pair's latest upload, with the number of ``uploads`` that the pair has had.
 
-
-def counted_documents(uploads: DataFrame) -> DataFrame:
-    """Each pair's latest upload, with the number of ``uploads`` that the pair has had."""
-    latest = F.max(F.struct("uploaded_at", "upload_id", "body"))
-    counted = uploads.groupBy(*PAIR).agg(latest.alias("latest"), F.count("*").alias("uploads"))
-    return counted.select("latest.upload_id", *PAIR, "latest.uploaded_at", "latest.body", "uploads")
+    As an aggregation, this drops an input partition's superseded uploads before the shuffle.
+    """
+    latest = F.max_by(F.struct(*uploads.drop(*PAIR).columns), F.struct("uploaded_at", "upload_id"))
+    pairs = uploads.groupBy(*PAIR).agg(latest.alias("latest"), F.count("*").alias("uploads"))
+    return pairs.select(*[name if name in PAIR else f"latest.{name}" for name in uploads.columns], "uploads")
 
 
 def read_envelopes(documents: DataFrame) -> DataFrame:

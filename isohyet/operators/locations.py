@@ -26,6 +26,12 @@ def with_location(rows: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.join(attributes, "location_id").select("location_id", *leading, *own)
 
 
+def mark_known(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``known``: whether a row's location is among the locations, whose ids must be unique."""
+    marks = locations.select("location_id", F.lit(True).alias("known"))
+    return rows.join(marks, "location_id", "left").fillna({"known": False})
+
+
 def join_skewed(observations: DataFrame, attributes: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join per-location attributes to observations that are about to be grouped by location.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.times import instant, utc_date
+from isohyet.operators.locations import mark_known
 from isohyet.operators.missing import Missing, missing_as, without_nan
 from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR
 from isohyet.session import materialize
@@ -61,11 +62,11 @@ def batch_ranges(silver: DataFrame) -> DataFrame:
 def vet_batches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each batch's time range and size, and as ``rejection`` the rule of Gold that it breaks, if any."""
     rejection = (
-        F.when(F.isnull("known"), "unknown_location")
+        F.when(~F.col("known"), "unknown_location")
         .when(F.col("timed_rows") < F.col("rows"), "null_timestamp")
         .when(F.col("instants") < F.col("rows"), "repeated_timestamp")
     )
-    batches = batch_ranges(silver).join(catalog.select("location_id", F.lit(True).alias("known")), "location_id", "left")
+    batches = mark_known(batch_ranges(silver), catalog)
     return batches.select(*PAIR, "first_time", "last_time", "rows", rejection.alias("rejection"))
 
 
@@ -93,8 +94,10 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, how: str, *conditions: Colum
 
 def surviving_rows(silver: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows of the batches in ``ranges`` that no batch of a later business date covers."""
-    is_later = F.col("range.business_date") > F.col("row.business_date")
-    return join_ranges(silver.join(ranges, PAIR, "left_semi"), ranges, "left_anti", is_later)
+    # Not a plain equality of the dates, which would become a join key and keep the two joins from sharing a shuffle.
+    days_later = F.datediff("range.business_date", "row.business_date")
+    own_rows = join_ranges(silver, ranges, "left_semi", days_later == 0)
+    return join_ranges(own_rows, ranges, "left_anti", days_later > 0)
 
 
 def as_observations(silver: DataFrame, loaded_at: datetime, missing: Missing = "null") -> DataFrame:

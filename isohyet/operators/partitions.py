@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from isohyet.findings import refuse
 from isohyet.functions.keys import bronze_key, silver_key
-from isohyet.functions.times import business_date, date_array
+from isohyet.functions.times import business_date, date_array, date_in
 from isohyet.operators.documents import assess_documents, current_documents, reaches_silver
 from isohyet.schemas import PAIR
 from isohyet.session import materialize
@@ -35,11 +35,14 @@ def _whole_catalog_runs(runs: DataFrame) -> DataFrame:
     return _dated(runs).where("target_location_ids IS NULL").select("run_id", "business_date")
 
 
-def _listed_targets(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+def _list_items(runs: DataFrame) -> DataFrame:
     items = _dated(runs).select("*", F.posexplode(F.split("target_location_ids", ",")).alias("item", "text"))
     location_id = F.regexp_replace("text", _OUTER_SPACE, "").alias("location_id")
-    named = items.select("run_id", "item", location_id, "business_date").where("location_id != ''")
-    return named.join(catalog, "location_id", "left_semi")
+    return items.select("run_id", "item", location_id, "business_date").where("location_id != ''")
+
+
+def _distinct_listed_targets(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    return _list_items(runs).drop("item").distinct().join(catalog, "location_id", "left_semi")
 
 
 def _numbered_catalog(catalog: DataFrame) -> tuple[DataFrame, int]:
@@ -64,7 +67,8 @@ def target_locations(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     whole catalog in id order.
     """
     in_list_order = Window.partitionBy("run_id").orderBy("item")
-    listed = _listed_targets(runs, catalog).withColumn("position", F.row_number().over(in_list_order))
+    known_items = _list_items(runs).join(catalog, "location_id", "left_semi")
+    listed = known_items.withColumn("position", F.row_number().over(in_list_order))
     numbered, slices = _numbered_catalog(catalog)
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     whole = numbered.join(_whole_catalog_runs(runs).withColumn("slice", every_slice), "slice")
@@ -92,7 +96,7 @@ def missing_partitions(runs: DataFrame, catalog: DataFrame, layers: Mapping[str,
 
     whole = _whole_catalog_runs(runs)
     of_catalog = absent(on_dates(catalog.select("location_id"), distinct_dates(whole))).join(whole, "business_date")
-    of_lists = absent(_listed_targets(runs, catalog).drop("item")).distinct()
+    of_lists = absent(_distinct_listed_targets(runs, catalog))
     return of_lists.unionByName(of_catalog).select("run_id", "layer", *PAIR)
 
 
@@ -121,12 +125,12 @@ def dry_run(runs: DataFrame, catalog: DataFrame, uploads: DataFrame, silver: Dat
 
     A document is assessed once, however many runs ask for it, and runs over the whole catalog share their date's sums.
     """
-    requested = uploads.where(F.col("business_date").isin(distinct_dates(_dated(runs))))
-    known = requested.join(catalog, "location_id", "left_semi")
-    skipped = known.select(*PAIR).distinct().join(silver.select(*PAIR).distinct(), PAIR, "left_semi")
-    assessed = assess_documents(unprepared(current_documents(known), silver))
+    requested = uploads.where(date_in("business_date", distinct_dates(_dated(runs))))
+    skipped = requested.select(*PAIR).distinct().join(silver.select(*PAIR).distinct(), PAIR, "left_semi")
+    assessed = assess_documents(unprepared(current_documents(requested), silver))
     judged = assessed.select(*PAIR, reaches_silver().alias("accepted"), "kept_rows")
-    outcomes = materialize(judged.unionByName(skipped, allowMissingColumns=True).withColumn("stored", F.lit(True)))
+    stored = judged.unionByName(skipped, allowMissingColumns=True).withColumn("stored", F.lit(True))
+    outcomes = materialize(stored).join(catalog, "location_id", "left_semi")
 
     counts = {
         "skipped_batches": F.count("stored") - F.count("accepted"),
@@ -136,9 +140,7 @@ def dry_run(runs: DataFrame, catalog: DataFrame, uploads: DataFrame, silver: Dat
     }
     sums = [F.count("stored").alias("stored"), *[count.alias(name) for name, count in counts.items()]]
     of_lists = (
-        _listed_targets(runs, catalog)
-        .drop("item")
-        .distinct()
+        _distinct_listed_targets(runs, catalog)
         .join(outcomes, PAIR, "left")
         .groupBy("run_id")
         .agg(F.count("*").alias("targets"), *sums)

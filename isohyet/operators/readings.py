@@ -48,10 +48,11 @@ def parse_readings(readings: DataFrame, variables: Sequence[Variable] = VARIABLE
 def keep_first(parsed: DataFrame) -> DataFrame:
     """The lowest position of each instant in a payload, once. Null times count as one instant.
 
-    Every input partition drops its own repeats before the shuffle, so a flood of copies never meets in one task.
+    Rows with the same position are copies. As an aggregation, this drops an input partition's repeats before the
+    shuffle, so a flood of them never meets in one task.
     """
-    in_payload_order = Window.partitionBy(*_INSTANT).orderBy("pos")
-    return parsed.withColumn("copy", F.row_number().over(in_payload_order)).where("copy = 1").drop("copy")
+    firsts = [F.min_by(name, "pos").alias(name) for name in parsed.columns if name not in _INSTANT]
+    return parsed.groupBy(*_INSTANT).agg(*firsts).select(*parsed.columns)
 
 
 def null_ratios(kept: DataFrame, max_null_ratio: float = MAX_NULL_RATIO) -> DataFrame:
@@ -87,24 +88,24 @@ def to_silver(kept: DataFrame, variables: Sequence[Variable] = VARIABLES) -> Dat
 
 def standardize(readings: DataFrame, variables: Sequence[Variable] = VARIABLES) -> Standardized:
     """Deduplicate and convert readings. A payload that keeps a fractional weather code is rejected whole."""
-    parsed = parse_readings(readings, variables)
-    has_bad_code = is_fractional(F.col("weather_code"))
-    # Bad codes are rare, so only the payloads that have one are searched for whether it is kept.
-    suspects = materialize(parsed.where(has_bad_code).select(*PAIR).distinct())
-    confirmed = keep_first(parsed.join(suspects, PAIR, "left_semi")).where(has_bad_code)
-    rejected = materialize(confirmed.select(*PAIR).distinct())
-    return Standardized(to_silver(keep_first(parsed.join(rejected, PAIR, "left_anti")), variables), rejected)
+    kept = keep_first(parse_readings(readings, variables))
+    # Found from one variable and stored, so that the full rows are shuffled once and rarely for the join.
+    rejected = materialize(kept.where(is_fractional(F.col("weather_code"))).select(*PAIR).distinct())
+    return Standardized(to_silver(kept.join(rejected, PAIR, "left_anti"), variables), rejected)
 
 
 def duplicate_conflicts(parsed: DataFrame, variables: Sequence[Variable] = VARIABLES) -> DataFrame:
     """The instants that a payload holds at several positions, and whether the copies disagree."""
     repeated = parsed.groupBy(*_INSTANT).agg((F.min("pos") < F.max("pos")).alias("repeated")).where("repeated")
-    values = F.struct(*[variable.name for variable in variables])
+    names = [variable.name for variable in variables]
+    values = F.struct(*names)
     return (
-        parsed.join(materialize(repeated), _INSTANT, "left_semi")
+        parsed.select(*_INSTANT, "pos", *names)
+        .distinct()
+        .join(materialize(repeated), _INSTANT, "left_semi")
         .groupBy(*_INSTANT)
         .agg(
-            F.count_distinct("pos").alias("copies"),
+            F.count("*").alias("copies"),
             F.min("pos").alias("kept_pos"),
             F.min_by("temperature_2m", "pos").alias("kept_temp_c"),
             F.min("temperature_2m").alias("min_temp_c"),

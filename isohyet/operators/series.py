@@ -156,9 +156,13 @@ def fill_missing_temperatures(observations: DataFrame, max_span_hours: float = 6
 def number_batch_rows(silver: DataFrame) -> DataFrame:
     """Add ``batch_position``: a row's place in its batch in time order, from 1, with a null timestamp last.
 
-    A batch is one location-day of distinct instants, like the other windows here.
+    Nothing keeps a batch within one day, so its days are numbered apart and the rows of the earlier ones added.
     """
-    in_time_order = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_last("timestamp"))
+    part = [*PAIR, "day"]
+    rows = silver.withColumn("day", F.coalesce(F.unix_date(utc_date("timestamp")), F.lit(2**31 - 1)))
+    up_to_here = F.sum("count").over(Window.partitionBy(*PAIR).orderBy("day"))
+    offsets = rows.groupBy(*part).count().select(*part, (up_to_here - F.col("count")).alias("offset"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy(*part).orderBy("timestamp"))
     leading = [*PAIR, "timestamp"]
-    position = F.row_number().over(in_time_order).cast("bigint").alias("batch_position")
-    return silver.select(*leading, position, *[name for name in silver.columns if name not in leading])
+    others = [name for name in silver.columns if name not in leading]
+    return rows.join(offsets, part).select(*leading, position.alias("batch_position"), *others)

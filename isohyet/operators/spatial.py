@@ -84,7 +84,8 @@ def nearest_locations(locations: DataFrame, count: int = 3, radius_km: float = R
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest"))
     )
     neighbours = F.slice(F.filter("nearest", lambda other: other["neighbour_id"] != F.col("location_id")), 1, count)
-    ranked = placed.join(nearest, "site").select("location_id", F.posexplode(neighbours).alias("pos", "other"))
+    # Spark can split a crowded site's side of a join only if the other side is shuffled afresh, hence stored first.
+    ranked = placed.join(materialize(nearest), "site").select("*", F.posexplode(neighbours).alias("pos", "other"))
     return ranked.select(
         "location_id", (F.col("pos") + 1).alias("neighbour_rank"), "other.neighbour_id", "other.distance_m"
     )
@@ -134,7 +135,7 @@ def neighbour_check(
         return F.when(value < F.col("avg_temp_c"), value).otherwise(F.get("middle", step + 1))
 
     median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
-    return means.join(middles, ["site", "date"]).select(
+    return means.join(materialize(middles), ["site", "date"]).select(
         *LOCATION_DAY,
         "avg_temp_c",
         "neighbours",

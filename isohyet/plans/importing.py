@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from isohyet.operators.documents import counted_documents
+from isohyet.operators.documents import current_documents
 from isohyet.session import concurrently
 from isohyet.sources.lake import Lake
 
@@ -19,7 +19,7 @@ def import_tables(
 ) -> None:
     """Fill empty tables with the given rows as they are. Of several uploads for a pair, Bronze keeps the latest."""
     contents = {
-        lake.bronze: None if bronze_documents is None else counted_documents(bronze_documents),
+        lake.bronze: None if bronze_documents is None else current_documents(bronze_documents),
         lake.silver: silver_observations,
         lake.locations: locations,
         lake.observations: hourly_observations,

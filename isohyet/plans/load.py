@@ -65,11 +65,13 @@ def load_batches(run: Run, silver: DataFrame) -> Load:
     lake = run.lake
     batches = materialize(merge.vet_batches(silver, run.targets))
     ranges = merge.accepted(batches)
-    tallies, change = concurrently(
-        lake.spark, lambda: tally_by_date(ranges, "rows"), lambda: FactChange.ahead(lake, ranges)
+    tallies, change, _ = concurrently(
+        lake.spark,
+        lambda: tally_by_date(ranges, "rows"),
+        lambda: FactChange.ahead(lake, ranges),
+        lambda: store_locations(lake, run.targets.join(ranges, "location_id", "left_semi")),
     )
     if tallies:
-        store_locations(lake, run.targets.join(ranges, "location_id", "left_semi"))
         lake.observations.rewrite(
             change.dates, lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing)
         )

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators.documents import assess_documents, kept_readings, reaches_silver, silver_rows
-from isohyet.operators.partitions import unprepared
+from isohyet.operators.missing import without_nan
+from isohyet.operators.partitions import distinct_dates, unprepared
 from isohyet.operators.readings import range_violations
 from isohyet.plans.run import Gate, Run, StageReport, issues_of, tally_by_date
 from isohyet.schemas import PAIR
 from isohyet.session import concurrently, materialize, on_all_cores
+from isohyet.sources.lake import Lake
+
+
+def store_batches(lake: Lake, rows: DataFrame) -> None:
+    """Store Silver rows. Each batch among them replaces the stored one of its pair, and all other batches stay."""
+    lake.silver.replace(distinct_dates(rows), rows.select(*PAIR).distinct(), without_nan(rows))
 
 
 def prepare_documents(run: Run, stage: str, documents: DataFrame) -> StageReport:

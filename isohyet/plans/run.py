@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.findings import refuse
 from isohyet.functions.times import as_utc, instant
 from isohyet.operators.constraints import enforce_location_rules
+from isohyet.operators.locations import mark_known
 from isohyet.operators.partitions import on_dates
 from isohyet.schemas import LOCATIONS, PAIR
 from isohyet.session import concurrently
@@ -99,14 +100,13 @@ class Run:
     def verify(self, layer: Literal["bronze", "silver"], dates: Sequence[date] | None) -> Gate:
         """Count the targets that a layer holds per date. Pairs are listed only for the dates that fall short."""
         table = getattr(self.lake, layer)
-        marks = self.targets.select("location_id", F.lit(True).alias("is_target"))
-        pairs = table.read(dates).select(*PAIR).distinct().join(marks, "location_id", "left")
-        present = dict(pairs.groupBy("business_date").agg(F.count("is_target")).collect())
+        pairs = mark_known(table.read(dates).select(*PAIR).distinct(), self.targets)
+        present = dict(pairs.groupBy("business_date").agg(F.count_if("known")).collect())
         checked = sorted(present if dates is None else dates)
         ready = [day for day in checked if present.get(day, 0) == self.target_count]
         blocked = [day for day in checked if present.get(day, 0) < self.target_count]
         if blocked:
-            logger.warning("Run %s: %s is incomplete for %d of %d dates", self.run_id, layer, len(blocked), len(checked))
+            logger.warning("%s: %s is incomplete for %d of %d dates", self.run_id, layer, len(blocked), len(checked))
         expected = on_dates(self.targets.select("location_id"), blocked)
         missing = expected.join(table.read(blocked).select(*PAIR).distinct(), PAIR, "left_anti")
         return Gate(layer, ready, blocked, missing)

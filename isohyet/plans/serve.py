@@ -1,6 +1,6 @@
 """Keep the summaries and derived tables of Gold in line with the fact."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 from typing import Any
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.times import utc_date
 from isohyet.operators import extremes, summaries
+from isohyet.operators.locations import with_location
 from isohyet.operators.merge import upsert
 from isohyet.plans.load import FactChange
-from isohyet.schemas import LOCATION_DAY
+from isohyet.schemas import DAILY_WEATHER, LOCATION_DAY
 from isohyet.session import concurrently
 from isohyet.sources.lake import Lake
 from isohyet.sources.table import Table
@@ -39,6 +40,30 @@ def refresh_days(
     summary.replace(dates, days, summarize(affected.drop("date")), **notes)
 
 
+def _summary_covers_fact(lake: Lake) -> bool:
+    """Whether a current daily summary accounts for every observation. It leaves out those of unknown locations."""
+    summarized = lake.daily_summary.read().agg(F.zeroifnull(F.sum("hourly_records")))
+    (rows,), stored = concurrently(lake.spark, summarized.first, lake.observations.read().count)
+    return rows == stored
+
+
+def _refresh_daily_summary(lake: Lake, change: FactChange | None, notes: Mapping[str, Any]) -> None:
+    summary, locations = lake.daily_summary, lake.locations.read()
+    summarize = partial(summaries.daily_summary, locations=locations, missing=lake.missing)
+    built = summary.version().notes
+    if not change or (built.get("fact"), built.get("rules")) != (change.since, notes["rules"]):
+        summary.overwrite(summarize(lake.observations.read()), **notes)
+        return
+    same_locations = built["locations"] == notes["locations"]
+    changed = lake.observations.read(change.dates)
+    refresh_days(summary, summarize, changed, change.days, change.dates, **(notes if same_locations else {}))
+    if same_locations:
+        return
+    # New attributes need no new figures, unless a new location may have observations that were left out so far.
+    relabelled = with_location(summary.read().select(*DAILY_WEATHER), locations)
+    summary.overwrite(relabelled if _summary_covers_fact(lake) else summarize(lake.observations.read()), **notes)
+
+
 def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune: bool = False) -> None:
     """Bring the daily summary up to date, and from it the monthly summary and the four derived tables.
 
@@ -47,35 +72,30 @@ def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune:
 
     Derived tables are upserted, so an event that a correction has undone stays in them. ``prune`` rebuilds them.
     """
-    inputs = {"locations": lake.locations.version().number, "rules": f"{lake.thresholds}, missing={lake.missing}"}
-    notes = {"fact": lake.observations.version().number, **inputs}
-    tables = (lake.summaries | lake.derived_tables).values()
-    in_part = change and not prune and all(t.version().notes == {"fact": change.since, **inputs} for t in tables)
-    dates = change.dates if in_part else None
-    if in_part and not dates:
-        return
-
-    summarize = partial(summaries.daily_summary, locations=lake.locations.read(), missing=lake.missing)
-    if in_part:
-        refresh_days(lake.daily_summary, summarize, lake.observations.read(dates), change.days, dates, **notes)
-    else:
-        lake.daily_summary.overwrite(summarize(lake.observations.read()), **notes)
-
-    def refresh(table: Table, derive: Callable[..., DataFrame], of_dates: Sequence[date] | None) -> None:
-        fresh = derive(lake.daily_summary.read(of_dates, span=table.version().grain), lake.thresholds)
+    notes = {
+        "fact": lake.observations.version().number,
+        "locations": lake.locations.version().number,
+        "rules": f"{lake.thresholds}, missing={lake.missing}",
+    }
+    _refresh_daily_summary(lake, change, notes)
+
+    def refresh(table: Table, derive: Callable[..., DataFrame], by_period: bool = True) -> None:
+        was_current = change and table.version().notes == notes | {"fact": change.since}
+        dates = change.dates if by_period and was_current and not prune else None
+        fresh = derive(lake.daily_summary.read(dates, span=table.version().grain), lake.thresholds)
         if prune or table is lake.monthly_summary:
-            table.rewrite(of_dates, lambda _: fresh, **notes)
+            table.rewrite(dates, lambda _: fresh, **notes)
         else:
-            upsert_rows(table, fresh, of_dates, **notes)
+            upsert_rows(table, fresh, dates, **notes)
 
     concurrently(
         lake.spark,
-        partial(refresh, lake.monthly_summary, summaries.monthly_summary, dates),
+        lambda: refresh(lake.monthly_summary, summaries.monthly_summary),
         # One changed day can join or split runs of any length, so heatwaves are found over all dates.
-        partial(refresh, lake.heatwave_periods, extremes.heatwave_periods, None),
-        partial(refresh, lake.heavy_rain_events, extremes.heavy_rain_events, dates),
-        partial(refresh, lake.climate_volatility, summaries.climate_volatility, dates),
-        partial(refresh, lake.city_comparison, summaries.city_comparison, dates),
+        lambda: refresh(lake.heatwave_periods, extremes.heatwave_periods, by_period=False),
+        lambda: refresh(lake.heavy_rain_events, extremes.heavy_rain_events),
+        lambda: refresh(lake.climate_volatility, summaries.climate_volatility),
+        lambda: refresh(lake.city_comparison, summaries.city_comparison),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.findings import refuse
+from isohyet.functions.times import date_in
 from isohyet.plans.collect import collect
 from isohyet.plans.prepare import prepare
 from isohyet.plans.publish import publish
@@ -36,7 +37,7 @@ class RunReport:
         stages = [stage for stage in (self.collected, self.prepared, self.published) if stage]
         lists = [gate.missing.select(F.lit(gate.layer).alias("layer"), *PAIR) for s in stages for gate in s.gates]
         published_dates = self.published.gate.ready if self.published else []
-        return reduce(DataFrame.union, lists).where(~F.col("business_date").isin(published_dates)).distinct()
+        return reduce(DataFrame.union, lists).where(~date_in("business_date", published_dates)).distinct()
 
     def enforce(self) -> None:
         """Raise a GateError that names the missing pairs if any date was held back."""

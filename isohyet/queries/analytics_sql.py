@@ -51,7 +51,8 @@ CITY_COMPARISON = f"WITH {FACT} FROM {yearly_profiles()}"
 
 
 def _rank(measure: str) -> str:
-    return f"CASE WHEN {measure} IS NOT NULL THEN rank() OVER (PARTITION BY year ORDER BY {measure} DESC NULLS LAST) END"
+    rank = f"rank() OVER (PARTITION BY year ORDER BY {measure} DESC NULLS LAST)"
+    return f"CASE WHEN {measure} IS NOT NULL THEN {rank} END"
 
 
 CITY_RANKINGS = f"""

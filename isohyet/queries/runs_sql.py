@@ -42,7 +42,8 @@ RUN_STAGE_METRICS = f"""WITH {_TARGETS}, {CURRENT_DOCUMENTS}, {document_rules("c
     FROM targets LEFT JOIN verdicts USING ({PAIR})
     LEFT JOIN (SELECT DISTINCT {PAIR}, true AS in_silver FROM silver_observations) USING ({PAIR})
 ), gated AS (
-    SELECT * REPLACE (CASE WHEN bool_or(fate = 'missing') OVER (PARTITION BY run_id) THEN 'missing' ELSE fate END AS fate)
+    SELECT run_id, kept_rows,
+           CASE WHEN bool_or(fate = 'missing') OVER (PARTITION BY run_id) THEN 'missing' ELSE fate END AS fate
     FROM fates
 )
 SELECT run_id, business_date,

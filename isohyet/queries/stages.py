@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import instant, parse_utc_timestamp, utc_date
+from isohyet.functions.times import date_in, instant, parse_utc_timestamp, utc_date
 from isohyet.operators.documents import read_envelopes
 from isohyet.operators.locations import with_location
 from isohyet.operators.missing import without_nan
@@ -46,7 +46,7 @@ def _run_over_recorded_dates(spark: SparkSession, data_dir: str, *tables: str) -
 
 def _delivered_rows(table: Table, report: StageReport) -> DataFrame:
     rows = table.read(report.tallies).join(report.delivered, PAIR, "left_semi")
-    return rows.withColumn("date_ready", F.col("business_date").isin(report.gate.ready))
+    return rows.withColumn("date_ready", date_in("business_date", report.gate.ready))
 
 
 def collect_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def collect_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare every date that is complete in Bronze. Returns the new Silver rows, and whether their date is complete."""
+    """Prepare every date that is complete in Bronze. Returns the new Silver rows and their dates' readiness."""
     run = _run_over_stored_dates(spark, data_dir, *_STAGED)
     return _delivered_rows(run.lake.silver, prepare(run))
 
@@ -93,7 +93,7 @@ def publish_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(
     spark: SparkSession, data_dir: str, logical_time: datetime = datetime(2026, 2, 1, 5, 30, tzinfo=UTC)
 ) -> DataFrame:
-    """Run all stages for the day before a logical time. Returns each location's span in Gold, and that day's figures."""
+    """Run all stages for the day before a logical time. Returns each location's span and that day's figures."""
     lake = lake_with(spark, data_dir, *_GOLD)
     workflows.daily_run(lake, _catalog(spark, data_dir), _archive(spark, data_dir), logical_time)
     on_the_day = utc_date("timestamp") == business_date_of(logical_time)

@@ -15,6 +15,7 @@ from isohyet.operators.series import number_batch_rows
 from isohyet.plans import serve
 from isohyet.plans.importing import import_tables
 from isohyet.plans.load import load_batches, store_locations
+from isohyet.plans.prepare import store_batches
 from isohyet.plans.run import start_run
 from isohyet.queries.workspace import empty_lake, lake_with
 from isohyet.schemas import LOCATION_DAY, PAIR
@@ -55,9 +56,9 @@ def _store_then_upsert(table: Table, before: DataFrame, after: DataFrame) -> Dat
 
 def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver as time-ordered Parquet with a folder per business date, and read all of it back."""
-    silver = Lake(spark, scratch_folder(spark, "lake"), grain="day").silver
-    silver.overwrite(without_nan(read_table(spark, data_dir, "silver_observations")))
-    return silver.read()
+    lake = Lake(spark, scratch_folder(spark, "lake"), grain="day")
+    store_batches(lake, read_table(spark, data_dir, "silver_observations"))
+    return lake.silver.read()
 
 
 def silver_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,9 @@ def prune_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _correction(spark, data_dir)
     table = empty_lake(spark, data_dir, "hourly_observations").heavy_rain_events
     days = merge.covered_days(load.ranges).select(*LOCATION_DAY)
-    _, dates = concurrently(spark, lambda: table.overwrite(events_of(load.before)), lambda: distinct_dates(days, "date"))
+    _, dates = concurrently(
+        spark, lambda: table.overwrite(events_of(load.before)), lambda: distinct_dates(days, "date")
+    )
     old = table.read().select(*LOCATION_DAY, F.col("total_precip_mm").alias("old_total_mm"))
     serve.refresh_days(table, events_of, load.after, days, dates)
     action = F.when(F.isnull("old_total_mm"), "inserted").when(F.isnull("total_precip_mm"), "deleted").otherwise("kept")

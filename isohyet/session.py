@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.schemas import Schema
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these settings. They make plans faster, and ad hoc SQL agree with the UTC days of Gold.
@@ -55,19 +58,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/isohyet-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder.
+    """Compute rows once, into the shared folder, where they stay because the caller's result may still read them.
 
     This cuts the lineage and survives the loss of any executor. It also gives Spark the true size of the rows, so a
     join broadcasts them only if they are in fact small.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"), rows.sparkSession)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[Materialize]:
+    """A ``materialize`` for work that never ends, such as a stream: its results go when the block ends.
+
+    What is removed is the one folder that this function has created for them, under a random name.
+    """
+    folder = scratch_folder(spark, "batch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}", spark)
+    finally:
+        files.delete(path, True)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy the cluster, ahead of costly work per row. A large one is left alone."""
+    """Ahead of costly work per row, spread a scan that is too small to occupy the cluster. A large one stays put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 

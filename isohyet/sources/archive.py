@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from isohyet.errors import ArchiveUnavailable
 from isohyet.functions.json import parse_object
+from isohyet.functions.times import date_in
+from isohyet.operators.partitions import distinct_dates
 from isohyet.schemas import PAIR, ddl
 from isohyet.sources import archive_client
 from isohyet.sources.archive_client import NO_RESPONSE, NOT_AN_OBJECT, RETRY_RULE, ArchiveClient, RetryRule
@@ -117,7 +119,7 @@ class RecordedArchive:
 
     def fetch(self, wanted: DataFrame, variables: Sequence[str] = VARIABLE_NAMES) -> DataFrame:
         pairs = wanted.select(*PAIR)
-        on_wanted_dates = self.calls.join(pairs.select("business_date").distinct(), "business_date", "left_semi")
+        on_wanted_dates = self.calls.where(date_in("business_date", distinct_dates(pairs)))
         outcomes = pairs.join(replay_calls(on_wanted_dates, self.rule), PAIR, "left")
         error = F.when(F.isnull("attempts"), NEVER_CALLED).otherwise(F.col("error"))
         return outcomes.withColumn("error", error).fillna(0, ["attempts", "backoff_seconds"]).select(*OUTCOME)

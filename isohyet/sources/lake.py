@@ -13,7 +13,7 @@ from isohyet.operators.missing import Missing
 from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR, Schema
 from isohyet.session import configured, no_rows
 from isohyet.sources.files import Folder
-from isohyet.sources.table import Grain, Table
+from isohyet.sources.table import Grain, Table, unused_folders
 from isohyet.thresholds import THRESHOLDS, Thresholds
 from isohyet.variables import VARIABLES, Variable
 
@@ -98,6 +98,13 @@ class Lake:
     def gold_tables(self) -> dict[str, Table]:
         return _by_name(self.locations, self.observations) | self.summaries | self.derived_tables
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more. They may be removed while no job or query is running."""
+        root = Folder(self.spark, self.root)
+        parents = ["gold", *[f"streams/{job}" for job in root.names("streams")]]
+        tables = ["bronze", "silver", *[f"{parent}/{name}" for parent in parents for name in root.names(parent)]]
+        return [path for table in tables for path in unused_folders(Folder(self.spark, f"{self.root}/{table}"))]
+
     def record_issues(self, issues: DataFrame) -> DataFrame:
         """Add a stage's issues to the reports, and return them as stored."""
         path = f"{self._reports.path}/issues/{uuid.uuid4().hex}"

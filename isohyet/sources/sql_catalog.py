@@ -5,6 +5,7 @@ removes any data.
 """
 
 import operator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from isohyet.functions.numbers import round_decimal_sql
 from isohyet.operators.extremes import EVENT_MEASURES, extremes
 from isohyet.operators.missing import missing_as_sql
 from isohyet.schemas import ddl
+from isohyet.session import concurrently
 from isohyet.sources.lake import Lake
 from isohyet.sources.table import PERIOD, WHOLE, Table, Version
 
@@ -104,8 +106,8 @@ def register_gold(lake: Lake) -> None:
     """Create the database, tables and views that are absent, and point the tables at their current content."""
     spark = lake.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(lake.database)} LOCATION {_quoted(lake.root + '/database')}")
-    for name, table in lake.gold_tables.items():
-        _register_table(lake, _name(lake.database, name), table)
+    tables = lake.gold_tables.items()
+    concurrently(spark, *[partial(_register_table, lake, _name(lake.database, name), table) for name, table in tables])
     for name, select in _views(lake).items():
         spark.sql(f"CREATE OR REPLACE VIEW {_name(lake.database, name)} AS {select}")
 

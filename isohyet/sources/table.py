@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.errors import WriteConflict
-from isohyet.functions.times import date_array, utc_date
+from isohyet.functions.times import date_in, utc_date
 from isohyet.schemas import Schema, ddl
 from isohyet.session import configured, no_rows
 from isohyet.sources.files import Folder
@@ -80,19 +80,17 @@ class Table:
         self.dated_by = dated_by
         self.file_format = file_format
         self._new_grain = grain
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._last_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
         if number is None:
-            number = self._last_seen or max((int(name[:-5]) for name in self._folder.names("versions")), default=0)
-            while self._folder.exists(_version_file(number + 1)):
+            number = self._last_seen or _latest_number(self.folder)
+            while self.folder.exists(_version_file(number + 1)):
                 number += 1
             self._last_seen = number
-        if number == 0:
-            return Version(grain=self._new_grain)
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
+        return _read_version(self.folder, number) if number else Version(grain=self._new_grain)
 
     def read(self, dates: Iterable[date] | None = None, span: Grain = "day") -> DataFrame:
         """All rows, or those of the days, months or years (``span``) that hold the dates.
@@ -107,7 +105,9 @@ class Table:
         wanted = {period_start(start, coarser) for start in spans}
         periods = [period for period in version.folders if period_start(date.fromisoformat(period), coarser) in wanted]
         rows = self._scan(version.folders[period] for period in periods)
-        return rows if coarser == span else rows.where(F.array_contains(date_array(sorted(spans)), self._period(span)))
+        if coarser == span:
+            return rows
+        return rows.withColumn(PERIOD, self._period(span)).where(date_in(PERIOD, sorted(spans))).drop(PERIOD)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
@@ -137,14 +137,7 @@ class Table:
 
     def empty_folder(self) -> str:
         """A folder without rows, at which an SQL table can point until there are any."""
-        return self._folder.make("empty")
-
-    def unused_folders(self) -> list[str]:
-        """What replaced partitions and stopped writes have left behind. It may be removed while no job is running."""
-        folders = [f"data/{name}" for name in self._folder.names("data")]
-        if self.dated_by:
-            folders = [partition for folder in folders for partition in self._partitions(folder).values()]
-        return [f"{self.path}/{folder}" for folder in sorted(set(folders) - set(self.version().folders.values()))]
+        return self.folder.make("empty")
 
     def _period(self, grain: Grain) -> Column:
         column, sql_type = F.col(self.dated_by), self.schema[self.dated_by]
@@ -174,19 +167,37 @@ class Table:
         )
         writer = arranged.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.partitionBy(*partitioning).save(f"{self.path}/{folder}")
-        return self._partitions(folder) if self.dated_by else {WHOLE: folder}
-
-    def _partitions(self, folder: str) -> dict[str, str]:
-        names = [name for name in self._folder.names(folder) if name.startswith(f"{PERIOD}=")]
-        return {name.removeprefix(f"{PERIOD}="): f"{folder}/{name}" for name in names}
+        return _partitions(self.folder, folder) if self.dated_by else {WHOLE: folder}
 
     def _commit(self, base: Version, folders: Mapping[str, str], notes: Mapping[str, Any]) -> None:
         if "__HIVE_DEFAULT_PARTITION__" in folders:
             raise ValueError(f"Rows for {self.path} have no {self.dated_by}")
         version = Version(base.number + 1, base.grain, list(self.schema), dict(sorted(folders.items())), notes)
-        if not self._folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1)):
+        if not self.folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1)):
             raise WriteConflict(f"{self.path} was changed by another writer")
 
 
+def unused_folders(table: Folder) -> list[str]:
+    """What replaced partitions and stopped writes have left in a table's folder."""
+    number = _latest_number(table)
+    in_use = set(_read_version(table, number).folders.values()) if number else set()
+    writes = [f"data/{name}" for name in table.names("data")]
+    written = {folder for write in writes for folder in _partitions(table, write).values() or [write]}
+    return [f"{table.path}/{folder}" for folder in sorted(written - in_use)]
+
+
+def _partitions(table: Folder, write: str) -> dict[str, str]:
+    names = [name for name in table.names(write) if name.startswith(f"{PERIOD}=")]
+    return {name.removeprefix(f"{PERIOD}="): f"{write}/{name}" for name in names}
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:08d}.json"
+
+
+def _latest_number(table: Folder) -> int:
+    return max((int(name.removesuffix(".json")) for name in table.names("versions")), default=0)
+
+
+def _read_version(table: Folder, number: int) -> Version:
+    return Version(**json.loads(table.read_text(_version_file(number))))

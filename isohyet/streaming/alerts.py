@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from isohyet.functions.times import utc_date
 from isohyet.operators.extremes import extreme_readings, peak
 from isohyet.operators.locations import with_location
 from isohyet.operators.readings import parse_readings, to_silver
 from isohyet.schemas import LOCATION_DAY
-from isohyet.session import materialize
+from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
-from isohyet.streaming.batches import fold_batch, start_job
+from isohyet.streaming.job import StreamJob, fold_batch
 
 ALERTS = {
     "location_id": "string",
@@ -23,7 +22,7 @@ ALERTS = {
 }
 
 
-class AlertStream:
+class AlertStream(StreamJob):
     """Keeps ``alerts``, one per catalog location, UTC date and kind of extreme weather, up to date.
 
     An alert holds only an earliest time and a peak, so repeated readings need no deduplication.
@@ -32,17 +31,16 @@ class AlertStream:
     name = "alerts"
 
     def __init__(self, lake: Lake, catalog: DataFrame):
-        self.lake = lake
+        super().__init__(lake)
         self.catalog = catalog
-        self.alerts = lake.table(f"streams/{self.name}/alerts", ALERTS, [*LOCATION_DAY, "kind"], "date")
+        self.alerts = self._table("alerts", ALERTS, [*LOCATION_DAY, "kind"], "date")
 
-    def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
-        extreme = extreme_readings(to_silver(parse_readings(readings)), self.lake.thresholds)
-        return start_job(self.lake, self.name, extreme, self.apply_batch, interval)
+    def _narrow(self, stream: DataFrame) -> DataFrame:
+        return extreme_readings(to_silver(parse_readings(stream)), self.lake.thresholds)
 
-    def apply_batch(self, extreme: DataFrame, batch_id: int) -> None:
+    def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         raised = (
-            extreme.where("timestamp IS NOT NULL")
+            rows.where("timestamp IS NOT NULL")
             .groupBy("location_id", utc_date("timestamp").alias("date"), "kind")
             .agg(F.min("timestamp").alias("first_time"), peak("value").alias("peak_value"))
         )

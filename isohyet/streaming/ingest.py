@@ -5,20 +5,20 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from isohyet.functions.times import instant
+from isohyet.functions.times import date_in, instant
 from isohyet.operators import merge
 from isohyet.operators.documents import assess_documents, current_documents, silver_rows
+from isohyet.operators.locations import mark_known
 from isohyet.operators.partitions import distinct_dates
 from isohyet.plans.load import FactChange, store_locations
 from isohyet.plans.run import Run, issues_of, start_run
 from isohyet.plans.serve import refresh_serve_layer
 from isohyet.schemas import LOCATION_DAY, PAIR
-from isohyet.session import concurrently, materialize, on_all_cores
+from isohyet.session import Materialize, concurrently, on_all_cores
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
-from isohyet.streaming.batches import start_job
+from isohyet.streaming.job import StreamJob
 
 WINNERS = {
     "location_id": "string",
@@ -33,7 +33,7 @@ WINNERS = {
 _UPLOAD = [*PAIR, "upload_id"]
 
 
-class IngestStream:
+class IngestStream(StreamJob):
     """Keeps Silver and Gold in line with the latest acceptable upload of every catalog location and business date.
 
     A date reaches Gold once every location has such a winner. Gold depends only on the set of uploads, not on their
@@ -47,20 +47,17 @@ class IngestStream:
     name = "ingest"
 
     def __init__(self, lake: Lake, catalog: DataFrame, *, refresh: bool = True):
-        self.lake = lake
+        super().__init__(lake)
         self.catalog = catalog
         self.refresh = refresh
-        self.winners = lake.table(f"streams/{self.name}/winners", WINNERS, PAIR, "business_date")
+        self.winners = self._table("winners", WINNERS, PAIR, "business_date")
 
-    def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_job(self.lake, self.name, uploads, self.apply_batch, interval)
-
-    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+    def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         lake = self.lake
         run, assessed = concurrently(
             lake.spark,
             lambda: start_run(lake, self.catalog, run_id=f"{self.name}_{batch_id}"),
-            lambda: materialize(self._assess(uploads)),
+            lambda: materialize(self._assess(rows)),
         )
         acceptable = assessed.where("verdict = 'ok'")
         reason = F.format_string("upload %d: %s", "upload_id", "verdict")
@@ -71,10 +68,10 @@ class IngestStream:
         if not dates:
             return
         before = self.winners.read(dates)
-        after = self._elect(run, before, acceptable)
+        after = self._elect(run, before, acceptable, materialize)
         newly_won = acceptable.join(after, _UPLOAD, "left_semi").join(before, _UPLOAD, "left_anti").dropDuplicates(PAIR)
         lake.silver.replace(dates, newly_won.select(*PAIR), silver_rows(newly_won, lake.variables))
-        self._update_gold(run, dates, before.where("published"), after.where("published"))
+        self._update_gold(run, dates, before.where("published"), after.where("published"), materialize)
         self.winners.replace(dates, after.select(*PAIR), after)
 
     def observations_with_lineage(self) -> DataFrame:
@@ -84,13 +81,12 @@ class IngestStream:
         return merge.surviving_rows(covering.select("row.*", "range.business_date", "range.upload_id"), ranges)
 
     def _assess(self, uploads: DataFrame) -> DataFrame:
-        known = self.catalog.select("location_id", F.lit(True).alias("known"))
-        assessed = assess_documents(on_all_cores(uploads), self.lake.variables).join(known, "location_id", "left")
+        assessed = mark_known(assess_documents(on_all_cores(uploads), self.lake.variables), self.catalog)
         is_unlabelled = F.greatest(*[F.isnull(name) for name in (*_UPLOAD, "uploaded_at")])
-        verdict = F.when(is_unlabelled, "unlabelled").when(F.isnull("known"), "unknown_location")
+        verdict = F.when(is_unlabelled, "unlabelled").when(~F.col("known"), "unknown_location")
         return assessed.withColumn("verdict", verdict.otherwise(F.col("verdict")))
 
-    def _elect(self, run: Run, before: DataFrame, acceptable: DataFrame) -> DataFrame:
+    def _elect(self, run: Run, before: DataFrame, acceptable: DataFrame, materialize: Materialize) -> DataFrame:
         """The winners of the micro-batch's dates. A date stays published even if the catalog grows."""
         contenders = acceptable.select(
             *_UPLOAD,
@@ -98,12 +94,14 @@ class IngestStream:
             F.element_at("kept.timestamp", 1).alias("first_time"),
             F.element_at("kept.timestamp", -1).alias("last_time"),
         )
-        winners = materialize(current_documents(before.drop("published").unionByName(contenders)))
+        winners = materialize(current_documents(before.drop("published").unionByName(contenders)).drop("uploads"))
         complete = run.of_targets(winners).groupBy("business_date").count().where(F.col("count") == run.target_count)
         published = distinct_dates(complete.drop("count").union(before.where("published").select("business_date")))
-        return winners.withColumn("published", F.col("business_date").isin(published))
+        return winners.withColumn("published", date_in("business_date", published))
 
-    def _update_gold(self, run: Run, dates: Sequence[date], before: DataFrame, after: DataFrame) -> None:
+    def _update_gold(
+        self, run: Run, dates: Sequence[date], before: DataFrame, after: DataFrame, materialize: Materialize
+    ) -> None:
         """Rebuild the time ranges of the published winners that have come or gone."""
         lake = self.lake
         stale = materialize(before.join(after, _UPLOAD, "left_anti").union(after.join(before, _UPLOAD, "left_anti")))
@@ -113,7 +111,7 @@ class IngestStream:
         start = instant(datetime.combine(change.dates[0], time.min))
         end = instant(datetime.combine(change.dates[-1], time.max))
         overlapping = self.winners.read().where((F.col("last_time") >= start) & (F.col("first_time") <= end))
-        of_other_dates = overlapping.where(F.col("published") & ~F.col("business_date").isin(dates))
+        of_other_dates = overlapping.where(F.col("published") & ~date_in("business_date", dates))
         nearby = merge.covered_days(of_other_dates.unionByName(after)).join(change.days, LOCATION_DAY, "left_semi")
         ranges, _ = concurrently(
             lake.spark,

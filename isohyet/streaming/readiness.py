@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from isohyet.functions.times import date_in
 from isohyet.schemas import PAIR
-from isohyet.session import materialize
+from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
-from isohyet.streaming.batches import fold_batch, start_job
+from isohyet.streaming.job import StreamJob, fold_batch
 
 ARRIVALS = {"location_id": "string", "business_date": "date", "uploaded_at": "timestamp"}
 READINESS = {
@@ -20,7 +20,7 @@ READINESS = {
 ANNOUNCEMENTS = {"business_date": "date", "batch_id": "bigint"}
 
 
-class ReadinessStream:
+class ReadinessStream(StreamJob):
     """Keeps ``dates``, the state of every business date, up to date.
 
     ``announcements`` gets one row per date, in the micro-batch that completes it, for the next stage to start from.
@@ -29,18 +29,18 @@ class ReadinessStream:
     name = "readiness"
 
     def __init__(self, lake: Lake, catalog: DataFrame):
-        self.lake = lake
+        super().__init__(lake)
         self.catalog = catalog
-        self.arrivals = lake.table(f"streams/{self.name}/arrivals", ARRIVALS, PAIR, "business_date")
-        self.dates = lake.table(f"streams/{self.name}/dates", READINESS, ["business_date"])
-        self.announcements = lake.table(f"streams/{self.name}/announcements", ANNOUNCEMENTS, ["business_date"])
+        self.arrivals = self._table("arrivals", ARRIVALS, PAIR, "business_date")
+        self.dates = self._table("dates", READINESS, ["business_date"])
+        self.announcements = self._table("announcements", ANNOUNCEMENTS, ["business_date"])
 
-    def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_job(self.lake, self.name, uploads.select(*ARRIVALS), self.apply_batch, interval)
+    def _narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*ARRIVALS).dropna()
 
-    def apply_batch(self, uploads: DataFrame, batch_id: int) -> None:
+    def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         earliest = F.min("uploaded_at").alias("uploaded_at")
-        arrived = uploads.groupBy(*PAIR).agg(earliest).join(self.catalog, "location_id", "left_semi")
+        arrived = rows.groupBy(*PAIR).agg(earliest).join(self.catalog, "location_id", "left_semi")
         dates = fold_batch(self.arrivals, materialize(arrived), [earliest], batch_id)
         if not dates:
             return
@@ -53,6 +53,6 @@ class ReadinessStream:
             is_ready.alias("ready"),
             F.when(is_ready, F.max("uploaded_at")).alias("ready_at"),
         )
-        self.dates.rewrite(None, lambda stored: stored.where(~F.col("business_date").isin(dates)).unionByName(fresh))
+        self.dates.rewrite(None, lambda stored: stored.where(~date_in("business_date", dates)).unionByName(fresh))
         ready = self.dates.read().where("ready").select("business_date", F.lit(batch_id).alias("batch_id"))
         self.announcements.rewrite(None, lambda made: made.unionByName(ready.join(made, "business_date", "left_anti")))

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from isohyet.operators.extremes import heatwave_periods
 from isohyet.operators.summaries import per_day
 from isohyet.schemas import HEATWAVE_PERIODS, LOCATION_DAY
-from isohyet.session import materialize
+from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
-from isohyet.streaming.batches import fold_batch, start_job
+from isohyet.streaming.job import StreamJob, fold_batch
 
 RUNNING_SUMMARY = {
     "location_id": "string",
@@ -25,23 +24,22 @@ RUNNING_SUMMARY = {
 }
 
 
-class DailySummaryStream:
+class DailySummaryStream(StreamJob):
     """Keeps ``days``, one row per location and UTC date, up to date. Late rows are added to their day's sums."""
 
     name = "daily_summary"
 
     def __init__(self, lake: Lake):
-        self.lake = lake
-        self.days = lake.table(f"streams/{self.name}/days", RUNNING_SUMMARY, LOCATION_DAY, "date")
+        super().__init__(lake)
+        self.days = self._table("days", RUNNING_SUMMARY, LOCATION_DAY, "date")
 
-    def start(self, observations: DataFrame, interval: str | None = None) -> StreamingQuery:
-        needed = observations.select("location_id", "timestamp", "temperature_c", "precipitation_mm", "wind_gusts_kmh")
-        return start_job(self.lake, self.name, needed, self.apply_batch, interval)
+    def _narrow(self, stream: DataFrame) -> DataFrame:
+        return stream.select("location_id", "timestamp", "temperature_c", "precipitation_mm", "wind_gusts_kmh")
 
-    def apply_batch(self, observations: DataFrame, batch_id: int) -> None:
-        self._add_to_days(observations, batch_id)
+    def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
+        self._add_to_days(rows, batch_id, materialize)
 
-    def _add_to_days(self, observations: DataFrame, batch_id: int) -> DataFrame:
+    def _add_to_days(self, observations: DataFrame, batch_id: int, materialize: Materialize) -> DataFrame:
         partial = materialize(
             per_day(
                 observations,
@@ -68,16 +66,19 @@ class DailySummaryStream:
 
 
 class HeatwaveStream(DailySummaryStream):
-    """Keeps ``heatwaves`` up to date. A late reading can extend, join, split or cancel runs of any length, so the
-    heatwaves of every location in a micro-batch are found again from its stored days, and replace the old ones."""
+    """Keeps ``heatwaves`` up to date.
+
+    A late reading can extend, join, split or cancel runs of any length. So the heatwaves of every location in a
+    micro-batch are found again from its stored days, and replace the old ones.
+    """
 
     name = "heatwaves"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.heatwaves = lake.table(f"streams/{self.name}/heatwaves", HEATWAVE_PERIODS, ["location_id", "start_date"])
+        self.heatwaves = self._table("heatwaves", HEATWAVE_PERIODS, ["location_id", "start_date"])
 
-    def apply_batch(self, observations: DataFrame, batch_id: int) -> None:
-        reporting = self._add_to_days(observations, batch_id).select("location_id").distinct()
+    def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
+        reporting = self._add_to_days(rows, batch_id, materialize).select("location_id").distinct()
         days = self.days.read().join(reporting, "location_id", "left_semi")
         self.heatwaves.replace(None, reporting, heatwave_periods(days, self.lake.thresholds))

@@ -124,8 +124,8 @@ def _uploads(chance: random.Random) -> list[dict]:
                 body = json.dumps(envelope, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
                 if not clean and chance.random() < 0.3:
                     body = chance.choice(_BROKEN_BODIES)
-                uploaded_at = at(chance.choice([30, 31, 31.000001]), day)
-                rows.append({"location_id": location_id, "business_date": day, "uploaded_at": uploaded_at, "body": body})
+                time = at(chance.choice([30, 31, 31.000001]), day)
+                rows.append({"location_id": location_id, "business_date": day, "uploaded_at": time, "body": body})
     chance.shuffle(rows)
     return [row | {"upload_id": number} for number, row in enumerate(rows)]
 

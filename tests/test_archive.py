@@ -84,7 +84,7 @@ def test_executors_fetch_each_pair_once(spark, lake, tmp_path):
     archive = LiveArchive(ArchiveClient(URL, get=get, sleep=lambda seconds: None))
     report = collect(start_run(lake, catalog, dates=[DAY, day(1)]), archive)
 
-    stored = {date: json.loads(body)["response"]["echo"] for date, body in rows_of(lake.bronze.read(), "business_date", "body")}
+    stored = {row.business_date: json.loads(row.body)["response"]["echo"] for row in lake.bronze.read().collect()}
     assert {date: echo["start_date"] for date, echo in stored.items()} == {DAY: str(DAY), day(1): str(day(1))}
     assert stored[DAY]["hourly"] == ",".join(VARIABLE_NAMES)
     assert ("down", DAY, "fetch_failed", "HTTP 500") in rows_of(report.issues.drop("run_id", "started_at", "stage"))

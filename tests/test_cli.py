@@ -20,7 +20,8 @@ def lake_options(spark, tmp_path):
 
 def test_a_run_from_recorded_calls_reports_its_dates(spark, command, data_dirs, tmp_path, caplog):
     tables = data_dirs["awkward"]
-    sources = ["--catalog", f"{tables}/location_catalog.parquet", "--recorded-calls", f"{tables}/archive_responses.parquet"]
+    catalog, calls = f"{tables}/location_catalog.parquet", f"{tables}/archive_responses.parquet"
+    sources = ["--catalog", catalog, "--recorded-calls", calls]
     scope = ["--dates", "2026-02-01", "2026-02-02", "--targets", "east", "--output", tmp_path / "progress"]
     assert command("run", "--lake", tmp_path / "lake", *sources, *scope) == 1
     progress = spark.read.parquet(str(tmp_path / "progress"))

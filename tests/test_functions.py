@@ -129,5 +129,6 @@ def test_distance_crosses_longitude_180(spark):
     def on_equator(longitude):
         return F.struct(F.lit(0.0).alias("latitude"), longitude.alias("longitude"))
 
-    distances = apply(spark, lambda x: geo.distance_km(on_equator(F.lit(179.5)), on_equator(x)), "double", [-179.5, -0.5])
+    start = on_equator(F.lit(179.5))
+    distances = apply(spark, lambda x: geo.distance_km(start, on_equator(x)), "double", [-179.5, -0.5])
     assert distances == pytest.approx([6371 * math.pi / 180, 6371 * math.pi])

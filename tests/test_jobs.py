@@ -11,7 +11,7 @@ from isohyet.plans import corrections, workflows
 from isohyet.plans.collect import collect
 from isohyet.plans.importing import import_tables
 from isohyet.plans.load import load_batches
-from isohyet.plans.prepare import prepare
+from isohyet.plans.prepare import prepare, store_batches
 from isohyet.plans.publish import publish
 from isohyet.plans.run import start_run
 from isohyet.plans.serve import refresh_serve_layer
@@ -44,7 +44,8 @@ def archive_of(spark, responses):
     """An archive that answers each (location, date) at once, with the given arrays."""
     calls = [
         dict(zip(schemas.PAIR, pair, strict=True))
-        | {"response_id": number, "requested_at": at(30, pair[1]), "http_status": 200, "body": json.dumps({"hourly": arrays})}
+        | {"response_id": number, "requested_at": at(30, pair[1])}
+        | {"http_status": 200, "body": json.dumps({"hourly": arrays})}
         for number, (pair, arrays) in enumerate(responses.items())
     ]
     return RecordedArchive(frame(spark, schemas.ARCHIVE_CALLS, calls))
@@ -56,10 +57,8 @@ def batch(location_id, of_day, hours, **measures):
 
 
 def publish_rows(lake, catalog, rows):
-    silver = frame(lake.spark, schemas.silver(), rows)
-    dates = {row["business_date"] for row in rows}
-    lake.silver.replace(dates, silver.select(*schemas.PAIR), silver)
-    return publish(start_run(lake, catalog, dates=dates))
+    store_batches(lake, frame(lake.spark, schemas.silver(), rows))
+    return publish(start_run(lake, catalog, dates={row["business_date"] for row in rows}))
 
 
 def sql_rows(lake, name, *columns):
@@ -190,7 +189,7 @@ def test_a_run_that_stops_before_any_commit_is_finished_by_resuming(spark, tmp_p
     for table in (stopped.silver, stopped.observations, stopped.daily_summary, stopped.heavy_rain_events):
         with stop_before_commit(table), pytest.raises(Stopped):
             workflows.resume(start_run(stopped, catalog))
-        assert table.read().isEmpty() and table.unused_folders()
+        assert table.read().isEmpty() and any(path.startswith(table.path) for path in stopped.unused_folders())
     assert workflows.resume(start_run(stopped, catalog)).prepared.total == (0, 0)
     assert_same_gold(stopped, unbroken)
 
@@ -210,7 +209,8 @@ def test_a_batch_replaces_its_time_range_and_the_later_date_wins(spark, lake):
     for _ in range(2):
         report = load_batches(run, frame(spark, schemas.silver(), batches)).report(run, "load")
         expected = {0: 0, 1: 1, 4: 1, 5: 0, 30: 0, 46: 2, 48: 2, 48.5: 3, 50: 3, 51: 2, 60: 0}
-        assert rows_of(lake.observations.read(), "timestamp", "temperature_c") == [(at(h), t) for h, t in expected.items()]
+        temperatures = rows_of(lake.observations.read(), "timestamp", "temperature_c")
+        assert temperatures == [(at(hour), value) for hour, value in expected.items()]
     assert report.total == (3, 8)
     assert rows_of(report.issues, "detail") == [("null_timestamp",), ("repeated_timestamp",), ("unknown_location",)]
 
@@ -221,7 +221,8 @@ def test_derived_tables_keep_outdated_rows_and_names_until_they_are_pruned(spark
     publish_rows(lake, catalog_of(spark, location("alder", name="New")), batch("alder", DAY, [0], temperature_c=40.0))
     assert sql_rows(lake, "heatwave_periods", "start_date", "end_date") == [(DAY, day(3)), (day(1), day(3))]
     assert sql_rows(lake, "heavy_rain_events", "date") == [(DAY,)]
-    assert sql_rows(lake, "city_comparison", "location_name", "avg_temp_c", "total_precip_mm") == [("Alder", 37.0, None)]
+    profile = sql_rows(lake, "city_comparison", "location_name", "avg_temp_c", "total_precip_mm")
+    assert profile == [("Alder", 37.0, None)]
     assert set(sql_rows(lake, "mv_daily_summary", "location_name")) == {("New",)}
 
     refresh_serve_layer(lake, prune=True)
@@ -280,10 +281,19 @@ def test_quality_counts_locations_that_the_dimension_lacks(spark, lake):
     assert quality["latest_timestamp"].replace(tzinfo=None) == at(100)
 
 
+def test_a_new_location_brings_its_earlier_observations_into_the_summaries(spark, lake):
+    import_tables(lake, hourly_observations=fact_of(spark, [reading("birch", -2400)]))
+    publish_rows(lake, catalog_of(spark, "alder"), batch("alder", DAY, [0]))
+    publish_rows(lake, catalog_of(spark, "birch"), batch("birch", day(1), [0]))
+    days = sql_rows(lake, "mv_daily_summary", "location_id", "date")
+    assert days == [("alder", DAY), ("birch", day(-100)), ("birch", day(1))]
+
+
 def test_a_promoted_variable_reaches_sql_and_older_files_show_null(spark, lake):
     catalog = catalog_of(spark, "alder")
     publish_rows(lake, catalog, batch("alder", day(-1), [0]))
-    collect(start_run(lake, catalog, dates=[DAY]), archive_of(spark, {("alder", DAY): hourly(hours=[0], dew_point_2m=10)}))
+    archive = archive_of(spark, {("alder", DAY): hourly(hours=[0], dew_point_2m=10)})
+    collect(start_run(lake, catalog, dates=[DAY]), archive)
     wider = corrections.promote_variable(lake, DEW_POINT)
     expected = [(at(-24), None), (at(0), 50.0)]
     assert rows_of(wider.silver.read(), "timestamp", "dew_point_f") == expected
@@ -296,7 +306,8 @@ def test_the_sql_views_equal_their_operators(spark, tmp_path, data_dirs):
     fact, locations = (read_table(spark, data_dirs["awkward"], name) for name in ("hourly_observations", "locations"))
     import_tables(lake, hourly_observations=fact, locations=locations)
     register_gold(lake)
-    for name, operator in [("vw_extreme_events", extremes.extreme_events), ("vw_location_stats", summaries.location_stats)]:
+    for operator in (extremes.extreme_events, summaries.location_stats):
+        name = f"vw_{operator.__name__}"
         assert spark.table(f"gold_views.{name}").dtypes == operator(fact, locations).dtypes
         assert_same_rows(sql_rows(lake, name), rows_of(operator(fact, locations)))
     with pytest.raises(ValueError, match="does not belong to this lake"):

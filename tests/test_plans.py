@@ -2,7 +2,9 @@
 
 import re
 from datetime import timedelta
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +34,10 @@ def test_only_the_needed_measures_are_read(spark, data_dirs, plan):
 
 @pytest.mark.parametrize(
     ("query", "pushed"),
-    [(analytics.extreme_events, "GreaterThan(temperature_c,35.0)"), (analytics.observation_slice, "LessThan(timestamp")],
+    [
+        (analytics.extreme_events, "GreaterThan(temperature_c,35.0)"),
+        (analytics.observation_slice, "LessThan(timestamp"),
+    ],
 )
 def test_filters_reach_the_scan(spark, data_dirs, plan, query, pushed):
     assert pushed in plan(query(spark, data_dirs["sf0.01"]))
@@ -88,7 +93,9 @@ def test_results_do_not_depend_on_how_spark_runs_them(spark, data_dirs, settings
 def test_rolling_totals_of_a_reading_per_second_take_linear_time(spark):
     start = int((at(0) - at(0).replace(1970, 1, 1)).total_seconds())
     seconds = spark.range(start, start + 3 * 86400).select(
-        F.lit("mast").alias("location_id"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0.25).alias("precipitation_mm")
+        F.lit("mast").alias("location_id"),
+        F.timestamp_seconds("id").alias("timestamp"),
+        F.lit(0.25).alias("precipitation_mm"),
     )
     peaks = rows_of(water.rolling_rainfall_peaks(seconds), "peak_24h_mm", "peak_end")
     assert peaks == [(86400 * 0.25, at(24) - timedelta(seconds=1))]
@@ -99,6 +106,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(session.shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_short_lived_results_go_and_leave_all_others(spark):
+    lasting = session.materialize(spark.range(3))
+    with session.short_lived_results(spark) as materialize:
+        files = [Path(urlsplit(file).path) for file in materialize(spark.range(3)).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -15,10 +15,8 @@ def crowded_world(tmp_path_factory):
     chance = random.Random(7)
 
     def around(latitude, longitude, spread, count):
-        return [
-            (latitude + chance.uniform(-spread, spread), (longitude + chance.uniform(-spread, spread) + 180) % 360 - 180)
-            for _ in range(count)
-        ]
+        offsets = [(chance.uniform(-spread, spread), chance.uniform(-spread, spread)) for _ in range(count)]
+        return [(latitude + north, (longitude + east + 180) % 360 - 180) for north, east in offsets]
 
     spots = [
         *[(45.0, 7.0)] * 60,

@@ -24,7 +24,12 @@ QUERIES = [
     climate.temperature_forecast,
     monitoring.approx_coverage,
 ]
-RANGES = {"temperature_c": (-90, 60), "precipitation_mm": (0, 500), "humidity_pct": (0, 100), "wind_speed_kmh": (0, 400)}
+RANGES = {
+    "temperature_c": (-90, 60),
+    "precipitation_mm": (0, 500),
+    "humidity_pct": (0, 100),
+    "wind_speed_kmh": (0, 400),
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "awkward"])
@@ -63,12 +68,13 @@ def clip(values):
 
 def test_clipped_baselines_equal_a_loop(spark, folder, fact):
     months = fact.dropna(subset="temperature_c").groupby(["location_id", "month"]).temperature_c
-    assert_same_rows(rows_of(climate.clipped_baselines(spark, folder)), [(*key, *clip(values)) for key, values in months])
+    expected = [(*key, *clip(values)) for key, values in months]
+    assert_same_rows(rows_of(climate.clipped_baselines(spark, folder)), expected)
 
 
 def test_clipping_goes_on_for_as_many_passes_as_it_takes(spark):
     series = {"ladder": [0.0, 1.0] * 20 + [5.0**power for power in range(1, 14)], "flat": [0.1] * 7, "single": [3.0]}
-    rows = [reading(name, hour, temperature_c=x) for name, values in series.items() for hour, x in enumerate([*values, NAN])]
+    rows = [reading(name, hour, temperature_c=x) for name in series for hour, x in enumerate([*series[name], NAN])]
     result = rows_of(baselines.clipped_baselines(fact_of(spark, rows)).drop("month"))
     assert_same_rows(result, [(name, *clip(values)) for name, values in series.items()])
     assert max(passes for _, _, _, passes, _, _ in result) == 13

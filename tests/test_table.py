@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isohyet.errors import WriteConflict
-from isohyet.sources.table import Table
+from isohyet.sources.table import Table, unused_folders
 from tests.support import DAY, at, day, frame, rows_of
 
 SCHEMA = {"key": "string", "date": "date", "value": "int"}
@@ -46,7 +46,7 @@ def test_an_emptied_partition_is_gone_but_its_files_are_only_listed(table):
     earlier = table.read()
     table.rewrite([day(40)], lambda stored: stored.where("false"))
     assert (table.read().count(), earlier.count()) == (3, 4)
-    (unused,) = table.unused_folders()
+    (unused,) = unused_folders(table.folder)
     assert pq.read_table(next(Path(unused).glob("*.parquet")), partitioning=None)["value"].to_pylist() == [4]
 
 

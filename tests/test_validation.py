@@ -72,7 +72,7 @@ def test_fingerprints_are_equal_exactly_when_responses_are(spark, data_dirs, tab
             return None
         return json.dumps(response, sort_keys=True)
 
-    uploads = rows_of(run_sql(data_dirs[tables], "SELECT upload_id, location_id, business_date, body FROM bronze_documents"))
+    uploads = rows_of(run_sql(data_dirs[tables], "FROM bronze_documents"), "upload_id", *schemas.PAIR, "body")
     firsts, pairings = {}, set()
     for (upload_id, *pair, body), row in zip(
         uploads, rows_of(document_queries.payload_fingerprint(spark, data_dirs[tables])), strict=True
@@ -131,7 +131,8 @@ def test_absent_variables_become_null_and_bad_codes_are_reported(spark):
     both = raw(spark, "good", weather_code=[3.0, NAN]).union(raw(spark, "bad", weather_code=[3.0, 3.5]))
     result = readings.standardize(both.drop("pressure_msl"))
     assert result.rows.dtypes == list(schemas.silver().items())
-    assert rows_of(result.rows, "location_id", "weather_code", "pressure_hpa") == [("good", 3, None), ("good", None, None)]
+    kept = rows_of(result.rows, "location_id", "weather_code", "pressure_hpa")
+    assert kept == [("good", 3, None), ("good", None, None)]
     assert rows_of(result.rejected_payloads) == [("bad", DAY)]
 
 
@@ -185,6 +186,7 @@ def test_a_csv_catalog_keeps_its_text_and_must_have_the_right_header(spark, tmp_
     line = 'a,"Town, ""Upper"" ",1.5,2.5,UTC,,\n'
     (tmp_path / "good.csv").write_text(",".join(schemas.LOCATIONS) + "\n" + line)
     (tmp_path / "swapped.csv").write_text("location_id,name,longitude,latitude,timezone,country,elevation\n" + line)
-    assert rows_of(read_catalog(spark, f"{tmp_path}/good.csv")) == [("a", 'Town, "Upper" ', 1.5, 2.5, "UTC", None, None)]
+    catalog = read_catalog(spark, f"{tmp_path}/good.csv")
+    assert rows_of(catalog) == [("a", 'Town, "Upper" ', 1.5, 2.5, "UTC", None, None)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_catalog(spark, f"{tmp_path}/swapped.csv").collect()
