@@ -11,7 +11,6 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isohyet import schemas
 from isohyet.errors import ArchiveUnavailable, GateError
 from isohyet.plans import corrections, workflows
 from isohyet.plans.collect import collect
@@ -19,17 +18,20 @@ from isohyet.plans.importing import import_tables
 from isohyet.plans.prepare import prepare
 from isohyet.plans.publish import publish
 from isohyet.plans.run import Run, date_range, start_run
-from isohyet.plans.serve import refresh_serve_layer, serve_layer_report
+from isohyet.plans.serve import read_slice, refresh_serve_layer, serve_layer_report
 from isohyet.queries import analytics, climate, documents, monitoring, readings, runs, stages, streams, tables
 from isohyet.session import session_builder
 from isohyet.sources import inputs
 from isohyet.sources.archive import Archive, LiveArchive, RecordedArchive
-from isohyet.sources.archive_client import ArchiveClient
+from isohyet.sources.archive_client import ArchiveClient, RetryRule
 from isohyet.sources.database import Database
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
 from isohyet.sources.table import GRAINS
+from isohyet.streaming.alerts import AlertStream
 from isohyet.streaming.ingest import IngestStream
+from isohyet.streaming.readiness import ReadinessStream
+from isohyet.streaming.summaries import DailySummaryStream, HeatwaveStream
 from isohyet.variables import OPTIONAL_VARIABLES, VARIABLES
 
 logger = logging.getLogger(__name__)
@@ -41,6 +43,14 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    IngestStream.name: IngestStream,
+    ReadinessStream.name: ReadinessStream,
+    AlertStream.name: AlertStream,
+    DailySummaryStream.name: lambda lake, _: DailySummaryStream(lake),
+    HeatwaveStream.name: lambda lake, _: HeatwaveStream(lake),
+}
+
 _SHOWN_ROWS = 50
 
 
@@ -81,14 +91,24 @@ class Commands:
         """Publish the stored history of the catalog locations that Gold does not know yet."""
         workflows.onboard_new_locations(self._lake(), self._catalog())
 
-    def ingest(self) -> None:
-        """Stream uploads, landing as JSON lines, into Silver and Gold."""
-        uploads = inputs.stream_files(self.spark, self.options.landing, schemas.UPLOADS, "json")
-        IngestStream(self._lake(), self._catalog()).start(uploads, self.options.interval).awaitTermination()
+    def stream(self) -> None:
+        """Run a streaming job over the files that land in a folder."""
+        options = self.options
+        job = STREAMS[options.job](self._lake(), self._catalog())
+        landed = inputs.stream_files(self.spark, options.landing, job.input_schema, options.format)
+        job.start(landed, options.interval).awaitTermination()
 
     def adopt(self) -> None:
-        """Fill an empty Bronze from a folder with one JSON file per location and date."""
-        import_tables(self._lake(), bronze_documents=inputs.read_document_folder(self.spark, self.options.folder))
+        """Start a lake from existing data: Bronze from one JSON file per pair, or Gold from a database."""
+        if self.options.documents:
+            found = {"bronze_documents": inputs.read_document_folder(self.spark, self.options.documents)}
+        else:
+            database = Database(self.options.jdbc_url)
+            found = {
+                "locations": database.read_locations(self.spark),
+                "hourly_observations": database.read_observations(self.spark),
+            }
+        import_tables(self._lake(), **found)
 
     def promote(self) -> None:
         """Add a variable to Silver from the stored documents. Later commands then need --with-variable."""
@@ -115,6 +135,10 @@ class Commands:
         lake.stages().createOrReplaceTempView("stages")
         self._deliver(self.spark.sql(self.options.statement))
 
+    def slice(self) -> None:
+        """Extract the observations of a time range, with the attributes of their locations."""
+        self._deliver(read_slice(self._lake(), self.options.start, self.options.end, self.options.location))
+
     def unused(self) -> None:
         """List the folders that no table needs any more. Nothing is removed."""
         for folder in self._lake().unused_folders():
@@ -141,9 +165,11 @@ class Commands:
         return start_run(self._lake(), self._catalog(), run_id=options.run_id, **scope)
 
     def _archive(self) -> Archive:
-        if self.options.archive_url:
-            return LiveArchive(ArchiveClient(self.options.archive_url), self.options.connections)
-        return RecordedArchive(self.spark.read.parquet(self.options.recorded_calls))
+        options = self.options
+        rule = RetryRule(options.attempts, options.first_wait, options.timeout, options.pause)
+        if options.archive_url:
+            return LiveArchive(ArchiveClient(options.archive_url, rule), options.connections)
+        return RecordedArchive(self.spark.read.parquet(options.recorded_calls), rule)
 
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
@@ -169,6 +195,10 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--archive-url", help="address of the archive's HTTP service")
     source.add_argument("--recorded-calls", help="Parquet table of recorded calls, to use instead")
     archive.add_argument("--connections", type=int, default=LiveArchive.connections, help="requests at a time")
+    archive.add_argument("--attempts", type=int, default=RetryRule.attempts, help="per location and date")
+    archive.add_argument("--first-wait", type=int, default=RetryRule.first_wait_seconds, help="seconds; then doubled")
+    archive.add_argument("--timeout", type=float, default=RetryRule.timeout_seconds, help="seconds per request")
+    archive.add_argument("--pause", type=float, default=RetryRule.pause_after_success_seconds, help="after a success")
     output.add_argument("--output", help="new folder for the whole result, as Parquet; otherwise its start is shown")
 
     parser = argparse.ArgumentParser(prog="isohyet", description=__doc__)
@@ -187,14 +217,22 @@ def build_parser() -> argparse.ArgumentParser:
     add(Commands.resume, *staged)
     add(Commands.reprocess, *staged)
     add(Commands.onboard, lake, catalog)
-    ingest = add(Commands.ingest, lake, catalog)
-    ingest.add_argument("landing", help="folder in which the files land")
-    ingest.add_argument("--interval", help="such as '5 minutes'; without it, stop when the present files are done")
-    add(Commands.adopt, lake).add_argument("folder")
+    stream = add(Commands.stream, lake, catalog)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("landing", help="folder in which the files land")
+    stream.add_argument("--format", choices=["json", "parquet"], default="json")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when the present files are done")
+    origin = add(Commands.adopt, lake).add_mutually_exclusive_group(required=True)
+    origin.add_argument("--documents", help="folder of location=<id>/<yyyy>/<yyyymmdd>.json files")
+    origin.add_argument("--jdbc-url", help="database with the tables locations and hourly_observations")
     add(Commands.promote, lake).add_argument("variable", choices=OPTIONAL_VARIABLES)
     add(Commands.refresh, lake, output).add_argument("--prune", action="store_true", help="drop outdated events")
     add(Commands.export, lake).add_argument("jdbc_url")
     add(Commands.sql, lake, output).add_argument("statement")
+    extract = add(Commands.slice, lake, output)
+    extract.add_argument("start", type=datetime.fromisoformat, help="included; UTC unless it has an offset")
+    extract.add_argument("end", type=datetime.fromisoformat, help="excluded")
+    extract.add_argument("--location", help="only this location id")
     add(Commands.unused, lake)
     query = add(Commands.query, output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help=", ".join(sorted(QUERIES)))

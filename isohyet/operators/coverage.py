@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.times import utc_date, utc_month
@@ -119,3 +119,18 @@ def location_freshness(catalog: DataFrame, observations: DataFrame, as_of: date)
         _days_behind(as_of, "last_record").alias("days_behind"),
         *[F.zeroifnull(name).alias(name) for name in ("days_with_data", "missing_days", "late_rows")],
     )
+
+
+def backfill_plan(catalog: DataFrame, observations: DataFrame, as_of: date) -> DataFrame:
+    """The fewest date ranges to fetch so that each configured location has every day from its first to yesterday.
+
+    A location that never reported gets yesterday alone.
+    """
+    days = per_day(observations, rows=F.count("*")).where(F.col("date") < as_of)
+    following = F.lead("date").over(Window.partitionBy("location_id").orderBy("date"))
+    ranges = catalog.join(days, "location_id", "left").select(
+        "location_id",
+        F.coalesce(F.date_add("date", 1), F.date_sub(F.lit(as_of), 1)).alias("first_date"),
+        F.date_sub(F.coalesce(following, F.lit(as_of)), 1).alias("last_date"),
+    )
+    return ranges.withColumn("days", F.datediff("last_date", "first_date") + 1).where("days > 0")

@@ -116,9 +116,15 @@ def replace_time_ranges(
     return join_ranges(observations, ranges, "left_anti").unionByName(loaded)
 
 
+def _within_span(observations: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Limit a scan to the time from the first range to the last, so that the files of other times are skipped."""
+    first, last = ranges.agg(F.unix_micros(F.min("first_time")), F.unix_micros(F.max("last_time"))).first()
+    return observations.where(F.col("timestamp").between(*[F.timestamp_micros(F.lit(end)) for end in (first, last)]))
+
+
 def touched_days(observations: DataFrame, silver: DataFrame, ranges: DataFrame) -> DataFrame:
     """The location-days on which ``replace_time_ranges`` removes or loads a row."""
-    removed = join_ranges(observations, ranges, "left_semi").select(*OBSERVATION_KEY)
+    removed = join_ranges(_within_span(observations, ranges), ranges, "left_semi").select(*OBSERVATION_KEY)
     loaded = silver.join(ranges, PAIR, "left_semi").select(*OBSERVATION_KEY)
     return removed.union(loaded).withColumn("date", utc_date("timestamp")).select(*LOCATION_DAY).distinct()
 
@@ -127,7 +133,8 @@ def reconcile(silver: DataFrame, observations: DataFrame) -> DataFrame:
     """What each Silver batch, loaded on its own, would add to, leave alone in, change in and remove from Gold."""
     incoming = without_nan(silver).where("timestamp IS NOT NULL")
     ranges = materialize(batch_ranges(incoming).select(*PAIR, "first_time", "last_time"))
-    covered = join_ranges(without_nan(observations), ranges, "inner").select("row.*", "range.business_date")
+    stored = without_nan(_within_span(observations, ranges))
+    covered = join_ranges(stored, ranges, "inner").select("row.*", "range.business_date")
     return (
         _side_by_side(covered.select(*incoming.columns), incoming, [*PAIR, "timestamp"])
         .groupBy(*PAIR)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isohyet.operators.documents import current_documents
 from isohyet.session import concurrently
@@ -17,7 +18,12 @@ def import_tables(
     locations: DataFrame | None = None,
     hourly_observations: DataFrame | None = None,
 ) -> None:
-    """Fill empty tables with the given rows as they are. Of several uploads for a pair, Bronze keeps the latest."""
+    """Fill empty tables with the given rows as they are.
+
+    Of several uploads for a pair, Bronze keeps the latest. Observations may come without their load time.
+    """
+    if hourly_observations is not None and "ingested_at" not in hourly_observations.columns:
+        hourly_observations = hourly_observations.withColumn("ingested_at", F.lit(None))
     contents = {
         lake.bronze: None if bronze_documents is None else current_documents(bronze_documents),
         lake.silver: silver_observations,

@@ -1,18 +1,19 @@
 """Keep the summaries and derived tables of Gold in line with the fact."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import utc_date
+from isohyet.functions.times import as_utc, utc_date
 from isohyet.operators import extremes, summaries
-from isohyet.operators.locations import with_location
+from isohyet.operators.locations import observation_slice, with_location
 from isohyet.operators.merge import upsert
 from isohyet.plans.load import FactChange
+from isohyet.plans.run import date_range
 from isohyet.schemas import DAILY_WEATHER, LOCATION_DAY
 from isohyet.session import concurrently
 from isohyet.sources.lake import Lake
@@ -99,6 +100,12 @@ def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune:
     )
 
 
+def read_slice(lake: Lake, start: datetime, end: datetime, location_id: str | None = None) -> DataFrame:
+    """The enriched observations of a half-open time range, read from that range's partitions alone."""
+    observations = lake.observations.read(date_range(as_utc(start).date(), as_utc(end).date()))
+    return observation_slice(observations, lake.locations.read(), start, end, location_id)
+
+
 def serve_layer_report(lake: Lake) -> DataFrame:
     """The six datasets in the order of their refresh, how each is maintained, and the rows that it now stores."""
     counts = [

@@ -8,7 +8,7 @@ from isohyet.queries.workspace import lake_with
 from isohyet.schemas import PAIR
 from isohyet.session import materialize, on_all_cores
 from isohyet.sources.archive import replay_calls
-from isohyet.sources.inputs import read_table, read_tables
+from isohyet.sources.inputs import read_document_folder, read_table, read_tables
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +33,16 @@ def bronze_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_with(spark, data_dir, "bronze_documents").bronze.read()
 
 
-def bronze_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each stored document says about its origin, and whether it lies where it belongs."""
-    return documents.read_envelopes(bronze_json_sink(spark, data_dir)).select(
+def bronze_json_scan(spark: SparkSession, data_dir: str, document_folder: str | None = None) -> DataFrame:
+    """What each stored document says about its origin, and whether it lies where it belongs.
+
+    With ``document_folder``, the documents come from there, one file per pair, instead of from the input table.
+    """
+    if document_folder:
+        stored = documents.current_documents(read_document_folder(spark, document_folder))
+    else:
+        stored = bronze_json_sink(spark, data_dir)
+    return documents.read_envelopes(stored).select(
         *PAIR,
         "upload_id",
         "uploads",

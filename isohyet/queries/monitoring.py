@@ -24,6 +24,11 @@ def location_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return coverage.location_freshness(*read_tables(spark, data_dir, "location_catalog", "hourly_observations"), as_of)
 
 
+def backfill_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The date ranges that each configured location lacks, ready to hand to a backfill."""
+    return coverage.backfill_plan(*read_tables(spark, data_dir, "location_catalog", "hourly_observations"), as_of)
+
+
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations and rows of each day."""
     return coverage.daily_coverage(_observations(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the exact monitoring queries in DuckDB SQL."""
 
-from isohyet.queries.shared_sql import CONVERSIONS, FACT, MEASURES, PAIR, SILVER, utc
+from isohyet.queries.shared_sql import CONVERSIONS, FACT, MEASURES, PAIR, SILVER, utc, with_run_start
 
 QUALITY_METRICS = f"""WITH {FACT}
 SELECT count(*) AS total_rows, count(DISTINCT location_id) AS locations_loaded, max(timestamp) AS latest_timestamp,
@@ -14,6 +14,18 @@ SELECT location_id, max(timestamp) AS last_record, (DATE '2026-01-08' - last_rec
        count(*) FILTER (ingested_at::DATE - timestamp::DATE > 1) AS late_rows
 FROM location_catalog LEFT JOIN fact USING (location_id) GROUP BY location_id"""
 
+_ABSENT_DAYS = """
+    SELECT location_id, unnest(range(first_day, DATE '2026-01-08', INTERVAL 1 DAY))::DATE AS date
+    FROM (
+        SELECT location_id, coalesce(min(timestamp)::DATE, '2026-01-07') AS first_day
+        FROM location_catalog LEFT JOIN fact USING (location_id) GROUP BY ALL
+    )
+    EXCEPT SELECT location_id, timestamp::DATE FROM fact"""
+
+BACKFILL_PLAN = f"""WITH {FACT}
+SELECT location_id, start_date AS first_date, max(date) AS last_date, count(*)::INT AS days
+FROM {with_run_start(_ABSENT_DAYS)} GROUP BY ALL"""
+
 DAILY_COVERAGE = f"""WITH {FACT}
 SELECT timestamp::DATE AS day, count(DISTINCT location_id) AS locations, count(*) AS total_rows
 FROM fact GROUP BY ALL"""

@@ -24,6 +24,10 @@ class RetryRule:
     timeout_seconds: float = 60
     pause_after_success_seconds: float = 1.5
 
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError("A fetch needs at least one attempt")
+
     def waits(self) -> list[int]:
         """The wait before each attempt."""
         return [0, *[self.first_wait_seconds * 2**retry for retry in range(self.attempts - 1)]]

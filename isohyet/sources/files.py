@@ -11,6 +11,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, and absolute."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -22,9 +27,8 @@ class Folder:
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def make(self, name: str) -> str:
+    def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
-        return f"{self.path}/{name}"
 
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()

@@ -53,7 +53,8 @@ class Lake:
         self.variables = variables
         self.thresholds = thresholds
         self.missing = missing
-        self.id = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self.folder = Folder(spark, root)
+        self.id = hashlib.sha256(self.folder.uri.encode()).hexdigest()[:12]
         self.database = database or f"gold_{self.id}"
         self._reports = Folder(spark, f"{self.root}/reports")
 
@@ -100,9 +101,9 @@ class Lake:
 
     def unused_folders(self) -> list[str]:
         """The folders that no table needs any more. They may be removed while no job or query is running."""
-        root = Folder(self.spark, self.root)
-        parents = ["gold", *[f"streams/{job}" for job in root.names("streams")]]
-        tables = ["bronze", "silver", *[f"{parent}/{name}" for parent in parents for name in root.names(parent)]]
+        names = self.folder.names
+        parents = ["gold", *[f"streams/{job}" for job in names("streams")]]
+        tables = ["bronze", "silver", *[f"{parent}/{name}" for parent in parents for name in names(parent)]]
         return [path for table in tables for path in unused_folders(Folder(self.spark, f"{self.root}/{table}"))]
 
     def record_issues(self, issues: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def _repointing(spark: SparkSession, name: str, table: Table, registered: Versio
         return "" if period == WHOLE else f"PARTITION ({PERIOD} = '{period}')"
 
     def location(period: str) -> str:
-        return "LOCATION " + _quoted(f"{table.path}/{current.folders[period]}")
+        return "LOCATION " + _quoted(f"{table.folder.uri}/{current.folders[period]}")
 
     listed = {WHOLE}
     if table.dated_by:
@@ -86,9 +86,11 @@ def _repointing(spark: SparkSession, name: str, table: Table, registered: Versio
 def _register_table(lake: Lake, name: str, table: Table) -> None:
     spark = lake.spark
     partitioning = f"PARTITIONED BY ({PERIOD} date)" if table.dated_by else ""
+    # A table points at an empty folder until it has rows.
+    table.folder.make("empty")
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.schema)}) USING parquet {partitioning}
-            LOCATION {_quoted(table.empty_folder())}
+            LOCATION {_quoted(table.folder.uri + "/empty")}
             TBLPROPERTIES ('{_LAKE_PROPERTY}' = '{lake.id}', '{_VERSION_PROPERTY}' = '0')"""
     )
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
@@ -105,7 +107,8 @@ def _register_table(lake: Lake, name: str, table: Table) -> None:
 def register_gold(lake: Lake) -> None:
     """Create the database, tables and views that are absent, and point the tables at their current content."""
     spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(lake.database)} LOCATION {_quoted(lake.root + '/database')}")
+    home = _quoted(lake.folder.uri + "/database")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(lake.database)} LOCATION {home}")
     tables = lake.gold_tables.items()
     concurrently(spark, *[partial(_register_table, lake, _name(lake.database, name), table) for name, table in tables])
     for name, select in _views(lake).items():

@@ -111,12 +111,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
-        base = self.version()
+        base = self._version_to_change()
         self._commit(base, self._write(rows, base), notes)
 
     def rewrite(self, dates: Iterable[date] | None, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the partitions that hold the dates, or all if None, by what ``change`` makes of their rows."""
-        base = self.version()
+        base = self._version_to_change()
         periods = set(base.folders) if dates is None else {str(period_start(day, base.grain)) for day in dates}
         written = {}
         if periods or dates is None:
@@ -135,9 +135,11 @@ class Table:
 
         self.rewrite(dates, change, **notes)
 
-    def empty_folder(self) -> str:
-        """A folder without rows, at which an SQL table can point until there are any."""
-        return self.folder.make("empty")
+    def _version_to_change(self) -> Version:
+        base = self.version()
+        if lost := [name for name in base.columns if name not in self.schema]:
+            raise ValueError(f"{self.path} was opened without its columns {lost}, which a write would lose")
+        return base
 
     def _period(self, grain: Grain) -> Column:
         column, sql_type = F.col(self.dated_by), self.schema[self.dated_by]
@@ -154,8 +156,6 @@ class Table:
         return self.spark.read.load(paths, self.file_format, ddl(self.schema), **_OPTIONS[self.file_format])
 
     def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        if lost := [name for name in base.columns if name not in self.schema]:
-            raise ValueError(f"{self.path} was opened without its columns {lost}, which a write would lose")
         folder = f"data/{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()])
         partitioning = [PERIOD] if self.dated_by else []

@@ -7,7 +7,7 @@ from isohyet.functions.times import utc_date
 from isohyet.operators.extremes import extreme_readings, peak
 from isohyet.operators.locations import with_location
 from isohyet.operators.readings import parse_readings, to_silver
-from isohyet.schemas import LOCATION_DAY
+from isohyet.schemas import LOCATION_DAY, RAW_READINGS
 from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
 from isohyet.streaming.job import StreamJob, fold_batch
@@ -29,6 +29,7 @@ class AlertStream(StreamJob):
     """
 
     name = "alerts"
+    input_schema = RAW_READINGS
 
     def __init__(self, lake: Lake, catalog: DataFrame):
         super().__init__(lake)

@@ -14,7 +14,7 @@ from isohyet.operators.partitions import distinct_dates
 from isohyet.plans.load import FactChange, store_locations
 from isohyet.plans.run import Run, issues_of, start_run
 from isohyet.plans.serve import refresh_serve_layer
-from isohyet.schemas import LOCATION_DAY, PAIR
+from isohyet.schemas import LOCATION_DAY, PAIR, UPLOADS
 from isohyet.session import Materialize, concurrently, on_all_cores
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
@@ -45,6 +45,7 @@ class IngestStream(StreamJob):
     """
 
     name = "ingest"
+    input_schema = UPLOADS
 
     def __init__(self, lake: Lake, catalog: DataFrame, *, refresh: bool = True):
         super().__init__(lake)

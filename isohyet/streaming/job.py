@@ -18,6 +18,7 @@ class StreamJob(ABC):
     """A job that updates tables from micro-batches. Its offsets lie beside its tables; neither is valid alone."""
 
     name: str
+    input_schema: Schema
 
     def __init__(self, lake: Lake):
         self.lake = lake

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.times import date_in
-from isohyet.schemas import PAIR
+from isohyet.schemas import PAIR, UPLOADS
 from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
 from isohyet.streaming.job import StreamJob, fold_batch
@@ -27,6 +27,7 @@ class ReadinessStream(StreamJob):
     """
 
     name = "readiness"
+    input_schema = UPLOADS
 
     def __init__(self, lake: Lake, catalog: DataFrame):
         super().__init__(lake)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet import schemas
 from isohyet.operators.extremes import heatwave_periods
 from isohyet.operators.summaries import per_day
-from isohyet.schemas import HEATWAVE_PERIODS, LOCATION_DAY
+from isohyet.schemas import HEATWAVE_PERIODS, LOCATION_DAY, OBSERVATION_KEY
 from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
 from isohyet.streaming.job import StreamJob, fold_batch
@@ -28,13 +29,15 @@ class DailySummaryStream(StreamJob):
     """Keeps ``days``, one row per location and UTC date, up to date. Late rows are added to their day's sums."""
 
     name = "daily_summary"
+    input_schema = schemas.observations()
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.days = self._table("days", RUNNING_SUMMARY, LOCATION_DAY, "date")
 
     def _narrow(self, stream: DataFrame) -> DataFrame:
-        return stream.select("location_id", "timestamp", "temperature_c", "precipitation_mm", "wind_gusts_kmh")
+        keyed = stream.dropna(subset=OBSERVATION_KEY)
+        return keyed.select(*OBSERVATION_KEY, "temperature_c", "precipitation_mm", "wind_gusts_kmh")
 
     def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         self._add_to_days(rows, batch_id, materialize)

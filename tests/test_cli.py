@@ -1,9 +1,11 @@
 import json
+import os
 
 import pytest
 
 from isohyet import cli, schemas
-from tests.support import DAY, hourly, location, rows_of, upload
+from isohyet.plans.importing import import_tables
+from tests.support import DAY, at, catalog_of, fact_of, hourly, location, reading, rows_of, upload
 
 
 @pytest.fixture
@@ -36,7 +38,7 @@ def test_adopted_files_are_prepared_published_and_queried(spark, command, lake_o
     document.write_text(upload(1, "alder", DAY, hourly())["body"])
     scope = [*lake, *catalog, "--logical-time", "2026-03-15T05:30"]
 
-    assert command("adopt", *lake, tmp_path / "old") == 0
+    assert command("adopt", *lake, "--documents", tmp_path / "old") == 0
     assert command("prepare", *scope) == 1
     assert [command(stage, *scope, "--targets", "alder") for stage in ("prepare", "publish")] == [0, 0]
     statement = "SELECT location_id, total_hours, (SELECT max(issue) FROM issues) AS issue FROM vw_location_stats"
@@ -50,11 +52,27 @@ def test_landed_json_lines_are_ingested_and_a_broken_line_is_reported(command, l
     # The cut line and the line without a date are made up for this test.
     lines = [json.dumps(good, default=str), '{"upload_id":', json.dumps(good | {"business_date": None})]
     (tmp_path / "landing/uploads.json").write_text("\n".join(lines))
-    assert command("ingest", *lake_options[0], *lake_options[1], tmp_path / "landing") == 0
+    assert command("stream", "ingest", *lake_options[0], *lake_options[1], tmp_path / "landing") == 0
     assert rows_of(lake.silver.read().groupBy(*schemas.PAIR).count()) == [("alder", DAY, 24)]
     assert lake.issues().where("detail LIKE '%unlabelled'").count() == 2
 
 
+def test_gold_moves_through_a_database_into_a_new_lake(spark, command, lake, tmp_path, capsys):
+    fact = fact_of(spark, [reading("alder", hour, temperature_c=20.0) for hour in range(30)])
+    import_tables(lake, locations=catalog_of(spark, "alder"), hourly_observations=fact)
+    url, copy = f"jdbc:derby:{tmp_path}/database;create=true", os.path.relpath(tmp_path / "copy")
+    assert command("export", "--lake", lake.root, url) == 0
+    assert command("adopt", "--lake", copy, "--jdbc-url", url) == 0
+    assert [command("refresh", "--lake", copy, "--database", "moved") for _ in range(2)] == [0, 0]
+    assert rows_of(spark.table("moved.hourly_observations").drop("period")) == rows_of(fact)
+    assert rows_of(spark.table("moved.mv_daily_summary"), "hourly_records") == [(6,), (24,)]
+    two_hours = ["2026-03-14T23:00", "2026-03-15T03:00+02:00"]
+    assert command("slice", "--lake", copy, *two_hours, "--output", tmp_path / "out") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "timestamp") == [(at(23),), (at(24),)]
+    assert command("unused", "--lake", copy) == 0
+    assert "mv_daily_summary/data/00000001-" in capsys.readouterr().out
+
+
 def test_a_query_runs_by_name(command, data_dirs, capsys):
     assert command("query", "quality_metrics", "--data", data_dirs["sf0.001"]) == 0
     assert "locations_loaded" in capsys.readouterr().out

@@ -32,7 +32,7 @@ RANGES = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "awkward"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "sf0.1", "awkward"])
 def folder(request, data_dirs):
     return data_dirs[request.param]
 

@@ -46,8 +46,9 @@ def test_an_emptied_partition_is_gone_but_its_files_are_only_listed(table):
     earlier = table.read()
     table.rewrite([day(40)], lambda stored: stored.where("false"))
     assert (table.read().count(), earlier.count()) == (3, 4)
-    (unused,) = unused_folders(table.folder)
-    assert pq.read_table(next(Path(unused).glob("*.parquet")), partitioning=None)["value"].to_pylist() == [4]
+    replaced, empty_write = map(Path, unused_folders(table.folder))
+    assert pq.read_table(next(replaced.glob("*.parquet")), partitioning=None)["value"].to_pylist() == [4]
+    assert empty_write.name.startswith("00000002-") and not list(empty_write.rglob("*.parquet"))
 
 
 def test_a_write_that_fails_halfway_changes_nothing(table):

@@ -11,7 +11,7 @@ from isohyet.errors import GateError
 from isohyet.operators import constraints, documents, partitions, readings
 from isohyet.queries import documents as document_queries
 from isohyet.session import configured
-from isohyet.sources.inputs import read_catalog, read_document_folder
+from isohyet.sources.inputs import read_catalog
 from tests.support import DAY, NAN, at, catalog_of, frame, hourly, location, rows_of, run_sql, upload
 
 
@@ -115,7 +115,7 @@ def test_a_folder_with_one_file_per_pair_is_read_by_its_paths(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    scanned = documents.read_envelopes(read_document_folder(spark, str(tmp_path)))
+    scanned = document_queries.bronze_json_scan(spark, "", document_folder=str(tmp_path))
     assert rows_of(scanned, *schemas.PAIR, "parsed", "matches_path") == [
         ("b%41", DAY, False, False),
         ("pôle 1", DAY, True, True),
