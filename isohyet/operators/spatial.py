@@ -23,10 +23,14 @@ RADIUS_KM = 100.0
 _SHORTEST_REACH_KM = 0.01
 
 
-def _placed(locations: DataFrame) -> DataFrame:
-    """The site of every location that has finite coordinates."""
+def _with_site(locations: DataFrame) -> DataFrame:
+    """Each location's site, which is null unless its coordinates are finite."""
     is_finite = (F.abs("latitude") < math.inf) & (F.abs("longitude") < math.inf)
-    return locations.where(is_finite).select("location_id", geo.site().alias("site"))
+    return locations.select("location_id", F.when(is_finite, geo.site()).alias("site"))
+
+
+def _placed(locations: DataFrame) -> DataFrame:
+    return _with_site(locations).where("site IS NOT NULL")
 
 
 def _own_cell(side_km: Column | float) -> Column:
@@ -156,17 +160,20 @@ def regional_heat_events(
     chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(min(radius_km / geo.EARTH_RADIUS_KM, math.pi) / 2)
     side_km = 0.999 * chord_km / math.sqrt(3)
     was_hot = F.lag("date").over(Window.partitionBy("location_id").orderBy("date")) == F.date_sub("date", 1)
+    # A location without a site has no neighbours, so it gets a cell to itself, far off the globe.
+    lone_cell = F.struct(F.xxhash64("location_id").alias("x"), F.lit(2**62).alias("y"), F.lit(2**62).alias("z"))
+    cell = F.when(F.isnull("site"), lone_cell).otherwise(_own_cell(side_km))
     hot = materialize(
         hot_days(daily_means(observations), thresholds)
         .withColumn("was_hot", was_hot)
-        .join(_placed(locations).withColumn("cell", _own_cell(side_km)), "location_id")
+        .join(_with_site(locations).withColumn("cell", cell), "location_id")
     )
     cell_days = hot.groupBy("cell", "date").agg((F.count_if("was_hot") == 0).alias("starts"))
     spell_start = F.max(F.when(F.col("starts"), F.col("date"))).over(Window.partitionBy("cell").orderBy("date"))
     spell = F.concat_ws(" ", spell_start, *[F.col("cell")[axis] for axis in geo.AXES])
     spells = materialize(cell_days.select("cell", "date", spell.alias("node")))
 
-    components = connected_components(_spell_links(hot, spells, radius_km, side_km))
+    components = connected_components(_spell_links(hot.where("site IS NOT NULL"), spells, radius_km, side_km))
     events = spells.join(components, "node", "left").select("cell", "date", F.coalesce("component", "node").alias("id"))
     members = (
         hot.join(events, ["cell", "date"])

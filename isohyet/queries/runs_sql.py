@@ -10,7 +10,7 @@ _TARGETS = rf"""runs AS (
 ), targets AS (
     SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY place)::INT AS position, {PAIR}
     FROM (SELECT *, unnest(items) AS location_id, generate_subscripts(items, 1) AS place FROM runs)
-    SEMI JOIN location_catalog USING (location_id)
+    SEMI JOIN location_catalog USING (location_id) WHERE location_id != ''
 )"""
 
 _KEYS = """

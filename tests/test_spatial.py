@@ -7,7 +7,7 @@ import pytest
 
 from isohyet.operators.components import connected_components
 from isohyet.queries import climate, climate_sql
-from tests.support import assert_same_rows, frame, location, reading, rows_of, run_sql, write_tables
+from tests.support import NAN, assert_same_rows, frame, location, reading, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,7 @@ def crowded_world(tmp_path_factory):
         *[(chance.uniform(89, 90), chance.uniform(-180, 180)) for _ in range(15)],
         *[(0.0, step * 0.899) for step in range(40)],
         *[(-40 + step * 0.9, 100.0) for step in range(4)],
+        *[(NAN, NAN)] * 2,
     ]
     chance.shuffle(spots)
     places = [location(f"site_{number}", *spot) for number, spot in enumerate(spots)]
