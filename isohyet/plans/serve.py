@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import as_utc, utc_date
+from isohyet.functions.times import as_utc
 from isohyet.operators import extremes, summaries
 from isohyet.operators.locations import observation_slice, with_location
 from isohyet.operators.merge import upsert
@@ -36,9 +36,11 @@ def refresh_days(
     dates: Sequence[date],
     **notes: Any,
 ) -> None:
-    """Summarize some location-days again, and remove those of them that have no observations any more."""
-    affected = observations.withColumn("date", utc_date("timestamp")).join(days, LOCATION_DAY, "left_semi")
-    summary.replace(dates, days, summarize(affected.drop("date")), **notes)
+    """Summarize some location-days again, and remove those of them that have no observations any more.
+
+    The days are picked after the aggregation, so the observations are never shuffled for it.
+    """
+    summary.replace(dates, days, summarize(observations).join(days, LOCATION_DAY, "left_semi"), **notes)
 
 
 def _summary_covers_fact(lake: Lake) -> bool:
