@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,8 @@ from isohyet.sources.lake import Lake
 from tests import awkward_tables
 from tests.support import write_tables
 
+STARTED = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,7 +20,8 @@ def spark(tmp_path_factory):
         session_builder("isohyet-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
@@ -57,3 +62,31 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def start_side_by_side(request, spark, data_dirs, tmp_path_factory):
+    """Runs the module's tests marked ``side_by_side`` in threads: on small data a job mostly waits for its next step.
+
+    Such a test may take its parameters, ``spark``, ``data_dirs``, ``tmp_path`` and ``lake``, and must leave the
+    session's settings alone.
+    """
+    pool = ThreadPoolExecutor(6)
+    for item in request.session.items:
+        if item.module is request.module and item.get_closest_marker("side_by_side"):
+            folder = tmp_path_factory.mktemp("test")
+            lake = Lake(spark, str(folder / "lake"))
+            offered = {"spark": spark, "data_dirs": data_dirs, "tmp_path": folder, "lake": lake}
+            offered |= item.callspec.params if hasattr(item, "callspec") else {}
+            arguments = {name: offered[name] for name in inspect.signature(item.function).parameters}
+            item.stash[STARTED] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that is running in a thread already is awaited instead of called."""
+    if STARTED not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[STARTED].result()
+    return True

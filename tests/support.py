@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -129,3 +130,19 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     for got, wanted in zip(actual, expected, strict=False):
         assert all(same(*pair) for pair in zip(got, wanted, strict=True)), f"\n{got} instead of\n{wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The check of ``assert_same_rows``, and of the column names, fast enough for whole tables."""
+    assert (actual.column_names, actual.num_rows) == (expected.column_names, expected.num_rows)
+    fields = sorted(actual.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in fields]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in fields:
+        got, wanted = actual[field.name], expected[field.name].cast(field.type)
+        np.testing.assert_array_equal(got.is_null(), wanted.is_null(), err_msg=f"nulls of {field.name}")
+        got, wanted = got.drop_null().to_numpy(), wanted.drop_null().to_numpy()
+        same = got == wanted
+        if field.type == pa.float64():
+            same |= (np.abs(got - wanted) <= 1e-9 * np.maximum(np.abs(wanted), 1)) | (np.isnan(got) & np.isnan(wanted))
+        assert same.all(), f"{field.name}: {got[~same][:5]} instead of {wanted[~same][:5]}"

@@ -116,6 +116,7 @@ class TestOneDay:
         ]
 
 
+@pytest.mark.side_by_side
 def test_a_backfill_equals_its_days_run_one_by_one_and_again(spark, tmp_path):
     catalog = catalog_of(spark, "alder", "birch")
     dates = [day(offset) for offset in (16, 17, 18)]
@@ -137,6 +138,7 @@ def test_a_backfill_equals_its_days_run_one_by_one_and_again(spark, tmp_path):
     assert sql_rows(one_by_one, "heatwave_periods", "consecutive_days") == [(4,), (4,)]
 
 
+@pytest.mark.side_by_side
 def test_a_failed_gate_stops_its_date_and_names_what_is_missing(spark, lake):
     responses = {("alder", DAY): hourly(), ("alder", day(1)): hourly(day(1)), ("birch", day(1)): {}}
     report = workflows.backfill(lake, catalog_of(spark, "alder", "birch"), archive_of(spark, responses), DAY, day(1))
@@ -155,6 +157,7 @@ def test_a_failed_gate_stops_its_date_and_names_what_is_missing(spark, lake):
         report.enforce()
 
 
+@pytest.mark.side_by_side
 def test_a_new_city_is_onboarded_without_touching_the_others(spark, lake):
     catalog = catalog_of(spark, "alder", "birch")
     archive = archive_of(spark, {("alder", DAY): hourly(), ("birch", DAY): hourly(), ("birch", day(1)): hourly(day(1))})
@@ -166,6 +169,7 @@ def test_a_new_city_is_onboarded_without_touching_the_others(spark, lake):
     assert sql_rows(lake, "mv_monthly_summary", "location_name", "hourly_records") == [("Alder", 24), ("Birch", 48)]
 
 
+@pytest.mark.side_by_side
 def test_a_correction_is_skipped_until_it_is_reprocessed(spark, lake):
     catalog = catalog_of(spark, "alder", "birch")
     first = {("alder", DAY): hourly(), ("birch", DAY): hourly()}
@@ -180,6 +184,7 @@ def test_a_correction_is_skipped_until_it_is_reprocessed(spark, lake):
     assert prepare(run, reprocess=True).total == (1, 24)
 
 
+@pytest.mark.side_by_side
 def test_a_run_that_stops_before_any_commit_is_finished_by_resuming(spark, tmp_path):
     catalog = catalog_of(spark, "alder")
     archive = archive_of(spark, {("alder", DAY): hourly(precipitation=3.0)})
@@ -194,6 +199,7 @@ def test_a_run_that_stops_before_any_commit_is_finished_by_resuming(spark, tmp_p
     assert_same_gold(stopped, unbroken)
 
 
+@pytest.mark.side_by_side
 def test_a_batch_replaces_its_time_range_and_the_later_date_wins(spark, lake):
     stored = [reading("alder", hour, temperature_c=0.0) for hour in (0, 1, 2, 4, 5, 30, 47, 60)]
     import_tables(lake, hourly_observations=fact_of(spark, stored))
@@ -215,6 +221,7 @@ def test_a_batch_replaces_its_time_range_and_the_later_date_wins(spark, lake):
     assert rows_of(report.issues, "detail") == [("null_timestamp",), ("repeated_timestamp",), ("unknown_location",)]
 
 
+@pytest.mark.side_by_side
 def test_derived_tables_keep_outdated_rows_and_names_until_they_are_pruned(spark, lake):
     hot = [row for offset in (1, 2, 3) for row in batch("alder", day(offset), [0], temperature_c=36.0)]
     publish_rows(lake, catalog_of(spark, "alder"), hot + batch("alder", DAY, [0], precipitation_mm=50.0))
@@ -231,6 +238,7 @@ def test_derived_tables_keep_outdated_rows_and_names_until_they_are_pruned(spark
     assert sql_rows(lake, "heavy_rain_events") == []
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("grain", ["day", "month"])
 def test_a_partial_refresh_equals_a_rebuild_and_leaves_other_partitions_alone(spark, tmp_path, grain):
     lake, catalog = Lake(spark, str(tmp_path), grain=grain), catalog_of(spark, "alder")
@@ -253,6 +261,7 @@ def test_a_partial_refresh_equals_a_rebuild_and_leaves_other_partitions_alone(sp
         assert_same_rows(sql_rows(lake, name), rows_of(expected))
 
 
+@pytest.mark.side_by_side
 def test_a_load_whose_refresh_never_ran_is_caught_up_by_the_next_one(spark, lake):
     catalog = catalog_of(spark, "alder")
     publish_rows(lake, catalog, batch("alder", DAY, [0]))
@@ -262,6 +271,7 @@ def test_a_load_whose_refresh_never_ran_is_caught_up_by_the_next_one(spark, lake
     assert [table.read().count() for table in lake.summaries.values()] == [3, 3]
 
 
+@pytest.mark.side_by_side
 def test_with_nan_for_missing_values_one_gap_makes_a_day_hot(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), missing="nan")
     mild = [row for offset in range(3) for row in batch("alder", day(offset), [0], temperature_c=20.0)]
@@ -274,6 +284,7 @@ def test_with_nan_for_missing_values_one_gap_makes_a_day_hot(spark, tmp_path):
     assert extremes.heatwave_periods(summaries.daily_weather(lake.observations.read())).isEmpty()
 
 
+@pytest.mark.side_by_side
 def test_quality_counts_locations_that_the_dimension_lacks(spark, lake):
     import_tables(lake, hourly_observations=fact_of(spark, [reading("orphan", 100)]))
     quality = publish_rows(lake, catalog_of(spark, "alder"), batch("alder", DAY, [0, 1])).quality
@@ -281,6 +292,7 @@ def test_quality_counts_locations_that_the_dimension_lacks(spark, lake):
     assert quality["latest_timestamp"].replace(tzinfo=None) == at(100)
 
 
+@pytest.mark.side_by_side
 def test_a_new_location_brings_its_earlier_observations_into_the_summaries(spark, lake):
     import_tables(lake, hourly_observations=fact_of(spark, [reading("birch", -2400)]))
     publish_rows(lake, catalog_of(spark, "alder"), batch("alder", DAY, [0]))
@@ -289,6 +301,7 @@ def test_a_new_location_brings_its_earlier_observations_into_the_summaries(spark
     assert days == [("alder", DAY), ("birch", day(-100)), ("birch", day(1))]
 
 
+@pytest.mark.side_by_side
 def test_a_promoted_variable_reaches_sql_and_older_files_show_null(spark, lake):
     catalog = catalog_of(spark, "alder")
     publish_rows(lake, catalog, batch("alder", day(-1), [0]))
@@ -301,6 +314,7 @@ def test_a_promoted_variable_reaches_sql_and_older_files_show_null(spark, lake):
     assert sql_rows(wider, "hourly_observations", "timestamp", "dew_point_f") == expected
 
 
+@pytest.mark.side_by_side
 def test_the_sql_views_equal_their_operators(spark, tmp_path, data_dirs):
     lake = Lake(spark, str(tmp_path), grain="year", database="gold_views")
     fact, locations = (read_table(spark, data_dirs["awkward"], name) for name in ("hourly_observations", "locations"))

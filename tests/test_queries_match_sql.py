@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_table, run_sql
 
 MODULES = ["analytics", "climate", "documents", "monitoring", "readings", "runs", "stages", "streams", "tables"]
 
@@ -17,10 +17,10 @@ def _stated_queries():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
 def test_query_matches_its_sql(spark, data_dirs, query, statement, tables):
     actual, expected = query(spark, data_dirs[tables]), run_sql(data_dirs[tables], statement)
-    assert actual.columns == expected.column_names
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert_same_table(actual.toArrow(), expected)
     assert expected.num_rows > 0 or tables == "empty"

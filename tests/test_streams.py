@@ -1,6 +1,7 @@
 """The streaming jobs end with the same result, however their input is ordered, batched and interrupted."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from isohyet import schemas
 from isohyet.queries import streams_sql
-from isohyet.sources.inputs import INPUT_TABLES, read_table, stream_files
-from isohyet.sources.lake import Lake
+from isohyet.sources.inputs import read_table, stream_files
 from isohyet.streaming.alerts import AlertStream
 from isohyet.streaming.ingest import IngestStream
 from isohyet.streaming.readiness import ReadinessStream
@@ -31,79 +31,65 @@ from tests.support import (
     upload,
 )
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), grain="month")
 
+def replay(job, data_dir, table_name, stopping_table):
+    """Land a table's rows shuffled, in three files. The job is restarted for each, and stops once in the second."""
+    rows = pq.read_table(f"{data_dir}/{table_name}.parquet")
+    order = random.Random(5).sample(range(rows.num_rows), rows.num_rows)
+    landing = Path(job.lake.root).with_name("landing")
+    landing.mkdir()
+    stream = stream_files(job.lake.spark, str(landing), job.input_schema)
+    for part in range(3):
+        pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
+        if part == 1:
+            with stop_before_commit(stopping_table), pytest.raises(StreamingQueryException, match="Stopped"):
+                job.start(stream).awaitTermination()
+        job.start(stream).awaitTermination()
 
-@pytest.fixture
-def catalog(spark, data_dirs):
-    return read_table(spark, data_dirs["awkward"], "location_catalog")
 
+def assert_matches(result, data_dir, statement):
+    expected = run_sql(data_dir, statement)
+    assert_same_rows(rows_of(result, *expected.column_names), rows_of(expected))
 
-@pytest.fixture
-def replay(spark, data_dirs, tmp_path):
-    """Lands a table's rows shuffled, in three files. The job is restarted for each, and stops once in the second."""
 
-    def run(job, table_name, stopping_table):
-        rows = pq.read_table(f"{data_dirs['awkward']}/{table_name}.parquet")
-        order = random.Random(5).sample(range(rows.num_rows), rows.num_rows)
-        landing = tmp_path / "landing"
-        landing.mkdir()
-        stream = stream_files(spark, str(landing), INPUT_TABLES[table_name])
-        for part in range(3):
-            pq.write_table(rows.take(order[part::3]), landing / f"{part}.parquet")
-            if part == 1:
-                with stop_before_commit(stopping_table), pytest.raises(StreamingQueryException, match="Stopped"):
-                    job.start(stream).awaitTermination()
-            job.start(stream).awaitTermination()
+def test_daily_summary(lake, data_dirs):
+    job, tables = DailySummaryStream(lake), data_dirs["awkward"]
+    replay(job, tables, "hourly_observations", job.days)
+    assert_matches(job.days.read(), tables, streams_sql.STREAM_DAILY_SUMMARY)
 
-    return run
 
+def test_heatwaves_and_a_batch_that_is_replayed_after_its_sums_were_stored(lake, data_dirs):
+    job, tables = HeatwaveStream(lake), data_dirs["awkward"]
+    replay(job, tables, "hourly_observations", job.heatwaves)
+    assert_matches(job.heatwaves.read(), tables, streams_sql.STREAM_HEATWAVES)
+    assert_matches(job.days.read(), tables, streams_sql.STREAM_DAILY_SUMMARY)
 
-@pytest.fixture
-def assert_matches(data_dirs):
-    def compare(result, statement):
-        expected = run_sql(data_dirs["awkward"], statement)
-        assert_same_rows(rows_of(result, *expected.column_names), rows_of(expected))
 
-    return compare
+def test_alerts(spark, lake, data_dirs):
+    tables = data_dirs["awkward"]
+    job = AlertStream(lake, read_table(spark, tables, "location_catalog"))
+    replay(job, tables, "raw_readings", job.alerts)
+    assert_matches(job.alerts.read(), tables, streams_sql.STREAM_EXTREME_ALERTS)
 
 
-def test_daily_summary(lake, replay, assert_matches):
-    job = DailySummaryStream(lake)
-    replay(job, "hourly_observations", job.days)
-    assert_matches(job.days.read(), streams_sql.STREAM_DAILY_SUMMARY)
-
-
-def test_heatwaves_and_a_batch_that_is_replayed_after_its_sums_were_stored(lake, replay, assert_matches):
-    job = HeatwaveStream(lake)
-    replay(job, "hourly_observations", job.heatwaves)
-    assert_matches(job.heatwaves.read(), streams_sql.STREAM_HEATWAVES)
-    assert_matches(job.days.read(), streams_sql.STREAM_DAILY_SUMMARY)
-
-
-def test_alerts(lake, catalog, replay, assert_matches):
-    job = AlertStream(lake, catalog)
-    replay(job, "raw_readings", job.alerts)
-    assert_matches(job.alerts.read(), streams_sql.STREAM_EXTREME_ALERTS)
-
-
-def test_readiness_announces_each_complete_date_once(lake, catalog, replay, assert_matches):
-    job = ReadinessStream(lake, catalog)
-    replay(job, "bronze_documents", job.announcements)
-    assert_matches(job.dates.read(), streams_sql.STREAM_DATE_READINESS)
+def test_readiness_announces_each_complete_date_once(spark, lake, data_dirs):
+    tables = data_dirs["awkward"]
+    job = ReadinessStream(lake, read_table(spark, tables, "location_catalog"))
+    replay(job, tables, "bronze_documents", job.announcements)
+    assert_matches(job.dates.read(), tables, streams_sql.STREAM_DATE_READINESS)
     ready = rows_of(job.dates.read().where("ready"), "business_date")
     assert ready and rows_of(job.announcements.read(), "business_date") == ready
 
 
-def test_ingest(lake, catalog, replay, assert_matches):
-    job = IngestStream(lake, catalog, refresh=False)
-    replay(job, "bronze_documents", job.winners)
-    assert_matches(job.observations_with_lineage(), streams_sql.INCREMENTAL_INGEST)
+def test_ingest(spark, lake, data_dirs):
+    tables = data_dirs["awkward"]
+    job = IngestStream(lake, read_table(spark, tables, "location_catalog"), refresh=False)
+    replay(job, tables, "bronze_documents", job.winners)
+    assert_matches(job.observations_with_lineage(), tables, streams_sql.INCREMENTAL_INGEST)
     assert lake.observations.read().count() == job.observations_with_lineage().count()
-    assert rows_of(lake.locations.read()) == rows_of(catalog)
+    assert rows_of(lake.locations.read()) == rows_of(job.catalog)
 
 
 def test_a_late_reading_joins_and_then_cancels_a_heatwave(spark, lake):
