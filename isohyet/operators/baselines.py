@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.numbers import nan_to_null
@@ -17,28 +17,32 @@ _PASSES_PER_STEP = 4
 
 def _clip(values: DataFrame, deviations: float) -> DataFrame:
     """One pass: drop the outliers. The rest carry the statistics they were judged by and whether any was dropped."""
-    month = Window.partitionBy(*_MONTH)
-    value, copies = F.col("value"), F.col("copies")
+    per_month = f"OVER (PARTITION BY {', '.join(_MONTH)})"
 
-    def is_far(candidate: Column) -> Column:
-        offset = candidate - F.col("mean")
-        return offset * offset * (F.col("kept") - 1) > deviations**2 * F.col("squares")
+    def is_far(candidate: str) -> str:
+        return f"({candidate} - mean) * ({candidate} - mean) * (kept - 1) > {deviations**2} * squares"
 
-    judged = values.withColumns(
-        {
-            "kept": F.sum(copies).over(month),
-            "mean": F.sum(copies * value).over(month) / F.sum(copies).over(month),
-            "lowest": F.min(value).over(month),
-            "highest": F.max(value).over(month),
-        }
-    ).withColumn("squares", F.sum(copies * (value - F.col("mean")) ** 2).over(month))
-    clipped = (F.col("lowest") < F.col("highest")) & (is_far(F.col("lowest")) | is_far(F.col("highest")))
-    return judged.where(~(clipped & is_far(value))).withColumns(
-        {
-            "clipped": clipped,
-            "rounds": F.col("rounds") + clipped.cast("int"),
-            "readings": F.greatest("readings", "kept"),
-        }
+    clipped = f"lowest < highest AND ({is_far('lowest')} OR {is_far('highest')})"
+    return (
+        values.selectExpr(
+            *_MONTH,
+            "value",
+            "copies",
+            "rounds",
+            "readings",
+            f"sum(copies) {per_month} AS kept",
+            f"sum(copies * value) {per_month} / sum(copies) {per_month} AS mean",
+            f"min(value) {per_month} AS lowest",
+            f"max(value) {per_month} AS highest",
+        )
+        .selectExpr("*", f"sum(copies * (value - mean) * (value - mean)) {per_month} AS squares")
+        .selectExpr(
+            "* EXCEPT (rounds, readings)",
+            f"{clipped} AS clipped",
+            f"rounds + int({clipped}) AS rounds",
+            "greatest(readings, kept) AS readings",
+        )
+        .where(f"NOT (clipped AND {is_far('value')})")
     )
 
 
