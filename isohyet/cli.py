@@ -241,7 +241,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if (dates := getattr(options, "dates", None)) and dates != sorted(dates):
+        parser.error("--dates: FIRST is after LAST")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("isohyet").setLevel(logging.INFO)
     try:

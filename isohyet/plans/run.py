@@ -117,7 +117,7 @@ class Run:
 
     def finish(self, stage: str, report: StageReport) -> StageReport:
         figures = {"targets": self.target_count, **report.total._asdict(), **report.quality}
-        logger.info("Run %s finished %s: %s", self.run_id, stage, ", ".join(f"{k}={v}" for k, v in figures.items()))
+        logger.info("%s: finished %s with %s", self.run_id, stage, ", ".join(f"{k}={v}" for k, v in figures.items()))
         self.lake.record_stage({"run_id": self.run_id, "started_at": self.started_at, "stage": stage, **figures})
         return report
 
@@ -157,6 +157,8 @@ def start_run(
     started_at = as_utc(now or datetime.now(UTC))
     locations = select_targets(catalog.select(*LOCATIONS), targets)
     _, target_count = concurrently(lake.spark, lambda: enforce_location_rules(locations), locations.count)
+    if not target_count:
+        logger.warning("No catalog location is a target, so the run has nothing to do")
     return Run(
         lake=lake,
         targets=locations,

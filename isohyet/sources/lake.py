@@ -116,7 +116,8 @@ class Lake:
         """Everything that any run found missing, rejected or implausible."""
         if not self._reports.names("issues"):
             return no_rows(self.spark, schemas.ISSUES)
-        return self.spark.read.schema(schemas.ddl(schemas.ISSUES)).parquet(f"{self._reports.path}/issues/*")
+        reader = self.spark.read.schema(schemas.ddl(schemas.ISSUES))
+        return reader.parquet(f"{self._reports.path}/issues", recursiveFileLookup=True)
 
     def record_stage(self, figures: Mapping[str, Any]) -> None:
         self._reports.create_text(f"stages/{uuid.uuid4().hex}.json", json.dumps(figures, default=str))

@@ -73,6 +73,15 @@ def test_gold_moves_through_a_database_into_a_new_lake(spark, command, lake, tmp
     assert "mv_daily_summary/data/00000001-" in capsys.readouterr().out
 
 
+def test_mistakes_in_the_scope_are_pointed_out(command, lake_options, caplog, capsys):
+    options = [*lake_options[0], *lake_options[1]]
+    assert command("prepare", *options, "--targets", "aldr") == 0
+    assert "No catalog location is a target" in caplog.text
+    with pytest.raises(SystemExit):
+        command("prepare", *options, "--dates", "2026-03-15", "2026-03-14")
+    assert "FIRST is after LAST" in capsys.readouterr().err
+
+
 def test_a_query_runs_by_name(command, data_dirs, capsys):
     assert command("query", "quality_metrics", "--data", data_dirs["sf0.001"]) == 0
     assert "locations_loaded" in capsys.readouterr().out
