@@ -1,14 +1,18 @@
 """Connected components of a graph given as a DataFrame of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.session import materialize
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return edges.join(least, "node")
+    """The edges of a node are salted, so the centre of a large star is spread over all partitions."""
+    salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("other"), salts))
+    parts = salted.groupBy("node", "salt").agg(F.min("other").alias("least"))
+    least = F.least("node", F.min("least").over(Window.partitionBy("node")))
+    return salted.join(parts.withColumn("least", least), ["node", "salt"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
