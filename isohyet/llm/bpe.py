@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.llm.arrays import binary_array, flat_bytes, list_array, merge_lists, offsets_of
-from isohyet.llm.texts import map_texts
+from isohyet.llm.texts import map_texts, whole_text
 from isohyet.llm.word_cache import WordCache
 
 # How byte-level vocabularies split a text into words before merging.
@@ -163,7 +163,7 @@ def decoded(ids: Column | str, codec: BytePairCodec) -> Column:
 
 
 def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """For each row its ``doc_id``, its token ``ids`` and the text ``decoded`` from them, in one pass without a shuffle.
+    """For each row: ``doc_id``, its token ``ids``, the text ``decoded`` from them, and whether it ``round_trips``.
 
     A null or empty text gives no ids and an empty text. Repeated rows and null ids stay as they come.
     """
@@ -173,5 +173,6 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = encode(texts)
         return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "spelled"])
 
-    coded = docs.select("doc_id", map_texts("text", both_ways, "ids array<int>, spelled binary").alias("coded"))
-    return coded.select("doc_id", "coded.ids", _as_text(F.col("coded.spelled")).alias("decoded"))
+    coded = docs.select("doc_id", "text", map_texts("text", both_ways, "ids array<int>, spelled binary").alias("coded"))
+    text = _as_text(F.col("coded.spelled"))
+    return coded.select("doc_id", "coded.ids", text.alias("decoded"), (text == whole_text()).alias("round_trips"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.llm.texts import digest
 from isohyet.session import scratch_folder
 from isohyet.sources.files import Folder
 
@@ -22,3 +23,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path)
     is_small = Folder(spark, path).size("") <= BROADCAST_BYTES and stored.count() <= BROADCAST_ROWS
     return F.broadcast(stored) if is_small else stored
+
+
+def join_by_document(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each input row as the struct ``row``, beside the findings for its ``doc_id`` and text ``digest``, if any.
+
+    The struct keeps the input's names apart from all others.
+    """
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (digest("row.text") == F.col("digest"))
+    return docs.select(F.struct("*").alias("row")).join(findings, same, "left")

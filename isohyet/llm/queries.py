@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm.bpe import BytePairCodec, encode_and_decode
-from isohyet.llm.inputs import is_held_out, read_corpus_table, tokenizer_file, trusted_documents
+from isohyet.llm.decontamination import contamination_report
+from isohyet.llm.embedding_duplicates import Search, embedding_duplicate_groups
+from isohyet.llm.inputs import is_held_out, read_corpus_table, tokenizer_file, training_labels, trusted_documents
 from isohyet.llm.licences import scan_licences
+from isohyet.llm.near_duplicates import Similarity, near_duplicate_groups
+from isohyet.llm.personal_data import KINDS
 from isohyet.llm.quality import fit_quality_model
+from isohyet.llm.repeated_lines import cut_repeated_runs
+from isohyet.llm.sanitisation import sensitive_spans
 from isohyet.llm.token_shards import read_token_shards, write_token_shards
+from isohyet.llm.toxicity import fit_toxicity_model
 from isohyet.session import scratch_folder
 
 
@@ -20,6 +27,11 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors of each label that have a cosine of 0.98 or more, and keep the first of each group."""
+    return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"), Search(threshold=0.98))
+
+
 def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as Simple-8b token shards, and give each document's place and checksum as read back from them."""
     folder, vocabulary = scratch_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
@@ -34,6 +46,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, model.score(), threshold=0.3)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data by kind, and all its spans, including the terms that would disclose such data."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    return sensitive_spans(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spelled(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, with at most a fifth of the item's words edited."""
+    return contamination_report(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, and give the digests of both results."""
     codec = BytePairCodec(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
@@ -45,6 +79,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 5-word shingles have a similarity of 0.85 or more, and keep the first of each group."""
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(threshold=0.85)).drop("digest")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity with language models that have seen no held-out document."""
+    docs = _documents(spark, data_dir)
+    return _predictions(docs, fit_toxicity_model(docs, training_labels(spark, data_dir)).score(), threshold=0.5)
+
+
+def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occurred earlier in the corpus, and where those were."""
+    cut = cut_repeated_runs(_documents(spark, data_dir).select("doc_id", "text"))
+    n_chars_removed = F.zeroifnull(F.length("row.text") - F.length("text")).cast("long")
+    return cut.select("row.doc_id", "text", n_chars_removed.alias("n_chars_removed"), F.col("removed").alias("removed_runs"))
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences and notices that each document holds."""
     return scan_licences(_documents(spark, data_dir))
