@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.arrays import binary_array, flat_bytes, list_array, merge_lists, offsets_of
 from isohyet.llm.texts import map_texts, whole_text
-from isohyet.llm.word_cache import WordCache
+from isohyet.llm.word_cache import CUT_CHARACTERS, WordCache
 
 # How byte-level vocabularies split a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -41,7 +41,7 @@ def _require_plain_byte_level(spec: dict) -> None:
     options = [spec["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"])
     for token in spec["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
+        options += [token["single_word"], token["lstrip"], token["rstrip"], set(token["content"]) & set(CUT_CHARACTERS)]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError("Only plain byte-level BPE vocabularies are supported")
 

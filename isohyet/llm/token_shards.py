@@ -12,7 +12,7 @@ of the attempts that succeeded, so a file that a lost executor left behind is ne
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -22,18 +22,16 @@ import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from isohyet.llm.arrays import binary_array, bounded_slices, list_array, offsets_of
+from isohyet.llm.arrays import binary_array, bounded_slices, offsets_of
 from isohyet.llm.simple8b import BLOCK_VALUES, pack, unpack
 from isohyet.llm.texts import sliced_batches, whole_text
-from isohyet.llm.word_cache import WordCache
+from isohyet.llm.tokenizing import TextEncoder
 from isohyet.sources.files import Folder
 
 MAGIC = int.from_bytes(b"S8BTOKS1", "little")
 MANIFEST = "task long, part long, file string, n_docs long, n_tokens long"
 TOKENS_PER_READ = 2**20
-WORDS_PER_CALL = 512
 
 
 def _open_folder(uri: str) -> pafs.FileSystem:
@@ -98,42 +96,21 @@ class ShardReader:
         return unpack(self._words(self._blocks[first], self._blocks[end]))[start % BLOCK_VALUES :][: stop - start]
 
 
-def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_texts(texts: pa.Array) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    def encode_words(words: list[str]) -> pa.ListArray:
-        ids, counts = [], []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return list_array(np.array(ids, np.int32), offsets_of(np.concatenate(counts)))
-
-    return WordCache(encode_words) if by_word else encode_texts
-
-
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = 2**27, by_word: bool = True
 ) -> None:
     """Tokenise every row, append ``end_id`` to it, and store the ids in a folder that holds no manifest yet.
 
     A null or empty text is the end id alone. Rows that share a ``doc_id`` are all stored, in an order that their texts
-    decide, and rows without one come last. A task starts a new file once one holds ``shard_tokens``. ``by_word``
-    tokenises each distinct word once; turn it off for a tokenizer whose tokens can span the start of a space.
+    decide, and rows without one come last. A task starts a new file once one holds ``shard_tokens``. See
+    ``TextEncoder`` for ``by_word``.
     """
     definition, target = Path(tokenizer_path).read_text(encoding="utf-8"), Folder(docs.sparkSession, folder)
     target.make("shards")
     uri = target.uri
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        encode = _text_encoder(definition, by_word)
+        encode = TextEncoder(definition, by_word).encode
         for batch in sliced_batches(batches):
             ids = encode(batch["text"])
             lengths = ids.value_lengths().to_numpy()

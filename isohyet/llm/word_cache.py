@@ -10,22 +10,34 @@ from isohyet.llm.arrays import binary_array, flat_bytes, merge_lists
 
 # In UTF-8, the second last byte of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+CUT_CHARACTERS = " \n.,"
+_SPACE, _LINE_FEED, _STOP, _COMMA = CUT_CHARACTERS.encode()
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts ahead of spaces that follow something other than white space. Gives the parts, and each text's first."""
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+
+
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts at places where word-splitting tokenizers cut too. Gives the parts, and the offset of each text's first.
+
+    Those are ahead of a space or line feed that begins a run of white space, behind such a line feed if a letter
+    follows, and ahead of a full stop or comma that follows a letter.
+    """
     data, offsets = flat_bytes(texts)
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last = data[spaces - 1]
-    after_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+    inner = data[2:-1]
+    at = np.flatnonzero((inner == _SPACE) | (inner == _LINE_FEED) | (inner == _STOP) | (inner == _COMMA)) + 2
+    last = data[at - 1]
+    after_space = (last <= _SPACE) | ((last >= 0x80) & np.isin(data[at - 2], _WIDE_SPACE_BYTES))
+    at = at[np.where(data[at] <= _SPACE, ~after_space, _is_letter(last))]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~after_space]] = is_cut[offsets] = True
+    is_cut[at] = is_cut[at[(data[at] == _LINE_FEED) & _is_letter(data[at + 1])] + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 class WordCache:
-    """Turns texts into lists of ids, for a tokenizer whose tokens never reach from a word into the space after it.
+    """Turns texts into lists of ids, for a tokenizer whose tokens never span a cut of ``cut_into_words``.
 
     ``encode`` gets the words that are new. The cache starts afresh when it has outgrown ``max_bytes``.
     """
@@ -40,7 +52,7 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._clear()
-        words, offsets = cut_before_spaces(texts)
+        words, offsets = cut_into_words(texts)
         coded = words.dictionary_encode()
         entries = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(entries < 0)
