@@ -21,6 +21,7 @@ from isohyet.session import materialize
 
 _FIRST_BEAM = 32
 _AUDIT_QUERIES = 128
+_NEAR_MISS = 0.02
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build_graph(rows: pa.Table) -> pa.Table:
+def build_graph(rows: pa.Table) -> pa.Table:
     """The rows of a shard, each with its ``links`` on all its layers, from the lowest up."""
     rows = rows.sort_by("draw")
     layers = Graph(_unit_vectors(rows)).layers
@@ -61,7 +62,7 @@ def _stored_layers(rows: pa.Table) -> list[np.ndarray]:
     return [flat[starts[sizes >= end, None] + np.arange(start, end)] for start, end in zip([0, *ends], ends)]
 
 
-class _Shard:
+class Shard:
     def __init__(self, rows: pa.Table, search: Search):
         self.vectors, self._search = _unit_vectors(rows), search
         self._graph = Graph(self.vectors, _stored_layers(rows))
@@ -69,7 +70,7 @@ class _Shard:
     def links(self, queries: np.ndarray, beam: int, homes: np.ndarray | None = None) -> Iterator[tuple]:
         """Query and node numbers with the cosine confirmed in double precision. Near misses serve as stepping stones."""
         threshold = self._search.threshold
-        for rows, nodes in self._graph.within(queries, 2 * threshold - 1 - 1e-4, beam, homes):
+        for rows, nodes in self._graph.within(queries, threshold - _NEAR_MISS, beam, homes):
             confirmed = dot_products(queries, rows, self.vectors, nodes) >= threshold
             yield rows[confirmed], nodes[confirmed]
 
@@ -111,7 +112,7 @@ def _meet(key: tuple, rows: pa.Table, search: Search) -> pa.Table:
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     n_links, roots, beam, recall = np.zeros(len(rows), np.int64), np.arange(len(rows)), 0, 1.0
     if n_hosts and first_query < len(rows):
-        shard = _Shard(rows[:n_hosts], search)
+        shard = Shard(rows[:n_hosts], search)
         queries, homes = (shard.vectors, np.arange(n_hosts)) if low == high else (_unit_vectors(rows[n_hosts:]), None)
         beam, recall = shard.audited_beam(queries)
         for asking, found in shard.links(queries, beam, homes):
@@ -132,7 +133,7 @@ def _search_shards(nodes: DataFrame, search: Search) -> DataFrame:
     shard, draw = F.pmod("key.first", "shards").alias("shard"), F.col("key.second").alias("draw")
     dealt = sized.join(spaces, ["label", "length"]).select("space", "shards", shard, draw, "node", "copies", "vector")
     stored = ", ".join([*map(" ".join, dealt.dtypes), "place long", "links array<int>"])
-    graphs = materialize(_in_own_tasks(dealt, "space", "shard").applyInArrow(_build_graph, stored))
+    graphs = materialize(_in_own_tasks(dealt, "space", "shard").applyInArrow(build_graph, stored))
 
     visits = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     hosted = F.when(F.col("shard") <= F.col("other"), F.col("links"))

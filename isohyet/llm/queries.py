@@ -29,7 +29,8 @@ def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of each label that have a cosine of 0.98 or more, and keep the first of each group."""
-    return embedding_duplicate_groups(read_corpus_table(spark, data_dir, "embeddings"), Search(threshold=0.98))
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_duplicate_groups(embeddings, Search(threshold=0.98)).drop("audited_recall")
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

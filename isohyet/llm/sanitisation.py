@@ -38,18 +38,19 @@ class Policy:
     """What is protected, and how much of it a term may disclose.
 
     The entities are all personal data found by pattern, and the ``protected`` names. A term occurs with an entity if it
-    is within ``reach`` words of it, and must do so in ``min_support`` different texts to count. ``broader`` maps a word
-    to a more general word, which may have an entry of its own.
+    is within ``reach`` words of it, and must do so in ``min_support`` different texts to count. By default one is
+    enough, since a rare surname may occur just once. ``broader`` maps a word to a more general word, which may have an
+    entry of its own.
     """
 
     max_disclosure: float = 0.98
     reach: int = 20
-    min_support: int = 2
+    min_support: int = 1
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
 
-def _term(word: str) -> int:
+def term_hash(word: str) -> int:
     hashes = split_words([word]).hashes.view(np.int64)
     if len(hashes) != 1:
         raise ValueError(f"A term is one word, which {word!r} is not")
@@ -58,7 +59,7 @@ def _term(word: str) -> int:
 
 def _generalisations(broader: Mapping[str, str]) -> list[tuple[int, int, int, str]]:
     """For each term and number of steps up: the broader term, and its spelling."""
-    parents, chains = {_term(word): (_term(parent), parent) for word, parent in broader.items()}, []
+    parents, chains = {term_hash(word): (term_hash(parent), parent) for word, parent in broader.items()}, []
     for term in parents:
         path = [term]
         while path[-1] in parents and parents[path[-1]][0] not in path:

@@ -36,7 +36,7 @@ EXPECTED_TOXIC_EXPRESSIONS = 20
 MAX_EVIDENCE_WORDS = 200
 
 
-def _trigrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+def trigrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """A column of word ids for each of ``WORDS``, with 0 before the start of a text, and each text's offset."""
     words = split_words(texts)
     columns = [(words.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)]
@@ -82,7 +82,7 @@ class ToxicityModel:
         return result
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        columns, offsets = _trigrams(texts)
+        columns, offsets = trigrams(texts)
         toxic, ordinary = self.probabilities(columns).T
         log_ratio = np.bincount(row_numbers(offsets), np.log(toxic / ordinary), len(texts))
         log_odds = self.prior_log_odds + MAX_EVIDENCE_WORDS * log_ratio / (np.diff(offsets) + MAX_EVIDENCE_WORDS)
@@ -111,7 +111,7 @@ def _count_orders(texts: DataFrame) -> list[DataFrame]:
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
-            columns, offsets = _trigrams(batch["text"])
+            columns, offsets = trigrams(batch["text"])
             toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
             yield pa.record_batch([*columns, toxic.view(np.int8), (~toxic).view(np.int8)], names=WORDS + CLASSES)
 
