@@ -1,8 +1,14 @@
 """Why a job refuses to go on."""
 
+from pyspark.sql import DataFrame
+
 
 class GateError(RuntimeError):
-    """Data is incomplete or breaks a rule, so the next step must not run."""
+    """Data is incomplete or breaks a rule, so the next step must not run. ``findings`` holds every case."""
+
+    def __init__(self, message: str, findings: DataFrame | None = None):
+        super().__init__(message)
+        self.findings = findings
 
 
 class ArchiveUnavailable(RuntimeError):

@@ -1,31 +1,50 @@
-"""Turn a DataFrame of findings into a warning or an error that a person can act on."""
+"""Turn a DataFrame of findings into a stored report, and into a warning or an error that points to it."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from isohyet.errors import GateError
+from isohyet.session import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# How many findings a message spells out. The report holds all of them.
 EXAMPLES = 20
 
 
-def describe(findings: DataFrame) -> str | None:
-    """The first findings by name and the number of the others, or None if there are none."""
-    first = findings.orderBy(*findings.columns).take(EXAMPLES + 1)
-    if not first:
+@dataclass(frozen=True)
+class Report:
+    """All findings, as Parquet under ``path`` in the shared folder."""
+
+    findings: DataFrame
+    path: str
+    message: str
+
+
+def report(title: str, findings: DataFrame) -> Report | None:
+    """Store the findings, if there are any."""
+    if findings.isEmpty():
         return None
-    text = "; ".join(" ".join(map(str, row)) for row in first[:EXAMPLES])
-    return text if len(first) <= EXAMPLES else f"{text}; and {findings.count() - EXAMPLES} more"
+    path = scratch_folder(findings.sparkSession, "findings")
+    findings.write.parquet(path)
+    stored = findings.sparkSession.read.schema(findings.schema).parquet(path)
+    first = stored.orderBy(*stored.columns).take(EXAMPLES + 1)
+    examples = [" ".join(map(str, row)) for row in first[:EXAMPLES]]
+    if len(first) > EXAMPLES:
+        examples.append(f"and {stored.count() - EXAMPLES} more")
+    return Report(stored, path, f"{title}: {'; '.join(examples)} (all listed in {path})")
 
 
-def warn_of(title: str, findings: DataFrame) -> None:
-    if text := describe(findings):
-        logger.warning("%s: %s", title, text)
+def warn_of(title: str, findings: DataFrame) -> Report | None:
+    """Log a warning if there is any finding. The log record carries the ``report``."""
+    if found := report(title, findings):
+        logger.warning("%s", found.message, extra={"report": found})
+    return found
 
 
 def refuse(title: str, findings: DataFrame) -> None:
-    """Raise a GateError if there is any finding."""
-    if text := describe(findings):
-        raise GateError(f"{title}: {text}")
+    """Raise a GateError that carries all findings, if there is any."""
+    if found := report(title, findings):
+        raise GateError(found.message, found.findings)

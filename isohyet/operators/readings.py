@@ -88,10 +88,11 @@ def to_silver(kept: DataFrame, variables: Sequence[Variable] = VARIABLES) -> Dat
 
 def standardize(readings: DataFrame, variables: Sequence[Variable] = VARIABLES) -> Standardized:
     """Deduplicate and convert readings. A payload that keeps a fractional weather code is rejected whole."""
-    kept = keep_first(parse_readings(readings, variables))
-    # Found from one variable and stored, so that the full rows are shuffled once and rarely for the join.
-    rejected = materialize(kept.where(is_fractional(F.col("weather_code"))).select(*PAIR).distinct())
-    return Standardized(to_silver(kept.join(rejected, PAIR, "left_anti"), variables), rejected)
+    parsed, has_bad_code = parse_readings(readings, variables), is_fractional(F.col("weather_code"))
+    # Few payloads hold such a code at all. Only their times are parsed twice, to see whether the code is kept.
+    suspects = readings.join(materialize(parsed.where(has_bad_code).select(*PAIR).distinct()), PAIR, "left_semi")
+    rejected = materialize(keep_first(parse_readings(suspects, variables)).where(has_bad_code).select(*PAIR).distinct())
+    return Standardized(to_silver(keep_first(parsed).join(rejected, PAIR, "left_anti"), variables), rejected)
 
 
 def duplicate_conflicts(parsed: DataFrame, variables: Sequence[Variable] = VARIABLES) -> DataFrame:

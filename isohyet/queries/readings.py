@@ -46,7 +46,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings deduplicated and converted to the Silver schema. Rejected payloads are logged."""
+    """The readings deduplicated and converted to the Silver schema. Rejected payloads are reported."""
     standardized = readings.standardize(require_columns(spark, data_dir))
     warn_of("Payloads rejected for their weather code", standardized.rejected_payloads)
     return standardized.rows
