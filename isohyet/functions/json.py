@@ -1,9 +1,16 @@
 """Strict reading of JSON text through Spark's variant type. Names are case-sensitive and types are not coerced."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+# Drawn anew in every process, so that no document can hold it.
+_END_MARK = secrets.token_hex(16)
+
+# In compact JSON as Spark writes it: a string, a number, or what lies between them. And a number with an exponent.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?\d[-\d.E]*+|[^"\d-]++'
+_SCIENTIFIC = r"\A(-?)(\d)\.(\d+)E(-?\d+)\z"
 
 
 def parse_object(text: Column) -> Column:
@@ -55,12 +62,22 @@ def array_lengths_at(value: Column, path: str) -> Column:
     return F.transform_values(members, lambda _, elements: F.array_size(elements))
 
 
+def _plain_number(token: Column) -> Column:
+    """A number without exponent and without trailing zeros. Any other token stays as it is."""
+    sign, digits, exponent = (F.regexp_replace(token, _SCIENTIFIC, part) for part in ("$1", "$2$3", "$4"))
+    exponent = exponent.cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
+    pointed = F.concat(sign, F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, F.lit(0)))
+    plain = F.when(token.rlike(_SCIENTIFIC), pointed).when(token == "-0.0", "0").otherwise(token)
+    return F.regexp_replace(plain, r"\A(-?\d+)(?:\.0*|(\.\d*[1-9])0*)\z", "$1$2")
+
+
 def canonical_object_at(value: Column, path: str) -> Column:
-    """The object at a path as compact JSON with sorted keys at every level; null for any other JSON type."""
+    """The object at a path as compact JSON with sorted keys and one spelling per number; null for any other JSON type."""
 
     def respell(text: Column) -> Column:
-        # A number with an exponent comes out as 100.0 where the same number without one gives 100.
-        twice = F.when(text.rlike(r"\.0[,\]}]"), F.to_json(F.parse_json(text))).otherwise(text)
-        return F.when(text.startswith("{"), twice)
+        # A number that had an exponent comes out as 100.0 or 2.5E-4, and one that had none as 100 or 0.00025.
+        plain = F.concat_ws("", F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _plain_number))
+        return F.when(text.startswith("{"), F.when(text.rlike(r"\dE|\.0[,\]}]"), plain).otherwise(text))
 
     return F.transform(F.array(F.to_json(_member(value, path))), respell)[0]

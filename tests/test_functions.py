@@ -93,6 +93,8 @@ def test_an_object_must_be_the_whole_text(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\r\n']
     # Made-up corruptions.
     invalid = [None, "", "[]", '"{}"', "{", "{} x", "{}{}", "{},{}", "{}]", "{'a':1}", '{"a":NaN}', '{"a":1,}']
+    # A made-up text that tries to close the frame in which it is parsed.
+    invalid.append('{"response":{"a":1}},"end of document"] junk')
     cases = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert_maps(spark, lambda text: json.parse_object(text).isNotNull(), "string", cases)
 
@@ -113,6 +115,19 @@ def test_equal_objects_have_one_canonical_text(spark):
     assert_maps(spark, lambda text: json.canonical_object_at(json.parse_object(text), "$.r"), "string", cases)
 
 
+def test_equal_numbers_have_one_spelling(spark):
+    spellings = {
+        "0.00025": ["2.5e-4", "0.000250", "25E-5"],
+        "10000000": ["1e7", "10000000.0", "0.1e+8"],
+        "-123456789.5": ["-1.234567895e8"],
+        "1" + "0" * 30: ["1e30"],
+        "0": ["-0.0", "0e0", "-0e0"],
+        r'"1.0E7, \"2.0]"': [],
+    }
+    cases = {f'{{"r":{{"a":[{x}]}}}}': f'{{"a":[{plain}]}}' for plain, others in spellings.items() for x in [plain, *others]}
+    assert_maps(spark, lambda text: json.canonical_object_at(json.parse_object(text), "$.r"), "string", cases)
+
+
 def test_keys_round_trip(spark):
     ids = ["plain", "a b/ç%s.json", "location=x"]
 
