@@ -5,6 +5,7 @@ A case is a location and date with a value on it and on the day before. Its feat
 as departures from the location's recent weeks, which is what lets locations of any climate share a model.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from datetime import date
@@ -22,8 +23,7 @@ from isohyet.schemas import LOCATION_DAY
 from isohyet.session import materialize
 from isohyet.thresholds import THRESHOLDS, Thresholds
 
-# With fewer cases a model would mostly learn noise, so the plain baseline is predicted.
-MIN_TRAINING_CASES = 200
+logger = logging.getLogger(__name__)
 
 _RIDGE = 0.01
 
@@ -69,7 +69,8 @@ def temperature_forecast(observations: DataFrame, split: date) -> DataFrame:
         "late_warmth": _departure(F.col("late") - mean),
     }
     training, test = _split_cases(days, features, split)
-    if training.count() < MIN_TRAINING_CASES:
+    if training.isEmpty():
+        logger.warning("No case lies before %s to learn from, so each day is predicted to be like the one before", split)
         changes = test.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", F.col("actual") - F.col("previous"))
@@ -106,7 +107,8 @@ def rain_forecast(observations: DataFrame, split: date, thresholds: Thresholds =
     is_rainy = F.col("actual") >= thresholds.rainy_day_mm
     labelled = training.withColumn("label", is_rainy.cast("double"))
     cases, rainy_share = labelled.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
-    if cases < MIN_TRAINING_CASES or rainy_share in (0, 1):
+    if not cases or rainy_share in (0, 1):
+        logger.warning("Rainy or dry cases before %s are lacking, so every probability is %s", split, rainy_share)
         probability = F.lit(rainy_share)
     else:
         test = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(labelled).transform(test)

@@ -1,5 +1,7 @@
 """Groups of locations with similar climates."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,8 @@ from isohyet.operators.missing import plausible
 from isohyet.operators.summaries import daily_weather
 from isohyet.session import concurrently, materialize
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ["avg_temp_c", "avg_humidity_pct", "avg_wind_kmh", "avg_daily_precip_mm"]
 
 _STARTS_AT_ONCE = 3
@@ -47,13 +51,36 @@ def _best_model(points: DataFrame, groups: int, good_cost: float, max_starts: in
     return min(models, key=shortfall)
 
 
+def _assigned(profiles: DataFrame, scaled: list[Column], centres: list[list[float]]) -> DataFrame:
+    """Add the ``group_id`` of the nearest centre, and the squared ``distance`` to it."""
+    distances = [sum((feature - float(value)) ** 2 for feature, value in zip(scaled, centre, strict=True)) for centre in centres]
+    options = [F.struct(distance.alias("distance"), F.lit(n).alias("group_id")) for n, distance in enumerate(distances)]
+    return profiles.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
+
+
+def fill_groups(profiles: DataFrame, scaled: list[Column], centres: list[list[float]], groups: int) -> tuple[DataFrame, float]:
+    """Assign the profiles to so many non-empty groups, and give the spread within those.
+
+    While a group is empty, the others move to their means and the worst-served profile becomes a centre. Each such step
+    lowers the spread, so this ends.
+    """
+    while True:
+        assigned = _assigned(profiles, scaled, centres)
+        outlier = F.max(F.struct("distance", F.array(*scaled)))
+        found = sorted(assigned.groupBy("group_id").agg(F.array(*map(F.avg, scaled)), outlier, F.sum("distance")).collect())
+        _, means, outliers, spreads = zip(*found, strict=True)
+        if len(found) == groups:
+            return assigned.drop("distance"), sum(spreads)
+        centres = [*means, max(outliers)[1]]
+
+
 def climate_groups(
     profiles: DataFrame, groups: int = 5, unexplained_share: float = 0.5, max_starts: int = 12
 ) -> DataFrame:
     """Add ``group_id``, from 0, by k-means on the scaled features.
 
-    The search ends once the spread within the groups is at most ``unexplained_share`` of the whole spread. If there
-    are no more distinct profiles than groups, each is a group of its own.
+    The search ends once the spread within the groups is at most ``unexplained_share`` of the whole spread; if no
+    start gets there, a warning says so. If there are no more distinct profiles than groups, each is a group of its own.
     """
     profiles = materialize(profiles)
     profile = F.array(*FEATURES)
@@ -64,4 +91,8 @@ def climate_groups(
     scaled = _scaled_features(profiles)
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     whole_spread = profiles.count() * len(scaled)
-    return _best_model(points, groups, unexplained_share * whole_spread, max_starts).transform(points).drop("features")
+    model = _best_model(points, groups, unexplained_share * whole_spread, max_starts)
+    grouped, spread = fill_groups(profiles, scaled, model.clusterCenters(), groups)
+    if spread > unexplained_share * whole_spread:
+        logger.warning("The best groups leave %.2f of the spread unexplained, not %s", spread / whole_spread, unexplained_share)
+    return grouped
