@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.session import materialize
+from isohyet.session import materialize, short_lived_results
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -42,6 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = materialize(edges.select(F.greatest(*ends), F.least(*ends)).toDF("node", "other").where("node > other"))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    if not _only_stars(edges):
+        with short_lived_results(edges.sparkSession) as store:
+            while not _only_stars(edges := store(_small_star(_large_star(edges)))):
+                continue
+            edges = materialize(edges)
     return edges.withColumnRenamed("other", "component")

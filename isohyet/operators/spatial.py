@@ -1,10 +1,11 @@
 """Operators over neighbouring locations.
 
-Neighbours are found by equi-joins on grid cells and confirmed by their exact distance. Locations at the very same
-spot are handled as one site, so a crowd of them adds no pairs.
+Neighbours are found by equi-joins on grid cells and confirmed by their exact distance. No operator lists the pairs of a
+dense cluster: each decides about whole cells or boxes first.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from isohyet.functions import geo
 from isohyet.operators.components import connected_components
 from isohyet.operators.extremes import hot_days
+from isohyet.operators.medians import neighbour_medians
 from isohyet.operators.summaries import daily_means
-from isohyet.schemas import LOCATION_DAY
 from isohyet.session import materialize
 from isohyet.thresholds import THRESHOLDS, Thresholds
 
@@ -21,6 +22,9 @@ RADIUS_KM = 100.0
 
 # The diagonal of a cube is 0.87 of twice its side. At this reach the rest still exceeds the metre lost to rounding.
 _SHORTEST_REACH_KM = 0.01
+# A box that is narrower than this is a point.
+_POINT_KM = 1e-9
+_CORNERS = {"low": F.min, "high": F.max}
 
 
 def _with_site(locations: DataFrame) -> DataFrame:
@@ -50,6 +54,11 @@ def _distance_km() -> Column:
     return geo.distance_km(F.col("site"), F.col("other_site"))
 
 
+def _chord_km(radius_km: float) -> float:
+    """The straight distance between two points that are so far apart on the surface."""
+    return 2 * geo.EARTH_RADIUS_KM * math.sin(min(radius_km / geo.EARTH_RADIUS_KM, math.pi) / 2)
+
+
 def nearest_locations(locations: DataFrame, count: int = 3, radius_km: float = RADIUS_KM) -> DataFrame:
     """Each location's ``count`` nearest others within the radius, by whole metres and then by id. The result is exact.
 
@@ -104,48 +113,26 @@ def neighbour_check(
 ) -> DataFrame:
     """Compare each location's daily mean with the exact median of its neighbours' means.
 
-    The means around a site are counted by value, its own included, and only the three in the middle are kept.
-    They are enough for each location there to find the median without its own mean.
+    A day's mean goes to each of the few occupied cells within its reach, so the rows shuffled grow like the locations
+    and not like their pairs. One task then finds all medians of a cell and date together.
     """
     placed = _placed(locations)
-    sites = placed.select("site").distinct()
-    others = sites.withColumn("cell", _own_cell(radius_km)).toDF("other_site", "cell")
-    in_reach = _cells_in_reach(sites, radius_km, radius_km).join(others, "cell").where(_distance_km() <= radius_km)
-
-    means = materialize(daily_means(observations).join(placed, "location_id"))
-    site_means = means.groupBy(F.col("site").alias("other_site"), "date", "avg_temp_c").count()
-    around = (
-        site_means.join(materialize(in_reach.drop("cell")), "other_site")
-        .groupBy("site", "date", "avg_temp_c")
-        .agg(F.sum("count").alias("copies"))
-    )
-    surroundings = Window.partitionBy("site", "date")
-    counted = around.withColumns(
-        {
-            "neighbours": F.sum("copies").over(surroundings) - 1,
-            "up_to_here": F.sum("copies").over(surroundings.orderBy("avg_temp_c")),
-        }
-    )
-    below_middle = F.floor((F.col("neighbours") - 1) / 2)
-    middle = [F.min(F.when(F.col("up_to_here") > below_middle + step, F.col("avg_temp_c"))) for step in range(3)]
-    middles = (
-        counted.where(F.col("neighbours") >= min_neighbours)
-        .groupBy("site", "date", "neighbours")
-        .agg(F.array(*middle).alias("middle"))
-    )
-
-    def without_own(step: int) -> Column:
-        value = F.get("middle", step)
-        return F.when(value < F.col("avg_temp_c"), value).otherwise(F.get("middle", step + 1))
-
-    median = F.when(F.col("neighbours") % 2 == 1, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
-    return means.join(materialize(middles), ["site", "date"]).select(
-        *LOCATION_DAY,
-        "avg_temp_c",
-        "neighbours",
-        median.alias("neighbour_median_c"),
-        (F.round(F.abs(F.col("avg_temp_c") - median), 6) > tolerance_c).alias("suspect"),
+    occupied = materialize(placed.select(_own_cell(radius_km).alias("cell")).distinct())
+    reached = _cells_in_reach(placed, radius_km, radius_km).join(occupied, "cell", "left_semi")
+    reached = reached.groupBy("location_id", "site").agg(F.collect_list("cell").alias("cells"))
+    tiles = daily_means(observations).join(reached, "location_id").withColumn("cell", F.explode("cells"))
+    at_home = F.when(F.col("cell") == _own_cell(radius_km), F.col("location_id")).alias("location_id")
+    reach = _chord_km(radius_km) / geo.EARTH_RADIUS_KM
+    medians = (
+        tiles.select("cell", "date", at_home, "site.*", "avg_temp_c")
+        .groupBy("cell", "date")
+        .applyInArrow(
+            lambda tile: neighbour_medians(reach, tile),
+            "location_id string, date date, avg_temp_c double, neighbours bigint, neighbour_median_c double",
+        )
     )
+    suspect = F.round(F.abs(F.col("avg_temp_c") - F.col("neighbour_median_c")), 6) > tolerance_c
+    return medians.where(F.col("neighbours") >= max(min_neighbours, 1)).withColumn("suspect", suspect)
 
 
 def regional_heat_events(
@@ -154,11 +141,9 @@ def regional_heat_events(
     """Join hot days into events: those of one location on successive dates, and those of neighbours on one date.
 
     Cells are so small that all locations in one are neighbours, so a cell's hot days of one date need no links.
-    Successive dates of a cell make a spell if some location stays hot. Only spells enter the graph, and two cells are
-    linked by a semi-join that stops at the first pair of neighbours.
+    Successive dates of a cell make a spell if some location stays hot. Only spells enter the graph.
     """
-    chord_km = 2 * geo.EARTH_RADIUS_KM * math.sin(min(radius_km / geo.EARTH_RADIUS_KM, math.pi) / 2)
-    side_km = 0.999 * chord_km / math.sqrt(3)
+    side_km = 0.999 * _chord_km(radius_km) / math.sqrt(3)
     was_hot = F.lag("date").over(Window.partitionBy("location_id").orderBy("date")) == F.date_sub("date", 1)
     # A location without a site has no neighbours, so it gets a cell to itself, far off the globe.
     lone_cell = F.struct(F.xxhash64("location_id").alias("x"), F.lit(2**62).alias("y"), F.lit(2**62).alias("z"))
@@ -199,23 +184,56 @@ def regional_heat_events(
     )
 
 
+def _boxes(points: DataFrame) -> DataFrame:
+    """The bounding box of each ``box`` of points, and one ``site`` in it."""
+    corners = {name: F.struct(*[end(f"point.{axis}").alias(axis) for axis in geo.AXES]) for name, end in _CORNERS.items()}
+    grouped = points.groupBy("parent", "box", "node")
+    return materialize(grouped.agg(F.min("site").alias("site"), *[corner.alias(name) for name, corner in corners.items()]))
+
+
+def _octant() -> Column:
+    """Which eighth of its box a point lies in, as three digits."""
+
+    def upper_half(axis: str) -> Column:
+        low, high = F.col(f"low.{axis}"), F.col(f"high.{axis}")
+        return ((high - low > _POINT_KM) & (F.col(f"point.{axis}") > (low + high) / 2)).cast("int")
+
+    return F.concat_ws("", *map(upper_half, geo.AXES))
+
+
 def _spell_links(hot: DataFrame, spells: DataFrame, radius_km: float, side_km: float) -> DataFrame:
-    """The pairs of spells in different cells that have two neighbours hot on the same date."""
+    """The pairs of spells in different cells that have two neighbours hot on the same date.
 
-    def near_any(seekers: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
-        others = found.select([F.col(name).alias(f"other_{name}") for name in ("site", *keys)])
-        same_keys = [F.col(name) == F.col(f"other_{name}") for name in keys]
-        return seekers.join(others, [*same_keys, _distance_km() <= radius_km], "left_semi")
+    The hot sites of a cell and date make a box. Two boxes are linked if one site of each is within the radius, and apart
+    if the boxes themselves are not. Only the boxes of the other pairs are cut into eighths, which are then compared.
+    """
+
+    def box_of(cell: str) -> Column:
+        return F.concat_ws(" ", "date", *[F.col(cell)[axis] for axis in geo.AXES], F.lit(""))
+
+    def sides(prefix: str) -> list[Column]:
+        return [F.col(f"{prefix}high.{axis}") - F.col(f"{prefix}low.{axis}") for axis in geo.AXES]
 
     sites = hot.select("site", "cell").distinct()
-    later_cells = _cells_in_reach(sites.toDF("site", "home"), radius_km, side_km).where("cell > home")
-    reachable = materialize(near_any(later_cells, sites, ["cell"]))
-    site_days = hot.select("site", "cell", "date").distinct()
-    links = near_any(site_days.drop("cell").join(reachable, "site"), site_days, ["cell", "date"])
-    return (
-        links.select("home", "cell", "date")
-        .join(spells.toDF("home", "date", "home_node"), ["home", "date"])
-        .join(spells, ["cell", "date"])
-        .select("home_node", "node")
-        .distinct()
-    )
+    later_cells = _cells_in_reach(sites.toDF("site", "home"), radius_km, side_km).where("cell > home").drop("site").distinct()
+    cell_pairs = later_cells.join(spells, "cell").select(box_of("home"), box_of("cell"))
+    names = {"parent": box_of("cell"), "box": box_of("cell"), "point": geo.point(F.col("site"))}
+    points = hot.join(spells, ["cell", "date"]).withColumns(names).select("node", "site", *names)
+
+    gaps = [F.greatest(F.expr(f"low.{a} - other_high.{a}"), F.expr(f"other_low.{a} - high.{a}"), F.lit(0.0)) for a in geo.AXES]
+    may_link = F.sqrt(sum(gap * gap for gap in gaps)) <= _chord_km(radius_km) + _POINT_KM
+    divisible = F.greatest(*sides(""), *sides("other_")) > _POINT_KM
+    open_pairs, links = cell_pairs, []
+    while True:
+        boxes = _boxes(points)
+        others = boxes.toDF(*[f"other_{name}" for name in boxes.columns])
+        pairs = open_pairs.toDF("parent", "other_parent").join(boxes, "parent").join(others, "other_parent")
+        pairs = pairs.withColumn("linked", _distance_km() <= radius_km).where(F.col("linked") | (may_link & divisible))
+        pairs = materialize(pairs.select("node", "other_node", "box", "other_box", "linked"))
+        links.append(pairs.where("linked").select("node", "other_node").distinct())
+        open_pairs = pairs.join(reduce(DataFrame.union, links), ["node", "other_node"], "left_anti").select("box", "other_box")
+        if open_pairs.isEmpty():
+            return reduce(DataFrame.union, links)
+        cut = boxes.join(open_pairs.select(F.explode(F.array("box", "other_box")).alias("box")), "box", "left_semi")
+        points = points.join(cut.select("box", *_CORNERS), "box")
+        points = materialize(points.withColumns({"parent": F.col("box"), "box": F.concat("box", _octant())}).drop(*_CORNERS))

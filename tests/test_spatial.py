@@ -3,11 +3,14 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
+from isohyet.operators import medians, spatial
 from isohyet.operators.components import connected_components
 from isohyet.queries import climate, climate_sql
-from tests.support import NAN, assert_same_rows, frame, location, reading, rows_of, run_sql, write_tables
+from isohyet.session import materialize
+from tests.support import NAN, assert_same_rows, catalog_of, fact_of, frame, location, reading, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,43 @@ def test_the_grid_finds_what_all_pairs_find(spark, crowded_world, query, stateme
     assert_same_rows(rows_of(query(spark, crowded_world)), rows_of(run_sql(crowded_world, statement)))
 
 
+@pytest.mark.parametrize("degrees", [0.2, 1.5])
+def test_medians_of_a_dense_cluster_are_exact_and_cost_far_less_than_its_pairs(monkeypatch, degrees):
+    chords, computed, reach = medians.chords, [], 100 / 6371
+    monkeypatch.setattr(medians, "chords", lambda some, others: computed.append(len(some) * len(others)) or chords(some, others))
+
+    def distances_for(count):
+        chance = np.random.default_rng(count)
+        points = medians.unit_points(*chance.uniform(45 - degrees, 45 + degrees, (2, count)))
+        values = chance.normal(size=count).round(2)
+        computed.clear()
+        counts, middles = medians.middles_within(points, points, values, reach)
+        for home, near in enumerate(chords(points[:300], points) <= reach):
+            assert (counts[home], *middles[home]) == (near.sum(), *np.sort(values[near])[near.sum() // 2 - 1 :][:3])
+        return sum(computed)
+
+    fewer, more = distances_for(8000), distances_for(16000)
+    assert (fewer, more) == (8000, 16000) if degrees < 1 else more < min(3.2 * fewer, 16000**2 / 10)
+
+
+@pytest.mark.parametrize(("gap_km", "events"), [(100.2, 2), (99.9, 1)])
+def test_two_dense_clusters_at_the_limit_are_decided_by_few_boxes(spark, monkeypatch, gap_km, events):
+    chance, km, pair_counts = random.Random(2), 1 / 111.195, []
+    spots = [(chance.uniform(0, km), chance.uniform(0, km) + side * (gap_km + 1) * km) for side in (0, 1) for _ in range(2000)]
+    places = [location(f"site_{number}", *spot) for number, spot in enumerate(spots)]
+    fact = fact_of(spark, [reading(place["location_id"], 0, temperature_c=36.0) for place in places])
+
+    def counting(rows):
+        stored = materialize(rows)
+        if "other_box" in rows.columns:
+            pair_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(spatial, "materialize", counting)
+    assert spatial.regional_heat_events(fact, catalog_of(spark, *places)).count() == events
+    assert pair_counts and sum(pair_counts) < 2000
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(1).sample(range(300), 300)
     star = [(1500, leaf) for leaf in range(1000, 1100)]
