@@ -12,20 +12,21 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.errors import ArchiveUnavailable, GateError
-from isohyet.plans import corrections, workflows
+from isohyet.plans import corrections, migrations, workflows
 from isohyet.plans.collect import collect
-from isohyet.plans.importing import import_tables
+from isohyet.plans.importing import adopt_silver_files, import_tables
 from isohyet.plans.prepare import prepare
-from isohyet.plans.publish import publish
+from isohyet.plans.publish import publish, publish_to_database
 from isohyet.plans.run import Run, date_range, start_run
 from isohyet.plans.serve import read_slice, refresh_serve_layer, serve_layer_report
-from isohyet.queries import analytics, climate, documents, monitoring, readings, runs, stages, streams, tables
+from isohyet.queries import analytics, climate, documents, monitoring, readings, revisions, runs, stages, streams, tables
 from isohyet.session import session_builder
 from isohyet.sources import inputs
 from isohyet.sources.archive import Archive, LiveArchive, RecordedArchive
 from isohyet.sources.archive_client import ArchiveClient, RetryRule
 from isohyet.sources.database import Database
-from isohyet.sources.lake import Lake
+from isohyet.sources.lake import BUCKETS, GRAIN, Lake
+from isohyet.sources.pair_files import read_document_folder
 from isohyet.sources.sql_catalog import register_gold
 from isohyet.sources.table import GRAINS
 from isohyet.streaming.alerts import AlertStream
@@ -38,7 +39,7 @@ logger = logging.getLogger(__name__)
 
 QUERIES = {
     name: function
-    for module in (analytics, climate, documents, monitoring, readings, runs, stages, streams, tables)
+    for module in (analytics, climate, documents, monitoring, readings, revisions, runs, stages, streams, tables)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -69,15 +70,20 @@ class Commands:
 
     def collect(self) -> None:
         """Fetch from the archive into Bronze."""
-        collect(self._run(), self._archive()).enforce()
+        collect(self._run(), self._archive(), only_missing=self.options.only_missing).enforce()
 
     def prepare(self) -> None:
         """Validate and convert Bronze into Silver."""
         prepare(self._run(), reprocess=self.options.again).enforce()
 
     def publish(self) -> None:
-        """Load Silver into Gold and refresh the summaries."""
-        publish(self._run()).enforce()
+        """Load Silver into Gold and refresh the summaries, or load it into a database."""
+        run, url = self._run(), self.options.jdbc_url
+        (publish_to_database(run, Database(url)) if url else publish(run)).enforce()
+
+    def republish(self) -> None:
+        """Load the stored batches of some dates again, complete or not, over whatever later dates had put there."""
+        corrections.republish(self._run())
 
     def resume(self) -> None:
         """Finish what Bronze and Silver owe to Gold, for all stored dates unless some are given."""
@@ -95,13 +101,13 @@ class Commands:
         """Run a streaming job over the files that land in a folder."""
         options = self.options
         job = STREAMS[options.job](self._lake(), self._catalog())
-        landed = inputs.stream_files(self.spark, options.landing, job.input_schema, options.format)
+        landed = inputs.stream_files(self.spark, options.landing, job.input_schema, options.format, options.batch_bytes)
         job.start(landed, options.interval).awaitTermination()
 
     def adopt(self) -> None:
         """Start a lake from existing data: Bronze from one JSON file per pair, or Gold from a database."""
         if self.options.documents:
-            found = {"bronze_documents": inputs.read_document_folder(self.spark, self.options.documents)}
+            found = {"bronze_documents": read_document_folder(self.spark, self.options.documents)}
         else:
             database = Database(self.options.jdbc_url)
             found = {
@@ -110,9 +116,17 @@ class Commands:
             }
         import_tables(self._lake(), **found)
 
+    def adopt_silver(self) -> None:
+        """Take one Parquet file per pair into Silver, for all dates unless some are given."""
+        adopt_silver_files(self._run(all_dates=True), self.options.folder).enforce()
+
     def promote(self) -> None:
-        """Add a variable to Silver from the stored documents. Later commands then need --with-variable."""
-        corrections.promote_variable(self._lake(), OPTIONAL_VARIABLES[self.options.variable])
+        """Add a variable to Silver from the stored documents, and to Gold. Later commands then need --with-variable."""
+        migrations.extend_gold(migrations.promote_variable(self._lake(), OPTIONAL_VARIABLES[self.options.variable]).lake)
+
+    def migrate_nan(self) -> None:
+        """Replace NaN by null in the fact, and withdraw the events that it had caused."""
+        self._deliver(migrations.migrate_nan_to_null(self._lake())[1])
 
     def refresh(self) -> None:
         """Rebuild the summaries and upsert the derived tables."""
@@ -122,9 +136,9 @@ class Commands:
         self._deliver(serve_layer_report(lake))
 
     def export(self) -> None:
-        """Copy the Gold dimension and fact to a database."""
-        lake = self._lake()
-        Database(self.options.jdbc_url).export(lake.locations.read(), lake.observations.read(), lake.variables)
+        """Copy the Gold dimension and fact to a database, for all dates unless some are given."""
+        lake, dates = self._lake(), self.options.dates and date_range(*self.options.dates)
+        Database(self.options.jdbc_url).export(lake.locations.read(), lake.observations.read(dates), lake.variables, dates)
 
     def sql(self) -> None:
         """Query Gold by name. The views issues and stages hold the reports of past runs."""
@@ -151,7 +165,7 @@ class Commands:
     def _lake(self) -> Lake:
         options = self.options
         variables = [*VARIABLES, *[OPTIONAL_VARIABLES[name] for name in options.with_variable]]
-        settings = {"grain": options.grain, "missing": options.missing, "database": options.database}
+        settings = {name: getattr(options, name) for name in ("grain", "buckets", "missing", "database")}
         return Lake(self.spark, options.lake, variables=variables, **settings)
 
     def _catalog(self) -> DataFrame:
@@ -181,7 +195,8 @@ class Commands:
 def build_parser() -> argparse.ArgumentParser:
     lake, catalog, scope, archive, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the lake")
-    lake.add_argument("--grain", choices=GRAINS, default="day", help="partition length of a new lake")
+    lake.add_argument("--grain", choices=GRAINS, default=GRAIN, help="partition length of a new lake")
+    lake.add_argument("--buckets", type=int, default=BUCKETS, help="location buckets of a new lake, a power of two")
     lake.add_argument("--database", help="SQL database in which Gold appears")
     lake.add_argument("--missing", choices=["null", "nan"], default="null", help="how Gold holds missing values")
     lake.add_argument("--with-variable", action="append", choices=OPTIONAL_VARIABLES, default=[])
@@ -205,15 +220,16 @@ def build_parser() -> argparse.ArgumentParser:
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = subcommands.add_parser(command.__name__, parents=parents, help=command.__doc__)
+        subparser = subcommands.add_parser(command.__name__.replace("_", "-"), parents=parents, help=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
     staged = (lake, catalog, scope)
     add(Commands.run, *staged, archive, output)
-    add(Commands.collect, *staged, archive)
+    add(Commands.collect, *staged, archive).add_argument("--only-missing", action="store_true", help="skip stored pairs")
     add(Commands.prepare, *staged).add_argument("--again", action="store_true", help="also redo prepared pairs")
-    add(Commands.publish, *staged)
+    add(Commands.publish, *staged).add_argument("--jdbc-url", help="publish into this database instead of the lake")
+    add(Commands.republish, *staged)
     add(Commands.resume, *staged)
     add(Commands.reprocess, *staged)
     add(Commands.onboard, lake, catalog)
@@ -221,13 +237,18 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("landing", help="folder in which the files land")
     stream.add_argument("--format", choices=["json", "parquet"], default="json")
+    stream.add_argument("--batch-bytes", type=int, default=inputs.MAX_BATCH_BYTES, help="most input per micro-batch")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, stop when the present files are done")
     origin = add(Commands.adopt, lake).add_mutually_exclusive_group(required=True)
     origin.add_argument("--documents", help="folder of location=<id>/<yyyy>/<yyyymmdd>.json files")
     origin.add_argument("--jdbc-url", help="database with the tables locations and hourly_observations")
+    add(Commands.adopt_silver, *staged).add_argument("folder", help="of location=<id>/<yyyy>/<yyyymmdd>.parquet files")
+    add(Commands.migrate_nan, lake, output)
     add(Commands.promote, lake).add_argument("variable", choices=OPTIONAL_VARIABLES)
     add(Commands.refresh, lake, output).add_argument("--prune", action="store_true", help="drop outdated events")
-    add(Commands.export, lake).add_argument("jdbc_url")
+    export = add(Commands.export, lake)
+    export.add_argument("jdbc_url")
+    export.add_argument("--dates", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     add(Commands.sql, lake, output).add_argument("statement")
     extract = add(Commands.slice, lake, output)
     extract.add_argument("start", type=datetime.fromisoformat, help="included; UTC unless it has an offset")

@@ -1,8 +1,9 @@
 """Instants and UTC calendar buckets, computed from microseconds so that the session time zone plays no role."""
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time, timedelta
 from functools import cache
+from itertools import groupby
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column
@@ -58,6 +59,24 @@ def date_in(column: str, dates: Iterable[date]) -> Column:
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
 
+def date_spans(dates: Iterable[date]) -> list[tuple[date, date]]:
+    """The first and last date of each run of consecutive ones, in order."""
+    runs = [list(run) for _, run in groupby(enumerate(sorted(set(dates))), lambda entry: entry[1].toordinal() - entry[0])]
+    return [(run[0][1], run[-1][1]) for run in runs]
+
+
+def on_days(column: str, dates: Iterable[date]) -> Column:
+    """Whether an instant lies on one of some UTC dates, as comparisons that reach a Parquet scan."""
+
+    def within(spans: list[tuple[date, date]]) -> Column:
+        if len(spans) > 1:
+            return within(spans[: len(spans) // 2]) | within(spans[len(spans) // 2 :])
+        start, last = (datetime.combine(day, time.min) for day in spans[0])
+        return (F.col(column) >= instant(start)) & (F.col(column) < instant(last + timedelta(days=1)))
+
+    return within(spans) if (spans := date_spans(dates)) else F.lit(False)
+
+
 def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), DAY).cast("int"))
 

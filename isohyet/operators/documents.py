@@ -89,6 +89,13 @@ def current_documents(uploads: DataFrame) -> DataFrame:
     return pairs.select(*[name if name in PAIR else f"latest.{name}" for name in uploads.columns], "uploads")
 
 
+def without_superseded(uploads: DataFrame) -> DataFrame:
+    """Each pair's latest upload, for uploads with unique ids. Only keys are shuffled to find the few others."""
+    keys = uploads.select("upload_id", *PAIR, "uploaded_at")
+    superseded = keys.join(current_documents(keys), "upload_id", "left_anti").select("upload_id")
+    return uploads.join(materialize(superseded), "upload_id", "left_anti")
+
+
 def read_envelopes(documents: DataFrame) -> DataFrame:
     """Replace the body by what its envelope says about itself, and tell whether that matches where it is stored."""
     envelope = F.col("envelope")

@@ -116,13 +116,14 @@ def hot_days(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame
     return daily.where(F.col("avg_temp_c") > thresholds.heat_c)
 
 
-def heatwave_periods(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+def heatwave_periods(daily: DataFrame, thresholds: Thresholds = THRESHOLDS, **further: Column) -> DataFrame:
     """Each location's runs of hot days. A cooler day, an absent day or one without temperatures ends a run."""
     return day_runs(
         hot_days(daily, thresholds),
         thresholds.heatwave_days,
         peak_temp_c=F.max("avg_temp_c"),
         mean_temp_c=round_decimal("avg(avg_temp_c)", 2),
+        **further,
     )
 
 

@@ -1,14 +1,15 @@
 """Upserts and time-range replacement, as joins. They give a table's next content; the jobs store it."""
 
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import instant, utc_date
+from isohyet.functions.times import date_array, instant, on_days, utc_date
 from isohyet.operators.locations import mark_known
 from isohyet.operators.missing import Missing, missing_as, without_nan
+from isohyet.operators.partitions import distinct_dates
 from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR
 from isohyet.session import materialize
 
@@ -49,13 +50,14 @@ def upsert_locations(stored: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def batch_ranges(silver: DataFrame) -> DataFrame:
-    """The time range and the row counts of each Silver batch."""
+    """The time range, the row counts and the UTC dates with rows (``own_days``) of each Silver batch."""
     return silver.groupBy(*PAIR).agg(
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
         F.count("*").alias("rows"),
         F.count("timestamp").alias("timed_rows"),
         F.count_distinct("timestamp").alias("instants"),
+        F.collect_set(utc_date("timestamp")).alias("own_days"),
     )
 
 
@@ -67,16 +69,39 @@ def vet_batches(silver: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("instants") < F.col("rows"), "repeated_timestamp")
     )
     batches = mark_known(batch_ranges(silver), catalog)
-    return batches.select(*PAIR, "first_time", "last_time", "rows", rejection.alias("rejection"))
+    return batches.select(*PAIR, "first_time", "last_time", "own_days", "rows", rejection.alias("rejection"))
 
 
 def accepted(batches: DataFrame) -> DataFrame:
     return batches.where("rejection IS NULL")
 
 
+def with_days(ranges: DataFrame, stored_dates: Iterable[date]) -> DataFrame:
+    """Add ``days``: the dates within each time range on which the fact or any of the batches has rows.
+
+    Other dates are never listed, so a mistyped year does not turn into centuries of days.
+    """
+    calendar = date_array(sorted({*stored_dates, *distinct_dates(ranges, F.explode("own_days"))}))
+    first, last = utc_date("first_time"), utc_date("last_time")
+    within = F.filter(calendar, lambda day: day.between(first, last))
+    return ranges.withColumn("days", F.when(F.datediff(last, first) <= 1, F.col("own_days")).otherwise(within))
+
+
+def with_days_of(ranges: DataFrame, observations: DataFrame) -> DataFrame:
+    """``with_days`` for a fact without partitions, whose dates are read from the time between the ranges' ends."""
+    first, last = ranges.agg(F.unix_micros(F.min("first_time")), F.unix_micros(F.max("last_time"))).first()
+    spanned = observations.where(F.col("timestamp").between(*[F.timestamp_micros(F.lit(end)) for end in (first, last)]))
+    return with_days(ranges, distinct_dates(spanned, utc_date("timestamp")))
+
+
 def covered_days(ranges: DataFrame) -> DataFrame:
-    """One row per time range and UTC ``date`` that it reaches into."""
-    return ranges.withColumn("date", F.explode(F.sequence(utc_date("first_time"), utc_date("last_time"))))
+    """One row per time range and ``date`` among its ``days``. Like the joins below, this needs ``with_days``."""
+    return ranges.withColumn("date", F.explode("days")).drop("days", "own_days")
+
+
+def on_covered_days(observations: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Limit a scan to the dates of the ranges, so that the files of other times are skipped."""
+    return observations.where(on_days("timestamp", distinct_dates(covered_days(ranges), "date")))
 
 
 def join_ranges(rows: DataFrame, ranges: DataFrame, how: str, *conditions: Column) -> DataFrame:
@@ -113,18 +138,12 @@ def replace_time_ranges(
     a loaded row if no later one does.
     """
     loaded = as_observations(surviving_rows(silver, ranges), loaded_at, missing)
-    return join_ranges(observations, ranges, "left_anti").unionByName(loaded)
-
-
-def _within_span(observations: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Limit a scan to the time from the first range to the last, so that the files of other times are skipped."""
-    first, last = ranges.agg(F.unix_micros(F.min("first_time")), F.unix_micros(F.max("last_time"))).first()
-    return observations.where(F.col("timestamp").between(*[F.timestamp_micros(F.lit(end)) for end in (first, last)]))
+    return join_ranges(observations, ranges, "left_anti").unionByName(loaded, allowMissingColumns=True)
 
 
 def touched_days(observations: DataFrame, silver: DataFrame, ranges: DataFrame) -> DataFrame:
     """The location-days on which ``replace_time_ranges`` removes or loads a row."""
-    removed = join_ranges(_within_span(observations, ranges), ranges, "left_semi").select(*OBSERVATION_KEY)
+    removed = join_ranges(observations, ranges, "left_semi").select(*OBSERVATION_KEY)
     loaded = silver.join(ranges, PAIR, "left_semi").select(*OBSERVATION_KEY)
     return removed.union(loaded).withColumn("date", utc_date("timestamp")).select(*LOCATION_DAY).distinct()
 
@@ -132,8 +151,9 @@ def touched_days(observations: DataFrame, silver: DataFrame, ranges: DataFrame)
 def reconcile(silver: DataFrame, observations: DataFrame) -> DataFrame:
     """What each Silver batch, loaded on its own, would add to, leave alone in, change in and remove from Gold."""
     incoming = without_nan(silver).where("timestamp IS NOT NULL")
-    ranges = materialize(batch_ranges(incoming).select(*PAIR, "first_time", "last_time"))
-    stored = without_nan(_within_span(observations, ranges))
+    ranges = materialize(batch_ranges(incoming).select(*PAIR, "first_time", "last_time", "own_days"))
+    ranges = with_days_of(ranges, observations)
+    stored = without_nan(on_covered_days(observations, ranges))
     covered = join_ranges(stored, ranges, "inner").select("row.*", "range.business_date")
     return (
         _side_by_side(covered.select(*incoming.columns), incoming, [*PAIR, "timestamp"])

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from isohyet.variables import MEASURE_RANGES
 
-Missing = Literal["null", "nan"]
+Missing = Literal["null", "nan", "stored"]
 
-_TEMPLATES = {"null": "nanvl(`{}`, NULL)", "nan": "coalesce(`{}`, double('NaN'))"}
+_TEMPLATES = {"null": "nanvl(`{}`, NULL)", "nan": "coalesce(`{}`, double('NaN'))", "stored": "`{}`"}
 
 
 def missing_as_sql(column: str, missing: Missing) -> str:
@@ -23,7 +23,8 @@ def missing_as(rows: DataFrame, missing: Missing) -> DataFrame:
     """Write every missing double the same way.
 
     With 'null', statistics skip missing values. With 'nan', one missing value makes its day's mean or total NaN,
-    which passes every upper threshold; that serves only to reproduce figures of systems that store NaN.
+    which passes every upper threshold; that serves only to reproduce figures of systems that store NaN. So does
+    'stored', which leaves each null and each NaN as it is.
     """
     return rows.selectExpr(
         *[

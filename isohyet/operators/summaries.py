@@ -5,6 +5,8 @@ that reports every second weighs no more than any other from there on. Monthly a
 daily ones, so every day counts the same however many readings it has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from isohyet.operators.locations import join_skewed, with_location
 from isohyet.operators.missing import Missing, missing_as, without_nan
 from isohyet.session import materialize
 from isohyet.thresholds import THRESHOLDS, Thresholds
+from isohyet.variables import VARIABLES, Variable, daily_statistics_of
 
 
 def per_day(observations: DataFrame, missing: Missing = "null", **aggregates: Column) -> DataFrame:
@@ -28,7 +31,7 @@ def daily_means(observations: DataFrame) -> DataFrame:
     return per_day(observations, avg_temp_c=F.avg("temperature_c")).where("avg_temp_c IS NOT NULL")
 
 
-def daily_weather(observations: DataFrame, missing: Missing = "null") -> DataFrame:
+def daily_weather(observations: DataFrame, missing: Missing = "null", **further: Column) -> DataFrame:
     """The weather of each location and UTC date. Measures that a caller does not select are never read."""
     return per_day(
         observations,
@@ -50,12 +53,16 @@ def daily_weather(observations: DataFrame, missing: Missing = "null") -> DataFra
         avg_cloud_cover_pct=F.avg("cloud_cover_pct"),
         hourly_records=F.count("*"),
         valid_temp_records=F.count("temperature_c"),
+        **further,
     )
 
 
-def daily_summary(observations: DataFrame, locations: DataFrame, missing: Missing = "null") -> DataFrame:
-    """The daily weather of the known locations, with their names and coordinates."""
-    return with_location(daily_weather(observations, missing), locations).select(*schemas.DAILY_SUMMARY)
+def daily_summary(
+    observations: DataFrame, locations: DataFrame, missing: Missing = "null", variables: Sequence[Variable] = VARIABLES
+) -> DataFrame:
+    """The daily weather of the known locations, with their names and coordinates and the variables' own statistics."""
+    further = {each.name: each.aggregate(each.measure) for each in daily_statistics_of(variables)}
+    return with_location(daily_weather(observations, missing, **further), locations).select(*schemas.daily_summary(variables))
 
 
 def monthly_summary(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:

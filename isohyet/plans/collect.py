@@ -1,7 +1,7 @@
 """Collect: from the archive to verified Bronze."""
 
-from collections.abc import Iterable
-from datetime import date
+import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,40 +9,52 @@ from pyspark.sql import functions as F
 from isohyet.operators.documents import wrap_responses
 from isohyet.operators.partitions import on_dates
 from isohyet.plans.run import Run, StageReport, issues_of, tally_by_date
-from isohyet.schemas import PAIR
-from isohyet.session import materialize
-from isohyet.sources.archive import Archive
-from isohyet.sources.lake import Lake
-
-
-def store_documents(lake: Lake, uploads: DataFrame, dates: Iterable[date]) -> None:
-    """Make each upload, of which there is one per pair, its pair's document. All other documents stay."""
-
-    def change(stored: DataFrame) -> DataFrame:
-        counted = uploads.join(stored.select(*PAIR, "uploads"), PAIR, "left")
-        return stored.join(uploads, PAIR, "left_anti").unionByName(
-            counted.withColumn("uploads", F.zeroifnull("uploads") + 1)
-        )
-
-    lake.bronze.rewrite(dates, change)
-
-
-def collect(run: Run, archive: Archive) -> StageReport:
+from isohyet.schemas import PAIR, ddl
+from isohyet.session import concurrently, scratch_folder
+from isohyet.sources.archive import OUTCOME, Archive
+from isohyet.sources.bronze import store_documents, stored_uploads
+from isohyet.sources.table import Extent, bucket_sql
+
+
+def _waves(run: Run, size: int | None, only_missing: bool) -> Iterator[DataFrame]:
+    """The run's pairs in portions of about ``size``: some dates of all targets, or one date of some of their buckets."""
+    targets, dates = max(run.target_count, 1), max(len(run.dates), 1)
+    size = size or targets * dates
+    dates_at_once, parts = max(size // targets, 1), 2 ** max(math.ceil(math.log2(targets / size)), 0)
+    for start in range(0, dates, dates_at_once):
+        days = run.dates[start : start + dates_at_once]
+        for part in range(parts):
+            wanted = on_dates(run.targets.where(f"{bucket_sql(parts)} = {part}"), days)
+            yield wanted.join(stored_uploads(run.lake, days), PAIR, "left_anti") if only_missing else wanted
+
+
+def collect(run: Run, archive: Archive, *, only_missing: bool = False) -> StageReport:
     """Fetch every target and date, store the responses with their lineage, and verify Bronze.
 
-    A failed fetch is reported with its last error and leaves any earlier document of its pair in place.
+    A failed fetch is reported with its last error and leaves any earlier document of its pair in place. Each wave of
+    fetches is stored before the next begins, so after a stop, ``only_missing`` goes on where the last one ended.
     """
     if run.dates is None:
         raise ValueError("Collecting needs a logical time or dates")
     if run.dates and run.target_count:
         archive.check_available()
-    # Stored at once, so that no later step can call the archive a second time.
-    outcomes = materialize(archive.fetch(on_dates(run.targets, run.dates), [v.name for v in run.lake.variables]))
-    fetched = outcomes.where("error IS NULL")
-    tallies = tally_by_date(fetched, F.lit(1))
-    if tallies:
-        store_documents(run.lake, wrap_responses(fetched.join(run.targets, "location_id"), run.run_id), tallies)
-    bronze = run.verify("bronze", run.dates)
+    lake, folder = run.lake, scratch_folder(run.lake.spark, "fetches")
+
+    def stored(path: str) -> DataFrame:
+        return lake.spark.read.schema(ddl(OUTCOME)).parquet(path, recursiveFileLookup=True)
+
+    for number, wanted in enumerate(_waves(run, archive.pairs_per_wave, only_missing)):
+        # Written at once, so that no later step can call the archive a second time.
+        archive.fetch(wanted, [variable.name for variable in lake.variables]).write.parquet(f"{folder}/{number}")
+        responses = stored(f"{folder}/{number}").where("error IS NULL")
+        if (extent := Extent.of(responses)).dates:
+            store_documents(lake, wrap_responses(responses.join(run.targets, "location_id"), run.run_id), extent)
+
+    outcomes = stored(folder)
+    fetched = outcomes.where("error IS NULL").select(*PAIR)
+    tallies, bronze = concurrently(
+        lake.spark, lambda: tally_by_date(fetched, F.lit(1)), lambda: run.verify("bronze", run.dates)
+    )
     failures = issues_of(outcomes.where("error IS NOT NULL"), F.lit("fetch_failed"), F.col("error"))
     issues = run.record_issues("collect", failures, bronze.issues())
-    return run.finish("collect", StageReport(fetched.select(*PAIR), tallies, issues, [bronze]))
+    return run.finish("collect", StageReport(fetched, tallies, issues, [bronze]))

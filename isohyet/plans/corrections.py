@@ -1,46 +1,56 @@
-"""Go back to stored documents: for revised values, or for a variable that Silver did not have."""
+"""Carry revised documents and batches into Gold, although their dates have been published."""
 
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from isohyet.operators.documents import assess_documents, silver_rows
-from isohyet.operators.partitions import distinct_dates
-from isohyet.plans.load import load_batches
+from isohyet.plans.load import Load, load_batches
 from isohyet.plans.prepare import prepare_documents
 from isohyet.plans.run import Run, StageReport
 from isohyet.plans.serve import refresh_serve_layer
 from isohyet.schemas import PAIR
 from isohyet.session import materialize, on_all_cores
-from isohyet.sources.lake import Lake
+from isohyet.sources.bronze import stored_uploads
 from isohyet.sources.sql_catalog import register_gold
-from isohyet.variables import Variable
+from isohyet.sources.table import Extent
 
 
-def reprocess_corrections(run: Run, *, refresh: bool = True) -> tuple[StageReport, StageReport]:
-    """Carry documents that were collected again into Silver and Gold, and report on those two steps.
+def pending_corrections(run: Run) -> DataFrame:
+    """The current uploads that replaced another, whose pairs have a Silver batch, and that were not dealt with yet."""
+    lake = run.lake
+    done = lake.reprocessed.read(run.dates)
+    again = stored_uploads(lake, run.dates).where("uploads > 1").join(done, done.columns, "left_anti")
+    pending = again.join(lake.silver.read(run.dates).select(*PAIR).distinct(), PAIR, "left_semi")
+    return materialize(pending if run.whole_catalog else run.of_targets(pending))
+
+
+def correct_silver(run: Run, pending: DataFrame) -> StageReport:
+    """Let the documents of these pairs replace their Silver batches. After a rejection, the old batch stays."""
+    documents = on_all_cores(run.lake.bronze.read(Extent.of(pending))).join(pending, PAIR, "left_semi")
+    return run.finish("reprocess", prepare_documents(run, "reprocess", documents))
 
-    A normal run skips them as already prepared. A rejected correction leaves the old batch in place. Silver is
-    corrected for every location, and Gold for the run's targets. ``refresh`` also updates the summaries.
+
+def republish(run: Run, pairs: DataFrame | None = None) -> tuple[Load, StageReport]:
+    """Load the stored Silver batches of some pairs, or else of the run's dates, whether or not a date is complete.
+
+    What is loaded last wins: a batch replaces its whole time range, also where a later date had been published. Rows
+    outside that range stay, even those of the batch's own earlier version. The run's start is the load time.
     """
     lake = run.lake
-    collected_again = lake.bronze.read(run.dates).where("uploads > 1")
-    prepared_pairs = lake.silver.read(run.dates).select(*PAIR).distinct()
-    corrected = prepare_documents(run, "reprocess", collected_again.join(prepared_pairs, PAIR, "left_semi"))
-    load = load_batches(run, lake.silver.read(corrected.tallies).join(corrected.delivered, PAIR, "left_semi"))
-    if refresh:
-        refresh_serve_layer(lake, load.change)
-        register_gold(lake)
-    return run.finish("reprocess", corrected), run.finish("reload", load.report(run, "reload"))
+    rows = lake.silver.read(run.dates) if pairs is None else lake.silver.read(Extent.of(pairs)).join(pairs, PAIR, "left_semi")
+    load = load_batches(run, rows if run.whole_catalog else run.of_targets(rows))
+    refresh_serve_layer(lake, load.change)
+    register_gold(lake)
+    return load, run.finish("reload", load.report(run, "reload"))
 
 
-def promote_variable(lake: Lake, variable: Variable) -> Lake:
-    """Add a variable that only Bronze has kept to Silver, and return the lake opened with it.
+def reprocess_corrections(run: Run) -> tuple[StageReport, StageReport]:
+    """Carry documents that were collected again into Silver and Gold, and report on those two steps.
 
-    Every document that can be read as a table becomes its pair's batch again, without the readings whose time is
-    unreadable; no other rule applies. The files of other batches stay as they are and show null in the new columns.
+    A normal run skips them as already prepared. The uploads are noted as dealt with only at the very end, so a stopped
+    job does them again, and a repeated one finds nothing to do.
     """
-    wider = lake.with_variables([*lake.variables, variable])
-    assessed = assess_documents(on_all_cores(wider.bronze.read().select(*PAIR, "body")), wider.variables)
-    readable = materialize(assessed.where(F.isnotnull("kept")))
-    rows = silver_rows(readable, wider.variables).where("timestamp IS NOT NULL")
-    wider.silver.replace(distinct_dates(readable), readable.select(*PAIR), rows)
-    return wider
+    pending = pending_corrections(run)
+    corrected = correct_silver(run, pending)
+    _, loaded = republish(run, corrected.delivered)
+    if (extent := Extent.of(pending)).dates:
+        run.lake.reprocessed.replace(extent, pending.select(*PAIR), pending)
+    return corrected, loaded

@@ -5,9 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.operators.documents import current_documents
-from isohyet.session import concurrently
+from isohyet.plans.prepare import store_batches
+from isohyet.plans.run import Run, StageReport, tally_by_date
+from isohyet.schemas import PAIR
+from isohyet.session import concurrently, materialize
+from isohyet.sources.bronze import fill_bronze
 from isohyet.sources.lake import Lake
+from isohyet.sources.pair_files import read_silver_folder
 
 
 def import_tables(
@@ -25,7 +29,7 @@ def import_tables(
     if hourly_observations is not None and "ingested_at" not in hourly_observations.columns:
         hourly_observations = hourly_observations.withColumn("ingested_at", F.lit(None))
     contents = {
-        lake.bronze: None if bronze_documents is None else current_documents(bronze_documents),
+        lake.bronze: bronze_documents,
         lake.silver: silver_observations,
         lake.locations: locations,
         lake.observations: hourly_observations,
@@ -33,4 +37,19 @@ def import_tables(
     given = {table: rows for table, rows in contents.items() if rows is not None}
     if filled := [table.path for table in given if table.version().folders]:
         raise ValueError(f"An import needs empty tables, but these hold data: {', '.join(filled)}")
-    concurrently(lake.spark, *[partial(table.overwrite, rows) for table, rows in given.items()])
+    fill = {table: table.overwrite for table in given} | {lake.bronze: partial(fill_bronze, lake)}
+    concurrently(lake.spark, *[partial(fill[table], rows) for table, rows in given.items()])
+
+
+def adopt_silver_files(run: Run, folder: str) -> StageReport:
+    """Take a store with one Parquet file per pair into Silver, and verify the run's dates. The store is only read.
+
+    Each file replaces its pair's batch, so adopting twice equals adopting once. A run over the whole catalog takes the
+    files of other locations too.
+    """
+    lake = run.lake
+    rows = materialize(read_silver_folder(lake.spark, folder, run.dates, None if run.whole_catalog else run.targets, lake.variables))
+    batches = rows.groupBy(*PAIR).count()
+    _, tallies = concurrently(lake.spark, lambda: store_batches(lake, rows), lambda: tally_by_date(batches, "count"))
+    silver = run.verify("silver", run.dates)
+    return run.finish("adopt", StageReport(batches.select(*PAIR), tallies, run.record_issues("adopt", silver.issues()), [silver]))

@@ -1,6 +1,6 @@
 """Change the Gold dimension and fact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,71 +8,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.operators import merge
-from isohyet.operators.partitions import distinct_dates
 from isohyet.plans.run import Run, StageReport, Tally, issues_of, tally_by_date
 from isohyet.schemas import LOCATION_DAY, PAIR
 from isohyet.session import concurrently, materialize
 from isohyet.sources.lake import Lake
+from isohyet.sources.table import Extent
+
+_ALTERED = "action IN ('inserted', 'updated')"
+
+
+def gold_versions(lake: Lake) -> dict[str, int]:
+    return {"fact": lake.observations.version().number, "locations": lake.locations.version().number}
 
 
 @dataclass(frozen=True)
 class FactChange:
-    """The location-days on which the fact may differ from its version ``since``, and their dates."""
+    """How Gold differs from its versions ``since``: the fact on some location ``days``, which lie in ``extent``, and
+    the dimension in some ``altered`` locations."""
 
-    since: int
+    since: Mapping[str, int]
     days: DataFrame
-    dates: Sequence[date]
-
-    @classmethod
-    def ahead(cls, lake: Lake, ranges: DataFrame) -> "FactChange":
-        """The change that replacing these time ranges is about to make."""
-        days = merge.covered_days(ranges).select(*LOCATION_DAY)
-        return cls(lake.observations.version().number, days, distinct_dates(days, "date"))
+    extent: Extent
+    altered: DataFrame
 
 
 @dataclass(frozen=True)
 class Load:
-    """The vetted ``batches`` of a load, the ``tallies`` of the accepted ones, and what they changed."""
+    """The vetted ``batches`` of a load, the ``ranges`` and ``tallies`` of the accepted ones, and what they changed."""
 
     batches: DataFrame
+    ranges: DataFrame
     tallies: Mapping[date, Tally]
     change: FactChange
 
     def report(self, run: Run, stage: str, *other_issues: DataFrame) -> StageReport:
         """Record the rejected batches with their reasons."""
-        rejected = issues_of(self.batches.where("rejection IS NOT NULL"), F.lit("rejected_batch"), F.col("rejection"))
-        issues = run.record_issues(stage, rejected, *other_issues)
-        return StageReport(merge.accepted(self.batches).select(*PAIR), self.tallies, issues)
+        issues = run.record_issues(stage, rejected_batches(self.batches), *other_issues)
+        return StageReport(self.ranges.select(*PAIR), self.tallies, issues)
+
+
+def rejected_batches(batches: DataFrame) -> DataFrame:
+    return issues_of(batches.where("rejection IS NOT NULL"), F.lit("rejected_batch"), F.col("rejection"))
 
 
 def store_locations(lake: Lake, locations: DataFrame) -> DataFrame:
     """Upsert checked catalog rows into the dimension, and return all its rows with their ``action``.
 
-    An unchanged dimension keeps its version, which is what allows the summaries to be refreshed in part.
+    An unchanged dimension keeps its version.
     """
     merged = merge.upsert_locations(lake.locations.read(), locations)
-    if not merged.where("action IN ('inserted', 'updated')").isEmpty():
+    if not merged.where(_ALTERED).isEmpty():
         lake.locations.overwrite(merged)
     return merged
 
 
+def begin_change(run: Run, ranges: DataFrame) -> FactChange:
+    """Store the locations of time ranges that are about to be replaced, and say what that will have changed.
+
+    The dimension comes first, so a stop in between leaves no observation without its location.
+    """
+    lake = run.lake
+    since, days = gold_versions(lake), merge.covered_days(ranges).select(*LOCATION_DAY)
+    extent, dimension = concurrently(
+        lake.spark,
+        lambda: Extent.of(days, "date"),
+        lambda: store_locations(lake, run.targets.join(ranges, "location_id", "left_semi")),
+    )
+    return FactChange(since, days, extent, dimension.where(_ALTERED).select("location_id"))
+
+
 def load_batches(run: Run, silver: DataFrame) -> Load:
     """Let each Silver batch replace its time range in the fact, unless it breaks a key or is of no target.
 
-    The dimension is stored first, so a stop in between leaves no observation without its location. The fact then
-    changes in one step, and only the partitions that the ranges reach are read and written.
+    The fact changes in one step. Only the buckets of the loaded locations are read and written, on the dates that the
+    ranges reach.
     """
     lake = run.lake
     batches = materialize(merge.vet_batches(silver, run.targets))
-    ranges = merge.accepted(batches)
-    tallies, change, _ = concurrently(
-        lake.spark,
-        lambda: tally_by_date(ranges, "rows"),
-        lambda: FactChange.ahead(lake, ranges),
-        lambda: store_locations(lake, run.targets.join(ranges, "location_id", "left_semi")),
+    accepted = merge.accepted(batches)
+    tallies, ranges = concurrently(
+        lake.spark, lambda: tally_by_date(accepted, "rows"), lambda: merge.with_days(accepted, lake.observations.dates())
     )
+    change = begin_change(run, ranges)
     if tallies:
         lake.observations.rewrite(
-            change.dates, lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing)
+            change.extent, lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing)
         )
-    return Load(batches, tallies, change)
+    return Load(batches, ranges, tallies, change)

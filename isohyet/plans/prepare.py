@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from isohyet.operators.documents import assess_documents, kept_readings, reaches_silver, silver_rows
 from isohyet.operators.missing import without_nan
-from isohyet.operators.partitions import distinct_dates, unprepared
+from isohyet.operators.partitions import unprepared
 from isohyet.operators.readings import range_violations
 from isohyet.plans.run import Gate, Run, StageReport, issues_of, tally_by_date
 from isohyet.schemas import PAIR
 from isohyet.session import concurrently, materialize, on_all_cores
 from isohyet.sources.lake import Lake
+from isohyet.sources.table import Extent
 
 
 def store_batches(lake: Lake, rows: DataFrame) -> None:
     """Store Silver rows. Each batch among them replaces the stored one of its pair, and all other batches stay."""
-    lake.silver.replace(distinct_dates(rows), rows.select(*PAIR).distinct(), without_nan(rows))
+    lake.silver.replace(Extent.of(rows), rows.select(*PAIR).distinct(), without_nan(rows))
+
+
+def rejected_documents(assessed: DataFrame) -> DataFrame:
+    return issues_of(assessed.where(~reaches_silver()), F.lit("rejected_document"), F.col("verdict"))
 
 
 def prepare_documents(run: Run, stage: str, documents: DataFrame) -> StageReport:
@@ -26,16 +31,19 @@ def prepare_documents(run: Run, stage: str, documents: DataFrame) -> StageReport
     # Parsing is the expensive part, so it is done once for the rows, the counts and the report.
     assessed = materialize(assess_documents(documents.select(*PAIR, "body"), variables))
     accepted = assessed.where(reaches_silver())
-    tallies = tally_by_date(accepted, "kept_rows")
 
     def store() -> None:
-        if tallies:
-            run.lake.silver.replace(tallies, accepted.select(*PAIR), silver_rows(accepted, variables))
+        if (extent := Extent.of(accepted)).dates:
+            run.lake.silver.replace(extent, accepted.select(*PAIR), silver_rows(accepted, variables))
 
-    rejections = issues_of(assessed.where(~reaches_silver()), F.lit("rejected_document"), F.col("verdict"))
     implausible = range_violations(kept_readings(accepted, variables), variables)
     warnings = issues_of(implausible, F.lit("out_of_range"), F.concat_ws(": ", "variable", "violations"))
-    _, issues = concurrently(run.lake.spark, store, lambda: run.record_issues(stage, rejections, warnings))
+    _, tallies, issues = concurrently(
+        run.lake.spark,
+        store,
+        lambda: tally_by_date(accepted, "kept_rows"),
+        lambda: run.record_issues(stage, rejected_documents(assessed), warnings),
+    )
     return StageReport(accepted.select(*PAIR), tallies, issues)
 
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from isohyet.operators.locations import mark_known
 from isohyet.operators.partitions import on_dates
 from isohyet.schemas import LOCATIONS, PAIR
 from isohyet.session import concurrently
+from isohyet.sources.bronze import stored_uploads
 from isohyet.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,11 @@ def issues_of(pairs: DataFrame, issue: Column, detail: Column | None = None) ->
     return pairs.select(*PAIR, issue.alias("issue"), detail.cast("string").alias("detail"))
 
 
+def record_issues(lake: Lake, run_id: str, started_at: datetime, stage: str, *issues: DataFrame) -> DataFrame:
+    origin = {"run_id": F.lit(run_id), "started_at": instant(started_at), "stage": F.lit(stage)}
+    return lake.record_issues(reduce(DataFrame.unionByName, issues).withColumns(origin))
+
+
 @dataclass(frozen=True)
 class Gate:
     """The dates for which a layer holds every target, the other dates, and all the pairs that those lack."""
@@ -99,8 +105,8 @@ class Run:
 
     def verify(self, layer: Literal["bronze", "silver"], dates: Sequence[date] | None) -> Gate:
         """Count the targets that a layer holds per date. Pairs are listed only for the dates that fall short."""
-        table = getattr(self.lake, layer)
-        pairs = mark_known(table.read(dates).select(*PAIR).distinct(), self.targets)
+        read = partial(stored_uploads, self.lake) if layer == "bronze" else self.lake.silver.read
+        pairs = mark_known(read(dates).select(*PAIR).distinct(), self.targets)
         present = dict(pairs.groupBy("business_date").agg(F.count_if("known")).collect())
         checked = sorted(present if dates is None else dates)
         ready = [day for day in checked if present.get(day, 0) == self.target_count]
@@ -108,12 +114,11 @@ class Run:
         if blocked:
             logger.warning("%s: %s is incomplete for %d of %d dates", self.run_id, layer, len(blocked), len(checked))
         expected = on_dates(self.targets.select("location_id"), blocked)
-        missing = expected.join(table.read(blocked).select(*PAIR).distinct(), PAIR, "left_anti")
+        missing = expected.join(read(blocked).select(*PAIR).distinct(), PAIR, "left_anti")
         return Gate(layer, ready, blocked, missing)
 
     def record_issues(self, stage: str, *issues: DataFrame) -> DataFrame:
-        origin = {"run_id": F.lit(self.run_id), "started_at": instant(self.started_at), "stage": F.lit(stage)}
-        return self.lake.record_issues(reduce(DataFrame.unionByName, issues).withColumns(origin))
+        return record_issues(self.lake, self.run_id, self.started_at, stage, *issues)
 
     def finish(self, stage: str, report: StageReport) -> StageReport:
         figures = {"targets": self.target_count, **report.total._asdict(), **report.quality}

@@ -1,101 +1,136 @@
 """Keep the summaries and derived tables of Gold in line with the fact."""
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import as_utc
+from isohyet.functions.times import as_utc, date_in
 from isohyet.operators import extremes, summaries
 from isohyet.operators.locations import observation_slice, with_location
 from isohyet.operators.merge import upsert
-from isohyet.plans.load import FactChange
-from isohyet.plans.run import date_range
-from isohyet.schemas import DAILY_WEATHER, LOCATION_DAY
-from isohyet.session import concurrently
+from isohyet.operators.runs import day_runs
+from isohyet.plans.load import FactChange, gold_versions
+from isohyet.schemas import LOCATION_DAY
+from isohyet.session import concurrently, materialize
 from isohyet.sources.lake import Lake
-from isohyet.sources.table import Table
+from isohyet.sources.table import Extent, Table, Where, slot_of
+from isohyet.thresholds import Thresholds
 
 # A derived row keeps the names under which it was first stored.
 KEPT_ON_UPSERT = ("location_name", "country")
 
 
-def upsert_rows(table: Table, fresh: DataFrame, dates: Sequence[date] | None = None, **notes: Any) -> None:
+def upsert_rows(table: Table, fresh: DataFrame, where: Where = None) -> None:
     """Insert new keys and update the measures of stored ones. Nothing is deleted."""
-    table.rewrite(dates, lambda stored: upsert(stored, fresh, table.keys, KEPT_ON_UPSERT), **notes)
+    table.rewrite(where, lambda stored: upsert(stored, fresh, table.keys, KEPT_ON_UPSERT))
 
 
 def refresh_days(
-    summary: Table,
-    summarize: Callable[[DataFrame], DataFrame],
-    observations: DataFrame,
-    days: DataFrame,
-    dates: Sequence[date],
-    **notes: Any,
+    summary: Table, summarize: Callable[[DataFrame], DataFrame], observations: DataFrame, days: DataFrame, where: Where
 ) -> None:
     """Summarize some location-days again, and remove those of them that have no observations any more.
 
-    The days are picked after the aggregation, so the observations are never shuffled for it.
+    ``observations`` should be those of the days' dates alone. The locations are picked after the aggregation, so the
+    observations are never shuffled for it.
     """
-    summary.replace(dates, days, summarize(observations).join(days, LOCATION_DAY, "left_semi"), **notes)
+    summary.replace(where, days, summarize(observations).join(days, LOCATION_DAY, "left_semi"))
 
 
-def _summary_covers_fact(lake: Lake) -> bool:
-    """Whether a current daily summary accounts for every observation. It leaves out those of unknown locations."""
-    summarized = lake.daily_summary.read().agg(F.zeroifnull(F.sum("hourly_records")))
-    (rows,), stored = concurrently(lake.spark, summarized.first, lake.observations.read().count)
-    return rows == stored
+def _around(dates: Sequence[date], margin: int) -> set[date]:
+    return {day + timedelta(days=offset) for day in dates for offset in range(-margin, margin + 1)}
 
 
-def _refresh_daily_summary(lake: Lake, change: FactChange | None, notes: Mapping[str, Any]) -> None:
-    summary, locations = lake.daily_summary, lake.locations.read()
-    summarize = partial(summaries.daily_summary, locations=locations, missing=lake.missing)
-    built = summary.version().notes
-    if not change or (built.get("fact"), built.get("rules")) != (change.since, notes["rules"]):
-        summary.overwrite(summarize(lake.observations.read()), **notes)
-        return
-    same_locations = built["locations"] == notes["locations"]
-    changed = lake.observations.read(change.dates)
-    refresh_days(summary, summarize, changed, change.days, change.dates, **(notes if same_locations else {}))
-    if same_locations:
-        return
-    # New attributes need no new figures, unless a new location may have observations that were left out so far.
-    relabelled = with_location(summary.read().select(*DAILY_WEATHER), locations)
-    summary.overwrite(relabelled if _summary_covers_fact(lake) else summarize(lake.observations.read()), **notes)
+def bordering_heatwaves(daily: Table, changed: Extent, thresholds: Thresholds) -> tuple[DataFrame, Extent]:
+    """The heatwaves that hold or adjoin a changed date, and the extent in which such runs start, now or before.
+
+    A changed day can join or split runs of any length. So the days around the changed ones are read, twice as many each
+    time, until no such run reaches the rim.
+    """
+    near = F.bool_or(date_in("date", sorted(_around(changed.dates, 1))))
+    margin = 8
+    while True:
+        extent = Extent(sorted(_around(changed.dates, margin)), changed.slots)
+        days, rim = daily.read(extent), sorted(set(extent.dates) - _around(changed.dates, margin - 1))
+        runs = day_runs(extremes.hot_days(days, thresholds), 1, near=near, cut=F.bool_or(date_in("date", rim)))
+        is_cut, starts = runs.where("near").agg(F.bool_or("cut"), F.collect_set("start_date")).first()
+        if not is_cut:
+            heatwaves = extremes.heatwave_periods(days, thresholds, near=near).where("near").drop("near")
+            return heatwaves, Extent(sorted({*starts, *_around(changed.dates, 1)}), changed.slots)
+        margin *= 2
+
+
+def _summarize(lake: Lake, observations: DataFrame) -> DataFrame:
+    return summaries.daily_summary(observations, lake.locations.read(), lake.missing, lake.variables)
+
+
+def _refresh_altered_locations(lake: Lake, altered: DataFrame) -> Extent:
+    """Bring all days of new and renamed locations in line with the dimension, and return where those lie."""
+    summary, fact = lake.daily_summary, lake.observations
+    buckets = fact.whole_buckets(Extent(None, Extent.of(altered, F.lit(None)).slots))
+    stored = summary.read(buckets)
+    if stored.agg(F.zeroifnull(F.sum("hourly_records"))).first()[0] == fact.count(buckets.slots):
+        unlabelled = stored.join(altered, "location_id").drop("location_name", "country", "latitude", "longitude")
+        days = with_location(unlabelled, lake.locations.read())
+    else:
+        # The summary leaves out the observations of unknown locations, and some of those may be known now.
+        days = materialize(_summarize(lake, fact.read(buckets)).join(altered, "location_id"))
+    extent = Extent.of(days, "date")
+    summary.replace(extent, altered, days)
+    return extent
+
+
+def _refresh_daily_summary(lake: Lake, change: FactChange | None) -> list[Extent]:
+    """Redo what the change concerns, or without one everything. Returns the extents that were redone."""
+    if change is None:
+        lake.daily_summary.overwrite(_summarize(lake, lake.observations.read()))
+        return [Extent()]
+    extents = []
+    if change.extent.dates:
+        observations = lake.observations.read(change.extent)
+        refresh_days(lake.daily_summary, partial(_summarize, lake), observations, change.days, change.extent)
+        extents.append(change.extent)
+    if change.since["locations"] != lake.locations.version().number:
+        extents.append(_refresh_altered_locations(lake, change.altered))
+    return extents
 
 
 def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune: bool = False) -> None:
     """Bring the daily summary up to date, and from it the monthly summary and the four derived tables.
 
     Each table notes the rules, and the versions of fact and dimension, that it was built from. If ``change`` is all
-    that has happened since, only its days, months and years are redone. Otherwise, such as after a stop, everything is.
+    that has happened since, only its buckets are redone, for its days, months and years. Otherwise, such as after a
+    stop, everything is.
 
     Derived tables are upserted, so an event that a correction has undone stays in them. ``prune`` rebuilds them.
     """
-    notes = {
-        "fact": lake.observations.version().number,
-        "locations": lake.locations.version().number,
-        "rules": f"{lake.thresholds}, missing={lake.missing}",
-    }
-    _refresh_daily_summary(lake, change, notes)
-
-    def refresh(table: Table, derive: Callable[..., DataFrame], by_period: bool = True) -> None:
-        was_current = change and table.version().notes == notes | {"fact": change.since}
-        dates = change.dates if by_period and was_current and not prune else None
-        fresh = derive(lake.daily_summary.read(dates, span=table.version().grain), lake.thresholds)
-        if prune or table is lake.monthly_summary:
-            table.rewrite(dates, lambda _: fresh, **notes)
-        else:
-            upsert_rows(table, fresh, dates, **notes)
-
+    rules, daily = {"rules": f"{lake.thresholds}, missing={lake.missing}"}, lake.daily_summary
+    notes = gold_versions(lake) | rules
+
+    def was_current(table: Table) -> bool:
+        built = table.version()
+        return bool(change) and built.notes == change.since | rules and list(built.columns) == list(table.schema)
+
+    def refresh(table: Table, derive: Callable[[DataFrame, Thresholds], DataFrame]) -> None:
+        for extent in map(table.whole_buckets, redone if was_current(table) and not prune else [Extent()]):
+            if table is lake.heatwave_periods and extent.dates is not None:
+                fresh, extent = bordering_heatwaves(daily, extent, lake.thresholds)
+            else:
+                fresh = derive(daily.read(extent, span=table.version().grain), lake.thresholds)
+            if prune or table is lake.monthly_summary:
+                table.rewrite(extent, lambda _, fresh=fresh: fresh)
+            else:
+                upsert_rows(table, fresh, extent)
+        table.annotate(**notes)
+
+    redone = _refresh_daily_summary(lake, change if was_current(daily) else None)
+    daily.annotate(**notes)
     concurrently(
         lake.spark,
         lambda: refresh(lake.monthly_summary, summaries.monthly_summary),
-        # One changed day can join or split runs of any length, so heatwaves are found over all dates.
-        lambda: refresh(lake.heatwave_periods, extremes.heatwave_periods, by_period=False),
+        lambda: refresh(lake.heatwave_periods, extremes.heatwave_periods),
         lambda: refresh(lake.heavy_rain_events, extremes.heavy_rain_events),
         lambda: refresh(lake.climate_volatility, summaries.climate_volatility),
         lambda: refresh(lake.city_comparison, summaries.city_comparison),
@@ -103,8 +138,9 @@ def refresh_serve_layer(lake: Lake, change: FactChange | None = None, *, prune:
 
 
 def read_slice(lake: Lake, start: datetime, end: datetime, location_id: str | None = None) -> DataFrame:
-    """The enriched observations of a half-open time range, read from that range's partitions alone."""
-    observations = lake.observations.read(date_range(as_utc(start).date(), as_utc(end).date()))
+    """The enriched observations of a half-open time range, read from that range's and location's partitions alone."""
+    dates = [day for day in lake.observations.dates() if as_utc(start).date() <= day <= as_utc(end).date()]
+    observations = lake.observations.read(Extent(dates, None if location_id is None else [slot_of(location_id)]))
     return observation_slice(observations, lake.locations.read(), start, end, location_id)
 
 

@@ -18,7 +18,7 @@ from isohyet.plans.prepare import prepare
 from isohyet.plans.publish import publish
 from isohyet.plans.run import Run, StageReport, Tally, Targets, date_range, start_run
 from isohyet.schemas import PAIR, PROGRESS, ddl
-from isohyet.session import materialize, no_rows
+from isohyet.session import no_rows
 from isohyet.sources.archive import Archive
 from isohyet.sources.lake import Lake
 
@@ -102,7 +102,13 @@ def resume(run: Run) -> RunReport:
 def onboard_new_locations(lake: Lake, catalog: DataFrame) -> RunReport:
     """Prepare and publish the stored history of the catalog locations that Gold does not know yet.
 
-    They alone are the targets, so other locations neither hold a date back nor change.
+    They alone are the targets, so other locations neither hold a date back nor change. They are noted before anything
+    else is written and until everything is, so after a stop they are still targets although Gold may know them.
     """
-    newcomers = materialize(catalog.select("location_id").join(lake.locations.read(), "location_id", "left_anti"))
-    return resume(start_run(lake, catalog, targets=newcomers))
+    unknown = catalog.select("location_id").join(lake.locations.read(), "location_id", "left_anti")
+    if not unknown.isEmpty():
+        lake.onboarding.overwrite(unknown.union(lake.onboarding.read()).distinct())
+    report = resume(start_run(lake, catalog, targets=lake.onboarding.read()))
+    if report.run.target_count:
+        lake.onboarding.overwrite(no_rows(lake.spark, lake.onboarding.schema))
+    return report

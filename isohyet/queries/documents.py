@@ -8,7 +8,8 @@ from isohyet.queries.workspace import lake_with
 from isohyet.schemas import PAIR
 from isohyet.session import materialize, on_all_cores
 from isohyet.sources.archive import replay_calls
-from isohyet.sources.inputs import read_document_folder, read_table, read_tables
+from isohyet.sources.inputs import read_table, read_tables
+from isohyet.sources.pair_files import read_document_folder
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +60,8 @@ def bronze_json_scan(spark: SparkSession, data_dir: str, document_folder: str |
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per reading of every current document. Documents whose arrays do not line up are logged."""
-    series = materialize(documents.read_series(documents.current_documents(_uploads(spark, data_dir))))
+    """One row per reading of every current document. Documents whose arrays do not line up are reported."""
+    series = materialize(documents.read_series(documents.without_superseded(on_all_cores(_uploads(spark, data_dir)))))
     warn_of("Documents that cannot be flattened", series.where("fault IN ('ragged', 'no_time')").select(*PAIR, "fault"))
     return documents.flatten_series(series)
 

@@ -21,7 +21,6 @@ from isohyet.schemas import LOCATION_DAY, PAIR
 from isohyet.sources.archive import RecordedArchive
 from isohyet.sources.inputs import read_table
 from isohyet.sources.table import Table
-from isohyet.variables import DEW_POINT, Variable
 
 _STAGED = ("bronze_documents", "silver_observations")
 _GOLD = ("locations", "hourly_observations")
@@ -151,14 +150,8 @@ def onboard_new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry documents that were uploaded again into Silver and the fact. Returns Silver, with those batches marked."""
-    run = _run_over_stored_dates(spark, data_dir, *_STAGED, "hourly_observations")
-    corrected, _ = corrections.reprocess_corrections(run, refresh=False)
+    """Carry documents that were uploaded again into Silver and Gold. Returns Silver, with those batches marked."""
+    run = _run_over_stored_dates(spark, data_dir, *_STAGED, *_GOLD)
+    corrected, _ = corrections.reprocess_corrections(run)
     marks = corrected.delivered.withColumn("reprocessed", F.lit(True))
     return without_nan(run.lake.silver.read()).join(marks, PAIR, "left").fillna({"reprocessed": False})
-
-
-def promote_new_variable(spark: SparkSession, data_dir: str, variable: Variable = DEW_POINT) -> DataFrame:
-    """Add a variable to Silver from the stored documents. Returns its measures next to the temperature."""
-    lake = corrections.promote_variable(lake_with(spark, data_dir, "bronze_documents"), variable)
-    return lake.silver.read().select(*PAIR, "timestamp", "temperature_c", *[m.name for m in variable.measures])

@@ -11,7 +11,6 @@ from isohyet.queries.shared_sql import (
     complete_dates,
     days,
     document_rules,
-    json_number,
     load,
     utc,
 )
@@ -107,9 +106,3 @@ REPROCESS_CORRECTIONS = f"""WITH {SILVER}, {CURRENT_DOCUMENTS}, corrections AS (
 ), {document_rules("corrections")}
 SELECT * EXCLUDE (upload_id), true AS reprocessed FROM prepared
 UNION ALL SELECT *, false FROM silver ANTI JOIN prepared USING ({PAIR})"""
-
-PROMOTE_NEW_VARIABLE = f"""WITH {CURRENT_DOCUMENTS}, {document_rules("current_documents")}
-SELECT {PAIR}, timestamp, temperature_2m AS temperature_c, {json_number("dew_points[pos + 1]")} AS dew_point_c,
-       dew_point_c * 9 / 5 + 32 AS dew_point_f
-FROM kept JOIN (SELECT upload_id, json_extract(hourly, '$.dew_point_2m[*]') AS dew_points FROM opened) USING (upload_id)
-WHERE timestamp IS NOT NULL"""

@@ -1,10 +1,10 @@
-"""The streaming jobs, run over an input table until it is used up."""
+"""The streaming jobs, run over an input table until it is used up, in micro-batches of ``max_batch_bytes``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.queries.workspace import empty_lake
 from isohyet.schemas import OBSERVATION_KEY
-from isohyet.sources.inputs import read_table, stream_table
+from isohyet.sources.inputs import MAX_BATCH_BYTES, read_table, stream_table
 from isohyet.streaming.alerts import AlertStream
 from isohyet.streaming.ingest import IngestStream
 from isohyet.streaming.readiness import ReadinessStream
@@ -16,36 +16,36 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "location_catalog")
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the uploads into Silver and Gold. Returns the fact, with the upload that each row came from."""
-    job = IngestStream(empty_lake(spark, data_dir, "bronze_documents"), _catalog(spark, data_dir), refresh=False)
-    job.start(stream_table(spark, data_dir, "bronze_documents")).awaitTermination()
+    job = IngestStream(empty_lake(spark), _catalog(spark, data_dir))
+    job.start(stream_table(spark, data_dir, "bronze_documents", max_batch_bytes)).awaitTermination()
     return job.observations_with_lineage().select(*OBSERVATION_KEY, "business_date", "upload_id", *MEASURE_NAMES)
 
 
-def stream_date_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_date_readiness(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the uploads past the catalog. Returns whether and when each business date became complete."""
-    job = ReadinessStream(empty_lake(spark, data_dir, "bronze_documents"), _catalog(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "bronze_documents")).awaitTermination()
+    job = ReadinessStream(empty_lake(spark), _catalog(spark, data_dir))
+    job.start(stream_table(spark, data_dir, "bronze_documents", max_batch_bytes)).awaitTermination()
     return job.dates.read()
 
 
-def stream_extreme_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_extreme_alerts(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the unvalidated readings into alerts. Returns one per location, day and kind of extreme weather."""
-    job = AlertStream(empty_lake(spark, data_dir, "raw_readings"), _catalog(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "raw_readings")).awaitTermination()
+    job = AlertStream(empty_lake(spark), _catalog(spark, data_dir))
+    job.start(stream_table(spark, data_dir, "raw_readings", max_batch_bytes)).awaitTermination()
     return job.alerts.read()
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the observations into a stored daily summary, and return it."""
-    job = DailySummaryStream(empty_lake(spark, data_dir, "hourly_observations"))
-    job.start(stream_table(spark, data_dir, "hourly_observations")).awaitTermination()
+    job = DailySummaryStream(empty_lake(spark))
+    job.start(stream_table(spark, data_dir, "hourly_observations", max_batch_bytes)).awaitTermination()
     return job.days.read().drop("temp_sum")
 
 
-def stream_heatwaves(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_heatwaves(spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the observations into a stored table of heatwaves, and return those that hold in the end."""
-    job = HeatwaveStream(empty_lake(spark, data_dir, "hourly_observations"))
-    job.start(stream_table(spark, data_dir, "hourly_observations")).awaitTermination()
+    job = HeatwaveStream(empty_lake(spark))
+    job.start(stream_table(spark, data_dir, "hourly_observations", max_batch_bytes)).awaitTermination()
     return job.heatwaves.read()

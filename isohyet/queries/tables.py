@@ -7,24 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet import schemas
+from isohyet.functions.times import on_days
 from isohyet.operators import extremes, merge, summaries
 from isohyet.operators.constraints import enforce_location_rules
 from isohyet.operators.missing import without_nan
-from isohyet.operators.partitions import distinct_dates
 from isohyet.operators.series import number_batch_rows
-from isohyet.plans import serve
+from isohyet.plans import publish, serve
 from isohyet.plans.importing import import_tables
 from isohyet.plans.load import load_batches, store_locations
 from isohyet.plans.prepare import store_batches
 from isohyet.plans.run import start_run
 from isohyet.queries.workspace import empty_lake, lake_with
 from isohyet.schemas import LOCATION_DAY, PAIR
-from isohyet.session import concurrently, materialize, scratch_folder
+from isohyet.session import concurrently, materialize
 from isohyet.sources.database import Database, session_database
 from isohyet.sources.inputs import read_table, read_tables
-from isohyet.sources.lake import Lake
-from isohyet.sources.sql_catalog import describe_gold, register_gold
-from isohyet.sources.table import Table
+from isohyet.sources.sql_catalog import describe_gold, range_coverage, register_gold
+from isohyet.sources.table import Extent, Table
 
 LOADED_AT = datetime(2026, 1, 13, 6, tzinfo=UTC)
 
@@ -37,12 +36,16 @@ class _Correction(NamedTuple):
     silver: DataFrame
     ranges: DataFrame
 
+    def after_on(self, extent: Extent) -> DataFrame:
+        """The loaded fact on an extent's dates. The filter reaches the scan, which skips the other times."""
+        return self.after.where(on_days("timestamp", extent.dates))
+
 
 def _correction(spark: SparkSession, data_dir: str) -> _Correction:
     fact, silver, catalog = read_tables(
         spark, data_dir, "hourly_observations", "silver_observations", "location_catalog"
     )
-    ranges = materialize(merge.accepted(merge.vet_batches(silver, catalog)))
+    ranges = merge.with_days_of(materialize(merge.accepted(merge.vet_batches(silver, catalog))), fact)
     return _Correction(fact, merge.replace_time_ranges(fact, silver, ranges, LOADED_AT), silver, ranges)
 
 
@@ -56,7 +59,7 @@ def _store_then_upsert(table: Table, before: DataFrame, after: DataFrame) -> Dat
 
 def silver_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver as time-ordered Parquet with a folder per business date, and read all of it back."""
-    lake = Lake(spark, scratch_folder(spark, "lake"), grain="day")
+    lake = empty_lake(spark)
     store_batches(lake, read_table(spark, data_dir, "silver_observations"))
     return lake.silver.read()
 
@@ -103,20 +106,19 @@ def refresh_serve_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a stored daily summary on only the days that a load touches. Returns those days, before and after."""
     load = _correction(spark, data_dir)
-    lake = empty_lake(spark, data_dir, "hourly_observations")
-    summary = lake.table("gold/daily_weather", schemas.DAILY_WEATHER, LOCATION_DAY, "date")
+    summary = empty_lake(spark).table("gold/daily_weather", schemas.DAILY_WEATHER, LOCATION_DAY, "date", small=True)
     _, days = concurrently(
         spark,
         lambda: summary.overwrite(summaries.daily_weather(load.before)),
-        lambda: materialize(merge.touched_days(load.before, load.silver, load.ranges)),
+        lambda: materialize(merge.touched_days(merge.on_covered_days(load.before, load.ranges), load.silver, load.ranges)),
     )
-    dates = distinct_dates(days, "date")
-    previous = summary.read(dates).select(*LOCATION_DAY, F.col("hourly_records").alias("previous_records"))
-    serve.refresh_days(summary, summaries.daily_weather, load.after, days, dates)
+    extent = Extent.of(days, "date")
+    previous = summary.read(extent).select(*LOCATION_DAY, F.col("hourly_records").alias("previous_records"))
+    serve.refresh_days(summary, summaries.daily_weather, load.after_on(extent), days, extent)
     counts = ["previous_records", "hourly_records"]
     return (
         days.join(previous, LOCATION_DAY, "left")
-        .join(summary.read(dates), LOCATION_DAY, "left")
+        .join(summary.read(extent), LOCATION_DAY, "left")
         .fillna(0, counts)
         .select(*LOCATION_DAY, *counts, "avg_temp_c", "min_temp_c", "max_temp_c", "total_precip_mm")
     )
@@ -126,7 +128,7 @@ def upsert_heatwave_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the heatwaves of the corrected fact into those stored before. Runs that no longer hold stay, as stale."""
     load = _correction(spark, data_dir)
     before, after = (extremes.heatwave_periods(summaries.daily_weather(fact)) for fact in (load.before, load.after))
-    return _store_then_upsert(empty_lake(spark, data_dir, "hourly_observations").heatwave_periods, before, after)
+    return _store_then_upsert(empty_lake(spark).heatwave_periods, before, after)
 
 
 def _corrected_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -140,13 +142,13 @@ def _corrected_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def upsert_city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the yearly profiles of the corrected fact into those stored before. Measures change; names do not."""
     before, after = map(summaries.city_comparison, _corrected_summaries(spark, data_dir))
-    return _store_then_upsert(empty_lake(spark, data_dir, "hourly_observations").city_comparison, before, after)
+    return _store_then_upsert(empty_lake(spark).city_comparison, before, after)
 
 
 def upsert_climate_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the monthly volatility of the corrected fact into that stored before. Measures change; names do not."""
     before, after = map(summaries.climate_volatility, _corrected_summaries(spark, data_dir))
-    return _store_then_upsert(empty_lake(spark, data_dir, "hourly_observations").climate_volatility, before, after)
+    return _store_then_upsert(empty_lake(spark).climate_volatility, before, after)
 
 
 def prune_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +158,11 @@ def prune_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
         return extremes.heavy_rain_events(summaries.daily_weather(observations))
 
     load = _correction(spark, data_dir)
-    table = empty_lake(spark, data_dir, "hourly_observations").heavy_rain_events
+    table = empty_lake(spark).heavy_rain_events
     days = merge.covered_days(load.ranges).select(*LOCATION_DAY)
-    _, dates = concurrently(
-        spark, lambda: table.overwrite(events_of(load.before)), lambda: distinct_dates(days, "date")
-    )
+    _, extent = concurrently(spark, lambda: table.overwrite(events_of(load.before)), lambda: Extent.of(days, "date"))
     old = table.read().select(*LOCATION_DAY, F.col("total_precip_mm").alias("old_total_mm"))
-    serve.refresh_days(table, events_of, load.after, days, dates)
+    serve.refresh_days(table, events_of, load.after_on(extent), days, extent)
     action = F.when(F.isnull("old_total_mm"), "inserted").when(F.isnull("total_precip_mm"), "deleted").otherwise("kept")
     return old.join(table.read(), LOCATION_DAY, "full").select(
         *LOCATION_DAY, action.alias("action"), "old_total_mm", "total_precip_mm", "max_hourly_mm"
@@ -171,13 +171,44 @@ def prune_heavy_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create Gold in SQL, fill its dimension and fact, and create it again. Returns its objects as SQL sees them."""
-    lake = empty_lake(spark, data_dir, "hourly_observations")
+    lake = empty_lake(spark)
     register_gold(lake)
     import_tables(lake, **{name: read_table(spark, data_dir, name) for name in ("locations", "hourly_observations")})
     register_gold(lake)
     return describe_gold(lake)
 
 
+def time_range_sql(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2025, 12, 29, 12, tzinfo=UTC),
+    end: datetime = datetime(2026, 1, 3, tzinfo=UTC),
+    location_id: str | None = None,
+) -> DataFrame:
+    """Store Gold, and check in SQL what its fact and its extremes hold per day of a time range, reading no other day."""
+    lake = lake_with(spark, data_dir, "locations", "hourly_observations")
+    register_gold(lake)
+    return range_coverage(lake, start, end, location_id)
+
+
+def publish_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Export Gold to a database, and publish Silver's complete dates into it. Returns its days as read from there."""
+    database = database or session_database(spark)
+    database.export(*read_tables(spark, data_dir, "locations", "hourly_observations"))
+    run = start_run(lake_with(spark, data_dir, "silver_observations"), read_table(spark, data_dir, "location_catalog"))
+    publish.publish_to_database(run, database)
+    days = summaries.per_day(
+        database.read_observations(spark),
+        hourly_records=F.count("*"),
+        loaded_records=F.count("ingested_at"),
+        first_record=F.min("timestamp"),
+        last_record=F.max("timestamp"),
+        avg_temp_c=F.avg("temperature_c"),
+        total_precip_mm=F.sum("precipitation_mm"),
+    )
+    return days.join(database.read_locations(spark), "location_id").select(*LOCATION_DAY, "name", "country", *days.columns[2:])
+
+
 def export_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the dimension and the fact to a database. Returns each location's control totals, read back from there."""
     database = database or session_database(spark)

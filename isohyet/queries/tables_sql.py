@@ -8,6 +8,7 @@ from isohyet.queries.shared_sql import (
     MEASURES,
     PAIR,
     SILVER,
+    complete_dates,
     days,
     heatwaves,
     load,
@@ -100,6 +101,25 @@ GOLD_CATALOG = f"""FROM (VALUES
     ('vw_location_stats', 'view', 15, {_size(analytics_sql.LOCATION_STATS)})
 ) objects(object_name, kind, column_count, row_count)"""
 
+TIME_RANGE_SQL = f"""WITH {FACT}, objects AS (
+    SELECT 'hourly_observations' AS object_name, location_id, timestamp, pressure_hpa FROM fact
+    UNION ALL SELECT 'vw_extreme_events', location_id, timestamp, pressure_hpa FROM ({analytics_sql.EXTREME_EVENTS})
+), in_range AS (
+    SELECT *, timestamp::DATE AS day, min(timestamp) OVER (PARTITION BY object_name, timestamp::DATE) AS first_timestamp
+    FROM objects WHERE timestamp >= '2025-12-29 12:00:00' AND timestamp < '2026-01-03'
+)
+SELECT object_name, day, count(*) AS total_rows, count(DISTINCT location_id) AS locations, first_timestamp,
+       count(*) FILTER (timestamp = first_timestamp) AS locations_at_first, count(pressure_hpa) AS pressure_rows
+FROM in_range GROUP BY ALL"""
+
+PUBLISH_TO_DATABASE = f"""WITH {FACT}, {SILVER}, ready AS (FROM silver WHERE business_date IN {complete_dates("silver")}),
+{load("ready")}, {LOADED_FACT}, {LOADED_DIMENSION}
+SELECT location_id, timestamp::DATE AS date, name, country, count(*) AS hourly_records,
+       count(*) FILTER (is_loaded) AS loaded_records, min(timestamp) AS first_record, max(timestamp) AS last_record,
+       avg(temperature_c) AS avg_temp_c, sum(precipitation_mm) AS total_precip_mm
+FROM loaded_fact JOIN loaded_dimension USING (location_id)
+WHERE is_loaded OR location_id IN (SELECT location_id FROM locations) GROUP BY ALL"""
+
 EXPORT_TO_DATABASE = f"""WITH {FACT}
 SELECT location_id, name, count(timestamp) AS row_count, count(temperature_c) AS valid_temp_records,
        min(timestamp) AS first_record, max(timestamp) AS last_record, avg(temperature_c) AS avg_temp_c,

@@ -1,22 +1,19 @@
-"""The new lake in which a query runs its job."""
+"""The new lake in which a query runs its job. It has the same layout as any other, whatever the size of the input."""
 
 from pyspark.sql import SparkSession
 
 from isohyet.plans.importing import import_tables
 from isohyet.session import scratch_folder
-from isohyet.sources.files import Folder
 from isohyet.sources.inputs import read_table
-from isohyet.sources.lake import Lake, grain_for
-
-
-def empty_lake(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A lake without data, whose partitions suit the size of the named input tables."""
-    size = sum(Folder(spark, data_dir).size(f"{name}.parquet") for name in names)
-    return Lake(spark, scratch_folder(spark, "lake"), grain=grain_for(size))
+from isohyet.sources.lake import Lake
 
 
 def lake_with(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A lake that holds the named input tables."""
-    lake = empty_lake(spark, data_dir, *names)
+    lake = empty_lake(spark)
     import_tables(lake, **{name: read_table(spark, data_dir, name) for name in names})
     return lake
+
+
+def empty_lake(spark: SparkSession) -> Lake:
+    return Lake(spark, scratch_folder(spark, "lake"))

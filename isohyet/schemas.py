@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from isohyet.variables import VARIABLE_NAMES, VARIABLES, Variable, measures_of
+from isohyet.variables import VARIABLE_NAMES, VARIABLES, Variable, daily_statistics_of, measures_of
 
 Schema = Mapping[str, str]
 
@@ -60,6 +60,7 @@ UPLOADS = {
 
 # Bronze holds each pair's current upload, and counts how many it has had.
 BRONZE = {**UPLOADS, "uploads": "bigint"}
+BRONZE_INDEX = {name: sql_type for name, sql_type in BRONZE.items() if name != "body"}
 
 RAW_READINGS = {
     "location_id": "string",
@@ -137,6 +138,11 @@ DAILY_SUMMARY = {
     **DAILY_MEASURES,
 }
 
+
+def daily_summary(variables: Sequence[Variable] = VARIABLES) -> Schema:
+    return DAILY_SUMMARY | {each.name: each.data_type.simpleString() for each in daily_statistics_of(variables)}
+
+
 MONTHLY_SUMMARY = {
     "location_id": "string",
     "location_name": "string",

@@ -20,7 +20,7 @@ from isohyet.sources import archive_client
 from isohyet.sources.archive_client import NO_RESPONSE, NOT_AN_OBJECT, RETRY_RULE, ArchiveClient, RetryRule
 from isohyet.variables import VARIABLE_NAMES
 
-# The client is the only code of this package that executors run. It travels with the task, so they need no install.
+# The client travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(archive_client)
 
 # How a fetch ended: its last attempt, with ``error`` null if that succeeded.
@@ -42,6 +42,9 @@ _RESPONSES_PER_BATCH = 100
 
 
 class Archive(Protocol):
+    # How many fetches are made before their responses are stored; None for all at once.
+    pairs_per_wave: int | None
+
     def check_available(self) -> None:
         """Raise ArchiveUnavailable unless fetching is worth trying."""
 
@@ -54,11 +57,13 @@ class LiveArchive:
     """The archive's HTTP service, called from the executors.
 
     ``connections`` tasks call it side by side, each one request at a time, so the load on the service is set here
-    and does not grow with the cluster. A request only reads, so a lost task can simply be run again.
+    and does not grow with the cluster. A request only reads, so a lost task can simply be run again, and it
+    repeats no more than its share of one wave.
     """
 
     client: ArchiveClient
     connections: int = 3
+    pairs_per_wave: int = 2_000
 
     def check_available(self) -> None:
         if error := self.client.probe():
@@ -112,6 +117,7 @@ class RecordedArchive:
 
     calls: DataFrame
     rule: RetryRule = RETRY_RULE
+    pairs_per_wave: int | None = None
 
     def check_available(self) -> None:
         if self.calls.isEmpty():

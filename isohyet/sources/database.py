@@ -1,16 +1,27 @@
-"""Gold in a relational database, for reporting tools."""
+"""Gold in a relational database, for reporting tools.
+
+Executors insert into staging tables. Transactions inside the database then move the rows into the keyed tables, so
+readers see the old rows or the new ones, and a failure leaves the old. Timestamp columns hold UTC. They travel as text,
+because JDBC would shift them by the time zone of whichever machine handles them.
+"""
 
 import logging
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet import schemas
 from isohyet.errors import GateError
+from isohyet.functions.times import DAY, HOUR, as_utc, date_spans, on_days
 from isohyet.operators.missing import without_nan
+from isohyet.schemas import OBSERVATION_KEY, PAIR, REQUIRED_LOCATION_COLUMNS, Schema
 from isohyet.session import is_local, scratch_folder
 from isohyet.variables import VARIABLES, Variable
 
@@ -22,10 +33,28 @@ OBSERVATIONS = "hourly_observations"
 
 _LOAD_ATTEMPTS = 3
 
+# Runs a statement with parameters, which are sent as text.
+Execute = Callable[..., None]
+
+
+def _names(columns: Sequence[str], table: str = "") -> str:
+    return ", ".join(f'{table}"{name}"' for name in columns)
+
+
+def _as_utc_text(name: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), TIMESTAMP_NTZ '1970-01-01 00:00:00')").cast("string")
+
+
+def _upsert_locations(staged: str) -> str:
+    updates = ", ".join(f'"{name}" = fresh."{name}"' for name in schemas.LOCATIONS if name != "location_id")
+    return f"""MERGE INTO {LOCATIONS} stored USING {staged} fresh ON stored."location_id" = fresh."location_id"
+        WHEN MATCHED THEN UPDATE SET {updates}
+        WHEN NOT MATCHED THEN INSERT ({_names(schemas.LOCATIONS)}) VALUES ({_names(schemas.LOCATIONS, "fresh.")})"""
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database that all executors can reach through JDBC.
+    """A database that all executors can reach through JDBC, and that knows standard SQL's ``MERGE``.
 
     :param properties: further JDBC options, such as user and password.
     :param connections: how many tasks read or write side by side.
@@ -38,48 +67,192 @@ class Database:
     batch_rows: int = 500
     id_type: str = "VARCHAR(4000)"
 
-    def export(self, locations: DataFrame, observations: DataFrame, variables: Sequence[Variable] = VARIABLES) -> None:
-        """Make the database hold exactly these locations and their observations. Absent tables are created."""
-        columns = [name for name in schemas.observations(variables) if name != "ingested_at"]
+    def export(
+        self,
+        locations: DataFrame,
+        observations: DataFrame,
+        variables: Sequence[Variable] = VARIABLES,
+        dates: Sequence[date] | None = None,
+    ) -> None:
+        """In one transaction, upsert the locations and replace the observations of some UTC dates by theirs.
+
+        Other dates stay as they are. Without dates, the database ends up with exactly these locations and observations.
+        """
+        spark, columns = locations.sparkSession, self._create_tables(locations.sparkSession, variables)
         known = observations.select(*columns).join(locations, "location_id", "left_semi")
-        self._load(LOCATIONS, locations.select(*schemas.LOCATIONS), ["location_id"])
-        self._load(OBSERVATIONS, known, schemas.OBSERVATION_KEY)
+        known = known if dates is None else known.where(on_days("timestamp", dates))
+        with (
+            self._staged(locations.select(*schemas.LOCATIONS), ["location_id"]) as places,
+            self._staged(known) as rows,
+            self._transaction(spark) as execute,
+        ):
+            if dates is None:
+                execute(f"DELETE FROM {OBSERVATIONS}")
+                execute(f'DELETE FROM {LOCATIONS} WHERE "location_id" NOT IN (SELECT "location_id" FROM {places})')
+            for first, last in date_spans(dates or []):
+                bounds = [f"{day} 00:00:00" for day in (first, last + timedelta(days=1))]
+                execute(f'DELETE FROM {OBSERVATIONS} WHERE "timestamp" >= ? AND "timestamp" < ?', *bounds)
+            execute(_upsert_locations(places))
+            execute(f"INSERT INTO {OBSERVATIONS} ({_names(columns)}) SELECT {_names(columns)} FROM {rows}")
+
+    def load_batches(
+        self,
+        locations: DataFrame,
+        silver: DataFrame,
+        ranges: DataFrame,
+        loaded_at: datetime,
+        variables: Sequence[Variable] = VARIABLES,
+    ) -> None:
+        """Upsert the locations, and let each batch in ``ranges`` replace its location's rows from first to last time.
+
+        Each business date is one transaction, in ascending order. No other observation is deleted or written.
+        """
+        spark, columns = silver.sparkSession, self._create_tables(silver.sparkSession, variables)
+        spans = ranges.groupBy("business_date").agg(F.min("first_time").alias("first"), F.max("last_time").alias("last"))
+        spans = sorted(spans.select("business_date", _as_utc_text("first"), _as_utc_text("last")).collect())
+        batches = silver.join(ranges, PAIR, "left_semi").select("business_date", *columns)
+        with (
+            self._staged(locations.select(*schemas.LOCATIONS), ["location_id"]) as places,
+            self._staged(ranges.select(*PAIR, "first_time", "last_time"), PAIR) as bounds,
+            self._staged(batches, ["business_date"]) as rows,
+        ):
+            delete = f"""DELETE FROM {OBSERVATIONS} WHERE "timestamp" BETWEEN ? AND ? AND EXISTS (
+                SELECT 1 FROM {bounds} batch
+                WHERE batch."business_date" = ? AND batch."location_id" = {OBSERVATIONS}."location_id"
+                  AND {OBSERVATIONS}."timestamp" BETWEEN batch."first_time" AND batch."last_time")"""
+            insert = f"""INSERT INTO {OBSERVATIONS} ({_names(columns)}, "ingested_at")
+                SELECT {_names(columns)}, CAST(? AS TIMESTAMP) FROM {rows} WHERE "business_date" = ?"""
+            with self._transaction(spark) as execute:
+                execute(_upsert_locations(places))
+            for day, first, last in spans:
+                with self._transaction(spark) as execute:
+                    execute(delete, first, last, day)
+                    execute(insert, as_utc(loaded_at).replace(tzinfo=None), day)
 
     def read_locations(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, LOCATIONS)
 
     def read_observations(self, spark: SparkSession) -> DataFrame:
-        """The exported observations, read over several connections by time range."""
-        earliest, latest = self._aggregate(spark, OBSERVATIONS, 'MIN("timestamp") AS low, MAX("timestamp") AS high')
-        if not isinstance(earliest, datetime):
-            return self._read(spark, OBSERVATIONS)
-        bounds = {"lowerBound": str(earliest), "upperBound": str(latest), "numPartitions": str(self.connections)}
-        return self._read(spark, OBSERVATIONS, partitionColumn="timestamp", **bounds)
-
-    def _load(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Empty and fill a table, and check its size.
-
-        Each task is one transaction, so a failed one leaves nothing. But if an executor is lost just after its
-        commit, Spark inserts those rows again; the load is then repeated.
-        """
-        expected = rows.count()
-        writer = without_nan(rows).repartition(self.connections, *keys).write.options(
-            truncate="true", batchsize=self.batch_rows, createTableColumnTypes=f"location_id {self.id_type}"
+        """The stored observations, read over several connections by ranges of dates."""
+        ends = ", ".join(f'CAST({end}("timestamp") AS VARCHAR(32)) AS {end}_time' for end in ("min", "max"))
+        days = [date.fromisoformat(text[:10]) for text in self._aggregate(spark, OBSERVATIONS, ends) if text]
+        cuts = {days[0] + (days[1] - days[0]) * part // self.connections for part in range(1, self.connections) if days}
+        before = ["1 = 0", *[f""""timestamp" < '{day} 00:00:00'""" for day in sorted(cuts)], "1 = 1"]
+        ranges = [f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(before)]
+
+        # Some databases spell a time with the machine's calendar, which moves the hour that daylight saving skips.
+        times = ("timestamp", "ingested_at")
+        parts = 'CAST("{0}" AS VARCHAR(32)) AS "{0}_text", {{fn HOUR("{0}")}} AS "{0}_h", {{fn MINUTE("{0}")}} AS "{0}_m"'
+        spelled = "left({0}_text, 11) || int({0}_h) || ':' || int({0}_m) || substr({0}_text, 17) || 'Z'"
+        rows = self._read(spark, f"(SELECT o.*, {', '.join(map(parts.format, times))} FROM {OBSERVATIONS} o) o", ranges)
+        instants = {name: F.expr(spelled.format(name)).cast("timestamp") for name in times}
+        return rows.withColumns(instants).drop(*[f"{name}_{part}" for name in times for part in ("text", "h", "m")])
+
+    def _create_tables(self, spark: SparkSession, variables: Sequence[Variable]) -> list[str]:
+        """Create the tables and measures that are absent. Returns the fact's columns without the load time."""
+        fact, stored = schemas.observations(variables), self._stored_columns(spark, OBSERVATIONS)
+        statements = []
+        if not self._stored_columns(spark, LOCATIONS):
+            columns = self._definitions(spark, schemas.LOCATIONS, REQUIRED_LOCATION_COLUMNS)
+            statements.append(f'CREATE TABLE {LOCATIONS} ({columns}, PRIMARY KEY ("location_id"))')
+        if stored:
+            added = [self._definitions(spark, {name: fact[name]}) for name in fact if name not in stored]
+            statements += [f"ALTER TABLE {OBSERVATIONS} ADD {column}" for column in added]
+        else:
+            keys = f'PRIMARY KEY ({_names(OBSERVATION_KEY)}), FOREIGN KEY ("location_id") REFERENCES {LOCATIONS}'
+            statements.append(f"CREATE TABLE {OBSERVATIONS} ({self._definitions(spark, fact, OBSERVATION_KEY)}, {keys})")
+            statements.append(f'CREATE INDEX {OBSERVATIONS}_by_time ON {OBSERVATIONS} ("timestamp")')
+        self._run(spark, *statements)
+        return [name for name in fact if name != "ingested_at"]
+
+    def _definitions(self, spark: SparkSession, schema: Schema, required: Sequence[str] = ()) -> str:
+        sql = spark._jvm.org.apache.spark.sql
+        text = sql.jdbc.JdbcDialects.get(self.url).getJDBCType(sql.types.DataTypes.StringType)
+        types = {"string": text.get().databaseTypeDefinition() if text.isDefined() else "TEXT", "double": "DOUBLE PRECISION"}
+        return ", ".join(
+            f'"{name}" {self.id_type if name == "location_id" else types.get(kind, kind)}{" NOT NULL" * (name in required)}'
+            for name, kind in schema.items()
         )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, index: Sequence[str] = ()) -> Iterator[str]:
+        """A new table that holds the rows until the end of the block."""
+        spark, table = rows.sparkSession, f"staging_{uuid.uuid4().hex[:16]}"
+        self._run(spark, f"CREATE TABLE {table} ({self._definitions(spark, dict(rows.dtypes))})")
+        try:
+            self._fill(table, rows)
+            if index:
+                self._run(spark, f"CREATE INDEX {table}_index ON {table} ({_names(index)})")
+            yield table
+        finally:
+            self._run(spark, f"DROP TABLE {table}")
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """Insert the rows, and check their number and the sum of their times of day.
+
+        Each task is one transaction, so a failed one leaves nothing. But if an executor is lost just after its commit,
+        Spark inserts those rows again; the table is then filled anew.
+        """
+        spark, times = rows.sparkSession, [name for name, kind in rows.dtypes if kind == "timestamp"]
+        expected = rows.selectExpr("count(*)", *[f"sum(pmod(unix_micros(`{t}`), {DAY}) DIV {HOUR // 60})" for t in times]).first()
+        minutes = [f'SUM(CAST({{fn HOUR("{t}")}} * 60 + {{fn MINUTE("{t}")}} AS BIGINT)) AS "{t}"' for t in times]
+        spread = without_nan(rows).repartition(self.connections, *[name for name in OBSERVATION_KEY if name in rows.columns])
+        writer = spread.withColumns({name: _as_utc_text(name) for name in times}).write.option("batchsize", self.batch_rows)
         for _ in range(_LOAD_ATTEMPTS):
-            writer.jdbc(self.url, table, "overwrite", dict(self.properties))
-            (arrived,) = self._aggregate(rows.sparkSession, table, "COUNT(*) AS arrived")
+            writer.jdbc(self.url, table, "append", self._options())
+            arrived = self._aggregate(spark, table, ", ".join(["COUNT(*) AS arrived", *minutes]))
             if arrived == expected:
                 return
-            logger.warning("%s holds %d rows instead of %d", table, arrived, expected)
+            if arrived[0] == expected[0]:
+                raise GateError("The database has moved times that its own time zone skips; run it in UTC")
+            logger.warning("%s holds %d rows instead of %d", table, arrived[0], expected[0])
+            self._run(spark, f"DELETE FROM {table}")
         raise GateError(f"{table} does not hold the rows that were sent")
 
+    def _options(self) -> dict[str, str]:
+        # PostgreSQL's driver needs "stringtype" to accept text for a timestamp. Others ignore it.
+        return {"stringtype": "unspecified", "fetchsize": "10000", **self.properties}
+
+    def _connect(self, spark: SparkSession):
+        jdbc, options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc, spark._jvm.PythonUtils.toScalaMap
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return closing(dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, LOCATIONS, options(self._options()))).apply(-1))
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Execute]:
+        def execute(statement: str, *parameters: object) -> None:
+            with closing(connection.prepareStatement(statement)) as prepared:
+                for place, value in enumerate(parameters, start=1):
+                    prepared.setString(place, str(value))
+                prepared.execute()
+
+        with self._connect(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield execute
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _run(self, spark: SparkSession, *statements: str) -> None:
+        with self._transaction(spark) as execute:
+            for statement in statements:
+                execute(statement)
+
+    def _stored_columns(self, spark: SparkSession, table: str) -> list[str]:
+        with self._connect(spark) as connection:
+            catalog, names = connection.getMetaData(), []
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            with closing(catalog.getColumns(None, connection.getSchema(), name, None)) as columns:
+                while columns.next():
+                    names.append(columns.getString("COLUMN_NAME"))
+            return names
+
     def _aggregate(self, spark: SparkSession, table: str, aggregates: str) -> tuple:
         return self._read(spark, f"(SELECT {aggregates} FROM {table}) totals").first()
 
-    def _read(self, spark: SparkSession, source: str, **options: str) -> DataFrame:
-        properties = {"fetchsize": "10000", **self.properties, **options}
-        return spark.read.jdbc(self.url, source, properties=properties)
+    def _read(self, spark: SparkSession, source: str, predicates: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, source, predicates=predicates, properties=self._options())
 
 
 def session_database(spark: SparkSession) -> Database:

@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach. There is deliberately no way to delete."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import SparkSession
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
@@ -27,6 +29,12 @@ class Folder:
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def matching(self, name: str, pattern: str) -> list[str]:
+        """The paths below a subfolder that match a glob pattern. They come from the JVM as one text, not one by one."""
+        entries = self._files.globStatus(self._at(f"{name}/{pattern}"))
+        listing = self._apache.commons.lang3.ArrayUtils.toString(self._apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        return re.findall(rf"/{re.escape(name)}/([^,}}]+)", listing)
+
     def make(self, name: str) -> None:
         self._files.mkdirs(self._at(name))
 

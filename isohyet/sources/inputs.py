@@ -1,10 +1,8 @@
 """Data that comes from outside a lake. Everything is read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isohyet import schemas
-from isohyet.functions.keys import key_date, key_location
 from isohyet.schemas import Schema
 from isohyet.session import configured
 
@@ -19,6 +17,9 @@ INPUT_TABLES = {
     "hourly_observations": schemas.observations(),
 }
 
+# A micro-batch takes landed files up to this size. The rest wait for the next one.
+MAX_BATCH_BYTES = 256 * 2**30
+
 _CATALOG_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"', "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
@@ -36,7 +37,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", max_batch_bytes: int = 256 * 2**30
+    spark: SparkSession, path: str, schema: Schema, file_format: str = "parquet", max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The files that land in a folder, as a stream. A file is read once, so a correction needs a new name."""
     reader = configured(spark).readStream.schema(schemas.ddl(schema)).option("maxBytesPerTrigger", max_batch_bytes)
@@ -44,9 +45,9 @@ def stream_files(
     return reader.option("maxFileAge", "36500d").load(path, file_format)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """An input table as a stream. A stream cannot start from a single file, but it can from a pattern matching one."""
-    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_TABLES[name])
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", INPUT_TABLES[name], "parquet", max_batch_bytes)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -54,20 +55,3 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     extension = path.rstrip("/").rpartition(".")[2]
     file_format = extension if extension in _CATALOG_OPTIONS else "parquet"
     return spark.read.load(path, file_format, schemas.ddl(schemas.LOCATIONS), **_CATALOG_OPTIONS[file_format])
-
-
-def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one file per pair, ``location=<id>/<yyyy>/<yyyymmdd>.json``, as uploads.
-
-    The path says which pair a file is for, so a file counts whatever it holds. Spark does not read files of zero
-    bytes; their pairs show up as missing.
-    """
-    files = configured(spark).read.load(path, "binaryFile", recursiveFileLookup="true", pathGlobFilter="*.json")
-    uploads = files.select(
-        F.shiftrightunsigned(F.xxhash64("path", "modificationTime"), 1).alias("upload_id"),
-        key_location(F.col("path")).alias("location_id"),
-        key_date(F.col("path")).alias("business_date"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-    return uploads.where("business_date IS NOT NULL")

@@ -10,27 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isohyet import schemas
 from isohyet.operators.missing import Missing
-from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR, Schema
+from isohyet.schemas import OBSERVATION_KEY, PAIR, Schema
 from isohyet.session import configured, no_rows
 from isohyet.sources.files import Folder
 from isohyet.sources.table import Grain, Table, unused_folders
 from isohyet.thresholds import THRESHOLDS, Thresholds
 from isohyet.variables import VARIABLES, Variable
 
-# Below this size, a year or two of data would give daily files of just a few megabytes.
-DAILY_PARTITIONS_FROM_BYTES = 8 * 2**30
-
-
-def grain_for(size_in_bytes: int) -> Grain:
-    """The partition length for a lake that starts with this much data."""
-    return "day" if size_in_bytes >= DAILY_PARTITIONS_FROM_BYTES else "month"
+GRAIN: Grain = "day"
+BUCKETS = 4
 
 
 class Lake:
     """Bronze, Silver, Gold and the reports of the jobs. Opening a lake writes nothing; absent tables read as empty.
 
-    :param grain: the partition length of a new lake. A load rewrites the partitions it touches, so 'day' suits a
-        large lake. A small one has fewer tiny files with 'month' or 'year'.
+    :param grain: the length of the partitions of a new lake's documents and observations.
+    :param buckets: into how many buckets of locations a new lake divides each partition, a power of two. A load
+        rewrites the buckets that it touches, so a day of one should be no more than a few gigabytes.
     :param variables: the variables that are fetched and that reach Silver and Gold.
     :param missing: how Gold stores and aggregates missing measures.
     :param database: the SQL database in which Gold appears. By default it is named after the root.
@@ -41,7 +37,8 @@ class Lake:
         spark: SparkSession,
         root: str,
         *,
-        grain: Grain = "day",
+        grain: Grain = GRAIN,
+        buckets: int = BUCKETS,
         variables: Sequence[Variable] = VARIABLES,
         thresholds: Thresholds = THRESHOLDS,
         missing: Missing = "null",
@@ -50,6 +47,7 @@ class Lake:
         self.spark = configured(spark)
         self.root = root.rstrip("/")
         self.grain = grain
+        self.buckets = buckets
         self.variables = variables
         self.thresholds = thresholds
         self.missing = missing
@@ -59,31 +57,37 @@ class Lake:
         self._reports = Folder(spark, f"{self.root}/reports")
 
         table = self.table
-        self.bronze = Table(spark, f"{self.root}/bronze", schemas.BRONZE, PAIR, "business_date", grain, "json")
+        self.bronze = table("bronze", schemas.BRONZE, PAIR, "business_date", file_format="json")
         self.silver = table("silver", schemas.silver(variables), [*PAIR, "timestamp"], "business_date")
+        self.bronze_index = table("control/bronze_index", schemas.BRONZE_INDEX, PAIR, "business_date", small=True)
+        self.reprocessed = table("control/reprocessed", schemas.BRONZE_INDEX, PAIR, "business_date", small=True)
+        self.onboarding = table("control/onboarding", {"location_id": "string"}, ["location_id"])
         self.locations = table("gold/locations", schemas.LOCATIONS, ["location_id"])
         self.observations = table(
-            "gold/hourly_observations", schemas.observations(variables), OBSERVATION_KEY, "timestamp"
+            "gold/hourly_observations", schemas.observations(variables), OBSERVATION_KEY, "timestamp", counted=True
         )
-        self.daily_summary = table("gold/mv_daily_summary", schemas.DAILY_SUMMARY, LOCATION_DAY, "date")
+        self.daily_summary = self._derived("mv_daily_summary", schemas.daily_summary(variables), "date")
         self.monthly_summary = self._derived("mv_monthly_summary", schemas.MONTHLY_SUMMARY, "month")
         self.heatwave_periods = self._derived("heatwave_periods", schemas.HEATWAVE_PERIODS, "start_date")
         self.heavy_rain_events = self._derived("heavy_rain_events", schemas.HEAVY_RAIN_EVENTS, "date")
         self.climate_volatility = self._derived("climate_volatility", schemas.CLIMATE_VOLATILITY, "month")
         self.city_comparison = self._derived("city_comparison", schemas.CITY_COMPARISON, "year")
 
-    def with_variables(self, variables: Sequence[Variable]) -> "Lake":
-        """The same lake, opened with other variables."""
-        settings = {name: getattr(self, name) for name in ("grain", "thresholds", "missing", "database")}
-        return Lake(self.spark, self.root, variables=variables, **settings)
+    def reopened(self, **changes: Any) -> "Lake":
+        """The same lake with some other settings."""
+        names = ("grain", "buckets", "variables", "thresholds", "missing", "database")
+        return Lake(self.spark, self.root, **{name: getattr(self, name) for name in names} | changes)
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str], dated_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, keys, dated_by, self.grain)
+    def table(
+        self, name: str, schema: Schema, keys: Sequence[str], dated_by: str | None = None, small: bool = False, **options: Any
+    ) -> Table:
+        """A table of this lake. A ``small`` one has at most a row per location and day, so its partitions are longer."""
+        longer = "month" if self.grain == "day" and dated_by != "year" else "year"
+        layout = (longer if small else self.grain, self.buckets) if dated_by else ()
+        return Table(self.spark, f"{self.root}/{name}", schema, keys, dated_by, *layout, **options)
 
     def _derived(self, name: str, schema: Schema, period: str) -> Table:
-        """A table keyed by location and period. It is far smaller than the fact, so its partitions are longer."""
-        grain = "month" if self.grain == "day" and period != "year" else "year"
-        return Table(self.spark, f"{self.root}/gold/{name}", schema, ["location_id", period], period, grain)
+        return self.table(f"gold/{name}", schema, ["location_id", period], period, small=True)
 
     @property
     def summaries(self) -> dict[str, Table]:
@@ -102,7 +106,7 @@ class Lake:
     def unused_folders(self) -> list[str]:
         """The folders that no table needs any more. They may be removed while no job or query is running."""
         names = self.folder.names
-        parents = ["gold", *[f"streams/{job}" for job in names("streams")]]
+        parents = ["control", "gold", *[f"streams/{job}" for job in names("streams")]]
         tables = ["bronze", "silver", *[f"{parent}/{name}" for parent in parents for name in names(parent)]]
         return [path for table in tables for path in unused_folders(Folder(self.spark, f"{self.root}/{table}"))]
 

@@ -2,20 +2,32 @@
 
 The tables are external. Their partitions point at the folders of the current version, and the catalog never owns or
 removes any data.
+
+A filter on ``timestamp`` alone cannot skip partitions. The table functions in ``RANGE_FUNCTIONS`` add the filters on
+``period`` and ``bucket`` that do. Spark finds table functions only in the current database, as in ``gold_session``::
+
+    SELECT count(*) FROM observations_between('2026-03-14 00:00:00Z', '2026-03-15 00:00:00Z', 'bergen')
 """
 
 import operator
+import re
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.functions.numbers import round_decimal_sql
+from isohyet.functions.times import DAY, as_utc
 from isohyet.operators.extremes import EVENT_MEASURES, extremes
 from isohyet.operators.missing import missing_as_sql
 from isohyet.schemas import ddl
 from isohyet.session import concurrently
 from isohyet.sources.lake import Lake
-from isohyet.sources.table import PERIOD, WHOLE, Table, Version
+from isohyet.sources.table import BUCKET, PERIOD, WHOLE, Table, Version, bucket_sql
+
+# For the fact and for the view of extremes, the function that gives its rows of a half-open time range. A third,
+# optional argument is a location id.
+RANGE_FUNCTIONS = {"hourly_observations": "observations_between", "vw_extreme_events": "extreme_events_between"}
 
 _LAKE_PROPERTY = "isohyet.lake"
 _VERSION_PROPERTY = "isohyet.version"
@@ -33,13 +45,15 @@ def _views(lake: Lake) -> dict[str, str]:
     """The operators ``extreme_events`` and ``location_stats`` as SQL text, which is all that a catalog can store."""
     locations = _name(lake.database, "locations")
     measures = ", ".join(f"{missing_as_sql(name, lake.missing)} AS {name}" for name in EVENT_MEASURES)
-    readings = f"(SELECT location_id, timestamp, {measures} FROM {_name(lake.database, 'hourly_observations')})"
+    storage = ", ".join(lake.observations.partition_columns(lake.observations.version()))
+    fact = _name(lake.database, "hourly_observations")
+    readings = f"(SELECT location_id, timestamp, {measures}, {storage} FROM {fact})"
     signs = {operator.gt: ">", operator.lt: "<"}
     tests = {rule.flag: f"{rule.measure} {signs[rule.beyond]} {rule.limit}" for rule in extremes(lake.thresholds)}
     return {
         "vw_extreme_events": f"""
             SELECT location_id, name AS location_name, country, timestamp, {", ".join(EVENT_MEASURES)},
-                   {", ".join(f"{test} AS {flag}" for flag, test in tests.items())}
+                   {", ".join(f"{test} AS {flag}" for flag, test in tests.items())}, {storage}
             FROM {readings} JOIN {locations} USING (location_id)
             WHERE {" OR ".join(tests.values())}""",
         "vw_location_stats": f"""
@@ -59,22 +73,40 @@ def _views(lake: Lake) -> dict[str, str]:
     }
 
 
+def _utc_date_sql(micros: str) -> str:
+    return f"date_from_unix_date(CAST(({micros} - pmod({micros}, {DAY})) DIV {DAY} AS int))"
+
+
+def _range_function(lake: Lake, source: str) -> str:
+    version = lake.observations.version()
+    first, last = _utc_date_sql("unix_micros(start_time)"), _utc_date_sql("unix_micros(end_time) - 1")
+    first = first if version.grain == "day" else f"trunc({first}, '{version.grain}')"
+    in_bucket = f"{BUCKET} = {bucket_sql(version.buckets, 'only_location')}" if version.buckets else "true"
+    return f"""{_name(lake.database, RANGE_FUNCTIONS[source])}(
+            start_time timestamp, end_time timestamp, only_location string DEFAULT NULL
+        ) RETURNS TABLE RETURN
+        SELECT * EXCEPT ({", ".join(lake.observations.partition_columns(version))}) FROM {_name(lake.database, source)}
+        WHERE timestamp >= start_time AND timestamp < end_time AND {PERIOD} >= {first} AND {PERIOD} <= {last}
+          AND (only_location IS NULL OR (location_id = only_location AND {in_bucket}))"""
+
+
 def _repointing(spark: SparkSession, name: str, table: Table, registered: Version, current: Version) -> list[str]:
     """The ALTER TABLE clauses that take an SQL table from one version to another. After a stop they pick up again."""
 
-    def partition(period: str) -> str:
-        return "" if period == WHOLE else f"PARTITION ({PERIOD} = '{period}')"
+    def partition(key: str) -> str:
+        values = map("{} = '{}'".format, table.partition_columns(current), key.split("/"))
+        return "" if key == WHOLE else f"PARTITION ({', '.join(values)})"
 
-    def location(period: str) -> str:
-        return "LOCATION " + _quoted(f"{table.folder.uri}/{current.folders[period]}")
+    def location(key: str) -> str:
+        return "LOCATION " + _quoted(f"{uri}/{current.folders[key]}")
 
-    listed = {WHOLE}
+    listed, uri = {WHOLE}, table.folder.uri
     if table.dated_by:
-        listed = {row[0].removeprefix(f"{PERIOD}=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    moved = {period for period, folder in current.folders.items() if folder != registered.folders.get(period)}
-    clauses = [f"{partition(period)} SET {location(period)}" for period in moved & listed]
+        listed = {re.sub(r"\w+=", "", row[0]) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    moved = {key for key, folder in current.folders.items() if folder != registered.folders.get(key)}
+    clauses = [f"{partition(key)} SET {location(key)}" for key in moved & listed]
     if added := current.folders.keys() - listed:
-        clauses.append("ADD " + " ".join(f"{partition(period)} {location(period)}" for period in added))
+        clauses.append("ADD " + " ".join(f"{partition(key)} {location(key)}" for key in added))
     if emptied := listed - current.folders.keys():
         clauses.append("DROP " + ", ".join(map(partition, emptied)))
     known_columns = spark.table(name).columns
@@ -85,7 +117,7 @@ def _repointing(spark: SparkSession, name: str, table: Table, registered: Versio
 
 def _register_table(lake: Lake, name: str, table: Table) -> None:
     spark = lake.spark
-    partitioning = f"PARTITIONED BY ({PERIOD} date)" if table.dated_by else ""
+    partitioning = f"PARTITIONED BY ({ddl(table.partition_columns(table.version()))})" if table.dated_by else ""
     # A table points at an empty folder until it has rows.
     table.folder.make("empty")
     spark.sql(
@@ -105,7 +137,7 @@ def _register_table(lake: Lake, name: str, table: Table) -> None:
 
 
 def register_gold(lake: Lake) -> None:
-    """Create the database, tables and views that are absent, and point the tables at their current content."""
+    """Create the database, tables, views and functions, and point the tables at their current content."""
     spark = lake.spark
     home = _quoted(lake.folder.uri + "/database")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(lake.database)} LOCATION {home}")
@@ -113,14 +145,43 @@ def register_gold(lake: Lake) -> None:
     concurrently(spark, *[partial(_register_table, lake, _name(lake.database, name), table) for name, table in tables])
     for name, select in _views(lake).items():
         spark.sql(f"CREATE OR REPLACE VIEW {_name(lake.database, name)} AS {select}")
+    for source in RANGE_FUNCTIONS:
+        spark.sql(f"CREATE OR REPLACE FUNCTION {_range_function(lake, source)}")
+
+
+def gold_session(lake: Lake) -> SparkSession:
+    """A session of its own in which the lake's database is the current one."""
+    session = lake.spark.newSession()
+    session.catalog.setCurrentDatabase(lake.database)
+    return session
+
+
+def range_coverage(lake: Lake, start: datetime, end: datetime, location_id: str | None = None) -> DataFrame:
+    """What the fact and the view of extremes hold on each UTC day of a half-open time range, asked in SQL alone."""
+    sources = " UNION ALL ".join(
+        f"""SELECT '{source}' AS object_name, {_utc_date_sql("unix_micros(timestamp)")} AS day, location_id,
+                   count(*) AS total_rows, min(timestamp) AS first_time, count(nanvl(pressure_hpa, NULL)) AS pressure_rows
+            FROM {_name(lake.database, function)}(:start, :end, :location_id) GROUP BY 1, 2, 3"""
+        for source, function in RANGE_FUNCTIONS.items()
+    )
+    statement = f"""
+        SELECT object_name, day, sum(total_rows) AS total_rows, sum(locations) AS locations,
+               min(first_time) AS first_timestamp, min_by(locations, first_time) AS locations_at_first,
+               sum(pressure_rows) AS pressure_rows
+        FROM (
+            SELECT object_name, day, first_time, count(*) AS locations, sum(total_rows) AS total_rows,
+                   sum(pressure_rows) AS pressure_rows
+            FROM ({sources}) GROUP BY ALL
+        ) GROUP BY ALL"""
+    return gold_session(lake).sql(statement, {"start": as_utc(start), "end": as_utc(end), "location_id": location_id})
 
 
 def describe_gold(lake: Lake) -> DataFrame:
-    """The kind, width and size of every registered object, as SQL sees it. The partition column is not counted."""
+    """The kind, width and size of every registered object, as SQL sees it. Partition columns are not counted."""
     kinds = {name: "summary" if name in lake.summaries else "table" for name in lake.gold_tables}
     selects = []
     for name, kind in (kinds | dict.fromkeys(_views(lake), "view")).items():
         qualified = _name(lake.database, name)
-        width = sum(column != PERIOD for column in lake.spark.table(qualified).columns)
+        width = sum(column not in (PERIOD, BUCKET) for column in lake.spark.table(qualified).columns)
         selects.append(f"SELECT '{name}', '{kind}', {width}, count(*) FROM {qualified}")
     return lake.spark.sql(" UNION ALL ".join(selects)).toDF("object_name", "kind", "column_count", "row_count")

@@ -1,4 +1,4 @@
-"""A stored table whose date partitions can be replaced safely.
+"""A stored table whose partitions, by date and by bucket of locations, can be replaced safely.
 
 Plain Parquet and JSON have no transactions, and an overwrite that stops halfway loses the rows it meant to keep. So
 nothing is overwritten. Spark writes the changed partitions to a new folder, and a small version file then names the
@@ -7,9 +7,10 @@ folder of every partition. Until that file exists the change does not, and a Dat
 
 import json
 import uuid
+import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,10 +25,15 @@ from isohyet.sources.files import Folder
 Grain = Literal["day", "month", "year"]
 GRAINS = ("day", "month", "year")
 
-# Partition folders are named by the first day of their period. A table without dates has the one partition WHOLE.
+# A partition is named by the first day of its period and, after a slash, by its bucket if the table has buckets. A table
+# without dates has the one partition WHOLE.
 PERIOD = "period"
+BUCKET = "bucket"
 WHOLE = "all"
 
+# Every location has one of so many slots. A table deals the slots out to its buckets, whose number divides this one.
+SLOTS = 1024
+
 _OPTIONS = {
     "parquet": {},
     "json": {
@@ -43,22 +49,65 @@ def period_start(day: date, grain: Grain) -> date:
     return {"day": day, "month": day.replace(day=1), "year": day.replace(month=1, day=1)}[grain]
 
 
+def bucket_sql(buckets: int, location_id: str = "location_id") -> str:
+    return f"CAST(crc32({location_id}) % {buckets} AS int)"
+
+
+def slot_of(location_id: str) -> int:
+    return zlib.crc32(location_id.encode()) % SLOTS
+
+
+@dataclass(frozen=True)
+class Extent:
+    """A part of any table: the rows of some dates whose locations have one of some slots. None stands for all."""
+
+    dates: Sequence[date] | None = None
+    slots: Sequence[int] | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column | str = "business_date") -> "Extent":
+        """The least extent that holds the rows. The calendar and ``SLOTS`` bound its size, whatever their number."""
+        return cls(*map(sorted, rows.agg(F.collect_set(day), F.collect_set(F.expr(bucket_sql(SLOTS)))).first()))
+
+
+# Dates alone mean all their locations, and None means the whole table.
+Where = Extent | Iterable[date] | None
+
+
+def _extent(where: Where) -> Extent:
+    return where if isinstance(where, Extent) else Extent(None if where is None else list(where))
+
+
 @dataclass(frozen=True)
 class Version:
     """The state of a table. Version 0 is the empty table, and ``notes`` is whatever the writer recorded with it."""
 
     number: int = 0
     grain: Grain | None = None
+    buckets: int | None = None
     columns: Sequence[str] = ()
     folders: Mapping[str, str] = field(default_factory=dict)
+    row_counts: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def meeting(self, extent: Extent, partitions: Iterable[str], span: Grain = "day") -> list[str]:
+        """The partitions that can hold a row of the extent, whose dates stand for their whole ``span``."""
+        coarser = max(span, self.grain, key=GRAINS.index)
+        periods = {period_start(day, coarser) for day in extent.dates or ()}
+        buckets = {slot % (self.buckets or 1) for slot in extent.slots or ()}
+
+        def meets(period: str, bucket: str | None = None) -> bool:
+            on_dates = extent.dates is None or period_start(date.fromisoformat(period), coarser) in periods
+            return on_dates and (extent.slots is None or bucket is None or int(bucket) in buckets)
+
+        return [partition for partition in partitions if meets(*partition.split("/"))]
+
 
 class Table:
     """Rows with a fixed schema, partitioned by the date in ``dated_by`` and sorted by ``keys`` within each file.
 
-    ``grain`` is the length of a new table's partitions; an existing table keeps its own. A table has one writer at
-    a time.
+    ``grain`` is the length of a new table's partitions and ``buckets`` the number of location buckets in each; an
+    existing table keeps its own. A ``counted`` table notes each partition's size. A table has one writer at a time.
     """
 
     def __init__(
@@ -69,17 +118,23 @@ class Table:
         keys: Sequence[str],
         dated_by: str | None = None,
         grain: Grain = "day",
+        buckets: int | None = None,
+        *,
         file_format: Literal["parquet", "json"] = "parquet",
+        counted: bool = False,
     ):
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+        if buckets is not None and (buckets < 1 or SLOTS % buckets):
+            raise ValueError(f"buckets must be a power of two up to {SLOTS}, not {buckets!r}")
         self.spark = configured(spark)
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.dated_by = dated_by
         self.file_format = file_format
-        self._new_grain = grain
+        self._counted = counted
+        self._empty = Version(grain=grain, buckets=buckets)
         self.folder = Folder(spark, path)
         self._last_seen = 0
 
@@ -90,50 +145,83 @@ class Table:
             while self.folder.exists(_version_file(number + 1)):
                 number += 1
             self._last_seen = number
-        return _read_version(self.folder, number) if number else Version(grain=self._new_grain)
-
-    def read(self, dates: Iterable[date] | None = None, span: Grain = "day") -> DataFrame:
-        """All rows, or those of the days, months or years (``span``) that hold the dates.
+        return _read_version(self.folder, number) if number else self._empty
+
+    def partition_columns(self, version: Version) -> Schema:
+        return ({PERIOD: "date"} if self.dated_by else {}) | ({BUCKET: "int"} if version.buckets else {})
+
+    def dates(self) -> list[date]:
+        """All days of the periods that hold rows, in order. No file is opened."""
+        version, days = self.version(), []
+        for start in sorted({date.fromisoformat(partition.partition("/")[0]) for partition in version.folders}):
+            day = start
+            while period_start(day, version.grain) == start:
+                days.append(day)
+                day += timedelta(days=1)
+        return days
+
+    def count(self, slots: Sequence[int] | None = None) -> int:
+        """The number of rows, in all buckets or those that hold the slots. Of a counted table, no file is opened."""
+        version = self.version()
+        partitions = version.meeting(Extent(None, slots), version.folders)
+        uncounted = [version.folders[partition] for partition in partitions if partition not in version.row_counts]
+        known = sum(version.row_counts.get(partition, 0) for partition in partitions)
+        return known + (self._scan(uncounted).count() if uncounted else 0)
+
+    def whole_buckets(self, extent: Extent) -> Extent:
+        """The extent, widened to every slot that shares one of this table's buckets with it."""
+        count = self.version().buckets
+        if extent.slots is None or not count:
+            return Extent(extent.dates)
+        buckets = {slot % count for slot in extent.slots}
+        return Extent(extent.dates, None if len(buckets) == count else [n for n in range(SLOTS) if n % count in buckets])
+
+    def read(self, where: Where = None, span: Grain = "day") -> DataFrame:
+        """All rows, or those of an extent, with the whole days, months or years (``span``) that hold its dates.
 
         The folders of other partitions are not even listed.
         """
-        version = self.version()
-        if dates is None:
-            return self._scan(version.folders.values())
-        spans = {period_start(day, span) for day in dates}
-        coarser = max(span, version.grain, key=GRAINS.index)
-        wanted = {period_start(start, coarser) for start in spans}
-        periods = [period for period in version.folders if period_start(date.fromisoformat(period), coarser) in wanted]
-        rows = self._scan(version.folders[period] for period in periods)
-        if coarser == span:
+        version, extent = self.version(), _extent(where)
+        rows = self._scan(version.folders[partition] for partition in version.meeting(extent, version.folders, span))
+        if extent.slots is not None:
+            rows = rows.where(f"{bucket_sql(SLOTS)} IN ({', '.join(map(str, [-1, *extent.slots]))})")
+        if extent.dates is None or GRAINS.index(span) >= GRAINS.index(version.grain):
             return rows
-        return rows.withColumn(PERIOD, self._period(span)).where(date_in(PERIOD, sorted(spans))).drop(PERIOD)
+        spans = sorted({period_start(day, span) for day in extent.dates})
+        return rows.withColumn(PERIOD, self._period(span)).where(date_in(PERIOD, spans)).drop(PERIOD)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the table's whole content."""
         base = self._version_to_change()
         self._commit(base, self._write(rows, base), notes)
 
-    def rewrite(self, dates: Iterable[date] | None, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the partitions that hold the dates, or all if None, by what ``change`` makes of their rows."""
-        base = self._version_to_change()
-        periods = set(base.folders) if dates is None else {str(period_start(day, base.grain)) for day in dates}
-        written = {}
-        if periods or dates is None:
-            stored = self._scan(folder for period, folder in base.folders.items() if period in periods)
-            written = self._write(change(stored), base)
-        if dates is not None and (strays := written.keys() - periods):
-            raise ValueError(f"Rows for {self.path} lie outside the dates being rewritten: {sorted(strays)}")
-        untouched = {period: folder for period, folder in base.folders.items() if period not in periods}
+    def rewrite(self, where: Where, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+        """Replace the partitions that an extent meets by what ``change`` makes of all their rows."""
+        base, extent = self._version_to_change(), _extent(where)
+        replaced, written = set(base.meeting(extent, base.folders)), {}
+        if extent.dates is None or extent.dates:
+            written = self._write(change(self._scan(base.folders[partition] for partition in sorted(replaced))), base)
+        if strays := written.keys() - base.meeting(extent, written):
+            raise ValueError(f"Rows for {self.path} lie outside the partitions being rewritten: {sorted(strays)}")
+        untouched = {partition: folder for partition, folder in base.folders.items() if partition not in replaced}
         self._commit(base, untouched | written, notes)
 
-    def replace(self, dates: Iterable[date] | None, scope: DataFrame, rows: DataFrame, **notes: Any) -> None:
-        """Put the rows in place of the stored ones that equal a row of ``scope`` in its columns."""
+    def replace(self, where: Where, scope: DataFrame, rows: DataFrame, **notes: Any) -> None:
+        """Put the rows in place of the stored ones that equal a row of ``scope`` in its columns.
+
+        Columns that the rows lack become null.
+        """
 
         def change(stored: DataFrame) -> DataFrame:
-            return stored.join(scope, scope.columns, "left_anti").unionByName(rows.select(*self.schema))
+            return stored.join(scope, scope.columns, "left_anti").unionByName(rows, allowMissingColumns=True)
+
+        self.rewrite(where, change, **notes)
 
-        self.rewrite(dates, change, **notes)
+    def annotate(self, **notes: Any) -> None:
+        """Record new notes, and the columns that the table is opened with. The rows stay where they are."""
+        base = self._version_to_change()
+        if (base.notes, list(base.columns)) != (notes, list(self.schema)):
+            self._commit(base, base.folders, notes)
 
     def _version_to_change(self) -> Version:
         base = self.version()
@@ -158,21 +246,34 @@ class Table:
     def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folder = f"data/{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()])
-        partitioning = [PERIOD] if self.dated_by else []
+        partitioning = list(self.partition_columns(base))
         if self.dated_by:
             rows = rows.withColumn(PERIOD, self._period(base.grain))
+        if base.buckets:
+            rows = rows.withColumn(BUCKET, F.expr(bucket_sql(base.buckets)))
         # Rebalancing splits a large partition over many tasks, and keeps a small one in one file.
         arranged = rows.hint("rebalance", *partitioning).sortWithinPartitions(
             *partitioning, *map(F.asc_nulls_last, self.keys)
         )
         writer = arranged.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.partitionBy(*partitioning).save(f"{self.path}/{folder}")
-        return _partitions(self.folder, folder) if self.dated_by else {WHOLE: folder}
+        written = _partitions(self.folder, folder) if self.dated_by else {WHOLE: folder}
+        if any("__HIVE_DEFAULT_PARTITION__" in partition for partition in written):
+            raise ValueError(f"Rows for {self.path} have no {self.dated_by} or no location")
+        return written
+
+    def _row_counts(self, base: Version, folders: Mapping[str, str]) -> dict[str, int]:
+        """The sizes that are known already, and from their files' footers those of the partitions just written."""
+        counts = {name: size for name, size in base.row_counts.items() if folders.get(name) == base.folders[name]}
+        columns = self.partition_columns(base)
+        for write in {path.partition(f"/{PERIOD}=")[0] for path in set(folders.values()) - set(base.folders.values())}:
+            written = self.spark.read.load(f"{self.path}/{write}", self.file_format, ddl(self.schema | columns))
+            counts |= {"/".join(map(str, key)): size for *key, size in written.groupBy(*columns).count().collect()}
+        return counts
 
     def _commit(self, base: Version, folders: Mapping[str, str], notes: Mapping[str, Any]) -> None:
-        if "__HIVE_DEFAULT_PARTITION__" in folders:
-            raise ValueError(f"Rows for {self.path} have no {self.dated_by}")
-        version = Version(base.number + 1, base.grain, list(self.schema), dict(sorted(folders.items())), notes)
+        counts, folders = self._row_counts(base, folders) if self._counted else {}, dict(sorted(folders.items()))
+        version = Version(base.number + 1, base.grain, base.buckets, list(self.schema), folders, counts, notes)
         if not self.folder.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1)):
             raise WriteConflict(f"{self.path} was changed by another writer")
 
@@ -187,8 +288,8 @@ def unused_folders(table: Folder) -> list[str]:
 
 
 def _partitions(table: Folder, write: str) -> dict[str, str]:
-    names = [name for name in table.names(write) if name.startswith(f"{PERIOD}=")]
-    return {name.removeprefix(f"{PERIOD}="): f"{write}/{name}" for name in names}
+    paths = table.matching(write, f"{PERIOD}=*/{BUCKET}=*") or table.matching(write, f"{PERIOD}=*")
+    return {path.removeprefix(f"{PERIOD}=").replace(f"{BUCKET}=", ""): f"{write}/{path}" for path in paths}
 
 
 def _version_file(number: int) -> str:

@@ -1,23 +1,24 @@
 """Carry a stream of Bronze uploads on to Silver and Gold."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import date_in, instant
+from isohyet.functions.times import date_in, utc_date
 from isohyet.operators import merge
 from isohyet.operators.documents import assess_documents, current_documents, silver_rows
 from isohyet.operators.locations import mark_known
 from isohyet.operators.partitions import distinct_dates
-from isohyet.plans.load import FactChange, store_locations
+from isohyet.plans.load import begin_change
 from isohyet.plans.run import Run, issues_of, start_run
 from isohyet.plans.serve import refresh_serve_layer
 from isohyet.schemas import LOCATION_DAY, PAIR, UPLOADS
 from isohyet.session import Materialize, concurrently, on_all_cores
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
+from isohyet.sources.table import Extent
 from isohyet.streaming.job import StreamJob
 
 WINNERS = {
@@ -27,6 +28,7 @@ WINNERS = {
     "uploaded_at": "timestamp",
     "first_time": "timestamp",
     "last_time": "timestamp",
+    "own_days": "array<date>",
     "published": "boolean",
 }
 
@@ -41,16 +43,16 @@ class IngestStream(StreamJob):
     brings back rows of the day before that the old winner had covered.
 
     ``winners`` is written last. A micro-batch that is replayed after a stop therefore finds the same work to do, and
-    each of its steps can be repeated. With ``refresh``, the summaries and SQL tables follow every change.
+    each of its steps can be repeated. The summaries and SQL tables follow every change. The table notes from which
+    day to which the winners of each business date reach, so a micro-batch reads only those that can concern it.
     """
 
     name = "ingest"
     input_schema = UPLOADS
 
-    def __init__(self, lake: Lake, catalog: DataFrame, *, refresh: bool = True):
+    def __init__(self, lake: Lake, catalog: DataFrame):
         super().__init__(lake)
         self.catalog = catalog
-        self.refresh = refresh
         self.winners = self._table("winners", WINNERS, PAIR, "business_date")
 
     def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
@@ -63,21 +65,30 @@ class IngestStream(StreamJob):
         acceptable = assessed.where("verdict = 'ok'")
         reason = F.format_string("upload %d: %s", "upload_id", "verdict")
         rejections = issues_of(assessed.where("verdict != 'ok'"), F.lit("rejected_document"), reason)
-        dates, _ = concurrently(
-            lake.spark, lambda: distinct_dates(acceptable), lambda: run.record_issues(self.name, rejections)
+        extent, _ = concurrently(
+            lake.spark, lambda: Extent.of(acceptable), lambda: run.record_issues(self.name, rejections)
         )
-        if not dates:
+        if not (dates := extent.dates):
             return
         before = self.winners.read(dates)
         after = self._elect(run, before, acceptable, materialize)
         newly_won = acceptable.join(after, _UPLOAD, "left_semi").join(before, _UPLOAD, "left_anti").dropDuplicates(PAIR)
-        lake.silver.replace(dates, newly_won.select(*PAIR), silver_rows(newly_won, lake.variables))
+        spans = after.groupBy("business_date").agg(utc_date(F.min("first_time")), utc_date(F.max("last_time")))
+        _, spans = concurrently(
+            lake.spark,
+            lambda: lake.silver.replace(extent, newly_won.select(*PAIR), silver_rows(newly_won, lake.variables)),
+            spans.collect,
+        )
         self._update_gold(run, dates, before.where("published"), after.where("published"), materialize)
-        self.winners.replace(dates, after.select(*PAIR), after)
+        reach = self._reach() | {str(day): [str(first), str(last)] for day, first, last in spans}
+        self.winners.replace(dates, after.select(*PAIR), after, reach=reach)
+
+    def _reach(self) -> dict[str, list[str]]:
+        return self.winners.version().notes.get("reach", {})
 
     def observations_with_lineage(self) -> DataFrame:
         """The fact with the ``business_date`` and ``upload_id`` that each row came from."""
-        ranges = self.winners.read().where("published")
+        ranges = merge.with_days(self.winners.read().where("published"), self.lake.observations.dates())
         covering = merge.join_ranges(self.lake.observations.read(), ranges, "inner")
         return merge.surviving_rows(covering.select("row.*", "range.business_date", "range.upload_id"), ranges)
 
@@ -94,6 +105,7 @@ class IngestStream(StreamJob):
             "uploaded_at",
             F.element_at("kept.timestamp", 1).alias("first_time"),
             F.element_at("kept.timestamp", -1).alias("last_time"),
+            F.array_distinct(F.transform("kept.timestamp", lambda time: utc_date(time))).alias("own_days"),
         )
         winners = materialize(current_documents(before.drop("published").unionByName(contenders)).drop("uploads"))
         complete = run.of_targets(winners).groupBy("business_date").count().where(F.col("count") == run.target_count)
@@ -106,24 +118,21 @@ class IngestStream(StreamJob):
         """Rebuild the time ranges of the published winners that have come or gone."""
         lake = self.lake
         stale = materialize(before.join(after, _UPLOAD, "left_anti").union(after.join(before, _UPLOAD, "left_anti")))
-        change = FactChange.ahead(lake, stale)
-        if not change.dates:
+        first, last = stale.agg(utc_date(F.min("first_time")), utc_date(F.max("last_time"))).first()
+        if first is None:
             return
-        start = instant(datetime.combine(change.dates[0], time.min))
-        end = instant(datetime.combine(change.dates[-1], time.max))
-        overlapping = self.winners.read().where((F.col("last_time") >= start) & (F.col("first_time") <= end))
-        of_other_dates = overlapping.where(F.col("published") & ~date_in("business_date", dates))
-        nearby = merge.covered_days(of_other_dates.unionByName(after)).join(change.days, LOCATION_DAY, "left_semi")
-        ranges, _ = concurrently(
-            lake.spark,
-            lambda: materialize(nearby.drop("date").distinct()),
-            lambda: store_locations(lake, run.targets.join(stale, "location_id", "left_semi")),
+        reaching = {date.fromisoformat(day) for day, span in self._reach().items() if span[0] <= str(last) and str(first) <= span[1]}
+        winners = self.winners.read(reaching - set(dates)).where("published").unionByName(after)
+        known_dates = [*lake.observations.dates(), *distinct_dates(winners, F.explode("own_days"))]
+        stale, winners = (merge.with_days(ranges, known_dates) for ranges in (stale, winners))
+        nearby = merge.covered_days(winners).join(merge.covered_days(stale), LOCATION_DAY, "left_semi")
+        change, ranges = concurrently(
+            lake.spark, lambda: begin_change(run, stale), lambda: materialize(winners.join(nearby, PAIR, "left_semi"))
         )
-        visible = merge.surviving_rows(lake.silver.read(distinct_dates(ranges)), ranges)
+        visible = merge.surviving_rows(lake.silver.read(Extent.of(ranges)), ranges)
         rebuilt = merge.as_observations(merge.join_ranges(visible, stale, "left_semi"), run.started_at, lake.missing)
         lake.observations.rewrite(
-            change.dates, lambda stored: merge.join_ranges(stored, stale, "left_anti").unionByName(rebuilt)
+            change.extent, lambda stored: merge.join_ranges(stored, stale, "left_anti").unionByName(rebuilt)
         )
-        if self.refresh:
-            refresh_serve_layer(lake, change)
-            register_gold(lake)
+        refresh_serve_layer(lake, change)
+        register_gold(lake)

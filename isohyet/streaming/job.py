@@ -2,16 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from isohyet.operators.partitions import distinct_dates
 from isohyet.schemas import Schema
 from isohyet.session import Materialize, short_lived_results
 from isohyet.sources.lake import Lake
-from isohyet.sources.table import Table
+from isohyet.sources.table import Extent, Table
 
 
 class StreamJob(ABC):
@@ -34,7 +32,7 @@ class StreamJob(ABC):
             self._update(rows, batch_id, materialize)
 
     def _table(self, name: str, schema: Schema, keys: Sequence[str], dated_by: str | None = None) -> Table:
-        return self.lake.table(f"streams/{self.name}/{name}", schema, keys, dated_by)
+        return self.lake.table(f"streams/{self.name}/{name}", schema, keys, dated_by, small=True)
 
     def _narrow(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that the job needs. Inside a micro-batch, Spark can no longer prune the source."""
@@ -45,17 +43,17 @@ class StreamJob(ABC):
         """Apply a micro-batch. After a stop, Spark hands over the same one again."""
 
 
-def fold_batch(table: Table, partial: DataFrame, combine: Sequence[Column], batch_id: int) -> list[date]:
-    """Combine a micro-batch's aggregates with the stored ones of the same keys, and return the dates concerned.
+def fold_batch(table: Table, partial: DataFrame, combine: Sequence[Column], batch_id: int) -> Extent:
+    """Combine a micro-batch's aggregates with the stored ones of the same keys, and return where those lie.
 
     The table notes the batch's number in the same step, so a batch that is replayed after a stop counts once.
     """
-    dates = distinct_dates(partial, table.dated_by)
+    extent = Extent.of(partial, table.dated_by)
     last_folded = table.version().notes.get("batch_id", -1)
     if batch_id < last_folded:
         raise ValueError(f"{table.path} is ahead of the stream's offsets, which must have been lost or replaced")
-    if dates and batch_id > last_folded:
+    if extent.dates and batch_id > last_folded:
         table.rewrite(
-            dates, lambda stored: stored.unionByName(partial).groupBy(*table.keys).agg(*combine), batch_id=batch_id
+            extent, lambda stored: stored.unionByName(partial).groupBy(*table.keys).agg(*combine), batch_id=batch_id
         )
-    return dates
+    return extent

@@ -42,7 +42,7 @@ class ReadinessStream(StreamJob):
     def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         earliest = F.min("uploaded_at").alias("uploaded_at")
         arrived = rows.groupBy(*PAIR).agg(earliest).join(self.catalog, "location_id", "left_semi")
-        dates = fold_batch(self.arrivals, materialize(arrived), [earliest], batch_id)
+        dates = fold_batch(self.arrivals, materialize(arrived), [earliest], batch_id).dates
         if not dates:
             return
         expected = self.catalog.count()

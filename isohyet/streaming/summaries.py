@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet import schemas
-from isohyet.operators.extremes import heatwave_periods
+from isohyet.functions.times import date_array
 from isohyet.operators.summaries import per_day
+from isohyet.plans.serve import bordering_heatwaves
 from isohyet.schemas import HEATWAVE_PERIODS, LOCATION_DAY, OBSERVATION_KEY
 from isohyet.session import Materialize
 from isohyet.sources.lake import Lake
+from isohyet.sources.table import Extent
 from isohyet.streaming.job import StreamJob, fold_batch
 
 RUNNING_SUMMARY = {
@@ -42,7 +44,7 @@ class DailySummaryStream(StreamJob):
     def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
         self._add_to_days(rows, batch_id, materialize)
 
-    def _add_to_days(self, observations: DataFrame, batch_id: int, materialize: Materialize) -> DataFrame:
+    def _add_to_days(self, observations: DataFrame, batch_id: int, materialize: Materialize) -> Extent:
         partial = materialize(
             per_day(
                 observations,
@@ -64,24 +66,27 @@ class DailySummaryStream(StreamJob):
             F.max("max_temp_c").alias("max_temp_c"),
             F.max("max_gusts_kmh").alias("max_gusts_kmh"),
         ]
-        fold_batch(self.days, partial, combine, batch_id)
-        return partial
+        return fold_batch(self.days, partial, combine, batch_id)
 
 
 class HeatwaveStream(DailySummaryStream):
     """Keeps ``heatwaves`` up to date.
 
-    A late reading can extend, join, split or cancel runs of any length. So the heatwaves of every location in a
-    micro-batch are found again from its stored days, and replace the old ones.
+    A late reading can extend, join, split or cancel runs of any length. So the heatwaves that hold or adjoin a date
+    of the micro-batch are found again from the stored days around it, and replace the old ones.
     """
 
     name = "heatwaves"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.heatwaves = self._table("heatwaves", HEATWAVE_PERIODS, ["location_id", "start_date"])
+        self.heatwaves = self._table("heatwaves", HEATWAVE_PERIODS, ["location_id", "start_date"], "start_date")
 
     def _update(self, rows: DataFrame, batch_id: int, materialize: Materialize) -> None:
-        reporting = self._add_to_days(rows, batch_id, materialize).select("location_id").distinct()
-        days = self.days.read().join(reporting, "location_id", "left_semi")
-        self.heatwaves.replace(None, reporting, heatwave_periods(days, self.lake.thresholds))
+        changed = self.heatwaves.whole_buckets(self._add_to_days(rows, batch_id, materialize))
+        if not changed.dates:
+            return
+        fresh, starts = bordering_heatwaves(self.days, changed, self.lake.thresholds)
+        before, after = F.date_sub("start_date", 1), F.date_add("end_date", 1)
+        is_outdated = F.exists(date_array(changed.dates), lambda day: day.between(before, after))
+        self.heatwaves.rewrite(starts, lambda stored: stored.where(~is_outdated).unionByName(fresh))

@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
-from pyspark.sql.types import DataType, DoubleType, IntegerType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
 from isohyet.functions import units
 from isohyet.functions.numbers import whole_number
@@ -26,6 +27,17 @@ class Measure:
         return (self.convert(value) if self.convert else value).alias(self.name)
 
 
+@dataclass(frozen=True)
+class DailyStatistic:
+    """A further column of the daily summary: an aggregate of a measure, and its value on a day ``without_values``."""
+
+    name: str
+    aggregate: Callable[[str], Column]
+    measure: str
+    data_type: DataType = DoubleType()
+    without_values: float | None = None
+
+
 @dataclass(frozen=True)
 class Variable:
     """A series in the archive's responses. The valid range includes its ends."""
@@ -33,6 +45,7 @@ class Variable:
     name: str
     measures: Sequence[Measure]
     valid_range: tuple[float, float] | None = None
+    daily_statistics: Sequence[DailyStatistic] = ()
 
 
 # The archive's hourly variables with their Silver columns and plausible ranges, in the order of the Silver schema.
@@ -71,7 +84,15 @@ VARIABLES = (
     Variable("et0_fao_evapotranspiration", [Measure("et0_mm"), Measure("et0_in", units.mm_to_inches)]),
 )
 
-DEW_POINT = Variable("dew_point_2m", [Measure("dew_point_c"), Measure("dew_point_f", units.celsius_to_fahrenheit)])
+DEW_POINT = Variable(
+    "dew_point_2m",
+    [Measure("dew_point_c"), Measure("dew_point_f", units.celsius_to_fahrenheit)],
+    daily_statistics=[
+        DailyStatistic("dew_point_records", F.count, "dew_point_c", LongType(), without_values=0),
+        DailyStatistic("avg_dew_point_c", F.avg, "dew_point_c"),
+        DailyStatistic("max_dew_point_f", F.max, "dew_point_f"),
+    ],
+)
 
 # Variables that a lake can be opened with in addition, by name.
 OPTIONAL_VARIABLES = {DEW_POINT.name: DEW_POINT}
@@ -81,6 +102,10 @@ def measures_of(variables: Sequence[Variable]) -> list[Measure]:
     return [measure for variable in variables for measure in variable.measures]
 
 
+def daily_statistics_of(variables: Sequence[Variable]) -> list[DailyStatistic]:
+    return [statistic for variable in variables for statistic in variable.daily_statistics]
+
+
 VARIABLE_NAMES = tuple(variable.name for variable in VARIABLES)
 MEASURE_NAMES = tuple(measure.name for measure in measures_of(VARIABLES))
 MEASURE_RANGES = {variable.measures[0].name: variable.valid_range for variable in VARIABLES if variable.valid_range}

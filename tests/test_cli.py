@@ -64,7 +64,7 @@ def test_gold_moves_through_a_database_into_a_new_lake(spark, command, lake, tmp
     assert command("export", "--lake", lake.root, url) == 0
     assert command("adopt", "--lake", copy, "--jdbc-url", url) == 0
     assert [command("refresh", "--lake", copy, "--database", "moved") for _ in range(2)] == [0, 0]
-    assert rows_of(spark.table("moved.hourly_observations").drop("period")) == rows_of(fact)
+    assert rows_of(spark.table("moved.hourly_observations").drop("period", "bucket")) == rows_of(fact)
     assert rows_of(spark.table("moved.mv_daily_summary"), "hourly_records") == [(6,), (24,)]
     two_hours = ["2026-03-14T23:00", "2026-03-15T03:00+02:00"]
     assert command("slice", "--lake", copy, *two_hours, "--output", tmp_path / "out") == 0

@@ -1,13 +1,22 @@
-"""The export, into an embedded Derby database that lives inside the test's own process."""
+"""The export and the daily load, into an embedded Derby database that lives inside the test's own process."""
+
+from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from isohyet import schemas
 from isohyet.errors import GateError
 from isohyet.operators.missing import without_nan
+from isohyet.plans.prepare import store_batches
+from isohyet.plans.publish import publish_to_database
+from isohyet.plans.run import start_run
 from isohyet.sources.database import Database
 from isohyet.sources.inputs import read_tables
-from tests.support import assert_same_rows, catalog_of, fact_of, reading, rows_of
+from isohyet.variables import DEW_POINT, VARIABLES
+from tests.lakes import batch, findings
+from tests.support import DAY, assert_same_rows, at, catalog_of, day, fact_of, frame, location, reading, rows_of
 
 
 @pytest.fixture
@@ -15,13 +24,63 @@ def database(tmp_path):
     return Database(f"jdbc:derby:{tmp_path}/database;create=true", connections=3)
 
 
+def temperatures(spark, database):
+    return rows_of(database.read_observations(spark), "timestamp", "temperature_c")
+
+
+def readings(spark, temperature, hours):
+    return fact_of(spark, [reading("a", hour, temperature_c=temperature) for hour in hours])
+
+
 def test_exporting_twice_leaves_an_exact_copy_of_the_known_locations(spark, data_dirs, database):
     locations, fact = read_tables(spark, data_dirs["awkward"], "locations", "hourly_observations")
     for _ in range(2):
         database.export(locations, fact)
     assert rows_of(database.read_locations(spark)) == rows_of(locations)
-    expected = without_nan(fact).join(locations, "location_id", "left_semi").drop("ingested_at")
-    assert_same_rows(rows_of(database.read_observations(spark)), rows_of(expected))
+    expected = without_nan(fact).join(locations, "location_id", "left_semi")
+    assert_same_rows(*[rows_of(rows.drop("ingested_at")) for rows in (database.read_observations(spark), expected)])
+
+
+def test_one_day_replaces_only_itself_and_a_failed_export_changes_nothing(spark, database):
+    database.export(catalog_of(spark, "a"), readings(spark, 1.0, [23, 24, 47, 48]))
+    database.export(catalog_of(spark, "a"), readings(spark, 2.0, [0, 30]), dates=[day(1)])
+    expected = [(at(23), 1.0), (at(30), 2.0), (at(48), 1.0)]
+    assert temperatures(spark, database) == expected
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.export(catalog_of(spark, location("a", name="Renamed")), readings(spark, 3.0, [5, 5]))
+    assert (temperatures(spark, database), rows_of(database.read_locations(spark), "name")) == (expected, [("A",)])
+
+
+def test_a_daily_load_replaces_its_ranges_in_date_order(spark, lake, database):
+    database.export(catalog_of(spark, "a"), readings(spark, 0.0, [0, 2, 30, 50]))
+    lake = lake.reopened(variables=[*VARIABLES, DEW_POINT])
+    batches = [*batch("a", DAY, [1, 25, 27], temperature_c=1.0), *batch("a", day(1), [0, 2], temperature_c=2.0)]
+    store_batches(lake, frame(spark, schemas.silver(), [*batches, *batch("a", day(2), [2, None]), *batch("b", day(3), [0])]))
+    run = start_run(lake, catalog_of(spark, location("a", name="Renamed ", country=None)), now=at(99))
+    for _ in range(2):
+        report = publish_to_database(run, database)
+        expected = {0: 0, 1: 1, 24: 2, 26: 2, 27: 1, 30: 0, 50: 0}
+        assert rows_of(database.read_observations(spark), "timestamp", "temperature_c", "dew_point_c", "ingested_at") == [
+            (at(hour), value, None, at(99) if value else None) for hour, value in expected.items()
+        ]
+    assert rows_of(database.read_locations(spark)) == rows_of(run.targets) and report.total == (2, 5)
+    assert findings(report.issues) == [("a", "missing_from_silver", None), ("a", "rejected_batch", "null_timestamp")]
+
+
+def test_instants_survive_another_time_zone_or_are_refused(spark, database):
+    zones, clock_change = spark._jvm.java.util.TimeZone, 24 * (date(2026, 3, 8) - DAY).days
+    usual, around_the_gap = zones.getDefault(), [clock_change + 0.5 * step + 1e-6 for step in range(20)]
+    try:
+        zones.setDefault(zones.getTimeZone("Asia/Kathmandu"))
+        database.export(catalog_of(spark, "a"), readings(spark, 1.0, around_the_gap))
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        database.export(catalog_of(spark, "a"), readings(spark, 1.0, [0, 23]), dates=[DAY])
+        # An embedded database shares the machine's zone, and cannot take in the hour that this one skips.
+        with pytest.raises(GateError, match="run it in UTC"):
+            database.export(catalog_of(spark, "a"), readings(spark, 2.0, around_the_gap))
+        assert temperatures(spark, database) == [(at(hour), 1.0) for hour in [*around_the_gap, 0, 23]]
+    finally:
+        zones.setDefault(usual)
 
 
 @pytest.mark.parametrize("faulty_writes", [1, 100])

@@ -1,7 +1,5 @@
 """The batch jobs, from the archive to SQL, on small lakes."""
 
-import json
-
 import pytest
 
 from isohyet import schemas
@@ -11,15 +9,13 @@ from isohyet.plans import corrections, workflows
 from isohyet.plans.collect import collect
 from isohyet.plans.importing import import_tables
 from isohyet.plans.load import load_batches
-from isohyet.plans.prepare import prepare, store_batches
-from isohyet.plans.publish import publish
+from isohyet.plans.prepare import prepare
 from isohyet.plans.run import start_run
 from isohyet.plans.serve import refresh_serve_layer
-from isohyet.sources.archive import RecordedArchive
 from isohyet.sources.inputs import read_table
 from isohyet.sources.lake import Lake
 from isohyet.sources.sql_catalog import register_gold
-from isohyet.variables import DEW_POINT
+from tests.lakes import MORNING_AFTER, archive_of, assert_same_gold, batch, findings, publish_rows, sql_rows
 from tests.support import (
     DAY,
     Stopped,
@@ -37,41 +33,6 @@ from tests.support import (
 )
 
 CITIES = ["alder", "birch", "cedar", "elm", "fir"]
-MORNING_AFTER = at(24 + 5.5)
-
-
-def archive_of(spark, responses):
-    """An archive that answers each (location, date) at once, with the given arrays."""
-    calls = [
-        dict(zip(schemas.PAIR, pair, strict=True))
-        | {"response_id": number, "requested_at": at(30, pair[1])}
-        | {"http_status": 200, "body": json.dumps({"hourly": arrays})}
-        for number, (pair, arrays) in enumerate(responses.items())
-    ]
-    return RecordedArchive(frame(spark, schemas.ARCHIVE_CALLS, calls))
-
-
-def batch(location_id, of_day, hours, **measures):
-    pair = {"location_id": location_id, "business_date": of_day}
-    return [pair | {"timestamp": None if hour is None else at(hour, of_day)} | measures for hour in hours]
-
-
-def publish_rows(lake, catalog, rows):
-    store_batches(lake, frame(lake.spark, schemas.silver(), rows))
-    return publish(start_run(lake, catalog, dates={row["business_date"] for row in rows}))
-
-
-def sql_rows(lake, name, *columns):
-    return rows_of(lake.spark.table(f"{lake.database}.{name}").drop("period"), *columns)
-
-
-def findings(issues):
-    return rows_of(issues, "location_id", "issue", "detail")
-
-
-def assert_same_gold(lake, other):
-    for name, table in lake.gold_tables.items():
-        assert_same_rows(*[rows_of(each.read().drop("ingested_at")) for each in (table, other.gold_tables[name])])
 
 
 @pytest.fixture(scope="module")
@@ -153,7 +114,7 @@ def test_a_failed_gate_stops_its_date_and_names_what_is_missing(spark, lake):
         ("birch", "missing_from_silver", None),
         ("birch", "rejected_document", "empty"),
     ]
-    with pytest.raises(GateError, match=r"bronze birch 2026-03-14; silver birch 2026-03-15$"):
+    with pytest.raises(GateError, match=r"bronze birch 2026-03-14; silver birch 2026-03-15 \(all"):
         report.enforce()
 
 
@@ -301,19 +262,6 @@ def test_a_new_location_brings_its_earlier_observations_into_the_summaries(spark
     assert days == [("alder", DAY), ("birch", day(-100)), ("birch", day(1))]
 
 
-@pytest.mark.side_by_side
-def test_a_promoted_variable_reaches_sql_and_older_files_show_null(spark, lake):
-    catalog = catalog_of(spark, "alder")
-    publish_rows(lake, catalog, batch("alder", day(-1), [0]))
-    archive = archive_of(spark, {("alder", DAY): hourly(hours=[0], dew_point_2m=10)})
-    collect(start_run(lake, catalog, dates=[DAY]), archive)
-    wider = corrections.promote_variable(lake, DEW_POINT)
-    expected = [(at(-24), None), (at(0), 50.0)]
-    assert rows_of(wider.silver.read(), "timestamp", "dew_point_f") == expected
-    publish(start_run(wider, catalog, dates=[DAY]))
-    assert sql_rows(wider, "hourly_observations", "timestamp", "dew_point_f") == expected
-
-
 @pytest.mark.side_by_side
 def test_the_sql_views_equal_their_operators(spark, tmp_path, data_dirs):
     lake = Lake(spark, str(tmp_path), grain="year", database="gold_views")

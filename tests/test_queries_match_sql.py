@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_table, run_sql
 
-MODULES = ["analytics", "climate", "documents", "monitoring", "readings", "runs", "stages", "streams", "tables"]
+MODULES = "analytics climate documents monitoring readings revisions runs stages streams tables".split()
 
 
 def _stated_queries():

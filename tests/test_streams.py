@@ -85,7 +85,7 @@ def test_readiness_announces_each_complete_date_once(spark, lake, data_dirs):
 
 def test_ingest(spark, lake, data_dirs):
     tables = data_dirs["awkward"]
-    job = IngestStream(lake, read_table(spark, tables, "location_catalog"), refresh=False)
+    job = IngestStream(lake, read_table(spark, tables, "location_catalog"))
     replay(job, tables, "bronze_documents", job.winners)
     assert_matches(job.observations_with_lineage(), tables, streams_sql.INCREMENTAL_INGEST)
     assert lake.observations.read().count() == job.observations_with_lineage().count()

@@ -90,9 +90,10 @@ def test_columns_can_be_added_but_not_lost(spark, table):
 
 
 def test_silver_files_hold_each_batch_in_time_order_with_null_last(spark, lake):
+    lake = lake.reopened(buckets=1)
     order = [("a", at(0)), ("a", at(30)), ("a", None), ("b", at(1))]
     shuffled = [{"location_id": key, "business_date": DAY, "timestamp": time} for key, time in order[::-1]]
     lake.silver.overwrite(frame(spark, lake.silver.schema, shuffled))
-    (file,) = Path(lake.silver.path).glob("data/*/period=2026-03-14/*.parquet")
+    (file,) = Path(lake.silver.path).glob("data/*/period=2026-03-14/bucket=0/*.parquet")
     stored = pq.read_table(file, partitioning=None)
     assert [rows_of(stored.slice(row, 1), "location_id", "timestamp")[0] for row in range(4)] == order

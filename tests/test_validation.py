@@ -110,6 +110,7 @@ def test_a_folder_with_one_file_per_pair_is_read_by_its_paths(spark, tmp_path):
         ),
         # A made-up error page in the place of a document.
         "location=b%41/2026/20260314.json": "<html>down</html>",
+        "old/location=void/2026/20260314.json": "",
         "notes.json": "{}",
     }
     for name, text in files.items():
@@ -119,6 +120,7 @@ def test_a_folder_with_one_file_per_pair_is_read_by_its_paths(spark, tmp_path):
     assert rows_of(scanned, *schemas.PAIR, "parsed", "matches_path") == [
         ("b%41", DAY, False, False),
         ("pôle 1", DAY, True, True),
+        ("void", DAY, False, False),
     ]
 
 
@@ -140,7 +142,7 @@ def test_the_null_gate_passes_half_and_names_what_fails(spark):
     half = readings.parse_readings(raw(spark, "half", temperature_2m=[1.0, NAN]))
     most = readings.parse_readings(raw(spark, "most", temperature_2m=[1.0, NAN, None]))
     readings.enforce_null_ratio(half)
-    with pytest.raises(GateError, match=r"temperatures: most 2026-03-14$"):
+    with pytest.raises(GateError, match=r"temperatures: most 2026-03-14 \(all"):
         readings.enforce_null_ratio(half.union(most))
 
 
@@ -157,7 +159,7 @@ def test_the_constraint_gate_names_every_broken_rule(spark):
 
 def test_locations_need_a_unique_id_and_their_required_attributes(spark):
     catalog = catalog_of(spark, "twice", "twice", location("lost", latitude=None), location("fine", country=None))
-    with pytest.raises(GateError, match=r"locations: lost not_null; twice primary_key$"):
+    with pytest.raises(GateError, match=r"locations: lost not_null; twice primary_key \(all"):
         constraints.enforce_location_rules(catalog)
 
 
@@ -170,8 +172,11 @@ def test_the_completeness_gate_names_some_pairs_and_counts_the_rest(spark):
     runs = frame(spark, schemas.RUN_REQUESTS, requests)
     layers = {"bronze": frame(spark, schemas.UPLOADS, [upload(1, "site_00", DAY, "")])}
     partitions.enforce_complete("one", runs, catalog, layers)
-    with pytest.raises(GateError, match=r"lacks: bronze site_01 2026-03-14; .* and 5 more$"):
+    with pytest.raises(GateError, match=r"lacks: bronze site_01 2026-03-14; .* and 5 more \(all listed in ") as refusal:
         partitions.enforce_complete("all", runs, catalog, layers)
+    stored = spark.read.parquet(str(refusal.value).rpartition(" in ")[2].rstrip(")"))
+    expected = [("bronze", f"site_{number:02d}", DAY) for number in range(1, 26)]
+    assert rows_of(refusal.value.findings) == rows_of(stored) == expected
 
 
 def test_a_catalog_in_many_slices_is_numbered_in_one_order(spark, settings):
