@@ -18,7 +18,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,20 +27,13 @@ from isohyet.llm.simple8b import BLOCK_VALUES, pack, unpack
 from isohyet.llm.texts import sliced_batches, whole_text
 from isohyet.llm.tokenizing import TextEncoder
 from isohyet.sources.files import Folder
+from isohyet.sources.task_files import open_folder
 
 MAGIC = int.from_bytes(b"S8BTOKS1", "little")
 MANIFEST = "task long, part long, file string, n_docs long, n_tokens long"
 TOKENS_PER_READ = 2**20
 
 
-def _open_folder(uri: str) -> pafs.FileSystem:
-    """A Hadoop URI as an Arrow file system."""
-    if uri.startswith("file:"):
-        return pafs.SubTreeFileSystem("/" + uri.removeprefix("file:").lstrip("/"), pafs.LocalFileSystem())
-    files, path = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return pafs.SubTreeFileSystem(path, files)
-
-
 class ShardWriter:
     """Streams documents into one file. Only the offsets and an unfinished block stay in memory."""
 
@@ -120,7 +112,7 @@ def write_token_shards(
         task, remaining = TaskContext.get().partitionId(), tokenise(batches)
         for part, first in enumerate(remaining):
             name = f"shards/{task:06d}-{part:04d}-{uuid.uuid4().hex}.s8b"
-            with _open_folder(uri).open_output_stream(name) as stream:
+            with open_folder(uri).open_output_stream(name) as stream:
                 shard = ShardWriter(stream)
                 for documents in chain([first], remaining):
                     shard.add(*documents)
@@ -141,7 +133,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with _open_folder(uri).open_input_file(entry["file"]) as file:
+            with open_folder(uri).open_input_file(entry["file"]) as file:
                 shard = ShardReader(file)
                 for rows in bounded_slices(np.diff(shard.offsets), TOKENS_PER_READ):
                     offsets = shard.offsets[rows.start : rows.stop + 1]
