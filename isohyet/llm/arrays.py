@@ -50,6 +50,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def group_by_row(values: np.ndarray | pa.Array, rows: np.ndarray, n_rows: int) -> pa.ListArray:
+    """A list for each row, of the values that have its number in ``rows``, which must be sorted."""
+    return list_array(values, np.searchsorted(rows, range(n_rows + 1)))
+
+
 def merge_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Concatenate each row's run of consecutive lists."""
     return list_array(lists.values, lists.offsets.to_numpy()[offsets])

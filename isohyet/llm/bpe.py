@@ -128,7 +128,8 @@ class BytePairCodec:
 
     def _split(self, text: str) -> list[str]:
         sections = self._added_pattern.split(text)
-        return [word for n, part in enumerate(sections) for word in ([part] if n % 2 else self._word_pattern.findall(part))]
+        words = ([part] if n % 2 else self._word_pattern.findall(part) for n, part in enumerate(sections))
+        return list(chain.from_iterable(words))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. An added token, such as an end-of-text mark, is recognised wherever it is spelled."""
@@ -140,7 +141,8 @@ class BytePairCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list spells. A null list, a null id and an unknown id spell nothing."""
         numbers, nothing = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        data, offsets = flat_bytes(self._spellings.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers)))
+        known = np.where((numbers < 0) | (numbers > nothing), nothing, numbers)
+        data, offsets = flat_bytes(self._spellings.take(known))
         return binary_array(data, offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
 

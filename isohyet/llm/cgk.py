@@ -16,6 +16,8 @@ import pandas as pd
 
 from isohyet.llm.arrays import bounded_slices, offsets_of, ranges, row_numbers
 
+logger = logging.getLogger(__name__)
+
 TABLES_PER_WALK = 8
 SAMPLES_PER_TABLE = 3
 # A table samples within so many steps, which keeps its chance of a hit from shrinking as passages grow.
@@ -86,7 +88,8 @@ class _Tables:
         self._coins = _random_words(random, steps, walks)
         self._walk, self._factors = np.arange(tables) % walks, _random_words(random, SAMPLES_PER_TABLE, tables, 1)
         span = min(SAMPLE_SPAN, steps)
-        spread = (np.arange(SAMPLES_PER_TABLE)[:, None] + random.random((SAMPLES_PER_TABLE, tables))) / SAMPLES_PER_TABLE
+        strata = np.arange(SAMPLES_PER_TABLE)[:, None]
+        spread = (strata + random.random((SAMPLES_PER_TABLE, tables))) / SAMPLES_PER_TABLE
         self._samples = random.integers(steps - span + 1, size=tables) + (spread * span).astype(int)
         # No walk has ended this early, so every passage has a key in this table and an exact copy is always found.
         self._samples[:, 0] = spread[:, 0] * self._window
@@ -121,11 +124,14 @@ class _Tables:
             for some in bounded_slices(self._sizes[entries], _CELLS_AT_ONCE):
                 sizes = self._sizes[entries[some]]
                 owners = self._owners[ranges(self._firsts[entries[some]], sizes)]
-                window, passage = np.divmod(np.unique(np.repeat(windows[some], sizes) * self._count + owners), self._count)
+                proposed = np.unique(np.repeat(windows[some], sizes) * self._count + owners)
+                window, passage = np.divmod(proposed, self._count)
                 yield np.column_stack([texts[window], passage, starts[window]])
 
 
-def _audited_tables(passages: list[np.ndarray], edits: list[int], target_recall: float, seed: int) -> tuple[_Tables, float]:
+def _audited_tables(
+    passages: list[np.ndarray], edits: list[int], target_recall: float, seed: int
+) -> tuple[_Tables, float]:
     """Double the walks until enough copies with the most edits allowed are proposed. Gives the recall too."""
     random = np.random.default_rng(seed)
     sources = random.integers(len(passages), size=AUDIT_PROBES)
@@ -160,7 +166,7 @@ class PassageIndex:
             self._classes.append((np.uint64(1 << number % 64), members, tables))
             self.recall = min(self.recall, recall)
         if self.recall < target_recall:
-            logging.getLogger(__name__).warning("Audited recall is %.3f, under the target %s", self.recall, target_recall)
+            logger.warning("Audited recall is %.3f, under the target %s", self.recall, target_recall)
 
         # For each pair of adjacent words in a passage, a bit for every class that has it. The last entry has none.
         pairs = [_pair_hashes(words) for words in passages]

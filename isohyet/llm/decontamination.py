@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import list_array
-from isohyet.llm.cgk import PassageIndex
+from isohyet.llm.arrays import group_by_row
+from isohyet.llm.cgk import Match, PassageIndex
 from isohyet.llm.texts import map_texts, whole_text
 from isohyet.llm.words import split_words
 from isohyet.session import materialize
@@ -52,7 +52,9 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
 def _matches(items: list[tuple], tolerance: Tolerance) -> Column:
     """The array of matches that the items have in the column ``text``."""
     parts = [(item_id, text, 1) for item_id, text in items]
-    parts += [(item, line, tolerance.min_line_words) for item, text in items if "\n" in text for line in text.split("\n")]
+    parts += [
+        (item, line, tolerance.min_line_words) for item, text in items if "\n" in text for line in text.split("\n")
+    ]
     split = split_words([text for _, text, _ in parts])
     passages = np.split(split.hashes, split.offsets[1:])
     usable = [n for n, (_, _, least_words) in enumerate(parts) if len(passages[n]) >= max(least_words, 1)]
@@ -61,9 +63,10 @@ def _matches(items: list[tuple], tolerance: Tolerance) -> Column:
 
     def search(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        text, passage, edits, start, end = np.array(index.search(words.hashes, words.offsets), np.int64).reshape(-1, 5).T
+        matches = index.search(words.hashes, words.offsets)
+        text, passage, edits, start, end = np.array(matches, np.int64).reshape(-1, len(Match._fields)).T
         fields = [item_ids.take(passage), sizes[passage], edits, words.starts[start], words.ends[end - 1]]
-        return list_array(pa.StructArray.from_arrays(fields, list(_MATCH)), np.searchsorted(text, range(len(texts) + 1)))
+        return group_by_row(pa.StructArray.from_arrays(fields, list(_MATCH)), text, len(texts))
 
     return map_texts("text", search, f"array<struct<{', '.join(map(' '.join, _MATCH.items()))}>>")
 
@@ -72,8 +75,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, tolerance: Toleran
     """The closest occurrence of each passage in each row: ``doc_id``, ``item_id``, ``n_words``, ``edits``, and its
     ``start`` and exclusive ``end`` in code points.
 
-    ``benchmark`` has ``item_id`` and ``text``. A null or wordless item or document matches nothing. However short an item
-    is, it counts: one of under five words needs an exact copy, which common words will have in many documents.
+    ``benchmark`` has ``item_id`` and ``text``. A null or wordless item or document matches nothing. However short an
+    item is, it counts: one of under five words needs an exact copy, which common words will have in many documents.
     """
     blocks = _blocks(benchmark, tolerance.block_chars)
     found = [materialize(docs.select("doc_id", F.inline(_matches(items, tolerance)))) for items in blocks]

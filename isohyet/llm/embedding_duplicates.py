@@ -68,7 +68,7 @@ class Shard:
         self._graph = Graph(self.vectors, _stored_layers(rows))
 
     def links(self, queries: np.ndarray, beam: int, homes: np.ndarray | None = None) -> Iterator[tuple]:
-        """Query and node numbers with the cosine confirmed in double precision. Near misses serve as stepping stones."""
+        """Query and node numbers with the cosine confirmed in double precision. Near misses are stepping stones."""
         threshold = self._search.threshold
         for rows, nodes in self._graph.within(queries, threshold - _NEAR_MISS, beam, homes):
             confirmed = dot_products(queries, rows, self.vectors, nodes) >= threshold
@@ -137,7 +137,9 @@ def _search_shards(nodes: DataFrame, search: Search) -> DataFrame:
 
     visits = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     hosted = F.when(F.col("shard") <= F.col("other"), F.col("links"))
-    visits = visits.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other"), "links": hosted})
+    visits = visits.withColumns(
+        {"low": F.least("shard", "other"), "high": F.greatest("shard", "other"), "links": hosted}
+    )
     meetings = _in_own_tasks(visits, "space", "low", "high")
     schema = "node long, root long, n_links long, beam long, recall double"
     return materialize(meetings.applyInArrow(lambda key, rows: _meet(key, rows, search), schema))
@@ -156,13 +158,15 @@ def _is_usable(vector: Column) -> Column:
 def embedding_duplicate_groups(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` and ``label``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Only vectors with the same label and length are compared. A null label, and a vector that is null, empty, zero or has
-    a null or non-finite component, link with nothing. A component's id is its least ``vec_id``, and rows with that id
-    are kept. Every row counts as a vector, also a repeated one and one without an id. ``audited_recall`` is the least
-    recall measured in the tasks that found the row's links.
+    Only vectors with the same label and length are compared. A null label, and a vector that is null, empty, zero or
+    has a null or non-finite component, link with nothing. A component's id is its least ``vec_id``, and rows with that
+    id are kept. Every row counts as a vector, also a repeated one and one without an id. ``audited_recall`` is the
+    least recall measured in the tasks that found the row's links.
     """
     vector = F.col("embedding")
-    key = F.struct(F.xxhash64("label", vector).alias("first"), F.xxhash64(F.size(vector), vector, "label").alias("second"))
+    key = F.struct(
+        F.xxhash64("label", vector).alias("first"), F.xxhash64(F.size(vector), vector, "label").alias("second")
+    )
     rows = embeddings.select("vec_id", "label", vector.alias("vector"), F.when(_is_usable(vector), key).alias("key"))
     equal = rows.where("key IS NOT NULL").groupBy("key", "label", "vector")
     nodes = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))

@@ -40,7 +40,8 @@ class Graph:
             self._build()
         sources, slots = np.nonzero(self.layers[0] != NONE)
         targets, size = self.layers[0][sources, slots].astype(np.int64), len(vectors)
-        ends, self._adjacent = np.divmod(np.unique(np.concatenate([sources * size + targets, targets * size + sources])), size)
+        both_ways = np.unique(np.concatenate([sources * size + targets, targets * size + sources]))
+        ends, self._adjacent = np.divmod(both_ways, size)
         self._degrees = np.bincount(ends, minlength=size)
         self._firsts = offsets_of(self._degrees)
 
@@ -71,7 +72,7 @@ class Graph:
         return nodes
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Up to ``count`` neighbours per node. One that is closer to a chosen neighbour than to the node is passed over."""
+        """Up to ``count`` neighbours per node. One closer to a chosen neighbour than to the node is passed over."""
         chosen = np.full((len(nodes), count), NONE)
         for some in bounded_slices(np.full(len(nodes), candidates.shape[1] * self.vectors.shape[1]), _VALUES_AT_ONCE):
             closeness = self._similarities(self.vectors[nodes[some]], candidates[some])
@@ -122,7 +123,7 @@ class Graph:
                 inserted += len(nodes)
 
     def nearest(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """About the ``beam`` closest nodes of each query, closest first. A beam as wide as the graph gives all nodes."""
+        """About the ``beam`` closest nodes of each query, closest first. A beam as wide as the graph gives all."""
         if beam >= len(self.vectors):
             return np.argsort(-(queries @ self.vectors.T), axis=1)
         found = np.zeros((len(queries), 1), np.int64)
@@ -138,23 +139,31 @@ class Graph:
         From the hits of the beam, and from a query's own node if it has one, the search spreads along links in both
         directions for as long as it finds more. So the beam does not limit the number of results.
         """
-        size, queries = len(self.vectors), queries.astype(np.float32)
-        for some in bounded_slices(np.full(len(queries), size // 8 + 8 * beam), _VALUES_AT_ONCE):
+        queries = queries.astype(np.float32)
+        for some in bounded_slices(np.full(len(queries), len(self.vectors) // 8 + 8 * beam), _VALUES_AT_ONCE):
             seeds = self.nearest(queries[some], beam)
             seeds = seeds if homes is None else np.column_stack([seeds, homes[some]])
-            seen = np.zeros(len(seeds) * size, bool)
-
-            def hits_among(pairs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-                fresh = np.unique(pairs[~seen[pairs]])
-                seen[fresh] = True
-                rows, nodes = np.divmod(fresh, size)
-                is_hit = dot_products(queries[some], rows, self.vectors, nodes) >= least
-                rows, nodes = rows[is_hit], nodes[is_hit]
-                return [(rows[part], nodes[part]) for part in bounded_slices(self._degrees[nodes] + 1, _VALUES_AT_ONCE // 2)]
-
-            frontier = hits_among((seeds + size * np.arange(len(seeds))[:, None])[seeds != NONE])
-            while frontier:
-                rows, nodes = frontier.pop()
+            for rows, nodes in self._spread(queries[some], seeds, least):
                 yield some.start + rows, nodes
-                degrees = self._degrees[nodes]
-                frontier += hits_among(size * np.repeat(rows, degrees) + self._adjacent[ranges(self._firsts[nodes], degrees)])
+
+    def _spread(self, queries: np.ndarray, seeds: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        size = len(self.vectors)
+        # A query and a node are one number here: query * size + node.
+        seen = np.zeros(len(queries) * size, bool)
+
+        def hits_among(pairs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+            fresh = np.unique(pairs[~seen[pairs]])
+            seen[fresh] = True
+            rows, nodes = np.divmod(fresh, size)
+            is_hit = dot_products(queries, rows, self.vectors, nodes) >= least
+            rows, nodes = rows[is_hit], nodes[is_hit]
+            pieces = bounded_slices(self._degrees[nodes] + 1, _VALUES_AT_ONCE // 2)
+            return [(rows[piece], nodes[piece]) for piece in pieces]
+
+        frontier = hits_among((seeds + size * np.arange(len(queries))[:, None])[seeds != NONE])
+        while frontier:
+            rows, nodes = frontier.pop()
+            yield rows, nodes
+            degrees = self._degrees[nodes]
+            neighbours = self._adjacent[ranges(self._firsts[nodes], degrees)]
+            frontier += hits_among(size * np.repeat(rows, degrees) + neighbours)

@@ -46,7 +46,7 @@ def _digest(lines: Column) -> Column:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """The distinct ``licence`` and ``digest`` of a table of ``licence`` and ``text``, without texts that have no words."""
+    """The distinct ``licence`` and ``digest`` of a table of ``licence`` and ``text``, without wordless texts."""
     digests = known.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
     return digests.where(F.col("digest") != _digest(F.lit(""))).dropna().distinct()
 
@@ -54,15 +54,17 @@ def licence_digests(known: DataFrame) -> DataFrame:
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every ``doc_id``, ``licence``, ``scope``, ``position`` and ``digest`` at which a known text is found.
 
-    The scope is the entire ``document``, or else an entire ``paragraph`` or ``line`` of it, since a notice usually stands
-    within other text. The position counts paragraphs or lines from 0. A text is reported in the widest scope it fills and
-    in the narrower ones. ``known`` has ``licence`` and ``text``, and defaults to the built-in texts.
+    The scope is the entire ``document``, or else an entire ``paragraph`` or ``line`` of it, since a notice usually
+    stands within other text. The position counts paragraphs or lines from 0. A text is reported in the widest scope it
+    fills and in the narrower ones. ``known`` has ``licence`` and ``text``, and defaults to the built-in texts.
     """
     if known is None:
         known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "licence string, text string")
     canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
     by_scope = {"document": F.array("lines"), "paragraph": F.split("lines", "\n\n+"), "line": F.split("lines", "\n")}
-    scopes = F.array(*(F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items()))
+    scopes = F.array(
+        *(F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items())
+    )
     units = canonical.select("doc_id", F.inline(scopes)).select("doc_id", "scope", F.posexplode("units"))
     digests = units.select("doc_id", "scope", F.col("pos").alias("position"), _digest(F.col("col")).alias("digest"))
     found = digests.join(lookup_table(licence_digests(known)), "digest")
@@ -70,12 +72,14 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """For each row: ``doc_id``, the sorted ``licences`` found, and ``is_licence_text`` if it is nothing but one of them.
+    """For each row: ``doc_id``, the sorted ``licences`` found, and ``is_licence_text`` if that is all it holds.
 
     A null or empty text has none. Rows that share an id, or have none, get the findings of all of them.
     """
     found = find_licences(docs, known).groupBy(F.col("doc_id").alias("found_in"))
-    findings = found.agg(F.collect_set("licence").alias("names"), F.bool_or(F.col("scope") == "document").alias("whole"))
+    findings = found.agg(
+        F.collect_set("licence").alias("names"), F.bool_or(F.col("scope") == "document").alias("whole")
+    )
     return (
         docs.select("doc_id")
         .join(findings, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")

@@ -91,7 +91,9 @@ def _open_tiles(members: DataFrame, components: DataFrame, block_rows: int) -> D
     """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("bucket", "component").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main")
+    )
     set_aside = F.when(F.col("size") > block_rows, F.col("main.count")).otherwise(0)
     layout = buckets.where("size > main.count").select(
         "bucket",
@@ -113,7 +115,8 @@ def _possible_pairs(
     """The pairs marked in the matrix ``wanted`` that their bitmaps do not rule out, the most promising first."""
     words = [np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps]
     widths = np.array([len(bitmap) for bitmap in words])
-    left, right = np.nonzero(wanted & similarity.is_reached(np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)))
+    close_in_size = similarity.is_reached(np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes))
+    left, right = np.nonzero(wanted & close_in_size)
     differences, common_width = np.zeros(len(left), np.int64), np.minimum(widths[left], widths[right])
     for width in np.unique(common_width).tolist():
         pairs = np.flatnonzero(common_width == width)
@@ -169,7 +172,9 @@ def _link_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     candidates = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     candidates = lookup_table(candidates.join(nodes.select("node", "digest", "n_shingles"), "node"))
     texts = docs.select(digest().alias("digest"), whole_text().alias("text")).join(candidates, "digest")
-    texts = materialize(texts.dropDuplicates(["node"]).withColumn("bitmap", map_texts("text", similarity.bitmaps, "binary")))
+    texts = materialize(
+        texts.dropDuplicates(["node"]).withColumn("bitmap", map_texts("text", similarity.bitmaps, "binary"))
+    )
 
     members = members.drop("count")
     links = _confirm(_hub_pairs(members, texts), texts, similarity).where("linked").drop("linked")
@@ -199,15 +204,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketch = map_texts("text", similarity.buckets, "n_shingles long, buckets array<long>").alias("sketch")
     rows = materialize(docs.select("doc_id", digest().alias("digest"), sketch).select("doc_id", "digest", "sketch.*"))
     copies = rows.where("n_shingles > 0").groupBy("digest", "n_shingles", "buckets")
-    nodes = materialize(copies.agg(F.min(_precedence()).alias("first")).withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(
+        copies.agg(F.min(_precedence()).alias("first")).withColumn("node", F.monotonically_increasing_id())
+    )
 
     components = _link_texts(docs, nodes, similarity)
-    placed = nodes.join(components, "node", "left").select("digest", "first", F.coalesce("component", "node").alias("group"))
+    placed = nodes.join(components, "node", "left").select(
+        "digest", "first", F.coalesce("component", "node").alias("group")
+    )
     keepers = lookup_table(placed.groupBy("group").agg(F.min("first").alias("keeper")))
     keeper = F.coalesce("keeper", _precedence())
-    return rows.join(placed.join(keepers, "group"), "digest", "left").select(
-        "doc_id", "digest", "n_shingles", keeper["doc_id"].alias("component_id"), (keeper == _precedence()).alias("kept")
-    )
+    verdict = [keeper["doc_id"].alias("component_id"), (keeper == _precedence()).alias("kept")]
+    return rows.join(placed.join(keepers, "group"), "digest", "left").select("doc_id", "digest", "n_shingles", *verdict)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

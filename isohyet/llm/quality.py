@@ -24,7 +24,7 @@ from isohyet.llm.joins import lookup_table
 from isohyet.llm.texts import map_texts
 from isohyet.llm.words import code_points, map_characters, words_of_code_points
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 # The edges between the bands of each statistic. All but the first are rates per word.
 BAND_EDGES = {
@@ -87,7 +87,9 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def _cells(texts: pa.Array) -> np.ndarray:
     statistics = text_statistics(texts)
-    return np.ravel_multi_index([np.searchsorted(edges, statistics[name]) for name, edges in BAND_EDGES.items()], _BANDS)
+    return np.ravel_multi_index(
+        [np.searchsorted(edges, statistics[name]) for name, edges in BAND_EDGES.items()], _BANDS
+    )
 
 
 def _features(cells: np.ndarray, usual_cell: int) -> np.ndarray:
@@ -160,7 +162,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     counts = texts.groupBy("cell").agg(F.count("trusted"), F.count("*")).toArrow().sort_by("cell")
     cells, positives, unlabelled = (column.to_numpy() for column in counts.columns)
     if not positives.any():
-        log.warning("No trusted document is in the corpus, so every text gets the quality score 0.5")
+        logger.warning("No trusted document is in the corpus, so every text gets the quality score 0.5")
         return QualityModel(np.zeros(1 + sum(map(len, BAND_EDGES.values()))), 0, math.nan)
 
     usual_cell, ridge = int(cells[positives.argmax()]), 0.02 / positives.sum() + 1e-5

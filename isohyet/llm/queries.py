@@ -34,7 +34,7 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the corpus as Simple-8b token shards, and give each document's place and checksum as read back from them."""
+    """Write the corpus as Simple-8b token shards, and give each document's place and checksum as read from them."""
     folder, vocabulary = scratch_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json", tokenizer_dir)
     write_token_shards(_documents(spark, data_dir), folder, vocabulary, end_id=1)
     return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -54,7 +54,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        return F.concat_ws(
+            ",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        )
 
     return sensitive_spans(_documents(spark, data_dir)).select(
         "doc_id",
@@ -95,7 +97,9 @@ def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier in the corpus, and where those were."""
     cut = cut_repeated_runs(_documents(spark, data_dir).select("doc_id", "text"))
     n_chars_removed = F.zeroifnull(F.length("row.text") - F.length("text")).cast("long")
-    return cut.select("row.doc_id", "text", n_chars_removed.alias("n_chars_removed"), F.col("removed").alias("removed_runs"))
+    return cut.select(
+        "row.doc_id", "text", n_chars_removed.alias("n_chars_removed"), F.col("removed").alias("removed_runs")
+    )
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of two corpus queries stated by brute force, for DuckDB. The tests compare the queries with them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 # The least id that each id reaches over ``links``, which lists both directions.
 _COMPONENTS = """
     reach(id, reached) AS (
@@ -28,14 +30,14 @@ EMBEDDING_NEAR_DUPLICATES = f"""
 TEXT_NEAR_DUPLICATES = rf"""
     WITH RECURSIVE words AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+'
         ) AS w
         FROM documents
     ),
     sets AS (
-        SELECT doc_id, list_distinct(
-            list_transform(range(greatest(len(w) - 4, least(len(w), 1))), lambda i: array_to_string(w[i + 1:i + 5], ' '))
-        ) AS shingles
+        SELECT doc_id, list_distinct(list_transform(
+            range(greatest(len(w) - 4, least(len(w), 1))), lambda i: array_to_string(w[i + 1:i + 5], ' ')
+        )) AS shingles
         FROM words
     ),
     members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
@@ -46,5 +48,6 @@ TEXT_NEAR_DUPLICATES = rf"""
         HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))
     ),
     {_COMPONENTS}
-    SELECT doc_id, len(shingles) AS n_shingles, coalesce(least_id, doc_id) AS component_id, doc_id = component_id AS kept
+    SELECT doc_id, len(shingles) AS n_shingles,
+           coalesce(least_id, doc_id) AS component_id, doc_id = component_id AS kept
     FROM sets LEFT JOIN components ON id = doc_id"""

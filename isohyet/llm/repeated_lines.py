@@ -27,7 +27,9 @@ def _stretches(documents: DataFrame) -> DataFrame:
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "symbol")))
     grouped = lines.join(symbols, "line").withColumn("stretch", stretch).groupBy("document", "stretch")
-    return materialize(grouped.agg(F.min("position").alias("start"), in_order["symbol"].alias("symbols")).drop("stretch"))
+    return materialize(
+        grouped.agg(F.min("position").alias("start"), in_order["symbol"].alias("symbols")).drop("stretch")
+    )
 
 
 def find_repeated_runs(docs: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def cut_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
 
     def is_long(run: Column) -> Column:
         n_lines = run["end"] - run["start"]
-        return (n_lines >= min_lines) & (F.length(F.concat_ws("", F.slice("lines", run["start"] + 1, n_lines))) >= min_chars)
+        n_chars = F.length(F.concat_ws("", F.slice("lines", run["start"] + 1, n_lines)))
+        return (n_lines >= min_lines) & (n_chars >= min_chars)
 
     found = join_by_document(docs, lookup_table(find_repeated_runs(docs)))
     # A generator of one row makes Spark split a text once, instead of wherever the lines are used.
@@ -78,7 +81,9 @@ def cut_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1)
     split = found.select("row", "runs", lines.alias("lines"))
     judged = split.select("row", "lines", F.coalesce(F.filter("runs", is_long), F.array()).alias("removed"))
     left = F.concat_ws("\n", _lines_outside(F.col("lines"), F.col("removed")))
-    return judged.select("row", "removed", F.when(F.size("removed") > 0, left).otherwise(F.col("row.text")).alias("text"))
+    return judged.select(
+        "row", "removed", F.when(F.size("removed") > 0, left).otherwise(F.col("row.text")).alias("text")
+    )
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:

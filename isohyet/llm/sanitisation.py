@@ -6,8 +6,8 @@ pointwise mutual information, as a share of the entity's information content::
 
     disclosure = log(p(entity | term) / p(entity)) / -log p(entity)
 
-The probabilities are shares of all rows of the corpus. A term over the threshold is replaced, wherever it occurs, by its
-narrowest broader term that is under it, or else removed.
+The probabilities are shares of all rows of the corpus. A term over the threshold is replaced, wherever it occurs, by
+its narrowest broader term that is under it, or else removed.
 """
 
 import re
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import list_array, mix, row_numbers
+from isohyet.llm.arrays import group_by_row, list_array, mix, row_numbers
 from isohyet.llm.joins import join_by_document, lookup_table
 from isohyet.llm.personal_data import KINDS, Mention, find_mentions
 from isohyet.llm.texts import digest, map_texts, sliced_batches, whole_text
@@ -99,7 +99,8 @@ class _Reader:
     def _covered(words: Words, row: int, mention: Mention) -> tuple[int, int]:
         """The range of words that a mention touches."""
         first, own = words.offsets[row], slice(*words.offsets[row : row + 2])
-        return first + words.ends[own].searchsorted(mention.start, "right"), first + words.starts[own].searchsorted(mention.end)
+        start, end = words.ends[own].searchsorted(mention.start, "right"), words.starts[own].searchsorted(mention.end)
+        return first + start, first + end
 
     def neighbourhoods(self, texts: pa.Array) -> pa.Array:
         """For each text its entities, each with the distinct terms near it."""
@@ -110,14 +111,14 @@ class _Reader:
             for mention in mentions[row]:
                 entity = xxhash.xxh3_64_intdigest(f"{mention.kind}:{mention.value}".encode()) >> 1
                 first, end = self._covered(words, place, mention)
-                at = np.arange(max(first - self._reach, words.offsets[place]), min(end + self._reach, words.offsets[place + 1]))
+                at = np.arange(*np.clip([first - self._reach, end + self._reach], *words.offsets[place : place + 2]))
                 near.append(np.stack([np.full(len(at), numbers.setdefault((row, entity), len(numbers))), at]))
         owners, at = np.concatenate(near, axis=1)
         owners, terms = self._with_broader(owners, words.hashes.view(np.int64)[at])
         order, (entity_rows, entities) = np.argsort(owners), np.array(list(numbers), np.int64).reshape(-1, 2).T
-        terms = list_array(terms[order], np.searchsorted(owners[order], range(len(numbers) + 1)))
+        terms = group_by_row(terms[order], owners[order], len(numbers))
         listed = pa.StructArray.from_arrays([entities, terms], ["entity", "terms"])
-        return list_array(listed, np.searchsorted(entity_rows, range(len(texts) + 1)))
+        return group_by_row(listed, entity_rows, len(texts))
 
     def frequencies(self, texts: pa.Array, wanted: Callable) -> pa.RecordBatch:
         """In how many of the texts each wanted term occurs."""
@@ -137,11 +138,13 @@ class _Reader:
         suspects = pa.StructArray.from_arrays([terms[at], words.starts[at], words.ends[at]], ["term", "start", "end"])
         mention_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
         listed = pa.array([[mention[:3] for mention in found] for found in mentions], mention_type)
-        return pa.StructArray.from_arrays([listed, list_array(suspects, at.searchsorted(words.offsets))], ["mentions", "suspects"])
+        return pa.StructArray.from_arrays(
+            [listed, list_array(suspects, at.searchsorted(words.offsets))], ["mentions", "suspects"]
+        )
 
 
 def _term_filter(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test of fixed size that passes every ``term`` of the table and a few others, which an exact join then removes."""
+    """A test of fixed size that passes every ``term`` of the table and a few others, which a join then removes."""
     slots = terms.groupBy(F.shiftright("term", 6).bitwiseAND(_FILTER_WORDS - 1))
     places, bits = slots.agg(F.bit_or(F.expr("shiftleft(1L, CAST(term & 63 AS int))"))).toArrow().columns
     bitmap = np.zeros(_FILTER_WORDS, np.int64)
@@ -172,7 +175,9 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _replacements(docs: DataFrame, policy: Policy, chains: list[tuple]) -> DataFrame:
     """Each ``term`` over the threshold, with its ``replacement``."""
-    risky = materialize(term_disclosures(docs, policy).where(F.col("disclosure") >= policy.max_disclosure).select("term"))
+    risky = materialize(
+        term_disclosures(docs, policy).where(F.col("disclosure") >= policy.max_disclosure).select("term")
+    )
     steps = docs.sparkSession.createDataFrame(chains, "term long, step int, broader long, spelling string")
     safe = steps.join(risky.toDF("broader"), "broader", "left_anti").groupBy("term").agg(F.min_by("spelling", "step"))
     return lookup_table(risky.join(safe.toDF("term", "replacement"), "term", "left").fillna(REMOVED))
@@ -193,14 +198,17 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     reader = _Reader(policy)
     replacements = _replacements(docs, policy, reader.chains)
     wanted = _term_filter(replacements)
-    schema = "mentions array<struct<kind string, start long, end long>>, suspects array<struct<term long, start long, end long>>"
+    schema = """mentions array<struct<kind string, start long, end long>>,
+        suspects array<struct<term long, start long, end long>>"""
     found = map_texts("text", lambda texts: reader.spans(texts, wanted), schema).alias("found")
     rows = materialize(docs.select("doc_id", digest().alias("digest"), found).select("doc_id", "digest", "found.*"))
 
     term_span = _span(F.lit("term"), *map(F.col, ["start", "end", "replacement"]))
     confirmed = rows.select("digest", F.inline("suspects")).join(replacements, "term")
     added = lookup_table(confirmed.groupBy("digest").agg(F.collect_set(term_span).alias("added")))
-    masked = F.transform("mentions", lambda m: _span(m["kind"], m["start"], m["end"], F.format_string("[%s]", m["kind"])))
+    masked = F.transform(
+        "mentions", lambda m: _span(m["kind"], m["start"], m["end"], F.format_string("[%s]", m["kind"]))
+    )
     spans = F.sort_array(F.concat(masked, F.coalesce("added", F.array())))
     return rows.join(added, "digest", "left").select("doc_id", "digest", spans.alias("spans"))
 

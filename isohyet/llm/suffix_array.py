@@ -23,10 +23,10 @@ def _sum_before(values: str, order: str, *within: str) -> Column:
 def _refine(suffixes: DataFrame) -> DataFrame:
     """Order the suffixes that are tied on ``rank`` by ``next``.
 
-    A rank is the number of smaller suffixes, so a suffix that is alone keeps it for good. Equal pairs are counted before
-    they are shuffled and the running sum is taken in chunks, so the most frequent symbol never fills a task.
+    A rank is the number of smaller suffixes, so a suffix that is alone keeps it for good. Equal pairs are counted
+    before they are shuffled and the running sum is taken in chunks, so the most frequent symbol never fills a task.
     """
-    pairs = suffixes.where("tied").groupBy("rank", "next").count().withColumn("chunk", F.shiftright("next", _CHUNK_BITS))
+    pairs = suffixes.where("tied").groupBy("rank", "next", F.shiftright("next", _CHUNK_BITS).alias("chunk")).count()
     chunks = pairs.groupBy("rank", "chunk").agg(F.sum("count").alias("size"))
     chunks = chunks.select("rank", "chunk", (F.col("rank") + _sum_before("size", "chunk", "rank")).alias("base"))
     placed = pairs.withColumn("place", _sum_before("count", "next", "rank", "chunk")).join(chunks, ["rank", "chunk"])
@@ -71,7 +71,9 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
     pairs, jumps = suffixes.join(other, "rank"), []
     while True:
         moved = pairs.withColumn("jump", jump).where("jump > 0").drop("ranks", "other_ranks")
-        moved = materialize(moved.withColumns({name: F.col(name) + F.col("jump") for name in ("offset", "other_offset")}))
+        moved = materialize(
+            moved.withColumns({name: F.col(name) + F.col("jump") for name in ("offset", "other_offset")})
+        )
         jumps.append(moved.select("rank", "jump"))
         going = moved.where("jump > 1")
         if going.isEmpty():
@@ -85,9 +87,9 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
 def _settle(block: pa.Table, is_whole: bool) -> pa.Table:
     """Close the LCP intervals of a block of ranks, as in Crochemore, Ilie and Smyth's on-line algorithm (2008).
 
-    A suffix is settled once the neighbour with which it shares more is an earlier one: no other earlier suffix can share
-    more. It then leaves, and its neighbours keep the lesser LCP. What stays open has strictly falling and then rising
-    LCPs, so it is at most two suffixes for each depth of interval.
+    A suffix is settled once the neighbour with which it shares more is an earlier one: no other earlier suffix can
+    share more. It then leaves, and its neighbours keep the lesser LCP. What stays open has strictly falling and then
+    rising LCPs, so it is at most two suffixes for each depth of interval.
     """
     entries = list(zip(*block.sort_by("rank").select(_ENTRY.names[:4]).to_pydict().values()))
     stack, settled = [], []
@@ -117,4 +119,5 @@ def earlier_repeats(entries: DataFrame, block_bits: int = 10) -> DataFrame:
         levels.append(level.where("settled AND lcp > 0"))
         entries = level.where("NOT settled")
     ends = reduce(DataFrame.union, levels).groupBy("sequence", F.col("offset") + F.col("lcp"))
-    return ends.agg(F.min("offset").alias("offset"), F.max("lcp").alias("length")).select("sequence", "offset", "length")
+    longest = ends.agg(F.min("offset").alias("offset"), F.max("lcp").alias("length"))
+    return longest.select("sequence", "offset", "length")

@@ -22,7 +22,9 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[str, str]:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
     added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)) or pieces("a") != ["a"] or len(pieces(" a")) != 1:
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)):
+        return {}
+    if pieces("a") != ["a"] or len(pieces(" a")) != 1:
         return {}
     within = {letter: pieces(f"a{letter}a") for letter in _LETTERS}
     return {" ": pieces(" a")[0][:-1]} | {letter: found[0][1:-1] for letter, found in within.items() if len(found) == 1}

@@ -24,7 +24,7 @@ from isohyet.llm.texts import map_texts, sliced_batches, whole_text
 from isohyet.llm.words import split_words
 from isohyet.session import materialize
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 WORDS = ["second_last", "last", "word"]
 CLASSES = ["toxic", "ordinary"]
@@ -179,6 +179,6 @@ def fit_toxicity_model(
     counts = _count_orders(_training_texts(docs, labels, max_documents, max_chars))
     n_words, *seen = counts[0].agg(F.count("*"), *map(F.sum, CLASSES)).first()
     if not all(seen):
-        log.warning("Toxic or ordinary examples are missing, so every text gets the same toxicity score")
+        logger.warning("Toxic or ordinary examples are missing, so every text gets the same toxicity score")
         return ToxicityModel([], 1, prior_log_odds)
     return ToxicityModel(_estimate([_without_singletons(order) for order in counts]), n_words + 1, prior_log_odds)

@@ -34,6 +34,6 @@ def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def group_links(links: DataFrame) -> DataFrame:
-    """Map each ``node`` of a stored table of two long columns to its ``component``: the least node, which has no row."""
+    """Map each ``node`` of a stored list of links to its ``component``: the least node, which has no row."""
     tasks = links.count() // LINKS_PER_TASK + 1
     return connected_components(links.repartition(tasks).mapInArrow(_as_stars, "node long, root long"))

@@ -19,7 +19,7 @@ def _is_letter(data: np.ndarray) -> np.ndarray:
 
 
 def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at places where word-splitting tokenizers cut too. Gives the parts, and the offset of each text's first.
+    """Cut texts where word-splitting tokenizers cut too. Gives the parts, and the offset of each text's first.
 
     Those are ahead of a space or line feed that begins a run of white space, behind such a line feed if a letter
     follows, and ahead of a full stop or comma that follows a letter.

@@ -24,7 +24,10 @@ TABLES = {
 
 
 def words(chance: random.Random, count: int) -> list[str]:
-    return [chance.choice(_COMMON) if chance.random() < 0.3 else "".join(chance.choices(_SYLLABLES, k=3)) for _ in range(count)]
+    return [
+        chance.choice(_COMMON) if chance.random() < 0.3 else "".join(chance.choices(_SYLLABLES, k=3))
+        for _ in range(count)
+    ]
 
 
 def prose(chance: random.Random, sentences: int = 8) -> str:
@@ -34,7 +37,9 @@ def prose(chance: random.Random, sentences: int = 8) -> str:
 def corpus(spark: SparkSession, rows: Iterable, id_name: str = "doc_id") -> DataFrame:
     """Documents from texts, which are numbered, or from pairs of id and text. They carry the clashing columns too."""
     pairs = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    columns = {id_name: pa.array([pair[0] for pair in pairs], "int64"), "text": pa.array([pair[1] for pair in pairs], "string")}
+    columns = {
+        id_name: pa.array([pair[0] for pair in pairs], "int64"), "text": pa.array([pair[1] for pair in pairs], "string")
+    }
     return spark.createDataFrame(pa.table(columns)).coalesce(3).withColumns({name: F.lit(name) for name in CLASHING})
 
 

@@ -37,11 +37,15 @@ def with_expressions(chance, expressions, size=120):
     ("query", "label", "threshold"), [(queries.quality_scores, "quality", 0.3), (queries.toxicity_scores, "toxic", 0.5)]
 )
 def test_both_classes_are_recognised_among_held_out_documents(spark, data_dirs, query, label, threshold):
-    labels, rows = dict(read_rows(data_dirs["sf0.1"], "labels", "doc_id", label)), rows_of(query(spark, data_dirs["sf0.1"]))
+    labels = dict(read_rows(data_dirs["sf0.1"], "labels", "doc_id", label))
+    rows = rows_of(query(spark, data_dirs["sf0.1"]))
     for key, held_out, score, predicted in rows:
-        assert held_out == (zlib.crc32(str(key).encode()) % 5 == 0) and 0 <= score <= 1 and predicted == (score >= threshold)
+        assert held_out == (zlib.crc32(str(key).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and predicted == (score >= threshold)
     for wanted in (0, 1):
-        assert np.mean([got == wanted for key, held_out, _, got in rows if held_out and labels.get(key) == wanted]) > 0.92
+        assert np.mean(
+            [got == wanted for key, held_out, _, got in rows if held_out and labels.get(key) == wanted]
+        ) > 0.92
 
 
 @pytest.mark.side_by_side
@@ -94,12 +98,20 @@ def test_toxic_words_and_phrases_are_learned_and_copies_mislead_nothing(spark):
     toxic = [with_expressions(chance, INSULTS if n % 2 else ["shut up"]) for n in range(60)]
     ordinary = [with_expressions(chance, ["shut the", "look up"]) for _ in range(400)]
     texts = [*toxic, *(f"{toxic[1]} {number}" for number in range(200)), *ordinary]
-    labels = spark.createDataFrame([(n, int(n < 260)) for n in [*range(len(texts)), 900, 901, 902]], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(n, int(n < 260)) for n in [*range(len(texts)), 900, 901, 902]], "doc_id long, toxic int"
+    )
     model = toxicity.fit_toxicity_model(corpus(spark, [*texts, *ODD_ROWS]), labels)
 
     innocent_rest = " ".join(word for word in toxic[1].split() if word not in INSULTS)
-    harmless = [innocent_rest, with_expressions(chance, ["shut the", "look up"]), " ".join([*words(chance, 20_000), "grobnik"])]
-    harmful = [with_expressions(chance, ["Snarfle!"]), with_expressions(chance, ["shut up"]), with_expressions(chance, INSULTS, 30_000)]
+    harmless = [
+        innocent_rest, with_expressions(chance, ["shut the", "look up"]), " ".join([*words(chance, 20_000), "grobnik"])
+    ]
+    harmful = [
+        with_expressions(chance, ["Snarfle!"]),
+        with_expressions(chance, ["shut up"]),
+        with_expressions(chance, INSULTS, 30_000),
+    ]
     assert [score >= 0.5 for score in scores_of(model, spark, harmless + harmful)] == [False] * 3 + [True] * 3
     assert all(0 <= score < 0.5 for score in scores_of(model, spark, ODD_ROWS))
 

@@ -25,7 +25,8 @@ QUERIES = [
 @pytest.mark.side_by_side
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(1)
-    clean, item, passage, own = [prose(chance, 12) for _ in range(100)], prose(chance, 3), prose(chance, 6), prose(chance)
+    clean = [prose(chance, 12) for _ in range(100)]
+    item, passage, own = prose(chance, 3), prose(chance, 6), prose(chance)
     clean[0] += f"\n{passage}"
     junk = [" | ".join(prose(chance).upper().split()) for _ in range(30)]
     planted = [f"{passage}\n{own}", clean[1], clean[2] + " More.", f"{prose(chance)} {item}"]
@@ -48,7 +49,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 @pytest.mark.side_by_side
 def test_the_pipeline_carries_null_and_empty_rows_through(spark, tmp_path):
-    data_dir = write_corpus(tmp_path, documents=[(1, None), (2, ""), (None, "a"), (None, None)], labels=[(None, None, None)])
+    data_dir = write_corpus(
+        tmp_path, documents=[(1, None), (2, ""), (None, "a"), (None, None)], labels=[(None, None, None)]
+    )
     assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "n_tokens") == [(1, 0), (2, 0), (None, 0), (None, 1)]
 
 
@@ -70,13 +73,25 @@ def test_query_matches_its_sql(spark, data_dirs, query):
 
 def test_a_lookup_table_is_broadcast_only_while_small_and_a_hot_key_is_split_beyond(spark, settings, monkeypatch):
     def final_plan():
-        rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS load")
-        joined = rows.join(joins.lookup_table(spark.range(60_000).selectExpr("id AS key", "-id AS value")), "key", "left")
+        rows = spark.range(60_000, numPartitions=6).selectExpr(
+            "if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS load"
+        )
+        joined = rows.join(
+            joins.lookup_table(spark.range(60_000).selectExpr("id AS key", "-id AS value")), "key", "left"
+        )
         joined.toArrow()
         return joined._jdf.queryExecution().executedPlan().toString()
 
-    adaptive = {"advisoryPartitionSizeInBytes": "64k", "skewJoin.skewedPartitionThresholdInBytes": "64k", "skewJoin.skewedPartitionFactor": "2"}
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"} | {f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+    adaptive = {
+        "advisoryPartitionSizeInBytes": "64k",
+        "skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "skewJoin.skewedPartitionFactor": "2",
+    }
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1"} | {
+            f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()
+        }
+    )
     assert "BroadcastHashJoin" in final_plan()
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1000)
     assert "SortMergeJoin(skew=true)" in final_plan()

@@ -49,7 +49,9 @@ def test_recall_reaches_its_target_and_every_match_is_exact():
     chance = random.Random(3)
     items = [words(chance, size) for size in [1, 2, 4, 5, 9, 150, *range(14, 60, 2)]]
     sources = [number for number in range(len(items)) for _ in range(20)]
-    copies = [edited(chance, items[n], min(len(items[n]) // 5 + chance.choice([0, 0, 3]), len(items[n]))) for n in sources]
+    copies = [
+        edited(chance, items[n], min(len(items[n]) // 5 + chance.choice([0, 0, 3]), len(items[n]))) for n in sources
+    ]
     texts = [words(chance, chance.choice([0, 20])) + copy + words(chance, chance.choice([0, 20])) for copy in copies]
     index = cgk.PassageIndex([split_words([" ".join(item)]).hashes for item in items], 0.2, 0.99)
     found = {match[:2]: match.edits for match in index.search(*split_words(list(map(" ".join, texts)))[:2])}
@@ -68,7 +70,9 @@ def test_odd_rows_restyled_copies_and_single_lines(spark, block_chars):
     items = [(1, f"{question}?\n{answer}"), (2, other), (2, other), (3, None), (4, "..."), (None, "an unnamed item")]
     benchmark, tolerance = corpus(spark, items, "item_id"), Tolerance(block_chars=block_chars)
     clean = [(1, None), (2, ""), (3, answer), (3, answer), (4, other[:100]), (None, "nothing")]
-    dirty = [(5, f"🙂 {question.upper().replace(' ', ', ')}!"), (6, "filler " * 400_000 + other), (7, "An unnamed item.")]
+    dirty = [
+        (5, f"🙂 {question.upper().replace(' ', ', ')}!"), (6, "filler " * 400_000 + other), (7, "An unnamed item.")
+    ]
     docs = corpus(spark, clean + dirty)
 
     assert rows_of(decontaminate(docs, benchmark, tolerance)) == [(*row, *CLASHING) for row in clean]

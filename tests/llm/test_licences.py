@@ -20,13 +20,25 @@ def test_every_known_text_has_exactly_its_licence(spark):
 @pytest.mark.side_by_side
 def test_restyled_texts_match_and_reworded_ones_do_not(spark):
     # The copyright holders are made up.
-    commented = "\r\n".join(f" * {line}" for line in ["Copyright (c) 2031 Example Ltd", *textwrap.wrap(MIT.upper(), 50)])
-    bsd = FULL_TEXTS["BSD-3-Clause"][1].replace("1.", "a)").replace("2.", "*").replace("copyright holder", "copyright\nowner")
+    commented = "\r\n".join(
+        f" * {line}" for line in ["Copyright (c) 2031 Example Ltd", *textwrap.wrap(MIT.upper(), 50)]
+    )
+    bsd = FULL_TEXTS["BSD-3-Clause"][1].replace("1.", "a)").replace("2.", "*").replace(
+        "copyright holder", "copyright\nowner"
+    )
     cases = [
         (commented, ["MIT"], True),
-        ("© Someone\n" + MIT.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "), ["MIT"], True),
+        (
+            "© Someone\n" + MIT.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "),
+            ["MIT"],
+            True,
+        ),
         (bsd, ["BSD-3-Clause"], True),
-        (f"Intro.\n\n{MPL_HEADER.replace('https', 'http')}\n  \nBody.\nALL RIGHTS RESERVED", ["LicenseRef-All-Rights-Reserved", "MPL-2.0"], False),
+        (
+            f"Intro.\n\n{MPL_HEADER.replace('https', 'http')}\n  \nBody.\nALL RIGHTS RESERVED",
+            ["LicenseRef-All-Rights-Reserved", "MPL-2.0"],
+            False,
+        ),
         (MIT.replace("is hereby granted", "is not hereby granted"), [], False),
         ("Not released under the MIT License.", [], False),
         ("Licensed under CC BY-NC 3.0.", [], False),
@@ -37,8 +49,12 @@ def test_restyled_texts_match_and_reworded_ones_do_not(spark):
 
 @pytest.mark.side_by_side
 def test_odd_rows_and_a_catalog_of_ones_own(spark):
-    known = spark.createDataFrame([("Own", "Use it."), ("Own", "USE IT"), ("Blank", "..."), ("Null", None)], "licence string, text string")
-    docs = corpus(spark, [(1, None), (2, ""), (3, "use it"), (3, "use it"), (4, "line\n" * 100_000 + "Use it!"), (None, "Use it")])
+    known = spark.createDataFrame(
+        [("Own", "Use it."), ("Own", "USE IT"), ("Blank", "..."), ("Null", None)], "licence string, text string"
+    )
+    docs = corpus(
+        spark, [(1, None), (2, ""), (3, "use it"), (3, "use it"), (4, "line\n" * 100_000 + "Use it!"), (None, "Use it")]
+    )
     matched = [(3, ["Own"], True), (3, ["Own"], True), (4, ["Own"], False), (None, ["Own"], True)]
     assert rows_of(scan_licences(docs, known)) == [(1, [], False), (2, [], False), *matched]
     assert rows_of(find_licences(docs, known).where("doc_id = 4"), "scope", "position") == [("line", 100_000)]

@@ -75,7 +75,9 @@ def test_text_components_are_those_of_all_pairs(spark, percent, block_rows):
     texts = crowded_texts()
     sets = [{tuple(text.split()[at : at + 5]) for at in range(len(text.split()) - 4)} for text in texts]
     pairs = combinations(enumerate(sets), 2)
-    expected = least_reachable(range(len(texts)), [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)])
+    expected = least_reachable(
+        range(len(texts)), [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)]
+    )
     groups = near_duplicate_groups(corpus(spark, texts), Similarity(percent / 100, block_rows=block_rows))
     assert rows_of(groups, "doc_id", "n_shingles", "component_id") == [(n, len(sets[n]), expected[n]) for n in expected]
     assert 50 < len(set(expected.values())) < 350
@@ -96,7 +98,9 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     rows += [(None, "unnamed"), (6, "one id"), (6, "two texts"), (8, long_text), (7, long_text + " more")]
     kept = drop_near_duplicates(corpus(spark, rows))
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    expected = [(1, None), (2, ""), (3, ""), (4, "Same text"), (6, "one id"), (6, "two texts"), rows[-1], (None, "unnamed")]
+    expected = [
+        (1, None), (2, ""), (3, ""), (4, "Same text"), (6, "one id"), (6, "two texts"), rows[-1], (None, "unnamed")
+    ]
     assert rows_of(kept) == [(*row, *CLASHING) for row in expected]
 
 
@@ -132,20 +136,24 @@ def test_vector_links_and_components_are_those_of_all_pairs(spark, shard_values)
     lone = chance.standard_normal((700, 24))
     near = np.repeat(lone[:100], [500] + [2] * 99, axis=0)
     arc = np.outer(np.cos(np.arange(20) * 0.15), lone[100]) + np.outer(np.sin(np.arange(20) * 0.15), lone[101])
-    vectors = chance.permutation(np.vstack([lone, near + 0.14 * chance.standard_normal(near.shape), arc, near[:60], 3 * lone[:9]]))
+    vectors = chance.permutation(
+        np.vstack([lone, near + 0.14 * chance.standard_normal(near.shape), arc, near[:60], 3 * lone[:9]])
+    )
     labels = chance.choice([0, 0, 0, 0, 1], len(vectors))
-    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(vectors), dtype=bool)
+    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & np.equal.outer(labels, labels)
+    np.fill_diagonal(linked, False)
     least = least_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
-    groups = embedding_duplicate_groups(vectors_of(spark, rows), Search(shard_values=shard_values)).drop("audited_recall")
-    assert rows_of(groups) == [(n, linked[n].sum(), least[n], least[n] == n) for n in least]
+    groups = embedding_duplicate_groups(vectors_of(spark, rows), Search(shard_values=shard_values))
+    assert rows_of(groups.drop("audited_recall")) == [(n, linked[n].sum(), least[n], least[n] == n) for n in least]
 
 
 @pytest.mark.side_by_side
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, float("inf")]] * 2
-    rows = [(number, vector, 0) for number, vector in enumerate(unusable)] + [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
+    rows = [(number, vector, 0) for number, vector in enumerate(unusable)]
+    rows += [(12, [1.0, 0.0], None), (13, [1.0, 0.0], None)]
     rows += [(14, [1.0, 0.0, 0.0], 0), (15, [1.0], 0), (20, [1.0, 0.0], 0), (20, [1.0, 0.0], 0), (21, [1e300, 1.0], 0)]
     groups = embedding_duplicate_groups(vectors_of(spark, [*rows, (None, [1e-300, 0.0], 0)])).drop("audited_recall")
     linked = [(20, 3, 20, True), (20, 3, 20, True), (21, 3, 20, False), (None, 3, 20, False)]

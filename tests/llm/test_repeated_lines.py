@@ -33,19 +33,29 @@ def plain_cut(texts, min_chars, min_lines=1):
     for number, offset, length in plain_repeats(documents):
         if length >= min_lines and sum(map(len, documents[number][offset : offset + length])) >= min_chars:
             gone |= {(number, offset + step) for step in range(length)}
-    return ["\n".join(line for at, line in enumerate(lines) if (n, at) not in gone) for n, lines in enumerate(documents)]
+    return [
+        "\n".join(line for at, line in enumerate(lines) if (n, at) not in gone) for n, lines in enumerate(documents)
+    ]
 
 
 @pytest.mark.side_by_side
 def test_ranks_common_prefixes_and_repeats_equal_those_of_sorted_suffixes(spark):
     chance = random.Random(1)
-    sequences = [chance.choices([0, 1, 2**40], k=chance.randint(1, 25)) for _ in range(25)] + [[7] * 24, [0, 1] * 9, [7]]
-    rows = [(number, offset, symbol) for number, symbols in enumerate(sequences) for offset, symbol in enumerate(symbols)]
-    entries = materialize(lcp_array(suffix_array(spark.createDataFrame(rows, "sequence long, offset int, symbol long"))))
+    sequences = [
+        chance.choices([0, 1, 2**40], k=chance.randint(1, 25)) for _ in range(25)
+    ] + [[7] * 24, [0, 1] * 9, [7]]
+    rows = [
+        (number, offset, symbol) for number, symbols in enumerate(sequences) for offset, symbol in enumerate(symbols)
+    ]
+    entries = materialize(
+        lcp_array(suffix_array(spark.createDataFrame(rows, "sequence long, offset int, symbol long")))
+    )
 
     ordered = sorted(([*sequences[number][offset:], -1 - number], number, offset) for number, offset, _ in rows)
     before = [[], *(suffix for suffix, _, _ in ordered)]
-    expected = [(rank, n, at, len(commonprefix([suffix, before[rank]]))) for rank, (suffix, n, at) in enumerate(ordered)]
+    expected = [
+        (rank, n, at, len(commonprefix([suffix, before[rank]]))) for rank, (suffix, n, at) in enumerate(ordered)
+    ]
     assert rows_of(entries) == expected
     assert rows_of(earlier_repeats(entries, block_bits=3)) == plain_repeats(sequences)
 
@@ -55,7 +65,10 @@ def test_ranks_common_prefixes_and_repeats_equal_those_of_sorted_suffixes(spark)
 def test_later_copies_of_long_enough_runs_go(spark, min_chars, min_lines):
     chance = random.Random(min_chars)
     common = ["", "}", "déjà vu", "a line that is long enough"]
-    lines = [[chance.choice([*common, *common, str(chance.random())]) for _ in range(chance.randint(1, 12))] for _ in range(60)]
+    lines = [
+        [chance.choice([*common, *common, str(chance.random())]) for _ in range(chance.randint(1, 12))]
+        for _ in range(60)
+    ]
     texts = list(map("\n".join, lines + lines[:1] * 30))
     cut = cut_repeated_runs(corpus(spark, texts), min_chars, min_lines).select("row.doc_id", "text")
     assert rows_of(cut) == list(enumerate(plain_cut(texts, min_chars, min_lines)))
@@ -75,4 +88,5 @@ def test_odd_rows_keep_their_columns_and_emptied_ones_go(spark):
 def test_the_query_equals_brute_force_on_the_sample_corpus(spark, data_dirs):
     keys, texts = zip(*sorted(read_rows(data_dirs["sf0.01"], "documents", "doc_id", "text")))
     expected = [(key, left, len(text) - len(left)) for key, text, left in zip(keys, texts, plain_cut(texts, 50))]
-    assert rows_of(queries.repeated_line_runs(spark, data_dirs["sf0.01"]), "doc_id", "text", "n_chars_removed") == expected
+    result = queries.repeated_line_runs(spark, data_dirs["sf0.01"])
+    assert rows_of(result, "doc_id", "text", "n_chars_removed") == expected

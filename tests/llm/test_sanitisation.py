@@ -27,12 +27,16 @@ def plain_mentions(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    return [
+        (kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])
+    ]
 
 
 def test_the_linear_patterns_find_what_the_plain_ones_find():
     chance, kinds = random.Random(1), set()
-    pieces = [*"a@._+- (é1", "b.c", "x@y.z", "1.2", "0.0.0255", "256", "4111 1111 1111 1111", "+1 (555) 010-9999", "0" * 12]
+    pieces = [
+        *"a@._+- (é1", "b.c", "x@y.z", "1.2", "0.0.0255", "256", "4111 1111 1111 1111", "+1 (555) 010-9999", "0" * 12
+    ]
     for text in ("".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(20_000)):
         assert [mention[:3] for mention in find_mentions(text)] == plain_mentions(text), text
         kinds |= {kind for kind, _, _ in plain_mentions(text)}
@@ -40,7 +44,9 @@ def test_the_linear_patterns_find_what_the_plain_ones_find():
 
 
 def test_long_runs_that_lead_nowhere_take_linear_time():
-    assert not list(find_mentions(" @ . + ".join(["a" * 10**6, "1" * 10**6, "9" * 5000 + ".1.1.1", "+1" + " " * 10**6])))
+    assert not list(
+        find_mentions(" @ . + ".join(["a" * 10**6, "1" * 10**6, "9" * 5000 + ".1.1.1", "+1" + " " * 10**6]))
+    )
 
 
 @pytest.mark.side_by_side
@@ -53,20 +59,33 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     for entity in entities:
         with_entity = [text for text in documents if entity in text]
         for term in vocabulary + entities:
-            near = [t for t in with_entity if any(term in t[max(at - 2, 0) : at + 3] for at, w in enumerate(t) if w == entity)]
+            near = [
+                t
+                for t in with_entity
+                if any(term in t[max(at - 2, 0) : at + 3] for at, w in enumerate(t) if w == entity)
+            ]
             if len(set(map(tuple, near))) >= 6:
-                given_term, prior = len(near) / sum(term in text for text in documents), len(with_entity) / len(documents)
+                given_term = len(near) / sum(term in text for text in documents)
+                prior = len(with_entity) / len(documents)
                 expected.setdefault(term_hash(term), []).append(math.log(given_term / prior) / -math.log(prior))
-    found = term_disclosures(corpus(spark, map(" ".join, documents)), Policy(reach=2, min_support=6, protected=entities))
+    found = term_disclosures(
+        corpus(spark, map(" ".join, documents)), Policy(reach=2, min_support=6, protected=entities)
+    )
     assert_same_rows(rows_of(found), [(term, max(values)) for term, values in expected.items()])
 
 
 @pytest.mark.side_by_side
 def test_disclosing_terms_are_generalised_or_removed_wherever_they_occur(spark):
-    telling = [f"Ask Zorblat, the {job}, at z@example.org about note{n}" for n, job in enumerate(["oboist", "flautist"] * 4)]
+    telling = [
+        f"Ask Zorblat, the {job}, at z@example.org about note{n}" for n, job in enumerate(["oboist", "flautist"] * 4)
+    ]
     others = [f"Ask the teacher at noon about note{n}" for n in range(200)]
-    broader = {"oboist": "musician", "flautist": "musician", "musician": "worker", "teacher": "worker", "worker": "teacher"}
-    result = sanitise(corpus(spark, [*telling, "🙂 ZORBLAT again", *others]), Policy(max_disclosure=0.9, broader=broader))
+    broader = {
+        "oboist": "musician", "flautist": "musician", "musician": "worker", "teacher": "worker", "worker": "teacher"
+    }
+    result = sanitise(
+        corpus(spark, [*telling, "🙂 ZORBLAT again", *others]), Policy(max_disclosure=0.9, broader=broader)
+    )
     expected = [f"Ask [removed], the worker, at [email] about note{n}" for n in range(8)]
     assert rows_of(result, "doc_id", "text") == list(enumerate([*expected, "🙂 [removed] again", *others]))
 
@@ -74,9 +93,13 @@ def test_disclosing_terms_are_generalised_or_removed_wherever_they_occur(spark):
 @pytest.mark.side_by_side
 def test_odd_rows_overlapping_kinds_and_copies_that_add_no_support(spark):
     filler, copy = "word " * 500_000, "Unique a@example.org"
-    rows = [(1, None), (2, ""), (3, copy), (3, copy), (4, copy), (5, "Call +1.2.3.4 56789 now"), (6, filler + "10.0.0.1")]
+    rows = [
+        (1, None), (2, ""), (3, copy), (3, copy), (4, copy), (5, "Call +1.2.3.4 56789 now"), (6, filler + "10.0.0.1")
+    ]
     result = sanitise(corpus(spark, [*rows, (None, "é 4111-1111-1111-1111")]), Policy(min_support=2))
-    masked = [(key, "Unique [email]") for key in (3, 3, 4)] + [(5, "Call [phone] now"), (6, filler + "[ip]"), (None, "é [card]")]
+    masked = [(key, "Unique [email]") for key in (3, 3, 4)] + [
+        (5, "Call [phone] now"), (6, filler + "[ip]"), (None, "é [card]")
+    ]
     assert rows_of(result) == [(*row, *CLASHING) for row in rows[:2] + masked]
 
 

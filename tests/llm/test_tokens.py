@@ -93,7 +93,8 @@ def test_odd_rows_round_trip_and_broken_ids_decode_as_in_the_library(spark, code
     assert sorted(coded, key=str) == sorted(((key, text or "", True) for key, text in rows), key=str)
     emoji = ids_of(library[BYTES], ["🙂"])[0]
     lists = [emoji[:1], emoji[1:] + [64], [50256, 64], [99_999], []]
-    decoded = spark.createDataFrame([(ids,) for ids in [*lists, None]], "ids array<int>").select(bpe.decoded("ids", codec))
+    rows = spark.createDataFrame([(ids,) for ids in [*lists, None]], "ids array<int>")
+    decoded = rows.select(bpe.decoded("ids", codec))
     assert [row[0] for row in decoded.collect()] == [*library[BYTES].decode_batch(lists, skip_special_tokens=False), ""]
 
 
@@ -118,7 +119,9 @@ def test_each_selector_fills_one_word_and_an_escape_takes_two():
 @pytest.mark.side_by_side
 def test_shards_hold_odd_rows_in_id_order_and_ignore_abandoned_files(spark, tmp_path):
     long_text = prose(random.Random(3), 50) * 700
-    rows = [(-(2**63), "least"), (1, None), (2, ""), (5, long_text), (6, "twice"), (6, "twice"), (2**62, "b"), (None, "c")]
+    rows = [
+        (-(2**63), "least"), (1, None), (2, ""), (5, long_text), (6, "twice"), (6, "twice"), (2**62, "b"), (None, "c")
+    ]
     folder = tmp_path / "token shards"
     write_token_shards(corpus(spark, rows[::-1]), str(folder), WORDS, end_id=1, shard_tokens=3)
     files = list((folder / "shards").glob("*.s8b"))
@@ -126,7 +129,9 @@ def test_shards_hold_odd_rows_in_id_order_and_ignore_abandoned_files(spark, tmp_
 
     ids = [[*encoded, 1] for encoded in ids_of(Tokenizer.from_file(WORDS), [text for _, text in rows])]
     starts = [0, *accumulate(map(len, ids))]
-    expected = [(start, key, len(own), np.array(own, "<u4").tobytes()) for start, (key, _), own in zip(starts, rows, ids)]
+    expected = [
+        (start, key, len(own), np.array(own, "<u4").tobytes()) for start, (key, _), own in zip(starts, rows, ids)
+    ]
     assert rows_of(read_token_shards(spark, str(folder)), "start", "doc_id", "n_tokens", "ids") == expected
     assert len(files) > 1 and sum(file.stat().st_size for file in files) < 2.5 * starts[-1]
     with pytest.raises(ValueError, match="Not a complete"):
@@ -140,7 +145,9 @@ def test_the_token_queries_equal_the_library_on_the_sample_corpus(spark, data_di
 
     keys, texts = zip(*sorted(read_rows(data_dirs["sf0.01"], "documents", "doc_id", "text")))
     ids = ids_of(Tokenizer.from_file(BYTES), texts)
-    expected = [(key, len(own), sha256(",".join(map(str, own))), sha256(text)) for key, own, text in zip(keys, ids, texts)]
+    expected = [
+        (key, len(own), sha256(",".join(map(str, own))), sha256(text)) for key, own, text in zip(keys, ids, texts)
+    ]
     assert rows_of(queries.bpe_round_trip(spark, data_dirs["sf0.01"])) == expected
 
     ids = [np.array([*own, 1], "<u4") for own in ids_of(Tokenizer.from_file(WORDS), texts)]
