@@ -19,7 +19,18 @@ from isohyet.plans.prepare import prepare
 from isohyet.plans.publish import publish, publish_to_database
 from isohyet.plans.run import Run, date_range, start_run
 from isohyet.plans.serve import read_slice, refresh_serve_layer, serve_layer_report
-from isohyet.queries import analytics, climate, documents, monitoring, readings, revisions, runs, stages, streams, tables
+from isohyet.queries import (
+    analytics,
+    climate,
+    documents,
+    monitoring,
+    readings,
+    revisions,
+    runs,
+    stages,
+    streams,
+    tables,
+)
 from isohyet.session import session_builder
 from isohyet.sources import inputs
 from isohyet.sources.archive import Archive, LiveArchive, RecordedArchive
@@ -122,7 +133,8 @@ class Commands:
 
     def promote(self) -> None:
         """Add a variable to Silver from the stored documents, and to Gold. Later commands then need --with-variable."""
-        migrations.extend_gold(migrations.promote_variable(self._lake(), OPTIONAL_VARIABLES[self.options.variable]).lake)
+        promotion = migrations.promote_variable(self._lake(), OPTIONAL_VARIABLES[self.options.variable])
+        migrations.extend_gold(promotion.lake)
 
     def migrate_nan(self) -> None:
         """Replace NaN by null in the fact, and withdraw the events that it had caused."""
@@ -138,7 +150,9 @@ class Commands:
     def export(self) -> None:
         """Copy the Gold dimension and fact to a database, for all dates unless some are given."""
         lake, dates = self._lake(), self.options.dates and date_range(*self.options.dates)
-        Database(self.options.jdbc_url).export(lake.locations.read(), lake.observations.read(dates), lake.variables, dates)
+        Database(self.options.jdbc_url).export(
+            lake.locations.read(), lake.observations.read(dates), lake.variables, dates
+        )
 
     def sql(self) -> None:
         """Query Gold by name. The views issues and stages hold the reports of past runs."""
@@ -226,7 +240,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     staged = (lake, catalog, scope)
     add(Commands.run, *staged, archive, output)
-    add(Commands.collect, *staged, archive).add_argument("--only-missing", action="store_true", help="skip stored pairs")
+    fetch = add(Commands.collect, *staged, archive)
+    fetch.add_argument("--only-missing", action="store_true", help="skip the pairs that Bronze has, as after a stop")
     add(Commands.prepare, *staged).add_argument("--again", action="store_true", help="also redo prepared pairs")
     add(Commands.publish, *staged).add_argument("--jdbc-url", help="publish into this database instead of the lake")
     add(Commands.republish, *staged)

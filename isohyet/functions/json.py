@@ -73,7 +73,7 @@ def _plain_number(token: Column) -> Column:
 
 
 def canonical_object_at(value: Column, path: str) -> Column:
-    """The object at a path as compact JSON with sorted keys and one spelling per number; null for any other JSON type."""
+    """The object at a path as compact JSON with sorted keys and one spelling per number; null for any other type."""
 
     def respell(text: Column) -> Column:
         # A number that had an exponent comes out as 100.0 or 2.5E-4, and one that had none as 100 or 0.00025.

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cache
-from itertools import groupby
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column
@@ -61,8 +60,9 @@ def date_in(column: str, dates: Iterable[date]) -> Column:
 
 def date_spans(dates: Iterable[date]) -> list[tuple[date, date]]:
     """The first and last date of each run of consecutive ones, in order."""
-    runs = [list(run) for _, run in groupby(enumerate(sorted(set(dates))), lambda entry: entry[1].toordinal() - entry[0])]
-    return [(run[0][1], run[-1][1]) for run in runs]
+    days, one_day = set(dates), timedelta(days=1)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-one_day, one_day))
+    return list(zip(firsts, lasts, strict=True))
 
 
 def on_days(column: str, dates: Iterable[date]) -> Column:

@@ -70,7 +70,9 @@ def temperature_forecast(observations: DataFrame, split: date) -> DataFrame:
     }
     training, test = _split_cases(days, features, split)
     if training.isEmpty():
-        logger.warning("No case lies before %s to learn from, so each day is predicted to be like the one before", split)
+        logger.warning(
+            "No case lies before %s to learn from, so each day is predicted to be like the one before", split
+        )
         changes = test.withColumn("prediction", F.lit(0.0))
     else:
         labelled = training.withColumn("label", F.col("actual") - F.col("previous"))

@@ -53,12 +53,16 @@ def _best_model(points: DataFrame, groups: int, good_cost: float, max_starts: in
 
 def _assigned(profiles: DataFrame, scaled: list[Column], centres: list[list[float]]) -> DataFrame:
     """Add the ``group_id`` of the nearest centre, and the squared ``distance`` to it."""
-    distances = [sum((feature - float(value)) ** 2 for feature, value in zip(scaled, centre, strict=True)) for centre in centres]
+    distances = [
+        sum((feature - float(value)) ** 2 for feature, value in zip(scaled, centre, strict=True)) for centre in centres
+    ]
     options = [F.struct(distance.alias("distance"), F.lit(n).alias("group_id")) for n, distance in enumerate(distances)]
     return profiles.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
 
 
-def fill_groups(profiles: DataFrame, scaled: list[Column], centres: list[list[float]], groups: int) -> tuple[DataFrame, float]:
+def fill_groups(
+    profiles: DataFrame, scaled: list[Column], centres: list[list[float]], groups: int
+) -> tuple[DataFrame, float]:
     """Assign the profiles to so many non-empty groups, and give the spread within those.
 
     While a group is empty, the others move to their means and the worst-served profile becomes a centre. Each such step
@@ -67,7 +71,9 @@ def fill_groups(profiles: DataFrame, scaled: list[Column], centres: list[list[fl
     while True:
         assigned = _assigned(profiles, scaled, centres)
         outlier = F.max(F.struct("distance", F.array(*scaled)))
-        found = sorted(assigned.groupBy("group_id").agg(F.array(*map(F.avg, scaled)), outlier, F.sum("distance")).collect())
+        found = sorted(
+            assigned.groupBy("group_id").agg(F.array(*map(F.avg, scaled)), outlier, F.sum("distance")).collect()
+        )
         _, means, outliers, spreads = zip(*found, strict=True)
         if len(found) == groups:
             return assigned.drop("distance"), sum(spreads)
@@ -94,5 +100,7 @@ def climate_groups(
     model = _best_model(points, groups, unexplained_share * whole_spread, max_starts)
     grouped, spread = fill_groups(profiles, scaled, model.clusterCenters(), groups)
     if spread > unexplained_share * whole_spread:
-        logger.warning("The best groups leave %.2f of the spread unexplained, not %s", spread / whole_spread, unexplained_share)
+        logger.warning(
+            "The best groups leave %.2f of the spread unexplained, not %s", spread / whole_spread, unexplained_share
+        )
     return grouped

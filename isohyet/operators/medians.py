@@ -29,10 +29,12 @@ def chords(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(3)))
 
 
-def middles_within(homes: np.ndarray, points: np.ndarray, values: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def middles_within(
+    homes: np.ndarray, points: np.ndarray, values: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
     """For each home, the number ``n`` of points within reach and their three values from rank ``n // 2 - 1`` on."""
     counts, middles = np.zeros(len(homes), np.int64), np.zeros((len(homes), 3))
-    # A part: its homes, its open points, the band of values that surely count, and how many such lie below and above it.
+    # A part: its homes, its open points, a band of values that surely count, and how many lie on either side of it.
     parts = [(np.arange(len(homes)), np.arange(len(points)), values[:0], 0)] if len(homes) else []
     while parts:
         rows, open_, band, beyond = parts.pop()
@@ -61,9 +63,11 @@ def middles_within(homes: np.ndarray, points: np.ndarray, values: np.ndarray, re
 def neighbour_medians(reach: float, tile: pa.Table) -> pa.Table:
     """For the rows of a tile that have a ``location_id``: how many other rows are within reach, and their median."""
     is_home = tile["location_id"].is_valid().to_numpy()
-    points, means = unit_points(tile["latitude"].to_numpy(), tile["longitude"].to_numpy()), tile["avg_temp_c"].to_numpy()
+    latitudes, longitudes, means = (tile[name].to_numpy() for name in ("latitude", "longitude", "avg_temp_c"))
+    points = unit_points(latitudes, longitudes)
     counts, middles = middles_within(points[is_home], points, means, reach)
     # A row's own mean is among the values, so those from it upwards move down by one rank.
     lower, upper = np.where(middles[:, :2] < means[is_home, None], middles[:, :2], middles[:, 1:]).T
-    homes = tile.select(["location_id", "date", "avg_temp_c"]).filter(is_home).append_column("neighbours", pa.array(counts - 1))
-    return homes.append_column("neighbour_median_c", pa.array(np.where(counts % 2 == 0, lower, (lower + upper) / 2)))
+    medians = np.where(counts % 2 == 0, lower, (lower + upper) / 2)
+    homes = {name: tile[name].filter(is_home) for name in ("location_id", "date", "avg_temp_c")}
+    return pa.table(homes | {"neighbours": counts - 1, "neighbour_median_c": medians})

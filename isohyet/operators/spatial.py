@@ -186,9 +186,13 @@ def regional_heat_events(
 
 def _boxes(points: DataFrame) -> DataFrame:
     """The bounding box of each ``box`` of points, and one ``site`` in it."""
-    corners = {name: F.struct(*[end(f"point.{axis}").alias(axis) for axis in geo.AXES]) for name, end in _CORNERS.items()}
+    corners = {
+        name: F.struct(*[end(f"point.{axis}").alias(axis) for axis in geo.AXES]) for name, end in _CORNERS.items()
+    }
     grouped = points.groupBy("parent", "box", "node")
-    return materialize(grouped.agg(F.min("site").alias("site"), *[corner.alias(name) for name, corner in corners.items()]))
+    return materialize(
+        grouped.agg(F.min("site").alias("site"), *[corner.alias(name) for name, corner in corners.items()])
+    )
 
 
 def _octant() -> Column:
@@ -204,8 +208,9 @@ def _octant() -> Column:
 def _spell_links(hot: DataFrame, spells: DataFrame, radius_km: float, side_km: float) -> DataFrame:
     """The pairs of spells in different cells that have two neighbours hot on the same date.
 
-    The hot sites of a cell and date make a box. Two boxes are linked if one site of each is within the radius, and apart
-    if the boxes themselves are not. Only the boxes of the other pairs are cut into eighths, which are then compared.
+    The hot sites of a cell and date make a box. Two boxes are linked if one site of each is within the radius, and
+    apart if the boxes themselves are not. Only the boxes of the other pairs are cut into eighths, which are then
+    compared.
     """
 
     def box_of(cell: str) -> Column:
@@ -215,12 +220,15 @@ def _spell_links(hot: DataFrame, spells: DataFrame, radius_km: float, side_km: f
         return [F.col(f"{prefix}high.{axis}") - F.col(f"{prefix}low.{axis}") for axis in geo.AXES]
 
     sites = hot.select("site", "cell").distinct()
-    later_cells = _cells_in_reach(sites.toDF("site", "home"), radius_km, side_km).where("cell > home").drop("site").distinct()
-    cell_pairs = later_cells.join(spells, "cell").select(box_of("home"), box_of("cell"))
+    later_cells = _cells_in_reach(sites.toDF("site", "home"), radius_km, side_km).where("cell > home")
+    cell_pairs = later_cells.drop("site").distinct().join(spells, "cell").select(box_of("home"), box_of("cell"))
     names = {"parent": box_of("cell"), "box": box_of("cell"), "point": geo.point(F.col("site"))}
     points = hot.join(spells, ["cell", "date"]).withColumns(names).select("node", "site", *names)
 
-    gaps = [F.greatest(F.expr(f"low.{a} - other_high.{a}"), F.expr(f"other_low.{a} - high.{a}"), F.lit(0.0)) for a in geo.AXES]
+    gaps = [
+        F.greatest(F.expr(f"low.{a} - other_high.{a}"), F.expr(f"other_low.{a} - high.{a}"), F.lit(0.0))
+        for a in geo.AXES
+    ]
     may_link = F.sqrt(sum(gap * gap for gap in gaps)) <= _chord_km(radius_km) + _POINT_KM
     divisible = F.greatest(*sides(""), *sides("other_")) > _POINT_KM
     open_pairs, links = cell_pairs, []
@@ -231,9 +239,12 @@ def _spell_links(hot: DataFrame, spells: DataFrame, radius_km: float, side_km: f
         pairs = pairs.withColumn("linked", _distance_km() <= radius_km).where(F.col("linked") | (may_link & divisible))
         pairs = materialize(pairs.select("node", "other_node", "box", "other_box", "linked"))
         links.append(pairs.where("linked").select("node", "other_node").distinct())
-        open_pairs = pairs.join(reduce(DataFrame.union, links), ["node", "other_node"], "left_anti").select("box", "other_box")
+        linked = reduce(DataFrame.union, links)
+        open_pairs = pairs.join(linked, linked.columns, "left_anti").select("box", "other_box")
         if open_pairs.isEmpty():
-            return reduce(DataFrame.union, links)
+            return linked
         cut = boxes.join(open_pairs.select(F.explode(F.array("box", "other_box")).alias("box")), "box", "left_semi")
         points = points.join(cut.select("box", *_CORNERS), "box")
-        points = materialize(points.withColumns({"parent": F.col("box"), "box": F.concat("box", _octant())}).drop(*_CORNERS))
+        points = materialize(
+            points.withColumns({"parent": F.col("box"), "box": F.concat("box", _octant())}).drop(*_CORNERS)
+        )

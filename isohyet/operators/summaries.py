@@ -62,7 +62,8 @@ def daily_summary(
 ) -> DataFrame:
     """The daily weather of the known locations, with their names and coordinates and the variables' own statistics."""
     further = {each.name: each.aggregate(each.measure) for each in daily_statistics_of(variables)}
-    return with_location(daily_weather(observations, missing, **further), locations).select(*schemas.daily_summary(variables))
+    days = with_location(daily_weather(observations, missing, **further), locations)
+    return days.select(*schemas.daily_summary(variables))
 
 
 def monthly_summary(daily: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:

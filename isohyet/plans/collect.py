@@ -17,7 +17,7 @@ from isohyet.sources.table import Extent, bucket_sql
 
 
 def _waves(run: Run, size: int | None, only_missing: bool) -> Iterator[DataFrame]:
-    """The run's pairs in portions of about ``size``: some dates of all targets, or one date of some of their buckets."""
+    """The run's pairs in portions of about ``size``: some dates of all targets, or one date of some buckets."""
     targets, dates = max(run.target_count, 1), max(len(run.dates), 1)
     size = size or targets * dates
     dates_at_once, parts = max(size // targets, 1), 2 ** max(math.ceil(math.log2(targets / size)), 0)

@@ -35,7 +35,8 @@ def republish(run: Run, pairs: DataFrame | None = None) -> tuple[Load, StageRepo
     outside that range stay, even those of the batch's own earlier version. The run's start is the load time.
     """
     lake = run.lake
-    rows = lake.silver.read(run.dates) if pairs is None else lake.silver.read(Extent.of(pairs)).join(pairs, PAIR, "left_semi")
+    rows = lake.silver.read(run.dates if pairs is None else Extent.of(pairs))
+    rows = rows if pairs is None else rows.join(pairs, PAIR, "left_semi")
     load = load_batches(run, rows if run.whole_catalog else run.of_targets(rows))
     refresh_serve_layer(lake, load.change)
     register_gold(lake)

@@ -48,8 +48,11 @@ def adopt_silver_files(run: Run, folder: str) -> StageReport:
     files of other locations too.
     """
     lake = run.lake
-    rows = materialize(read_silver_folder(lake.spark, folder, run.dates, None if run.whole_catalog else run.targets, lake.variables))
+    rows = materialize(
+        read_silver_folder(lake.spark, folder, run.dates, None if run.whole_catalog else run.targets, lake.variables)
+    )
     batches = rows.groupBy(*PAIR).count()
     _, tallies = concurrently(lake.spark, lambda: store_batches(lake, rows), lambda: tally_by_date(batches, "count"))
     silver = run.verify("silver", run.dates)
-    return run.finish("adopt", StageReport(batches.select(*PAIR), tallies, run.record_issues("adopt", silver.issues()), [silver]))
+    issues = run.record_issues("adopt", silver.issues())
+    return run.finish("adopt", StageReport(batches.select(*PAIR), tallies, issues, [silver]))

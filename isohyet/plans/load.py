@@ -87,11 +87,14 @@ def load_batches(run: Run, silver: DataFrame) -> Load:
     batches = materialize(merge.vet_batches(silver, run.targets))
     accepted = merge.accepted(batches)
     tallies, ranges = concurrently(
-        lake.spark, lambda: tally_by_date(accepted, "rows"), lambda: merge.with_days(accepted, lake.observations.dates())
+        lake.spark,
+        lambda: tally_by_date(accepted, "rows"),
+        lambda: merge.with_days(accepted, lake.observations.dates()),
     )
     change = begin_change(run, ranges)
     if tallies:
         lake.observations.rewrite(
-            change.extent, lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing)
+            change.extent,
+            lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing),
         )
     return Load(batches, ranges, tallies, change)

@@ -50,7 +50,9 @@ def extend_gold(lake: Lake) -> None:
     without readings. Tables that were up to date stay so, and the next load is refreshed in part as usual.
     """
     summary, built = lake.daily_summary, lake.daily_summary.version()
-    added = {s.name: F.lit(s.without_values) for s in daily_statistics_of(lake.variables) if s.name not in built.columns}
+    added = {
+        s.name: F.lit(s.without_values) for s in daily_statistics_of(lake.variables) if s.name not in built.columns
+    }
     if added:
         summary.rewrite(None, lambda stored: stored.withColumns(added), **built.notes)
     before = gold_versions(lake)

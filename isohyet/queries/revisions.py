@@ -29,7 +29,9 @@ _GOLD = ("locations", "hourly_observations")
 def _republished(run: Run, origin: str, pairs: DataFrame | None = None) -> DataFrame:
     """Publish batches again. Returns the key of each row written, with its batch's business date as ``origin``."""
     load, _ = corrections.republish(run, pairs)
-    return surviving_rows(run.lake.silver.read(), load.ranges).select(*OBSERVATION_KEY, F.col("business_date").alias(origin))
+    return surviving_rows(run.lake.silver.read(), load.ranges).select(
+        *OBSERVATION_KEY, F.col("business_date").alias(origin)
+    )
 
 
 def corrected_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +48,8 @@ def corrected_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     overlapping = lake.silver.read().where(utc_date("timestamp") > F.col("business_date")).select(*PAIR)
     second = _republished(run, "business_date", materialize(corrected.union(overlapping).distinct()))
 
-    fact = without_nan(lake.observations.read()).join(first, OBSERVATION_KEY, "left").join(second, OBSERVATION_KEY, "left")
+    fact = without_nan(lake.observations.read())
+    fact = fact.join(first, OBSERVATION_KEY, "left").join(second, OBSERVATION_KEY, "left")
     origin = F.coalesce("business_date", "previous_business_date").alias("business_date")
     return fact.select(*OBSERVATION_KEY, origin, "previous_business_date", *MEASURE_NAMES, "ingested_at")
 
@@ -59,7 +62,9 @@ def promote_new_variable(spark: SparkSession, data_dir: str, variable: Variable
     lake, assessed, _ = migrations.promote_variable(lake_with(spark, data_dir, "bronze_documents"), variable)
     rejected = silver_rows(assessed.where(~reaches_silver()), lake.variables).withColumn("accepted", F.lit(False))
     readings = lake.silver.read().withColumn("accepted", F.lit(True)).unionByName(rejected)
-    return readings.select(*PAIR, "timestamp", "temperature_c", *[measure.name for measure in variable.measures], "accepted")
+    return readings.select(
+        *PAIR, "timestamp", "temperature_c", *[measure.name for measure in variable.measures], "accepted"
+    )
 
 
 def extend_gold_schema(spark: SparkSession, data_dir: str, variable: Variable = DEW_POINT) -> DataFrame:
@@ -69,7 +74,9 @@ def extend_gold_schema(spark: SparkSession, data_dir: str, variable: Variable =
     wider = migrations.promote_variable(lake, variable).lake
     migrations.extend_gold(wider)
     publish(start_run(wider, read_table(spark, data_dir, "location_catalog")))
-    statistics = [F.round(s.name, 6).alias(s.name) if s.aggregate is F.avg else s.name for s in variable.daily_statistics]
+    statistics = [
+        F.round(s.name, 6).alias(s.name) if s.aggregate is F.avg else s.name for s in variable.daily_statistics
+    ]
     return wider.daily_summary.read().select(*LOCATION_DAY, "hourly_records", *statistics, "avg_temp_c")
 
 
@@ -78,17 +85,26 @@ def _event_counts(lake: Lake, when: str) -> list[DataFrame]:
     events = {
         "heatwaves": (lake.heatwave_periods.read(), [F.sum("consecutive_days").alias(f"heatwave_days_{when}")]),
         "heavy_rain": (lake.heavy_rain_events.read(), []),
-        "extremes": (extreme_events(lake.observations.read(), lake.locations.read(), lake.thresholds, lake.missing), []),
+        "extremes": (
+            extreme_events(lake.observations.read(), lake.locations.read(), lake.thresholds, lake.missing), []
+        ),
     }
-    return [rows.groupBy("location_id").agg(F.count("*").alias(f"{kind}_{when}"), *sums) for kind, (rows, sums) in events.items()]
+    return [
+        rows.groupBy("location_id").agg(F.count("*").alias(f"{kind}_{when}"), *sums)
+        for kind, (rows, sums) in events.items()
+    ]
 
 
 def migrate_nan_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Gold with its NaN values and migrate it to nulls. Returns each location's repairs and its events' numbers."""
+    """Build Gold with its NaN values and migrate it to nulls. Returns each location's repairs and event counts."""
     old = lake_with(spark, data_dir, *_GOLD).reopened(missing="stored")
     refresh_serve_layer(old)
     before = _event_counts(old, "before")
     lake, repairs = migrations.migrate_nan_to_null(old)
-    counts = reduce(lambda rows, more: rows.join(more, "location_id", "left"), before + _event_counts(lake, "after"), repairs)
+    counts = reduce(
+        lambda rows, more: rows.join(more, "location_id", "left"), before + _event_counts(lake, "after"), repairs
+    )
     kinds = ("heatwaves", "heavy_rain", "extremes", "heatwave_days")
-    return counts.fillna(0).select(*repairs.columns, *[f"{kind}_{when}" for kind in kinds for when in ("before", "after")])
+    return counts.fillna(0).select(
+        *repairs.columns, *[f"{kind}_{when}" for kind in kinds for when in ("before", "after")]
+    )

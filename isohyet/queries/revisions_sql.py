@@ -67,14 +67,19 @@ def _events(fact: str, when: str) -> str:
     SELECT location_id, count(*) AS heavy_rain_{when} FROM {days(known)} WHERE total_precip_mm >= 50 GROUP BY ALL
 ) USING (location_id) LEFT JOIN (
     SELECT location_id, count(*) FILTER (
-        temperature_c > 35 OR temperature_c < -10 OR precipitation_mm > 10 OR wind_speed_kmh > 89 OR wind_gusts_kmh > 117
+        temperature_c > 35 OR temperature_c < -10 OR precipitation_mm > 10
+        OR wind_speed_kmh > 89 OR wind_gusts_kmh > 117
     ) AS extremes_{when}
     FROM {known} GROUP BY ALL
 ) USING (location_id)"""
 
 
 _NANS = " + ".join(f"coalesce(isnan({name}), false)::INT" for name in CONVERSIONS)
-_COUNTS = [f"{kind}_{when}" for kind in ("heatwaves", "heavy_rain", "extremes", "heatwave_days") for when in ("before", "after")]
+_COUNTS = [
+    f"{kind}_{when}"
+    for kind in ("heatwaves", "heavy_rain", "extremes", "heatwave_days")
+    for when in ("before", "after")
+]
 
 MIGRATE_NAN_TO_NULL = f"""WITH {FACT},
 with_nan AS (SELECT * REPLACE ({utc("timestamp")} AS timestamp), {_NANS} AS nans FROM hourly_observations),

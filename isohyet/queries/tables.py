@@ -110,7 +110,9 @@ def refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     _, days = concurrently(
         spark,
         lambda: summary.overwrite(summaries.daily_weather(load.before)),
-        lambda: materialize(merge.touched_days(merge.on_covered_days(load.before, load.ranges), load.silver, load.ranges)),
+        lambda: materialize(
+            merge.touched_days(merge.on_covered_days(load.before, load.ranges), load.silver, load.ranges)
+        ),
     )
     extent = Extent.of(days, "date")
     previous = summary.read(extent).select(*LOCATION_DAY, F.col("hourly_records").alias("previous_records"))
@@ -185,7 +187,7 @@ def time_range_sql(
     end: datetime = datetime(2026, 1, 3, tzinfo=UTC),
     location_id: str | None = None,
 ) -> DataFrame:
-    """Store Gold, and check in SQL what its fact and its extremes hold per day of a time range, reading no other day."""
+    """Store Gold, and check in SQL what its fact and extremes hold per day of a time range, reading no other day."""
     lake = lake_with(spark, data_dir, "locations", "hourly_observations")
     register_gold(lake)
     return range_coverage(lake, start, end, location_id)
@@ -206,7 +208,9 @@ def publish_to_database(spark: SparkSession, data_dir: str, database: Database |
         avg_temp_c=F.avg("temperature_c"),
         total_precip_mm=F.sum("precipitation_mm"),
     )
-    return days.join(database.read_locations(spark), "location_id").select(*LOCATION_DAY, "name", "country", *days.columns[2:])
+    return days.join(database.read_locations(spark), "location_id").select(
+        *LOCATION_DAY, "name", "country", *days.columns[2:]
+    )
 
 
 def export_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

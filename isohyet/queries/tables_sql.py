@@ -112,7 +112,8 @@ SELECT object_name, day, count(*) AS total_rows, count(DISTINCT location_id) AS
        count(*) FILTER (timestamp = first_timestamp) AS locations_at_first, count(pressure_hpa) AS pressure_rows
 FROM in_range GROUP BY ALL"""
 
-PUBLISH_TO_DATABASE = f"""WITH {FACT}, {SILVER}, ready AS (FROM silver WHERE business_date IN {complete_dates("silver")}),
+PUBLISH_TO_DATABASE = f"""WITH {FACT}, {SILVER},
+ready AS (FROM silver WHERE business_date IN {complete_dates("silver")}),
 {load("ready")}, {LOADED_FACT}, {LOADED_DIMENSION}
 SELECT location_id, timestamp::DATE AS date, name, country, count(*) AS hourly_records,
        count(*) FILTER (is_loaded) AS loaded_records, min(timestamp) AS first_record, max(timestamp) AS last_record,

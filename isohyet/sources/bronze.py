@@ -23,9 +23,9 @@ def stored_uploads(lake: Lake, where: Where = None) -> DataFrame:
     documents, index = lake.bronze.version(), lake.bronze_index.version()
     if documents.notes != index.notes or (documents.number and not index.number):
         lists = [version.notes.get("dates") for version in (documents, index) if version.number]
-        dates = None if None in lists or not index.number else [date.fromisoformat(day) for days in lists for day in days]
-        span = index.grain
-        lake.bronze_index.rewrite(dates, lambda _: lake.bronze.read(dates, span), **documents.notes)
+        everything = None in lists or not index.number
+        dates = None if everything else [date.fromisoformat(day) for days in lists for day in days]
+        lake.bronze_index.rewrite(dates, lambda _: lake.bronze.read(dates, index.grain), **documents.notes)
     return lake.bronze_index.read(where)
 
 
@@ -40,13 +40,19 @@ def _change_both(lake: Lake, extent: Extent, change: Callable[[Table, DataFrame]
 
 def fill_bronze(lake: Lake, uploads: DataFrame) -> None:
     """Make the latest upload of each pair the whole of Bronze."""
-    _change_both(lake, Extent(), lambda table, _: current_documents(uploads.select(*list(table.schema)[:-1])))
+
+    def current(table: Table, _: DataFrame) -> DataFrame:
+        return current_documents(uploads.select(*[name for name in table.schema if name != "uploads"]))
+
+    _change_both(lake, Extent(), current)
 
 
 def store_documents(lake: Lake, uploads: DataFrame, extent: Extent) -> None:
     """Make each upload, of which there is one per pair, its pair's document. All other documents stay."""
     earlier = stored_uploads(lake, extent).select(*PAIR, "uploads")
     counted = uploads.join(earlier, PAIR, "left").withColumn("uploads", F.zeroifnull("uploads") + 1)
-    _change_both(
-        lake, extent, lambda table, stored: stored.join(uploads, PAIR, "left_anti").unionByName(counted.select(*table.schema))
-    )
+
+    def replaced(table: Table, stored: DataFrame) -> DataFrame:
+        return stored.join(uploads, PAIR, "left_anti").unionByName(counted.select(*table.schema))
+
+    _change_both(lake, extent, replaced)

@@ -42,7 +42,13 @@ def _names(columns: Sequence[str], table: str = "") -> str:
 
 
 def _as_utc_text(name: str) -> Column:
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), TIMESTAMP_NTZ '1970-01-01 00:00:00')").cast("string")
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros(`{name}`), {epoch})").cast("string")
+
+
+def _minute_of_day(name: str) -> str:
+    """A time's minute as the database has stored it, in JDBC's portable syntax."""
+    return f'CAST({{fn HOUR("{name}")}} * 60 + {{fn MINUTE("{name}")}} AS BIGINT)'
 
 
 def _upsert_locations(staged: str) -> str:
@@ -108,7 +114,9 @@ class Database:
         Each business date is one transaction, in ascending order. No other observation is deleted or written.
         """
         spark, columns = silver.sparkSession, self._create_tables(silver.sparkSession, variables)
-        spans = ranges.groupBy("business_date").agg(F.min("first_time").alias("first"), F.max("last_time").alias("last"))
+        spans = ranges.groupBy("business_date").agg(
+            F.min("first_time").alias("first"), F.max("last_time").alias("last")
+        )
         spans = sorted(spans.select("business_date", _as_utc_text("first"), _as_utc_text("last")).collect())
         batches = silver.join(ranges, PAIR, "left_semi").select("business_date", *columns)
         with (
@@ -141,12 +149,15 @@ class Database:
         ranges = [f"NOT ({earlier}) AND {later}" for earlier, later in pairwise(before)]
 
         # Some databases spell a time with the machine's calendar, which moves the hour that daylight saving skips.
-        times = ("timestamp", "ingested_at")
-        parts = 'CAST("{0}" AS VARCHAR(32)) AS "{0}_text", {{fn HOUR("{0}")}} AS "{0}_h", {{fn MINUTE("{0}")}} AS "{0}_m"'
-        spelled = "left({0}_text, 11) || int({0}_h) || ':' || int({0}_m) || substr({0}_text, 17) || 'Z'"
-        rows = self._read(spark, f"(SELECT o.*, {', '.join(map(parts.format, times))} FROM {OBSERVATIONS} o) o", ranges)
-        instants = {name: F.expr(spelled.format(name)).cast("timestamp") for name in times}
-        return rows.withColumns(instants).drop(*[f"{name}_{part}" for name in times for part in ("text", "h", "m")])
+        parts, instants = {}, {}
+        for name in ("timestamp", "ingested_at"):
+            text, minute = f"{name}_text", f"{name}_minute"
+            parts |= {text: f'CAST("{name}" AS VARCHAR(32))', minute: _minute_of_day(name)}
+            spelled = f"left({text}, 11) || ({minute} DIV 60) || ':' || ({minute} % 60) || substr({text}, 17) || 'Z'"
+            instants[name] = F.expr(spelled).cast("timestamp")
+        selected = ", ".join(f'{expression} AS "{alias}"' for alias, expression in parts.items())
+        rows = self._read(spark, f"(SELECT o.*, {selected} FROM {OBSERVATIONS} o) o", ranges)
+        return rows.withColumns(instants).drop(*parts)
 
     def _create_tables(self, spark: SparkSession, variables: Sequence[Variable]) -> list[str]:
         """Create the tables and measures that are absent. Returns the fact's columns without the load time."""
@@ -160,7 +171,9 @@ class Database:
             statements += [f"ALTER TABLE {OBSERVATIONS} ADD {column}" for column in added]
         else:
             keys = f'PRIMARY KEY ({_names(OBSERVATION_KEY)}), FOREIGN KEY ("location_id") REFERENCES {LOCATIONS}'
-            statements.append(f"CREATE TABLE {OBSERVATIONS} ({self._definitions(spark, fact, OBSERVATION_KEY)}, {keys})")
+            statements.append(
+                f"CREATE TABLE {OBSERVATIONS} ({self._definitions(spark, fact, OBSERVATION_KEY)}, {keys})"
+            )
             statements.append(f'CREATE INDEX {OBSERVATIONS}_by_time ON {OBSERVATIONS} ("timestamp")')
         self._run(spark, *statements)
         return [name for name in fact if name != "ingested_at"]
@@ -168,11 +181,14 @@ class Database:
     def _definitions(self, spark: SparkSession, schema: Schema, required: Sequence[str] = ()) -> str:
         sql = spark._jvm.org.apache.spark.sql
         text = sql.jdbc.JdbcDialects.get(self.url).getJDBCType(sql.types.DataTypes.StringType)
-        types = {"string": text.get().databaseTypeDefinition() if text.isDefined() else "TEXT", "double": "DOUBLE PRECISION"}
-        return ", ".join(
-            f'"{name}" {self.id_type if name == "location_id" else types.get(kind, kind)}{" NOT NULL" * (name in required)}'
-            for name, kind in schema.items()
-        )
+        text_type = text.get().databaseTypeDefinition() if text.isDefined() else "TEXT"
+        spellings = {"string": text_type, "double": "DOUBLE PRECISION"}
+
+        def definition(name: str) -> str:
+            sql_type = self.id_type if name == "location_id" else spellings.get(schema[name], schema[name])
+            return f'"{name}" {sql_type} NOT NULL' if name in required else f'"{name}" {sql_type}'
+
+        return ", ".join(map(definition, schema))
 
     @contextmanager
     def _staged(self, rows: DataFrame, index: Sequence[str] = ()) -> Iterator[str]:
@@ -194,10 +210,12 @@ class Database:
         Spark inserts those rows again; the table is then filled anew.
         """
         spark, times = rows.sparkSession, [name for name, kind in rows.dtypes if kind == "timestamp"]
-        expected = rows.selectExpr("count(*)", *[f"sum(pmod(unix_micros(`{t}`), {DAY}) DIV {HOUR // 60})" for t in times]).first()
-        minutes = [f'SUM(CAST({{fn HOUR("{t}")}} * 60 + {{fn MINUTE("{t}")}} AS BIGINT)) AS "{t}"' for t in times]
-        spread = without_nan(rows).repartition(self.connections, *[name for name in OBSERVATION_KEY if name in rows.columns])
-        writer = spread.withColumns({name: _as_utc_text(name) for name in times}).write.option("batchsize", self.batch_rows)
+        totals = [f"sum(pmod(unix_micros(`{name}`), {DAY}) DIV {HOUR // 60})" for name in times]
+        expected = rows.selectExpr("count(*)", *totals).first()
+        minutes = [f'SUM({_minute_of_day(name)}) AS "{name}"' for name in times]
+        keys = [name for name in OBSERVATION_KEY if name in rows.columns]
+        sent = without_nan(rows).withColumns({name: _as_utc_text(name) for name in times})
+        writer = sent.repartition(self.connections, *keys).write.option("batchsize", self.batch_rows)
         for _ in range(_LOAD_ATTEMPTS):
             writer.jdbc(self.url, table, "append", self._options())
             arrived = self._aggregate(spark, table, ", ".join(["COUNT(*) AS arrived", *minutes]))
@@ -214,9 +232,9 @@ class Database:
         return {"stringtype": "unspecified", "fetchsize": "10000", **self.properties}
 
     def _connect(self, spark: SparkSession):
-        jdbc, options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc, spark._jvm.PythonUtils.toScalaMap
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return closing(dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, LOCATIONS, options(self._options()))).apply(-1))
+        sql, properties = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(self._options())
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, LOCATIONS, properties)
+        return closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1))
 
     @contextmanager
     def _transaction(self, spark: SparkSession) -> Iterator[Execute]:

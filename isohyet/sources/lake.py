@@ -79,9 +79,15 @@ class Lake:
         return Lake(self.spark, self.root, **{name: getattr(self, name) for name in names} | changes)
 
     def table(
-        self, name: str, schema: Schema, keys: Sequence[str], dated_by: str | None = None, small: bool = False, **options: Any
+        self,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        small: bool = False,
+        **options: Any,
     ) -> Table:
-        """A table of this lake. A ``small`` one has at most a row per location and day, so its partitions are longer."""
+        """A table of this lake. A ``small`` one has at most a row per location and day, so its periods are longer."""
         longer = "month" if self.grain == "day" and dated_by != "year" else "year"
         layout = (longer if small else self.grain, self.buckets) if dated_by else ()
         return Table(self.spark, f"{self.root}/{name}", schema, keys, dated_by, *layout, **options)

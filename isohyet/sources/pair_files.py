@@ -25,7 +25,11 @@ from isohyet.variables import VARIABLES, Variable
 
 
 def _pair_files(
-    spark: SparkSession, path: str, extension: str, dates: Sequence[date] | None = None, targets: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    extension: str,
+    dates: Sequence[date] | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """The ``path``, time ``modified``, pair and ``content`` of the wanted files. Others are not opened."""
     uri = Folder(spark, path).uri
@@ -38,7 +42,9 @@ def _pair_files(
     files = files.where(F.col("path").endswith(f".{extension}") & on_dates)
     if targets is not None:
         files = files.join(targets, "location_id", "left_semi")
-    return files.mapInArrow(partial(task_files.add_content, uri), schemas.ddl(dict(files.dtypes) | {"content": "binary"}))
+    return files.mapInArrow(
+        partial(task_files.add_content, uri), schemas.ddl(dict(files.dtypes) | {"content": "binary"})
+    )
 
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -160,7 +160,8 @@ def range_coverage(lake: Lake, start: datetime, end: datetime, location_id: str
     """What the fact and the view of extremes hold on each UTC day of a half-open time range, asked in SQL alone."""
     sources = " UNION ALL ".join(
         f"""SELECT '{source}' AS object_name, {_utc_date_sql("unix_micros(timestamp)")} AS day, location_id,
-                   count(*) AS total_rows, min(timestamp) AS first_time, count(nanvl(pressure_hpa, NULL)) AS pressure_rows
+                   count(*) AS total_rows, min(timestamp) AS first_time,
+                   count(nanvl(pressure_hpa, NULL)) AS pressure_rows
             FROM {_name(lake.database, function)}(:start, :end, :location_id) GROUP BY 1, 2, 3"""
         for source, function in RANGE_FUNCTIONS.items()
     )

@@ -25,7 +25,7 @@ from isohyet.sources.files import Folder
 Grain = Literal["day", "month", "year"]
 GRAINS = ("day", "month", "year")
 
-# A partition is named by the first day of its period and, after a slash, by its bucket if the table has buckets. A table
+# A partition is named by the first day of its period and, after a slash, by its bucket if it has one. A table
 # without dates has the one partition WHOLE.
 PERIOD = "period"
 BUCKET = "bucket"
@@ -174,7 +174,8 @@ class Table:
         if extent.slots is None or not count:
             return Extent(extent.dates)
         buckets = {slot % count for slot in extent.slots}
-        return Extent(extent.dates, None if len(buckets) == count else [n for n in range(SLOTS) if n % count in buckets])
+        slots = [slot for slot in range(SLOTS) if slot % count in buckets]
+        return Extent(extent.dates, None if len(slots) == SLOTS else slots)
 
     def read(self, where: Where = None, span: Grain = "day") -> DataFrame:
         """All rows, or those of an extent, with the whole days, months or years (``span``) that hold its dates.

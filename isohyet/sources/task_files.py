@@ -28,7 +28,8 @@ def find_folders(uri: str, prefix: str, _: Iterable[pa.RecordBatch]) -> Iterator
     while parents:
         folders = [entry for entry in files.get_file_info(pafs.FileSelector(parents.pop())) if not entry.is_file]
         parents += [folder.path for folder in folders if not folder.base_name.startswith(prefix)]
-        yield pa.record_batch({"path": pa.array([f.path for f in folders if f.base_name.startswith(prefix)], pa.string())})
+        paths = [folder.path for folder in folders if folder.base_name.startswith(prefix)]
+        yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
 def list_files(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +39,8 @@ def list_files(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         for folder in batch["path"].to_pylist():
             found = [entry for entry in files.get_file_info(pafs.FileSelector(folder, recursive=True)) if entry.is_file]
             modified = pa.array([entry.mtime for entry in found], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"path": pa.array([entry.path for entry in found], pa.string()), "modified": modified})
+            paths = pa.array([entry.path for entry in found], pa.string())
+            yield pa.record_batch({"path": paths, "modified": modified})
 
 
 def add_content(uri: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +60,8 @@ def add_content(uri: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
 def parse_parquet(schema: pa.Schema, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of each ``content`` in one schema. A field that the file's own row has is taken from there.
 
-    Other fields are cast, or null where a file lacks them. A timestamp without a zone is UTC, and loses any nanoseconds.
+    Other fields are cast, or null where a file lacks them. A timestamp without a zone is UTC, and loses any
+    nanoseconds.
     """
 
     def conform(file: dict) -> pa.Table:

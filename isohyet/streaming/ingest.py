@@ -121,7 +121,11 @@ class IngestStream(StreamJob):
         first, last = stale.agg(utc_date(F.min("first_time")), utc_date(F.max("last_time"))).first()
         if first is None:
             return
-        reaching = {date.fromisoformat(day) for day, span in self._reach().items() if span[0] <= str(last) and str(first) <= span[1]}
+        reaching = {
+            date.fromisoformat(day)
+            for day, span in self._reach().items()
+            if span[0] <= str(last) and str(first) <= span[1]
+        }
         winners = self.winners.read(reaching - set(dates)).where("published").unionByName(after)
         known_dates = [*lake.observations.dates(), *distinct_dates(winners, F.explode("own_days"))]
         stale, winners = (merge.with_days(ranges, known_dates) for ranges in (stale, winners))

@@ -55,12 +55,15 @@ def test_a_daily_load_replaces_its_ranges_in_date_order(spark, lake, database):
     database.export(catalog_of(spark, "a"), readings(spark, 0.0, [0, 2, 30, 50]))
     lake = lake.reopened(variables=[*VARIABLES, DEW_POINT])
     batches = [*batch("a", DAY, [1, 25, 27], temperature_c=1.0), *batch("a", day(1), [0, 2], temperature_c=2.0)]
-    store_batches(lake, frame(spark, schemas.silver(), [*batches, *batch("a", day(2), [2, None]), *batch("b", day(3), [0])]))
+    store_batches(
+        lake, frame(spark, schemas.silver(), [*batches, *batch("a", day(2), [2, None]), *batch("b", day(3), [0])])
+    )
     run = start_run(lake, catalog_of(spark, location("a", name="Renamed ", country=None)), now=at(99))
     for _ in range(2):
         report = publish_to_database(run, database)
         expected = {0: 0, 1: 1, 24: 2, 26: 2, 27: 1, 30: 0, 50: 0}
-        assert rows_of(database.read_observations(spark), "timestamp", "temperature_c", "dew_point_c", "ingested_at") == [
+        stored = database.read_observations(spark)
+        assert rows_of(stored, "timestamp", "temperature_c", "dew_point_c", "ingested_at") == [
             (at(hour), value, None, at(99) if value else None) for hour, value in expected.items()
         ]
     assert rows_of(database.read_locations(spark)) == rows_of(run.targets) and report.total == (2, 5)

@@ -124,7 +124,9 @@ def test_equal_numbers_have_one_spelling(spark):
         "0": ["-0.0", "0e0", "-0e0"],
         r'"1.0E7, \"2.0]"': [],
     }
-    cases = {f'{{"r":{{"a":[{x}]}}}}': f'{{"a":[{plain}]}}' for plain, others in spellings.items() for x in [plain, *others]}
+    cases = {
+        f'{{"r":{{"a":[{x}]}}}}': f'{{"a":[{plain}]}}' for plain, others in spellings.items() for x in [plain, *others]
+    }
     assert_maps(spark, lambda text: json.canonical_object_at(json.parse_object(text), "$.r"), "string", cases)
 
 

@@ -25,7 +25,6 @@ from tests.support import (
     DAY,
     Stopped,
     assert_same_rows,
-    at,
     catalog_of,
     day,
     fact_of,
@@ -46,7 +45,9 @@ def versions(lake):
 
 def rewritten(before, after):
     """The partitions of each dated table whose folder has changed."""
-    changed = {name: {key for key, _ in after[name].folders.items() ^ old.folders.items()} for name, old in before.items()}
+    changed = {
+        name: {key for key, _ in after[name].folders.items() ^ old.folders.items()} for name, old in before.items()
+    }
     return {name: keys - {"all"} for name, keys in changed.items()}
 
 
@@ -62,7 +63,9 @@ def assert_equals_a_rebuild(lake, tmp_path):
 @pytest.mark.side_by_side
 def test_one_location_s_load_leaves_other_buckets_and_distant_months_alone(spark, lake, tmp_path):
     hot_days = [*range(-130, -127), *range(-20, 0)]
-    history = [row for site in SITES for offset in hot_days for row in batch(site, day(offset), [0], temperature_c=36.0)]
+    history = [
+        row for site in SITES for offset in hot_days for row in batch(site, day(offset), [0], temperature_c=36.0)
+    ]
     publish_rows(lake, catalog_of(spark, *SITES), history)
     bucket, before = slot_of("site_0") % BUCKETS, versions(lake)
 
@@ -70,11 +73,14 @@ def test_one_location_s_load_leaves_other_buckets_and_distant_months_alone(spark
     changes = rewritten(before, after_load := versions(lake))
     assert (changes["observations"], changes["daily_summary"]) == ({f"{DAY}/{bucket}"}, {f"2026-03-01/{bucket}"})
     assert changes["heatwave_periods"] == {f"2026-02-01/{bucket}"}
-    assert ("site_0", day(-20), 21) in sql_rows(lake, "heatwave_periods", "location_id", "start_date", "consecutive_days")
+    assert ("site_0", day(-20), 21) in sql_rows(
+        lake, "heatwave_periods", "location_id", "start_date", "consecutive_days"
+    )
 
     renamed = catalog_of(spark, location("site_0", name="Renamed"))
     assert publish_rows(lake, renamed, batch("site_0", day(1), [0])).quality["total_rows"] == len(history) + 2
-    assert {key.partition("/")[2] for keys in rewritten(after_load, versions(lake)).values() for key in keys} == {str(bucket)}
+    changes = rewritten(after_load, versions(lake))
+    assert {key.partition("/")[2] for keys in changes.values() for key in keys} == {str(bucket)}
     assert_equals_a_rebuild(lake, tmp_path)
 
 
@@ -93,7 +99,9 @@ def test_tables_of_one_lake_may_have_different_numbers_of_buckets(spark, lake, t
 def test_a_mistyped_year_brings_only_dates_with_rows_together(spark, lake):
     import_tables(lake, hourly_observations=fact_of(spark, [reading("a", hour) for hour in (-24, 24, 2400)]))
     far = (DAY.replace(year=2926) - DAY).days
-    load = load_batches(start_run(lake, catalog_of(spark, "a")), frame(spark, schemas.silver(), batch("a", DAY, [0, 24 * far])))
+    load = load_batches(
+        start_run(lake, catalog_of(spark, "a")), frame(spark, schemas.silver(), batch("a", DAY, [0, 24 * far]))
+    )
     assert load.change.extent.dates == [DAY, day(1), day(100), day(far)] and load.change.days.count() == 4
     assert lake.observations.dates() == [day(-1), DAY, day(far)] and lake.observations.count() == 3
 
@@ -130,14 +138,20 @@ def test_a_time_range_in_sql_opens_no_file_of_another_day_or_bucket(spark, lake,
 @pytest.mark.side_by_side
 def test_streamed_heatwaves_of_any_length_equal_a_rebuild_and_leave_distant_ones_alone(spark, lake):
     job, chance = HeatwaveStream(lake), random.Random(3)
-    seen = [reading(site, 24 * offset, temperature_c=36.0) for site in SITES for offset in [-400, -399, -398, *range(-60, 40)]]
+    seen = [
+        reading(site, 24 * offset, temperature_c=36.0)
+        for site in SITES
+        for offset in [-400, -399, -398, *range(-60, 40)]
+    ]
     job.apply_batch(fact_of(spark, seen), 0)
     distant = set(job.heatwaves.read([day(-400)]).inputFiles())
     for number, (offset, temperature) in enumerate([(0, 0.0), (-30, 0.0), (0, 90.0), (40, 36.0), (-60, 0.0)], start=1):
         late = [reading(site, 24 * offset + number, temperature_c=temperature) for site in chance.sample(SITES, 2)]
         job.apply_batch(fact_of(spark, late), number)
         seen += late
-        assert rows_of(job.heatwaves.read()) == rows_of(extremes.heatwave_periods(summaries.daily_means(fact_of(spark, seen))))
+        assert rows_of(job.heatwaves.read()) == rows_of(
+            extremes.heatwave_periods(summaries.daily_means(fact_of(spark, seen)))
+        )
     assert set(job.heatwaves.read([day(-400)]).inputFiles()) == distant
 
 
@@ -155,7 +169,9 @@ def test_the_bronze_gate_reads_no_body_and_its_index_mends_itself(spark, lake, s
 
 @pytest.mark.side_by_side
 def test_a_stopped_fetch_keeps_its_finished_waves(spark, lake):
-    recorded = replace(archive_of(spark, {(site, day(n)): hourly() for site in SITES for n in range(2)}), pairs_per_wave=4)
+    recorded = replace(
+        archive_of(spark, {(site, day(n)): hourly() for site in SITES for n in range(2)}), pairs_per_wave=4
+    )
     run, waves = start_run(lake, catalog_of(spark, *SITES), dates=[DAY, day(1)]), []
 
     def three_waves(*request):
@@ -168,7 +184,8 @@ def test_a_stopped_fetch_keeps_its_finished_waves(spark, lake):
         collect(run, mock.Mock(pairs_per_wave=4, fetch=three_waves))
     assert lake.bronze.read().count() == 12
     report = collect(run, recorded, only_missing=True)
-    assert (report.total.batches, report.gate.ready, set(rows_of(lake.bronze.read(), "uploads"))) == (4, run.dates, {(1,)})
+    assert (report.total.batches, report.gate.ready) == (4, run.dates)
+    assert set(rows_of(lake.bronze.read(), "uploads")) == {(1,)}
 
 
 @pytest.mark.side_by_side
@@ -178,7 +195,9 @@ def test_onboarding_stopped_before_each_commit_equals_an_unbroken_one(spark, tmp
     for lake in (unbroken, stopped):
         collect(start_run(lake, catalog, dates=[DAY]), archive)
     workflows.onboard_new_locations(unbroken, catalog)
-    for name in ("onboarding", "silver", "locations", "observations", "daily_summary", "heavy_rain_events", "onboarding"):
+    for name in (
+        "onboarding", "silver", "locations", "observations", "daily_summary", "heavy_rain_events", "onboarding"
+    ):
         with stop_before_commit(getattr(stopped, name)), pytest.raises(Stopped):
             workflows.onboard_new_locations(stopped, catalog)
     assert workflows.onboard_new_locations(stopped, catalog).published.total == (1, 24)

@@ -270,7 +270,7 @@ def test_the_sql_views_equal_their_operators(spark, tmp_path, data_dirs):
     register_gold(lake)
     for operator in (extremes.extreme_events, summaries.location_stats):
         name = f"vw_{operator.__name__}"
-        assert spark.table(f"gold_views.{name}").dtypes == operator(fact, locations).dtypes
+        assert spark.table(f"gold_views.{name}").drop("period", "bucket").dtypes == operator(fact, locations).dtypes
         assert_same_rows(sql_rows(lake, name), rows_of(operator(fact, locations)))
     with pytest.raises(ValueError, match="does not belong to this lake"):
         register_gold(Lake(spark, str(tmp_path / "other"), database="gold_views"))

@@ -48,7 +48,8 @@ def test_a_promoted_variable_reaches_sql_and_a_rejected_document_does_not(spark,
 
     assert workflows.resume(start_run(lake, catalog, dates=[DAY, day(1)])).published.gate.blocked == [day(1)]
     publish_rows(lake, catalog, batch("a", day(2), [0]))
-    assert sql_rows(lake, "hourly_observations", "timestamp", "dew_point_f") == [(at(-960), None), (at(0), 50), (at(48), None)]
+    observations = sql_rows(lake, "hourly_observations", "timestamp", "dew_point_f")
+    assert observations == [(at(-960), None), (at(0), 50), (at(48), None)]
     days = sql_rows(lake, "mv_daily_summary", "date", "dew_point_records", "avg_dew_point_c")
     assert days == [(day(-40), 0, None), (DAY, 1, 10), (day(2), 0, None)]
     assert lake.observations.read([day(-40)]).inputFiles() == old_files[0]
@@ -57,7 +58,9 @@ def test_a_promoted_variable_reaches_sql_and_a_rejected_document_does_not(spark,
 
 @pytest.mark.side_by_side
 def test_a_stopped_migration_to_nulls_can_be_repeated_and_withdraws_false_events(spark, lake):
-    rows = [reading("a", 24 * offset, temperature_c=NAN, precipitation_mm=NAN, ingested_at=at(9)) for offset in range(3)]
+    rows = [
+        reading("a", 24 * offset, temperature_c=NAN, precipitation_mm=NAN, ingested_at=at(9)) for offset in range(3)
+    ]
     old = lake.reopened(missing="stored")
     import_tables(old, locations=catalog_of(spark, "a"), hourly_observations=fact_of(spark, [*rows, reading("a", 72)]))
     refresh_serve_layer(old)
@@ -77,10 +80,13 @@ def test_a_stopped_migration_to_nulls_can_be_repeated_and_withdraws_false_events
 @pytest.mark.side_by_side
 def test_a_date_published_again_wins_over_a_later_one(spark, lake):
     catalog = catalog_of(spark, "a")
-    publish_rows(lake, catalog, batch("a", DAY, [0, 23], temperature_c=1.0) + batch("a", day(1), [0, 2], temperature_c=2.0))
+    publish_rows(
+        lake, catalog, batch("a", DAY, [0, 23], temperature_c=1.0) + batch("a", day(1), [0, 2], temperature_c=2.0)
+    )
     store_batches(lake, frame(spark, schemas.silver(), batch("a", DAY, [22, 25], temperature_c=4.0)))
     corrections.republish(start_run(lake, catalog, dates=[DAY]))
-    assert sql_rows(lake, "hourly_observations", "timestamp", "temperature_c") == [(at(0), 1), (at(22), 4), (at(25), 4), (at(26), 2)]
+    observations = sql_rows(lake, "hourly_observations", "timestamp", "temperature_c")
+    assert observations == [(at(0), 1), (at(22), 4), (at(25), 4), (at(26), 2)]
     assert sql_rows(lake, "mv_daily_summary", "date", "avg_temp_c") == [(DAY, 2.5), (day(1), 3.0)]
 
 
@@ -112,7 +118,9 @@ def test_silver_files_of_mixed_types_are_adopted_with_one_schema(spark, lake, tm
 
 @pytest.mark.side_by_side
 def test_documents_in_one_file_per_pair_read_like_the_table(spark, data_dirs, tmp_path):
-    for location_id, date, body in rows_of(documents.bronze_json_sink(spark, data_dirs["sf0.01"]), *schemas.PAIR, "body"):
+    for location_id, date, body in rows_of(
+        documents.bronze_json_sink(spark, data_dirs["sf0.01"]), *schemas.PAIR, "body"
+    ):
         file = Path(tmp_path, f"location={location_id}", f"{date:%Y/%Y%m%d}.json")
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(body.encode())

@@ -94,7 +94,9 @@ def test_a_hot_location_is_split_once_the_dimension_is_too_large_to_broadcast(sp
     adaptive = {"advisoryPartitionSizeInBytes": "64k", "skewJoin.skewedPartitionThresholdInBytes": "64k"}
     settings({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
-    fact = spark.range(90_000, numPartitions=6).selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS location_id", "rand(1) AS x")
+    fact = spark.range(90_000, numPartitions=6).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 997)) AS location_id", "rand(1) AS x"
+    )
     joined = locations.with_location(fact, spark.range(997).selectExpr("string(id) AS location_id", "'Name' AS name"))
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

@@ -10,7 +10,18 @@ from isohyet.operators import medians, spatial
 from isohyet.operators.components import connected_components
 from isohyet.queries import climate, climate_sql
 from isohyet.session import materialize
-from tests.support import NAN, assert_same_rows, catalog_of, fact_of, frame, location, reading, rows_of, run_sql, write_tables
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    catalog_of,
+    fact_of,
+    frame,
+    location,
+    reading,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +69,9 @@ def test_the_grid_finds_what_all_pairs_find(spark, crowded_world, query, stateme
 @pytest.mark.parametrize("degrees", [0.2, 1.5])
 def test_medians_of_a_dense_cluster_are_exact_and_cost_far_less_than_its_pairs(monkeypatch, degrees):
     chords, computed, reach = medians.chords, [], 100 / 6371
-    monkeypatch.setattr(medians, "chords", lambda some, others: computed.append(len(some) * len(others)) or chords(some, others))
+    monkeypatch.setattr(
+        medians, "chords", lambda some, others: computed.append(len(some) * len(others)) or chords(some, others)
+    )
 
     def distances_for(count):
         chance = np.random.default_rng(count)
@@ -77,7 +90,11 @@ def test_medians_of_a_dense_cluster_are_exact_and_cost_far_less_than_its_pairs(m
 @pytest.mark.parametrize(("gap_km", "events"), [(100.2, 2), (99.9, 1)])
 def test_two_dense_clusters_at_the_limit_are_decided_by_few_boxes(spark, monkeypatch, gap_km, events):
     chance, km, pair_counts = random.Random(2), 1 / 111.195, []
-    spots = [(chance.uniform(0, km), chance.uniform(0, km) + side * (gap_km + 1) * km) for side in (0, 1) for _ in range(2000)]
+    spots = [
+        (chance.uniform(0, km), chance.uniform(0, km) + side * (gap_km + 1) * km)
+        for side in (0, 1)
+        for _ in range(2000)
+    ]
     places = [location(f"site_{number}", *spot) for number, spot in enumerate(spots)]
     fact = fact_of(spark, [reading(place["location_id"], 0, temperature_c=36.0) for place in places])
 

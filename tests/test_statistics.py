@@ -157,6 +157,24 @@ def cases_of(values):
     return [[case for case in cases if (case[1] >= climate.FORECAST_SPLIT) == held_out] for held_out in (False, True)]
 
 
+def test_an_empty_group_is_filled_and_a_missed_bound_is_pointed_out(spark, caplog):
+    profiles = frame(
+        spark, dict.fromkeys(groups.FEATURES, "double"), [dict.fromkeys(groups.FEATURES, n**2) for n in range(8)]
+    )
+    filled, _ = groups.fill_groups(profiles, [F.col("avg_temp_c")], [[0.0], [0.0], [1e9]], 3)
+    assert set(rows_of(filled, "group_id")) == {(0,), (1,), (2,)}
+    groups.climate_groups(profiles, groups=2, unexplained_share=0.01, max_starts=1)
+    assert "unexplained" in caplog.text
+
+
+def test_a_forecast_learns_from_few_cases_and_warns_if_it_has_none(spark, data_dirs, caplog):
+    assert any(row[-1] != row[-2] for row in rows_of(climate.temperature_forecast(spark, data_dirs["sf0.001"])))
+    assert len(set(rows_of(climate.rain_forecast(spark, data_dirs["sf0.001"]), "rain_probability"))) > 1
+    for forecast in (climate.temperature_forecast, climate.rain_forecast):
+        caplog.clear()
+        assert forecast(spark, data_dirs["empty"]).isEmpty() and "2025-12-16" in caplog.text
+
+
 def test_the_temperature_forecast_beats_the_day_before(spark, folder, plausible_days):
     training, test = cases_of(plausible_days.temperature_c)
     result = rows_of(climate.temperature_forecast(spark, folder))

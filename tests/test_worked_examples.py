@@ -26,7 +26,9 @@ def result(query, spark, folder, fact=(), **tables):
 
 
 def test_ranks_compare_rounded_values_skip_after_a_tie_and_leave_null_unranked(spark, tmp_path):
-    fact = [reading(site, 0, temperature_c=value) for site, value in zip("abcd", [20.004, 19.996, 19.994, NAN], strict=True)]
+    fact = [
+        reading(site, 0, temperature_c=value) for site, value in zip("abcd", [20.004, 19.996, 19.994, NAN], strict=True)
+    ]
     rows = result(analytics.city_rankings, spark, tmp_path, fact, locations=list(map(location, "abcd")))
     assert [(row[4], *row[7:]) for row in rows] == [(20, 1, None, None)] * 2 + [(19.99, 3, None, None), (None,) * 4]
 
@@ -43,7 +45,8 @@ def test_an_episode_bridges_exactly_one_hour_and_midnight(spark, tmp_path):
 def test_a_heatwave_s_conditions_count_single_readings_and_take_the_earlier_peak(spark, tmp_path):
     values = [(0, 35, 10), (1, 37, 20), (24, 42, 60), (25, 30, NAN), (48, 42, None), (49, NAN, None), (72, 35, 99)]
     fact = [reading("a", hour, temperature_c=t, humidity_pct=humidity, et0_mm=0.5) for hour, t, humidity in values]
-    assert result(analytics.heatwave_conditions, spark, tmp_path, fact) == [("a", DAY, day(2), 6, 3, 42, at(24), 42, 30, 3)]
+    rows = result(analytics.heatwave_conditions, spark, tmp_path, fact)
+    assert rows == [("a", DAY, day(2), 6, 3, 42, at(24), 42, 30, 3)]
 
 
 def test_a_location_counts_once_in_its_country_and_a_null_country_is_one_too(spark, tmp_path):
@@ -65,13 +68,17 @@ def test_an_anomaly_needs_ten_baseline_days_within_thirty(spark, tmp_path):
     def history(site, first):
         return series("temperature_c", {24 * (first + n): 9 + 2 * (n % 2) for n in range(10)} | {0: 20}, site)
 
-    rows, spread = result(climate.temperature_anomalies, spark, tmp_path, history("a", -30) + history("b", -31)), math.sqrt(10 / 9)
+    rows = result(climate.temperature_anomalies, spark, tmp_path, history("a", -30) + history("b", -31))
+    spread = math.sqrt(10 / 9)
     assert_same_rows(rows, [("a", DAY, 20.0, 10, 10.0, spread, 10 / spread)])
 
 
 def test_degree_days_add_up_within_a_year_and_start_again_in_january(spark, tmp_path):
-    means = {(2025, 11, 30): 8, (2025, 12, 1): 18, (2025, 12, 2): 20, (2025, 12, 3): 17, (2025, 12, 4): NAN, (2026, 1, 1): 15}
-    assert result(climate.degree_days, spark, tmp_path, [on(*when, temperature_c=mean) for when, mean in means.items()]) == [
+    means = {
+        (2025, 11, 30): 8, (2025, 12, 1): 18, (2025, 12, 2): 20, (2025, 12, 3): 17, (2025, 12, 4): NAN, (2026, 1, 1): 15
+    }
+    fact = [on(*when, temperature_c=mean) for when, mean in means.items()]
+    assert result(climate.degree_days, spark, tmp_path, fact) == [
         ("a", date(2025, 11, 1), 1, 10, 0, 10, 0),
         ("a", date(2025, 12, 1), 3, 1, 2, 11, 2),
         ("a", date(2026, 1, 1), 1, 3, 0, 3, 0),
@@ -87,7 +94,9 @@ def test_a_leap_day_is_matched_in_neither_direction(spark, tmp_path):
 
 def test_a_wind_sector_includes_its_start_and_north_wraps_around(spark, tmp_path):
     winds = [(348.75, 0), (360, 89), (11.25, 400), (348.5, 1), (361, 5), (0, 401), (NAN, 5)]
-    fact = [reading("a", hour, wind_direction_deg=angle, wind_speed_kmh=speed) for hour, (angle, speed) in enumerate(winds)]
+    fact = [
+        reading("a", hour, wind_direction_deg=angle, wind_speed_kmh=speed) for hour, (angle, speed) in enumerate(winds)
+    ]
     expected = [("a", 0, 2, 0.5, 44.5, 89, 0), ("a", 1, 1, 0.25, 400, 400, 1), ("a", 15, 1, 0.25, 1, 1, 0)]
     assert result(climate.wind_rose, spark, tmp_path, fact) == expected
 
@@ -100,18 +109,33 @@ def test_one_millimetre_or_a_day_without_values_ends_a_dry_spell(spark, tmp_path
 def test_an_hour_takes_the_greater_of_two_equally_frequent_codes(spark, tmp_path):
     values = [(0, 10, 3), (0.25, NAN, 61), (0.5, 20, None), (0.75, None, None), (1, 5, None)]
     fact = [reading("a", hour, temperature_c=t, weather_code=code, precipitation_mm=0.25) for hour, t, code in values]
-    expected = [("a", at(0), 4, 15, None, None, None, 1, None, 61), ("a", at(1), 1, 5, None, None, None, 0.25, None, None)]
+    expected = [
+        ("a", at(0), 4, 15, None, None, None, 1, None, 61), ("a", at(1), 1, 5, None, None, None, 0.25, None, None)
+    ]
     assert result(monitoring.resample_hourly, spark, tmp_path, fact) == expected
 
 
 def test_reconciliation_takes_nan_for_null_and_loses_only_rows_inside_the_range(spark, tmp_path):
     fact = series("temperature_c", {0: 1, 1: NAN, 2: 1, 3: 0, 6: 1})
-    rows = result(monitoring.silver_gold_reconciliation, spark, tmp_path, fact, silver_observations=batch("a", DAY, [1, 3, 4, 5, None]))
+    rows = result(
+        monitoring.silver_gold_reconciliation,
+        spark,
+        tmp_path,
+        fact,
+        silver_observations=batch("a", DAY, [1, 3, 4, 5, None]),
+    )
     assert rows == [("a", DAY, 2, 1, 1, 1)]
 
 
 def test_copies_of_an_instant_conflict_unless_only_null_and_nan_differ(spark, tmp_path):
-    values = [(0, "00:00", None), (1, "01:00+01:00", 5), (2, "02:00", NAN), (3, "02:00:00Z", None), (4, "03:00", 1), (4, "03:00", 1)]
+    values = [
+        (0, "00:00", None),
+        (1, "01:00+01:00", 5),
+        (2, "02:00", NAN),
+        (3, "02:00:00Z", None),
+        (4, "03:00", 1),
+        (4, "03:00", 1),
+    ]
     pair = {"location_id": "a", "business_date": DAY}
     raw = [pair | {"pos": pos, "time": f"{DAY}T{time}", "temperature_2m": value} for pos, time, value in values]
     expected = [("a", DAY, at(0), 2, 0, None, 5, 5, True), ("a", DAY, at(2), 2, 2, None, None, None, False)]
@@ -126,11 +150,18 @@ def test_drift_is_case_sensitive_and_looks_only_at_the_current_document(spark, t
 
 
 def test_a_row_is_late_from_the_second_day_after_and_holes_become_ranges_to_fetch(spark, tmp_path):
-    fact = [on(2026, 1, 1, ingested_at=datetime(2026, 1, 2, 23, 59)), on(2026, 1, 4, ingested_at=datetime(2026, 1, 6)), on(2026, 1, 5)]
+    fact = [
+        on(2026, 1, 1, ingested_at=datetime(2026, 1, 2, 23, 59)),
+        on(2026, 1, 4, ingested_at=datetime(2026, 1, 6)),
+        on(2026, 1, 5),
+    ]
     catalog = list(map(location, "ab"))
     expected = [("a", datetime(2026, 1, 5), 3, 3, 2, 1), ("b", None, None, 0, 0, 0)]
     assert result(monitoring.location_freshness, spark, tmp_path, fact, location_catalog=catalog) == expected
-    holes = [(site, date(2026, 1, first), date(2026, 1, last), last - first + 1) for site, first, last in [("a", 2, 3), ("a", 6, 7), ("b", 7, 7)]]
+    holes = [
+        (site, date(2026, 1, first), date(2026, 1, last), last - first + 1)
+        for site, first, last in [("a", 2, 3), ("a", 6, 7), ("b", 7, 7)]
+    ]
     assert result(monitoring.backfill_plan, spark, tmp_path, fact, location_catalog=catalog) == holes
 
 
@@ -138,7 +169,9 @@ def test_a_second_upload_is_no_second_partition_and_any_silver_row_ends_the_wait
     tied = upload(9, "A", DAY, "") | {"uploaded_at": at(102)}
     uploads = [upload(1, "A", DAY, hourly()), upload(2, "A", DAY, ""), tied, upload(3, "a", DAY, "")]
     tables = {"bronze_documents": uploads, "silver_observations": batch("a", DAY, [None])}
-    inventory = result(monitoring.layer_inventory, spark, tmp_path, series("temperature_c", {0: 1, 23.75: 1, 24: 1}), **tables)
+    inventory = result(
+        monitoring.layer_inventory, spark, tmp_path, series("temperature_c", {0: 1, 23.75: 1, 24: 1}), **tables
+    )
     assert inventory == [("bronze", DAY, 2, 2), ("gold", DAY, 1, 2), ("gold", day(1), 1, 1), ("silver", DAY, 1, 1)]
     assert result(runs.pending_partitions, spark, tmp_path, **tables) == [("A", DAY, 9, at(101))]
 
@@ -146,9 +179,13 @@ def test_a_second_upload_is_no_second_partition_and_any_silver_row_ends_the_wait
 def test_each_requested_run_is_judged_by_its_own_targets(spark, tmp_path):
     lists = {"all": None, "none": "", "good": " done,\tfresh,fresh,FRESH", "spoiled": "fresh,broken"}
     tables = {
-        "run_requests": [{"run_id": name, "logical_time": at(24), "target_location_ids": ids} for name, ids in lists.items()],
+        "run_requests": [
+            {"run_id": name, "logical_time": at(24), "target_location_ids": ids} for name, ids in lists.items()
+        ],
         "location_catalog": list(map(location, ["done", "fresh", "broken", "absent"])),
-        "bronze_documents": [upload(1, "done", DAY, ""), upload(2, "fresh", DAY, hourly()), upload(3, "broken", DAY, "")],
+        "bronze_documents": [
+            upload(1, "done", DAY, ""), upload(2, "fresh", DAY, hourly()), upload(3, "broken", DAY, "")
+        ],
         "silver_observations": batch("done", DAY, [0]),
     }
     assert result(runs.run_stage_metrics, spark, tmp_path, **tables) == [
