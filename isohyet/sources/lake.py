@@ -18,7 +18,7 @@ from isohyet.thresholds import THRESHOLDS, Thresholds
 from isohyet.variables import VARIABLES, Variable
 
 GRAIN: Grain = "day"
-BUCKETS = 4
+BUCKETS = 2
 
 
 class Lake:

@@ -21,7 +21,7 @@ from isohyet.functions.times import DAY, as_utc
 from isohyet.operators.extremes import EVENT_MEASURES, extremes
 from isohyet.operators.missing import missing_as_sql
 from isohyet.schemas import ddl
-from isohyet.session import concurrently
+from isohyet.session import concurrently, no_rows
 from isohyet.sources.lake import Lake
 from isohyet.sources.table import BUCKET, PERIOD, WHOLE, Table, Version, bucket_sql
 
@@ -162,7 +162,7 @@ def range_coverage(lake: Lake, start: datetime, end: datetime, location_id: str
         f"""SELECT '{source}' AS object_name, {_utc_date_sql("unix_micros(timestamp)")} AS day, location_id,
                    count(*) AS total_rows, min(timestamp) AS first_time,
                    count(nanvl(pressure_hpa, NULL)) AS pressure_rows
-            FROM {_name(lake.database, function)}(:start, :end, :location_id) GROUP BY 1, 2, 3"""
+            FROM {function}(:start, :end, :location_id) GROUP BY 1, 2, 3"""
         for source, function in RANGE_FUNCTIONS.items()
     )
     statement = f"""
@@ -174,7 +174,9 @@ def range_coverage(lake: Lake, start: datetime, end: datetime, location_id: str
                    sum(pressure_rows) AS pressure_rows
             FROM ({sources}) GROUP BY ALL
         ) GROUP BY ALL"""
-    return gold_session(lake).sql(statement, {"start": as_utc(start), "end": as_utc(end), "location_id": location_id})
+    days = gold_session(lake).sql(statement, {"start": as_utc(start), "end": as_utc(end), "location_id": location_id})
+    # The union hands the resolved query back to the caller's session.
+    return no_rows(lake.spark, dict(days.dtypes)).union(days)
 
 
 def describe_gold(lake: Lake) -> DataFrame:

@@ -16,13 +16,16 @@ STARTED = pytest.StashKey[Future]()
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # The local file system starts a process for each file that it creates, which the last option makes cheaper.
+    java_options = "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
     session = (
         session_builder("isohyet-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {java_options}")
         .config("spark.sql.codegen.cache.maxEntries", "3000")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "4")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and by part of an hour, so that any use of the session's zone shows.
