@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 
 # The edges between the bands of each statistic. All but the first are rates per word.
 BAND_EDGES = {
-    "words": [8, 40],
+    "words": [0, 8, 40],
     "symbols": [0.04, 0.1, 0.2, 0.4, 1.0],
     "doubled_capitals": [0.1, 0.3, 1.0],
     "digits": [0.3, 1.5],
@@ -142,10 +142,12 @@ class QualityModel:
     prior: float
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid((_features(_cells(texts), self.usual_cell) * self.weights).sum(axis=1)))
+        cells = _cells(texts)
+        has_words = np.unravel_index(cells, _BANDS)[0] > 0
+        return pa.array(has_words * _sigmoid((_features(cells, self.usual_cell) * self.weights).sum(axis=1)))
 
     def score(self, text: Column | str = "text") -> Column:
-        """How likely a text is to be good, from 0 to 1. A null or empty one is scored as a text without words."""
+        """How likely a text is to be good, from 0 to 1. One that is null or has no words scores 0."""
         return map_texts(text, self._scores, "double")
 
 
@@ -153,7 +155,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     """Learn from all of ``docs`` as unlabelled text, and from those whose ``doc_id`` is in ``trusted`` as positives.
 
     Copies of a text count once, and null or unknown ids mark nothing. Without a trusted document there is nothing to
-    learn from: a warning says so, and every text scores 0.5.
+    learn from: a warning says so, and every text with words scores 0.5.
     """
     cell = map_texts("text", lambda texts: pa.array(_cells(texts)), "long")
     described = docs.select("doc_id", F.xxhash64("text").alias("copy"), cell.alias("cell"))
@@ -162,7 +164,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
     counts = texts.groupBy("cell").agg(F.count("trusted"), F.count("*")).toArrow().sort_by("cell")
     cells, positives, unlabelled = (column.to_numpy() for column in counts.columns)
     if not positives.any():
-        logger.warning("No trusted document is in the corpus, so every text gets the quality score 0.5")
+        logger.warning("No trusted document is in the corpus, so every text with words scores 0.5")
         return QualityModel(np.zeros(1 + sum(map(len, BAND_EDGES.values()))), 0, math.nan)
 
     usual_cell, ridge = int(cells[positives.argmax()]), 0.02 / positives.sum() + 1e-5

@@ -77,7 +77,7 @@ def test_positives_alone_give_the_prior_and_separate_junk(spark):
     model = fit_quality_model(docs, trusted)
     assert model.prior == pytest.approx(0.6, abs=0.05)
     null, empty, *others = scores_of(model, spark, ODD_ROWS)
-    assert null == empty and all(0 <= score <= 1 for score in [empty, *others])
+    assert null == empty == 0 and all(0 <= score <= 1 for score in others)
 
     kept = keep_good_documents(docs, trusted)
     assert kept.columns == ["doc_id", "text", *CLASHING]
@@ -85,9 +85,9 @@ def test_positives_alone_give_the_prior_and_separate_junk(spark):
 
 
 @pytest.mark.side_by_side
-def test_without_examples_all_texts_score_alike(spark):
+def test_without_examples_the_words_of_a_text_make_no_difference(spark):
     docs = corpus(spark, ["One text.", "$$$ ###", None])
-    assert scores_of(fit_quality_model(docs, ids_of(spark, [])), spark, ["a", "$", None]) == [0.5] * 3
+    assert scores_of(fit_quality_model(docs, ids_of(spark, [])), spark, ["a", "$", None]) == [0.5, 0, 0]
     labels = spark.createDataFrame([(0, 0), (1, None), (None, 1)], "doc_id long, toxic int")
     assert scores_of(toxicity.fit_toxicity_model(docs, labels), spark, ["a", "$", None]) == [pytest.approx(0.25)] * 3
 

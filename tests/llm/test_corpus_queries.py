@@ -48,11 +48,11 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 
 @pytest.mark.side_by_side
-def test_the_pipeline_carries_null_and_empty_rows_through(spark, tmp_path):
+def test_without_labels_the_pipeline_drops_only_wordless_rows(spark, tmp_path):
     data_dir = write_corpus(
         tmp_path, documents=[(1, None), (2, ""), (None, "a"), (None, None)], labels=[(None, None, None)]
     )
-    assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "n_tokens") == [(1, 0), (2, 0), (None, 0), (None, 1)]
+    assert rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "n_tokens") == [(None, 1)]
 
 
 @pytest.mark.side_by_side
