@@ -17,7 +17,7 @@ from isohyet.session import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the trusted ones rejects. Without a trusted document, all stay."""
+    """Drop the documents that a model of the trusted ones rejects. Without any, only wordless ones go."""
     return keep_good_documents(docs, trusted_documents(spark, sf_dir))
 
 
