@@ -1,6 +1,9 @@
 """Strict reading of JSON text through Spark's variant type. Names are case-sensitive and types are not coerced."""
 
 import secrets
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,12 +50,24 @@ def number_at(value: Column, path: str) -> Column:
 
 
 def numbers_at(value: Column, path: str) -> Column:
-    """The array at a path as doubles, with null for each element that is no number.
+    """The array at a path as doubles, with null for each element that is no number. Testing each one is slow."""
+    return F.transform(F.try_variant_get(value, path, "array<variant>"), _number)
 
-    Testing the type of each element is slow, so it is done only if the array cannot be read in one go.
+
+def number_arrays(text: Column, parents: Sequence[str], names: Sequence[str]) -> Column:
+    """Some members of the object below ``parents`` as a struct of double arrays, from one typed pass over valid JSON.
+
+    The struct is null if any of them holds something else than numbers and nulls; ``numbers_at`` can read those.
     """
-    at_once = F.from_json(F.to_json(_member(value, path)), "array<double>", {"allowNonNumericNumbers": "false"})
-    return F.coalesce(at_once, F.transform(F.try_variant_get(value, path, "array<variant>"), _number))
+    fields = ", ".join(f"`{name}` array<double>" for name in names)
+    for parent in reversed(parents):
+        fields = f"`{parent}` struct<{fields}>"
+    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_mistyped"}
+
+    def members(parsed: Column) -> Column:
+        return F.when(parsed["_mistyped"].isNull(), reduce(getitem, parents, parsed))
+
+    return F.transform(F.array(F.from_json(text, f"{fields}, _mistyped string", options)), members)[0]
 
 
 def array_lengths_at(value: Column, path: str) -> Column:

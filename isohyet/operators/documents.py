@@ -21,6 +21,7 @@ DATASET = "climate_hourly_weather"
 SOURCE = "weather-archive"
 
 _HOURLY = "$.response.hourly"
+_CHECKED_SERIES = ("temperature_2m", "weather_code")
 _ENVELOPE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -40,8 +41,15 @@ def _with_lengths(documents: DataFrame) -> DataFrame:
     return _with_costly(_with_envelope(documents), lengths=json.array_lengths_at(F.col("envelope"), _HOURLY))
 
 
+def _with_shape(documents: DataFrame, variables: Sequence[Variable]) -> DataFrame:
+    names = dict.fromkeys([*_CHECKED_SERIES, *(variable.name for variable in variables)])
+    typed = json.number_arrays(F.col("body"), _HOURLY.split(".")[1:], list(names))
+    return _with_costly(_with_lengths(documents), fault=_shape_fault(), typed=typed)
+
+
 def _series(name: str) -> Column:
-    return json.numbers_at(F.col("envelope"), f"{_HOURLY}['{name}']")
+    one_by_one = json.numbers_at(F.col("envelope"), f"{_HOURLY}['{name}']")
+    return F.coalesce(F.col("typed")[name], one_by_one)
 
 
 def _times() -> Column:
@@ -125,7 +133,7 @@ def read_envelopes(documents: DataFrame) -> DataFrame:
 
 def read_series(documents: DataFrame, variables: Sequence[Variable] = VARIABLES) -> DataFrame:
     """Each document's parallel arrays, typed but unchecked. ``fault`` says why they cannot be lined up, if so."""
-    return _with_costly(_with_lengths(documents), fault=_shape_fault()).select(
+    return _with_shape(documents, variables).select(
         *PAIR,
         "fault",
         _times().alias("time"),
@@ -165,9 +173,9 @@ def assess_documents(
 
     ``kept`` lists the first position of each instant, in time order. Unreadable times count as one instant.
     """
-    shaped = _with_costly(_with_lengths(documents), fault=_shape_fault())
+    shaped = _with_shape(documents, variables)
     numbered = F.transform(_times(), lambda time, pos: F.struct(time.alias("timestamp"), pos.alias("pos")))
-    checked_series = {name: _series(name) for name in ("temperature_2m", "weather_code")}
+    checked_series = {name: _series(name) for name in _CHECKED_SERIES}
     ordered = _with_costly(shaped, by_time=F.when(F.isnull("fault"), F.sort_array(numbered)), **checked_series)
 
     def is_first(entry: Column, index: Column) -> Column:

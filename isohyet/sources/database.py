@@ -228,7 +228,7 @@ class Database:
         raise GateError(f"{table} does not hold the rows that were sent")
 
     def _options(self) -> dict[str, str]:
-        # PostgreSQL's driver needs "stringtype" to accept text for a timestamp. Others ignore it.
+        # PostgreSQL needs "stringtype" to accept text for a timestamp. Others ignore it.
         return {"stringtype": "unspecified", "fetchsize": "10000", **self.properties}
 
     def _connect(self, spark: SparkSession):

@@ -136,16 +136,19 @@ class Table:
         self._counted = counted
         self._empty = Version(grain=grain, buckets=buckets)
         self.folder = Folder(spark, path)
-        self._last_seen = 0
+        self._last_seen = self._empty
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
-        if number is None:
-            number = self._last_seen or _latest_number(self.folder)
-            while self.folder.exists(_version_file(number + 1)):
-                number += 1
-            self._last_seen = number
-        return _read_version(self.folder, number) if number else self._empty
+        if number is not None:
+            return _read_version(self.folder, number) if number else self._empty
+        current = self._last_seen
+        number = current.number or _latest_number(self.folder)
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        if number != current.number:
+            current = self._last_seen = self.version(number)
+        return current
 
     def partition_columns(self, version: Version) -> Schema:
         return ({PERIOD: "date"} if self.dated_by else {}) | ({BUCKET: "int"} if version.buckets else {})
