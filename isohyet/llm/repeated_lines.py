@@ -23,7 +23,7 @@ def _stretches(documents: DataFrame) -> DataFrame:
     """The maximal stretches of lines that each occur more than once: ``document``, ``start`` and their ``symbols``."""
     lines = documents.select("document", F.posexplode("lines").alias("position", "line"))
     repeated = lines.groupBy("line").count().where("count > 1")
-    symbols = lookup_table(repeated.select("line", F.monotonically_increasing_id().alias("symbol")))
+    symbols = materialize(repeated.select("line", F.monotonically_increasing_id().alias("symbol")))
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "symbol")))
     grouped = lines.join(symbols, "line").withColumn("stretch", stretch).groupBy("document", "stretch")

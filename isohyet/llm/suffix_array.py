@@ -55,7 +55,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         finished.append(ranked.where("NOT open"))
         pending, span = ranked.where("open"), 2 * span
         if pending.isEmpty():
-            return reduce(DataFrame.union, finished).select("sequence", "offset", "rank", "ranks")
+            return materialize(reduce(DataFrame.union, finished).select("sequence", "offset", "rank", "ranks"))
 
 
 def lcp_array(suffixes: DataFrame) -> DataFrame:
