@@ -1,10 +1,13 @@
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from isohyet import cli, schemas
 from isohyet.plans.importing import import_tables
+from isohyet.sources.database import Database
 from tests.support import DAY, at, catalog_of, fact_of, hourly, location, reading, rows_of, upload
 
 
@@ -73,6 +76,23 @@ def test_gold_moves_through_a_database_into_a_new_lake(spark, command, lake, tmp
     assert "mv_daily_summary/data/00000001-" in capsys.readouterr().out
 
 
+def test_an_adopted_silver_store_reaches_gold_and_a_database_with_a_new_variable(
+    spark, command, lake_options, tmp_path
+):
+    (lake, catalog), url = lake_options, f"jdbc:derby:{tmp_path}/database;create=true"
+    file, dates = tmp_path / "old/location=alder/2026/20260314.parquet", ["--dates", DAY, DAY]
+    file.parent.mkdir(parents=True)
+    pq.write_table(pa.table({"timestamp": [at(1)], "humidity_pct": [50]}), file)
+    scope, wider = [*lake, *catalog, *dates, "--targets", "alder"], [*lake, "--with-variable", "dew_point_2m"]
+
+    assert command("adopt-silver", *scope, tmp_path / "old") == 0
+    assert (command("publish", *scope, "--jdbc-url", url), command("republish", *scope)) == (0, 0)
+    assert (command("promote", *lake, "dew_point_2m"), command("migrate-nan", *wider)) == (0, 0)
+    assert command("export", *wider, url, *dates) == 0
+    stored = Database(url).read_observations(spark)
+    assert rows_of(stored, "timestamp", "humidity_pct", "dew_point_c") == [(at(1), 50.0, None)]
+
+
 def test_mistakes_in_the_scope_are_pointed_out(command, lake_options, caplog, capsys):
     options = [*lake_options[0], *lake_options[1]]
     assert command("prepare", *options, "--targets", "aldr") == 0
