@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm.arrays import bounded_slices
@@ -12,6 +12,14 @@ from isohyet.llm.arrays import bounded_slices
 # Working memory is some tens of times this, or as many times the longest text.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python about a slice at a time, unless the session has its own setting for that."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES * 7 // 8)
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as operators see it: null is empty, and bytes that are not UTF-8 are replacement characters."""
@@ -31,6 +39,7 @@ def sliced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Cut record batches by the size of their column ``text``."""
     for batch in batches:
         yield from (batch[rows] for rows in text_slices(batch["text"]))
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -39,5 +48,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from (compute(texts[rows]) for rows in text_slices(texts))
+            pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(whole_text(text))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from isohyet.llm.arrays import binary_array, bounded_slices, offsets_of
 from isohyet.llm.simple8b import BLOCK_VALUES, pack, unpack
-from isohyet.llm.texts import sliced_batches, whole_text
+from isohyet.llm.texts import sliced_batches, use_small_batches, whole_text
 from isohyet.llm.tokenizing import TextEncoder
 from isohyet.sources.files import Folder
 from isohyet.sources.task_files import open_folder
@@ -122,6 +122,7 @@ def write_token_shards(
             entry = {"task": task, "part": part, "file": name, "n_docs": shard.n_docs, "n_tokens": shard.n_tokens}
             yield pa.RecordBatch.from_pylist([entry])
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     ordered.mapInArrow(write, MANIFEST).write.parquet(f"{uri}/manifest")
