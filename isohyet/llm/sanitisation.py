@@ -96,22 +96,23 @@ class _Reader:
         return owners[is_first], terms[is_first]
 
     @staticmethod
-    def _covered(words: Words, row: int, mention: Mention) -> tuple[int, int]:
-        """The range of words that a mention touches."""
-        first, own = words.offsets[row], slice(*words.offsets[row : row + 2])
-        start, end = words.ends[own].searchsorted(mention.start, "right"), words.starts[own].searchsorted(mention.end)
-        return first + start, first + end
+    def _around(words: Words, row: int, mention: Mention, reach: int) -> np.ndarray:
+        """The numbers of the words that a mention touches, and of up to ``reach`` more on either side."""
+        first, end = words.offsets[row : row + 2]
+        low = first + words.ends[first:end].searchsorted(mention.start, "right")
+        high = first + words.starts[first:end].searchsorted(mention.end)
+        return np.arange(max(low - reach, first), min(high + reach, end))
 
     def neighbourhoods(self, texts: pa.Array) -> pa.Array:
         """For each text its entities, each with the distinct terms near it."""
         mentions = self.mentions(texts)
         rows = [row for row, found in enumerate(mentions) if found]
-        words, numbers, near = split_words(texts.take(pa.array(rows, pa.int64()))), {}, [np.empty((2, 0), np.int64)]
+        words = split_words(texts.take(pa.array(rows, pa.int64())))
+        numbers, near = {}, [np.empty((2, 0), np.int64)]
         for place, row in enumerate(rows):
             for mention in mentions[row]:
                 entity = xxhash.xxh3_64_intdigest(f"{mention.kind}:{mention.value}".encode()) >> 1
-                first, end = self._covered(words, place, mention)
-                at = np.arange(*np.clip([first - self._reach, end + self._reach], *words.offsets[place : place + 2]))
+                at = self._around(words, place, mention, self._reach)
                 near.append(np.stack([np.full(len(at), numbers.setdefault((row, entity), len(numbers))), at]))
         owners, at = np.concatenate(near, axis=1)
         owners, terms = self._with_broader(owners, words.hashes.view(np.int64)[at])
@@ -126,14 +127,22 @@ class _Reader:
         _, terms = self._with_broader(row_numbers(words.offsets), words.hashes.view(np.int64))
         return pa.record_batch(list(np.unique(terms[wanted(terms)], return_counts=True)), names=["term", "rows"])
 
-    def spans(self, texts: pa.Array, wanted: Callable) -> pa.Array:
-        """For each text its mentions, and the occurrences of wanted terms outside them."""
+    def spans(self, texts: pa.Array, risky: Callable, widespread: Callable) -> pa.Array:
+        """For each text its mentions, and outside them the occurrences of terms that may be risky.
+
+        A risky term that is not widespread occurs only in texts in which it is near a mention.
+        """
         mentions, words = self.mentions(texts), split_words(texts)
         terms = words.hashes.view(np.int64)
-        is_suspect = wanted(terms)
-        for row, found in enumerate(mentions):
-            for mention in found:
-                is_suspect[slice(*self._covered(words, row, mention))] = False
+        is_suspect = widespread(terms)
+        for row in (row for row, found in enumerate(mentions) if found):
+            near, covered = (
+                np.concatenate([self._around(words, row, mention, reach) for mention in mentions[row]])
+                for reach in (self._reach, 0)
+            )
+            own = slice(*words.offsets[row : row + 2])
+            is_suspect[own] |= np.isin(terms[own], terms[near][risky(terms[near])])
+            is_suspect[covered] = False
         at = np.flatnonzero(is_suspect)
         suspects = pa.StructArray.from_arrays([terms[at], words.starts[at], words.ends[at]], ["term", "start", "end"])
         mention_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -153,7 +162,10 @@ def _term_filter(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For the hash of each ``term`` with enough support, its greatest ``disclosure`` of any entity."""
+    """For the hash of each ``term`` with enough support, its greatest ``disclosure`` of any entity.
+
+    A term is ``widespread`` unless there is an entity that it is near in every row that holds it.
+    """
     reader = _Reader(policy)
     listed = map_texts("text", reader.neighbourhoods, "array<struct<entity long, terms array<long>>>")
     sightings = materialize(docs.select(F.xxhash64("text").alias("copy"), F.inline(listed)))
@@ -170,17 +182,18 @@ def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = lookup_table(counted.groupBy("term").agg(F.sum("rows").alias("term_rows")))
     information = F.log(docs.count() / F.col("entity_rows"))
     disclosure = F.try_divide(information + F.log(F.col("joint_rows") / F.col("term_rows")), information)
-    return pairs.join(entities, "entity").join(terms, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    widespread = F.bool_and(F.col("joint_rows") < F.col("term_rows"))
+    by_term = pairs.join(terms, "term").join(entities, "entity").groupBy("term")
+    return by_term.agg(F.max(disclosure).alias("disclosure"), widespread.alias("widespread"))
 
 
 def _replacements(docs: DataFrame, policy: Policy, chains: list[tuple]) -> DataFrame:
-    """Each ``term`` over the threshold, with its ``replacement``."""
-    risky = materialize(
-        term_disclosures(docs, policy).where(F.col("disclosure") >= policy.max_disclosure).select("term")
-    )
+    """Each ``term`` over the threshold, whether it is ``widespread``, and its ``replacement``."""
+    risky = materialize(term_disclosures(docs, policy).where(F.col("disclosure") >= policy.max_disclosure))
     steps = docs.sparkSession.createDataFrame(chains, "term long, step int, broader long, spelling string")
-    safe = steps.join(risky.toDF("broader"), "broader", "left_anti").groupBy("term").agg(F.min_by("spelling", "step"))
-    return lookup_table(risky.join(safe.toDF("term", "replacement"), "term", "left").fillna(REMOVED))
+    safe = steps.join(risky.select(F.col("term").alias("broader")), "broader", "left_anti")
+    narrowest = safe.groupBy("term").agg(F.min_by("spelling", "step").alias("replacement"))
+    return lookup_table(risky.join(narrowest, "term", "left").fillna(REMOVED))
 
 
 def _span(kind: Column, start: Column, end: Column, replacement: Column) -> Column:
@@ -197,10 +210,10 @@ def sensitive_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     reader = _Reader(policy)
     replacements = _replacements(docs, policy, reader.chains)
-    wanted = _term_filter(replacements)
+    risky, widespread = _term_filter(replacements), _term_filter(replacements.where("widespread"))
     schema = """mentions array<struct<kind string, start long, end long>>,
         suspects array<struct<term long, start long, end long>>"""
-    found = map_texts("text", lambda texts: reader.spans(texts, wanted), schema).alias("found")
+    found = map_texts("text", lambda texts: reader.spans(texts, risky, widespread), schema).alias("found")
     rows = materialize(docs.select("doc_id", digest().alias("digest"), found).select("doc_id", "digest", "found.*"))
 
     term_span = _span(F.lit("term"), *map(F.col, ["start", "end", "replacement"]))

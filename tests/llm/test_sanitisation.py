@@ -71,7 +71,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     found = term_disclosures(
         corpus(spark, map(" ".join, documents)), Policy(reach=2, min_support=6, protected=entities)
     )
-    assert_same_rows(rows_of(found), [(term, max(values)) for term, values in expected.items()])
+    assert_same_rows(rows_of(found, "term", "disclosure"), [(term, max(values)) for term, values in expected.items()])
 
 
 @pytest.mark.side_by_side
