@@ -79,7 +79,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 def _hub_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair each node with the most central node of its buckets: the one whose own buckets are the fullest."""
     ranked = members.join(texts.select("node", F.struct("centrality", "node").alias("hub")), "node")
-    hubs = lookup_table(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")))
+    hubs = materialize(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")))
     best = members.join(hubs, "bucket").groupBy("node").agg(F.max("hub")["node"].alias("partner"))
     return best.where("node != partner")
 
@@ -104,7 +104,7 @@ def _open_tiles(members: DataFrame, components: DataFrame, block_rows: int) -> D
     in_main, spread, mixed = F.col("component") == F.col("main"), F.xxhash64("node"), F.col("mixed_blocks")
     block = F.when(in_main, mixed + F.pmod(spread, "main_blocks")).otherwise(F.pmod(spread, mixed))
     to_meet = F.sequence(F.lit(0), F.when(in_main, mixed).otherwise(mixed + F.col("main_blocks")) - 1)
-    dealt = placed.join(lookup_table(layout), "bucket")
+    dealt = placed.join(materialize(layout), "bucket")
     dealt = dealt.select("bucket", "node", "component", block.alias("block"), F.explode(to_meet).alias("other"))
     return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
@@ -167,7 +167,7 @@ def _tile_pairs(tiles: DataFrame, texts: DataFrame, similarity: Similarity, fore
 def _link_texts(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each linked ``node``."""
     listed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = lookup_table(listed.groupBy("bucket").count().where("count > 1"))
+    shared = materialize(listed.groupBy("bucket").count().where("count > 1"))
     members = materialize(listed.join(shared, "bucket"))
     candidates = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     candidates = lookup_table(candidates.join(nodes.select("node", "digest", "n_shingles"), "node"))
@@ -212,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     placed = nodes.join(components, "node", "left").select(
         "digest", "first", F.coalesce("component", "node").alias("group")
     )
-    keepers = lookup_table(placed.groupBy("group").agg(F.min("first").alias("keeper")))
+    keepers = materialize(placed.groupBy("group").agg(F.min("first").alias("keeper")))
     keeper = F.coalesce("keeper", _precedence())
     verdict = [keeper["doc_id"].alias("component_id"), (keeper == _precedence()).alias("kept")]
     return rows.join(placed.join(keepers, "group"), "digest", "left").select("doc_id", "digest", "n_shingles", *verdict)
