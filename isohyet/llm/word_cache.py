@@ -10,6 +10,8 @@ from isohyet.llm.arrays import binary_array, flat_bytes, merge_lists
 
 # In UTF-8, the second last byte of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+# The characters that start with the byte C3 are accented letters, except for those with these second bytes: × and ÷.
+_NOT_LETTERS = [0x97, 0xB7]
 CUT_CHARACTERS = " \n.,"
 _SPACE, _LINE_FEED, _STOP, _COMMA = CUT_CHARACTERS.encode()
 
@@ -29,7 +31,8 @@ def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     at = np.flatnonzero((inner == _SPACE) | (inner == _LINE_FEED) | (inner == _STOP) | (inner == _COMMA)) + 2
     last = data[at - 1]
     after_space = (last <= _SPACE) | ((last >= 0x80) & np.isin(data[at - 2], _WIDE_SPACE_BYTES))
-    at = at[np.where(data[at] <= _SPACE, ~after_space, _is_letter(last))]
+    after_letter = _is_letter(last) | ((data[at - 2] == 0xC3) & ~np.isin(last, _NOT_LETTERS))
+    at = at[np.where(data[at] <= _SPACE, ~after_space, after_letter)]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[at] = is_cut[at[(data[at] == _LINE_FEED) & _is_letter(data[at + 1])] + 1] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
@@ -54,7 +57,10 @@ class WordCache:
             self._clear()
         words, offsets = cut_into_words(texts)
         coded = words.dictionary_encode()
-        entries = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument anew in every call, so that had better be the smaller one.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         if len(new):
             entries[new] = len(self._words) + np.arange(len(new))

@@ -22,7 +22,7 @@ from tests.llm.support import corpus, prose, read_rows
 from tests.support import rows_of
 
 BYTES, WORDS = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("word_bpe_49k.json")
-FRAGMENTS = [*"aAeZ09 .,\n\t\r'!é", "  ", "'s", "'ll", "the", "<|endoftext|>", "\x00", "\x1c", "\x85", "\xa0", " "]
+FRAGMENTS = [*"aAeZ09 .,\n\t\r'!é×÷", "  ", "'s", "'ll", "the", "<|endoftext|>", "\x00", "\x1c", "\x85", "\xa0", " "]
 FRAGMENTS += ["　", "́", "İ", "Σ", "ß", "ǅ", "Жук", "漢字", "🙂", "aaaaaaa", "ᄀ", "ᅡ"]
 awkward_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=8)
 quick = settings(max_examples=150, deadline=None, database=None, derandomize=True)
