@@ -123,8 +123,11 @@ def neighbour_check(
     tiles = daily_means(observations).join(reached, "location_id").withColumn("cell", F.explode("cells"))
     at_home = F.when(F.col("cell") == _own_cell(radius_km), F.col("location_id")).alias("location_id")
     reach = _chord_km(radius_km) / geo.EARTH_RADIUS_KM
+    # Tiles cost more than their bytes suggest, so their partitions are fixed and Spark does not merge them.
+    partitions = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     medians = (
         tiles.select("cell", "date", at_home, "site.*", "avg_temp_c")
+        .repartition(partitions, "cell", "date")
         .groupBy("cell", "date")
         .applyInArrow(
             lambda tile: neighbour_medians(reach, tile),
