@@ -70,7 +70,7 @@ SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRU
 OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+APACHE_TERMS = """under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -79,6 +79,24 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+APACHE_HEADER = f"Licensed {APACHE_TERMS}"
+
+APACHE_FOUNDATION_HEADER = f"""Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The
+ASF licenses this file to You {APACHE_TERMS}"""
+
+# The paragraph of a GNU header that grants the licence, and what each licence fills in.
+GNU_GRANT = """This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
+License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+version."""
+GNU_VERSIONS = {
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+}
+
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
@@ -94,7 +112,13 @@ KNOWN_TEXTS = [
     *((licence, text) for licence, (title, body) in FULL_TEXTS.items() for text in (body, f"{title}\n\n{body}")),
     *((licence, f"{opening} {name}") for licence, names in NAMES.items() for name in names for opening in OPENINGS),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
+    *(
+        (licence, GNU_GRANT.format(work, *version))
+        for licence, version in GNU_VERSIONS.items()
+        for work in ("program", "library")
+    ),
     ("Apache-2.0", APACHE_HEADER),
+    ("Apache-2.0", APACHE_FOUNDATION_HEADER),
     ("MPL-2.0", MPL_HEADER),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]

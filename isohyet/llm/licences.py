@@ -7,7 +7,7 @@ digest of what is left is joined to the digests of known licence texts. A match
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm.joins import lookup_table
@@ -45,30 +45,64 @@ def _digest(lines: Column) -> Column:
     return F.sha2(F.concat_ws("", F.split(lines, "\n")), 256)
 
 
+def _paragraphs(lines: Column | str) -> Column:
+    return F.split(lines, "\n\n+")
+
+
+def read_licence_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A ``known`` table from a folder with one file per licence, which is named after it, with or without ``.txt``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(name.alias("licence"), F.col("value").alias("text"))
+
+
 def licence_digests(known: DataFrame) -> DataFrame:
-    """The distinct ``licence`` and ``digest`` of a table of ``licence`` and ``text``, without wordless texts."""
-    digests = known.select("licence", _digest(canonical_lines(F.col("text"))).alias("digest"))
-    return digests.where(F.col("digest") != _digest(F.lit(""))).dropna().distinct()
+    """The ways in which each text of a table of ``licence`` and ``text`` can appear, unless it is wordless.
+
+    A ``layout`` is the text in one piece, or paragraph by paragraph. It has a row for each of its ``n_parts``, with
+    that part's number and ``part_digest``, beside the ``licence`` and the ``digest`` of the entire text.
+    """
+    lines, wordless = canonical_lines(F.col("text")), _digest(F.lit(""))
+    by_paragraph = F.filter(F.transform(_paragraphs(lines), _digest), lambda part: part != wordless)
+    layouts = F.explode(F.array(F.array(_digest(lines)), by_paragraph))
+    texts = known.select("licence", _digest(lines).alias("digest"), layouts.alias("parts"))
+    texts = texts.where(F.col("digest") != wordless).dropna().distinct()
+    return texts.select(
+        "licence",
+        "digest",
+        F.xxhash64("parts").alias("layout"),
+        F.size("parts").alias("n_parts"),
+        F.posexplode("parts").alias("part", "part_digest"),
+    )
+
+
+def _units(docs: DataFrame) -> DataFrame:
+    """The digest of each document, and of each of its paragraphs and lines. ``wording`` tells an id's texts apart."""
+    canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
+    by_scope = {"document": F.array("lines"), "paragraph": _paragraphs("lines"), "line": F.split("lines", "\n")}
+    wording = F.xxhash64("lines").alias("wording")
+    scopes = [F.struct(wording, F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items()]
+    units = canonical.select("doc_id", F.inline(F.array(*scopes)))
+    units = units.select("doc_id", "wording", "scope", F.posexplode("units").alias("position", "unit"))
+    return units.withColumn("part_digest", _digest(F.col("unit"))).drop("unit")
 
 
 def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Every ``doc_id``, ``licence``, ``scope``, ``position`` and ``digest`` at which a known text is found.
+    """Every ``doc_id``, ``licence``, ``scope``, ``position`` and ``digest`` at which an entire known text is found.
 
-    The scope is the entire ``document``, or else an entire ``paragraph`` or ``line`` of it, since a notice usually
-    stands within other text. The position counts paragraphs or lines from 0. A text is reported in the widest scope it
-    fills and in the narrower ones. ``known`` has ``licence`` and ``text``, and defaults to the built-in texts.
+    The scope is the entire ``document``, or, since a licence usually stands within other text, an entire ``paragraph``
+    or ``line`` of it, or a ``passage``: consecutive paragraphs that are those of the known text. The position counts
+    paragraphs or lines from 0. A text is reported in every scope that it fills, and once for identical rows. ``known``
+    has ``licence`` and ``text``, and defaults to the built-in texts.
     """
     if known is None:
         known = docs.sparkSession.createDataFrame(KNOWN_TEXTS, "licence string, text string")
-    canonical = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
-    by_scope = {"document": F.array("lines"), "paragraph": F.split("lines", "\n\n+"), "line": F.split("lines", "\n")}
-    scopes = F.array(
-        *(F.struct(F.lit(scope).alias("scope"), units.alias("units")) for scope, units in by_scope.items())
-    )
-    units = canonical.select("doc_id", F.inline(scopes)).select("doc_id", "scope", F.posexplode("units"))
-    digests = units.select("doc_id", "scope", F.col("pos").alias("position"), _digest(F.col("col")).alias("digest"))
-    found = digests.join(lookup_table(licence_digests(known)), "digest")
-    return found.select("doc_id", "licence", "scope", "position", "digest")
+    hits = _units(docs).join(lookup_table(licence_digests(known)), "part_digest")
+    hits = hits.where("n_parts = 1 OR scope = 'paragraph'").withColumn("position", F.col("position") - F.col("part"))
+    # The parts of one occurrence agree on where the text begins.
+    occurrences = hits.groupBy("doc_id", "wording", "licence", "scope", "position", "digest", "layout", "n_parts")
+    entire = occurrences.agg(F.size(F.collect_set("part")).alias("n_found")).where("n_found = n_parts")
+    scope = F.when(F.col("n_parts") > 1, "passage").otherwise(F.col("scope"))
+    return entire.select("doc_id", "licence", scope.alias("scope"), "position", "digest")
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ import textwrap
 import pytest
 
 from isohyet.llm import queries
-from isohyet.llm.known_licences import FULL_TEXTS, KNOWN_TEXTS, MIT, MPL_HEADER
-from isohyet.llm.licences import find_licences, scan_licences
+from isohyet.llm.known_licences import APACHE_HEADER, FULL_TEXTS, KNOWN_TEXTS, MIT, MPL_HEADER
+from isohyet.llm.licences import find_licences, read_licence_texts, scan_licences
 from tests.llm.support import corpus, read_rows
 from tests.support import rows_of
 
@@ -47,6 +47,45 @@ def test_restyled_texts_match_and_reworded_ones_do_not(spark):
     assert found == [(number, *case[1:]) for number, case in enumerate(cases)]
 
 
+@pytest.mark.side_by_side
+def test_a_licence_of_several_paragraphs_is_found_within_other_text_if_it_is_entire(spark):
+    grant, condition, disclaimer = MIT.split("\n\n")
+    header = textwrap.indent(APACHE_HEADER, " * ", lambda _: True)
+    texts = [
+        (1, f"/*\n{header}\n */\npackage example;"),
+        (2, f"Usage\n\nRun it.\n\n{FULL_TEXTS['BSD-3-Clause'][1]}\n\nThanks."),
+        (3, f"Intro.\n\n{MIT}\n\nAgain:\n\n{MIT}"),
+        (3, f"Intro.\n\n{MIT}\n\nAgain:\n\n{MIT}"),
+        (4, f"{grant}\n\n{condition}\n\nUse it only for good.\n\n{disclaimer}"),
+        (5, f"{condition}\n\n{grant}\n\n{disclaimer}"),
+        (6, f"{grant}\n\n{condition}\n\nThe end."),
+        (6, f"One.\n\nTwo.\n\n{disclaimer}"),
+    ]
+    assert rows_of(find_licences(corpus(spark, texts)), "doc_id", "licence", "scope", "position") == [
+        (1, "Apache-2.0", "passage", 0),
+        (2, "BSD-3-Clause", "passage", 2),
+        (3, "MIT", "passage", 1),
+        (3, "MIT", "passage", 5),
+    ]
+
+
+@pytest.mark.side_by_side
+def test_paragraphs_of_two_layouts_of_one_text_do_not_mix(spark):
+    layouts = [("Own", "Use\n\nit freely"), ("Own", "Use it\n\nfreely")]
+    known = spark.createDataFrame(layouts, "licence string, text string")
+    docs = corpus(spark, ["Intro\n\nUse\n\nfreely", "Intro\n\nUse it\n\nfreely"])
+    assert rows_of(scan_licences(docs, known)) == [(0, [], False), (1, ["Own"], False)]
+
+
+@pytest.mark.side_by_side
+def test_a_catalog_from_a_folder_of_texts(spark, tmp_path):
+    (tmp_path / "Own-1.0.txt").write_text("Use it.\n\nShare it.\n")
+    (tmp_path / "Other").write_text("Keep it.")
+    docs = corpus(spark, ["use it, share it", "Intro\nKeep it!"])
+    found = scan_licences(docs, read_licence_texts(spark, str(tmp_path)))
+    assert rows_of(found) == [(0, ["Own-1.0"], True), (1, ["Other"], False)]
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_and_a_catalog_of_ones_own(spark):
     known = spark.createDataFrame(
