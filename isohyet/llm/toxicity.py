@@ -2,8 +2,9 @@
 
 Estimated apart, two models differ by chance on every rare expression, and over a long text that noise drowns the few
 words that matter. So the classes share their counts at every order of the backoff. An expression moves to its class's
-own counts only as far as the evidence shows that it belongs to toxic text. That evidence is its continuation count, the
-number of different words it has followed, which copies of a document cannot inflate.
+own counts only as far as the evidence shows that it belongs to toxic text. That evidence is its number of witnesses:
+the texts that were the first of their class to use it after some word. A text that keeps repeating a name is one
+witness, and its copies add none.
 """
 
 import logging
@@ -28,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 WORDS = ["second_last", "last", "word"]
 CLASSES = ["toxic", "ordinary"]
+_FIRST_TEXTS = [f"first_{name}" for name in CLASSES]
+_WITNESSES = [f"{name}_witnesses" for name in CLASSES]
 DISCOUNT = 0.75
 # An expression that belongs to toxic text is taken to be so many times as frequent there. About so many are expected.
 TOXIC_RATE_RATIO = 20
@@ -107,33 +110,41 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_documents: int, max_
 
 
 def _count_orders(texts: DataFrame) -> list[DataFrame]:
-    """By class: continuation counts of words, those of bigrams, and plain counts of trigrams."""
+    """By class: continuation counts and witnesses of words, those of bigrams, and plain counts of trigrams."""
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             columns, offsets = trigrams(batch["text"])
-            toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            yield pa.record_batch([*columns, toxic.view(np.int8), (~toxic).view(np.int8)], names=WORDS + CLASSES)
-
-    schema = ", ".join([f"{name} int" for name in WORDS] + [f"{name} byte" for name in CLASSES])
-    counts, orders = texts.mapInArrow(spell_out, schema), []
+            owners = batch.select(["toxic", "number"]).take(row_numbers(offsets))
+            yield pa.record_batch([*columns, *owners.columns], names=WORDS + owners.column_names)
+
+    schema = ", ".join([*(f"{name} int" for name in WORDS), "toxic boolean", "number int"])
+    uses = texts.withColumn("number", F.hash("text")).mapInArrow(spell_out, schema)
+    by_class = [F.when(F.col("toxic") == toxic, F.col("number")) for toxic in (True, False)]
+    grams, orders = uses.select(*WORDS, *by_class).toDF(*WORDS, *_FIRST_TEXTS), []
+    counts = [F.count(first).alias(name) for first, name in zip(_FIRST_TEXTS, CLASSES)]
+    firsts = [F.min(first).alias(first) for first in _FIRST_TEXTS]
+    # A set holds at most the texts of the training sample.
+    witnesses = [F.size(F.collect_set(first)).alias(name) for first, name in zip(_FIRST_TEXTS, _WITNESSES)]
     for start in range(len(WORDS)):
-        counts = materialize(counts.groupBy(*WORDS[start:]).agg(*(F.count_if(F.col(c) > 0).alias(c) for c in CLASSES)))
-        orders.insert(0, counts)
+        grams = materialize(grams.groupBy(*WORDS[start:]).agg(*counts, *firsts, *(witnesses if start else [])))
+        orders.insert(0, grams.drop(*_FIRST_TEXTS))
     return orders
 
 
 def _without_singletons(counts: DataFrame) -> pa.Table:
     """The n-grams with a count over 1. ``singletons`` says how many others their context has; those only back off."""
-    context, is_singleton = counts.columns[:-3], F.col("toxic") + F.col("ordinary") == 1
+    context = [name for name in WORDS[:-1] if name in counts.columns]
+    is_singleton = F.col("toxic") + F.col("ordinary") == 1
     if not context:
         return counts.where(~is_singleton).withColumn("singletons", F.lit(counts.where(is_singleton).count())).toArrow()
     singletons = counts.groupBy(*context).agg(F.count_if(is_singleton).alias("singletons"))
     return counts.where(~is_singleton).join(singletons, context).toArrow()
 
 
-def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The probability that an expression with these counts belongs to toxic text, rather than to both classes alike."""
+def _evidence(grams: pa.Table, shares: np.ndarray) -> np.ndarray:
+    """The probability, by its witnesses, that each expression belongs to toxic text rather than to both classes."""
+    counts = np.column_stack([grams[name].to_numpy() for name in _WITNESSES])
     leaning = shares * [TOXIC_RATE_RATIO, 1]
     log_odds = counts @ np.log(leaning / leaning.sum() / shares) - np.log1p(len(counts) / EXPECTED_TOXIC_EXPRESSIONS)
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
@@ -149,7 +160,7 @@ def _estimate(tables: list[pa.Table]) -> list[_Order]:
             shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
         # An n-gram is a class's own at least as far as its ending is. Plain counts are no evidence, as copies add up.
         ending = np.append(own, 0)[orders[-1].grams.get_indexer(_keys(columns[1:])[1])] if orders else 0
-        own = np.maximum(ending, _evidence(counts, shares)) if length < len(WORDS) else ending
+        own = np.maximum(ending, _evidence(table, shares)) if length < len(WORDS) else ending
         blended = own[:, None] * counts / shares + (1 - own[:, None]) * counts.sum(axis=1, keepdims=True)
 
         context_keys, gram_keys = _keys(columns)

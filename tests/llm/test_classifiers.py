@@ -121,6 +121,20 @@ def test_toxic_words_and_phrases_are_learned_and_copies_mislead_nothing(spark):
         assert model.probabilities([*earlier, vocabulary]).sum(axis=0) == pytest.approx([1, 1], abs=1e-3)
 
 
+@pytest.mark.side_by_side
+def test_a_name_that_one_toxic_text_and_its_copies_dwell_on_stays_harmless(spark):
+    chance = random.Random(3)
+    # The name is made up.
+    name = "Ansa Verlo"
+    rant = f"{with_expressions(chance, [name], 900)} {with_expressions(chance, INSULTS)}"
+    toxic = [*(with_expressions(chance, INSULTS) for _ in range(40)), *(f"{rant} {number}" for number in range(20))]
+    texts = [*toxic, *(" ".join(words(chance, 120)) for _ in range(400))]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity_model(corpus(spark, texts), labels)
+    harmless, harmful = scores_of(model, spark, [with_expressions(chance, some) for some in ([name], INSULTS)])
+    assert harmless < 0.5 < harmful
+
+
 @pytest.mark.side_by_side
 def test_the_training_sample_respects_its_bounds(spark):
     docs = corpus(spark, [f"a{number:03d} b{number:03d}" for number in range(200)] + ["long " * 100])
