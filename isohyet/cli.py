@@ -31,7 +31,7 @@ from isohyet.queries import (
     streams,
     tables,
 )
-from isohyet.session import session_builder
+from isohyet.session import local_session_builder, session_builder
 from isohyet.sources import inputs
 from isohyet.sources.archive import Archive, LiveArchive, RecordedArchive
 from isohyet.sources.archive_client import ArchiveClient, RetryRule
@@ -231,6 +231,7 @@ def build_parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="new folder for the whole result, as Parquet; otherwise its start is shown")
 
     parser = argparse.ArgumentParser(prog="isohyet", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run on this machine alone, with settings for so many cores")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -283,8 +284,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error("--dates: FIRST is after LAST")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("isohyet").setLevel(logging.INFO)
+    builder = local_session_builder(cores=options.cores) if options.cores else session_builder()
     try:
-        options.command(Commands(spark or session_builder().getOrCreate(), options))
+        options.command(Commands(spark or builder.getOrCreate(), options))
     except (GateError, ArchiveUnavailable) as refusal:
         logger.error("%s", refusal)
         return 1

@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which intermediate results outlive an executor."""
 
+import os
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -22,15 +24,33 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few megabytes can be hundreds of partitions of a table, whose files one task should not write in a row.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A stage runs dozens of plans, which would push each other's compiled code out of the default cache.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file that it creates. VFORK makes that cheaper.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def session_builder(app_name: str = "isohyet") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def local_session_builder(app_name: str = "isohyet", cores: int | None = None) -> SparkSession.Builder:
+    """For one machine: shuffles and listings have as many tasks as it has cores, instead of hundreds."""
+    cores = cores or os.cpu_count()
+    builder = session_builder(app_name).master(f"local[{cores}]")
+    builder.config("spark.sql.shuffle.partitions", cores)
+    builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
+    if sys.platform == "linux":
+        builder.config("spark.driver.defaultJavaOptions", LOCAL_JAVA_OPTIONS)
+    return builder
+
+
 def configured(spark: SparkSession) -> SparkSession:
     """Let JSON repeat a member name, with the last one counting. Spark offers that choice only per session."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

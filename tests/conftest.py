@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from isohyet.session import session_builder
+from isohyet.session import local_session_builder
 from isohyet.sources.lake import Lake
 from tests import awkward_tables
 from tests.support import write_tables
@@ -16,14 +16,10 @@ STARTED = pytest.StashKey[Future]()
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # The local file system starts a process for each file that it creates, which the last option makes cheaper.
-    java_options = "-XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
     session = (
-        session_builder("isohyet-tests")
-        .master("local[*]")
+        local_session_builder("isohyet-tests")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch} {java_options}")
-        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "4")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
