@@ -13,17 +13,24 @@ from isohyet.llm.suffix_array import earlier_repeats, lcp_array, suffix_array
 from isohyet.llm.texts import digest, whole_text
 from isohyet.session import materialize
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def _numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Stored rows with numbers that rise in the given order, with gaps."""
     return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
 
 
-def _stretches(documents: DataFrame) -> DataFrame:
-    """The maximal stretches of lines that each occur more than once: ``document``, ``start`` and their ``symbols``."""
+def _stretches(documents: DataFrame, min_documents: int) -> DataFrame:
+    """The maximal stretches of lines that each occur more than once: ``document``, ``start`` and their ``symbols``.
+
+    A symbol is odd if its line is in at least ``min_documents`` documents.
+    """
     lines = documents.select("document", F.posexplode("lines").alias("position", "line"))
-    repeated = lines.groupBy("line").count().where("count > 1")
-    symbols = materialize(repeated.select("line", F.monotonically_increasing_id().alias("symbol")))
+    is_common = (F.count_distinct("document") >= min_documents).cast("long")
+    repeated = lines.groupBy("line").agg(F.count("*").alias("count"), is_common.alias("common")).where("count > 1")
+    symbol = 2 * F.monotonically_increasing_id() + F.col("common")
+    symbols = materialize(repeated.select("line", symbol.alias("symbol")))
     stretch = F.col("position") - F.row_number().over(Window.partitionBy("document").orderBy("position"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "symbol")))
     grouped = lines.join(symbols, "line").withColumn("stretch", stretch).groupBy("document", "stretch")
@@ -32,26 +39,29 @@ def _stretches(documents: DataFrame) -> DataFrame:
     )
 
 
-def find_repeated_runs(docs: DataFrame) -> DataFrame:
+def find_repeated_runs(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """For each ``doc_id`` and text ``digest`` that has any, the maximal ``runs`` of lines that occurred before.
 
-    A run is a ``start`` and an exclusive ``end``, counted in lines from 0. Lines end at line feeds and must be equal
-    byte for byte. Before means earlier in the same text, or in a document with a smaller id. Documents without an id
-    come last, those that share one are ordered by their digests, and identical rows are one document.
+    A run is a ``start`` and an exclusive ``end``, counted in lines from 0, and says of each of its lines whether it is
+    ``common``: in at least ``min_documents`` documents. Lines end at line feeds and must be equal byte for byte. Before
+    means earlier in the same text, or in a document with a smaller id. Documents without an id come last, those that
+    share one are ordered by their digests, and identical rows are one document.
     """
     lines = F.transform(F.split(whole_text(), "\n"), lambda line: digest(line))
     hashed = docs.select("doc_id", digest().alias("digest"), lines.alias("lines")).distinct()
     documents = _numbered(hashed, "document", F.asc_nulls_last("doc_id"), "digest")
 
-    stretches = _stretches(documents)
+    stretches = _stretches(documents, min_documents)
     firsts = stretches.groupBy("symbols").agg(F.min(F.struct("document", "start")).alias("place"))
     firsts = _numbered(firsts.select("symbols", "place.*"), "sequence", "document", "start")
-    copied = stretches.join(firsts, ["document", "start"], "left_anti").select("document", "start", F.size("symbols"))
+    copied = stretches.join(firsts, ["document", "start"], "left_anti").select("document", "start", "symbols")
 
     suffixes = suffix_array(firsts.select("sequence", F.posexplode("symbols").alias("offset", "symbol")))
     within = earlier_repeats(materialize(lcp_array(suffixes))).join(firsts, "sequence")
-    runs = within.select("document", (F.col("start") + F.col("offset")).alias("start"), "length").union(copied)
-    run = F.struct("start", F.col("start") + F.col("length")).cast("struct<start int, end int>")
+    own_symbols = F.slice("symbols", F.col("offset") + 1, F.col("length")).alias("symbols")
+    runs = within.select("document", (F.col("start") + F.col("offset")).alias("start"), own_symbols).union(copied)
+    run = F.struct("start", F.col("start") + F.size("symbols"), F.transform("symbols", lambda symbol: symbol % 2 == 1))
+    run = run.cast("struct<start int, end int, common array<boolean>>")
     listed = runs.groupBy("document").agg(F.sort_array(F.collect_list(run)).alias("runs"))
     return listed.join(documents, "document").select("doc_id", "digest", "runs")
 
@@ -62,31 +72,40 @@ def _lines_outside(lines: Column, runs: Column) -> Column:
     return F.flatten(F.zip_with(gap_starts, gap_ends, lambda a, b: F.slice(lines, a + 1, F.greatest(b - a, F.lit(0)))))
 
 
-def cut_repeated_runs(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def cut_repeated_runs(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_words: int = 2, min_documents: int = 10
+) -> DataFrame:
     """Each input ``row``, the runs ``removed`` from it, and the ``text`` that is left.
 
-    A run goes if it has at least ``min_lines`` lines and ``min_chars`` characters, not counting line feeds. So a short
-    line such as a closing brace goes only as part of a longer repeat. The first occurrence of a line always stays. A
-    text that loses nothing, such as a null or empty one, is unchanged. See ``find_repeated_runs`` for odd ids.
+    A run of at least ``min_lines`` lines goes if it has ``min_chars`` characters, not counting line feeds, or if it is
+    boilerplate, however short: it has ``min_words`` words in lines that are each in ``min_documents`` documents. So a
+    chance repeat such as a closing brace goes only as part of a longer repeat. The first occurrence of a line always
+    stays. A text that loses nothing, such as a null or empty one, is unchanged. See ``find_repeated_runs`` for odd ids.
     """
 
-    def is_long(run: Column) -> Column:
+    def goes(run: Column) -> Column:
         n_lines = run["end"] - run["start"]
-        n_chars = F.length(F.concat_ws("", F.slice("lines", run["start"] + 1, n_lines)))
-        return (n_lines >= min_lines) & (n_chars >= min_chars)
+        own = F.slice("lines", run["start"] + 1, n_lines)
+        common = F.concat_ws(" ", F.filter(own, lambda _, at: F.get(run["common"], at)))
+        is_long = F.length(F.concat_ws("", own)) >= min_chars
+        return (n_lines >= min_lines) & (is_long | (F.regexp_count(common, F.lit(_WORD)) >= min_words))
 
-    found = join_by_document(docs, lookup_table(find_repeated_runs(docs)))
+    found = join_by_document(docs, lookup_table(find_repeated_runs(docs, min_documents)))
     # A generator of one row makes Spark split a text once, instead of wherever the lines are used.
     lines = F.explode(F.array(F.when(F.col("runs").isNotNull(), F.split(whole_text("row.text"), "\n"))))
     split = found.select("row", "runs", lines.alias("lines"))
-    judged = split.select("row", "lines", F.coalesce(F.filter("runs", is_long), F.array()).alias("removed"))
+    removed = F.transform(F.filter("runs", goes), lambda run: run.dropFields("common"))
+    judged = split.select("row", "lines", F.coalesce(removed, F.array()).alias("removed"))
     left = F.concat_ws("\n", _lines_outside(F.col("lines"), F.col("removed")))
     return judged.select(
         "row", "removed", F.when(F.size("removed") > 0, left).otherwise(F.col("row.text")).alias("text")
     )
 
 
-def deduplicate_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_words: int = 2, min_documents: int = 10
+) -> DataFrame:
     """The rows of ``docs`` with repeated runs cut from their ``text``, without those cut down to white space."""
-    cut = cut_repeated_runs(docs, min_chars, min_lines).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
+    cut = cut_repeated_runs(docs, min_chars, min_lines, min_words, min_documents)
+    cut = cut.where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
     return cut.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

@@ -1,6 +1,8 @@
 """The suffix array and line deduplication, against sorting and searching by brute force."""
 
 import random
+import re
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -30,8 +32,11 @@ def plain_repeats(sequences):
 
 def plain_cut(texts, min_chars, min_lines=1):
     documents, gone = [text.split("\n") for text in texts], set()
+    holders = Counter(line for lines in documents for line in set(lines))
     for number, offset, length in plain_repeats(documents):
-        if length >= min_lines and sum(map(len, documents[number][offset : offset + length])) >= min_chars:
+        run = documents[number][offset : offset + length]
+        common_words = sum(len(re.findall(r"[^\W_]+", line)) for line in run if holders[line] >= 10)
+        if length >= min_lines and (sum(map(len, run)) >= min_chars or common_words >= 2):
             gone |= {(number, offset + step) for step in range(length)}
     return [
         "\n".join(line for at, line in enumerate(lines) if (n, at) not in gone) for n, lines in enumerate(documents)
@@ -74,6 +79,17 @@ def test_later_copies_of_long_enough_runs_go(spark, min_chars, min_lines):
     assert rows_of(cut) == list(enumerate(plain_cut(texts, min_chars, min_lines)))
 
 
+@pytest.mark.side_by_side
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    boilerplate = ["All rights reserved.", "Read more", "Home\nAbout\n--\nContact"]
+    endings = [*boilerplate, "And.", "}"] * 10 + ["See you soon."] * 9
+    texts = [f"own {n}\n{ending}" for n, ending in enumerate(endings)]
+    refrain = "\n".join(f"verse {n}\nLa la la." for n in range(12))
+    expected = [f"own {n}" if n >= 3 and endings[n] in boilerplate else text for n, text in enumerate(texts)]
+    result = deduplicate_lines(corpus(spark, [*texts, refrain]))
+    assert rows_of(result, "doc_id", "text") == list(enumerate([*expected, refrain]))
+
+
 @pytest.mark.side_by_side
 def test_odd_rows_keep_their_columns_and_emptied_ones_go(spark):
     passage, long_text = "p" * 50, "\n".join(map(str, range(50_000)))
