@@ -1,6 +1,6 @@
 """Removing personal data together with the words that would give it away.
 
-Masking an address is not enough if a word that occurs almost only beside it stays. As in Sanchez and Batet,
+Masking an address is not enough if a word that occurs almost only in its texts stays. As in Sanchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016), a term discloses an entity by their
 pointwise mutual information, as a share of the entity's information content::
 
@@ -37,14 +37,13 @@ _FILTER_WORDS = 2**19
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    The entities are all personal data found by pattern, and the ``protected`` names. A term occurs with an entity if it
-    is within ``reach`` words of it, and must do so in ``min_support`` different texts to count. By default one is
-    enough, since a rare surname may occur just once. ``broader`` maps a word to a more general word, which may have an
-    entry of its own.
+    The entities are all personal data found by pattern, and the ``protected`` names. A term occurs with an entity if
+    one text holds both, however far apart, and must do so in ``min_support`` different texts to count. By default one
+    is enough, since a rare surname may occur just once. ``broader`` maps a word to a more general word, which may have
+    an entry of its own.
     """
 
     max_disclosure: float = 0.98
-    reach: int = 20
     min_support: int = 1
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -72,7 +71,7 @@ class _Reader:
     """What the tasks read from texts under a policy."""
 
     def __init__(self, policy: Policy):
-        self._reach, self.chains = policy.reach, _generalisations(policy.broader)
+        self.chains = _generalisations(policy.broader)
         names = "|".join(map(re.escape, sorted(filter(None, policy.protected), key=len, reverse=True)))
         self._names = re.compile(rf"(?<!\w)(?:{names})(?!\w)", re.IGNORECASE) if names else None
         steps = pd.DataFrame(self.chains, columns=["term", "step", "broader", "spelling"]).groupby("step")
@@ -96,30 +95,25 @@ class _Reader:
         return owners[is_first], terms[is_first]
 
     @staticmethod
-    def _around(words: Words, row: int, mention: Mention, reach: int) -> np.ndarray:
-        """The numbers of the words that a mention touches, and of up to ``reach`` more on either side."""
+    def _touched(words: Words, row: int, mention: Mention) -> slice:
+        """The words that a mention touches."""
         first, end = words.offsets[row : row + 2]
         low = first + words.ends[first:end].searchsorted(mention.start, "right")
-        high = first + words.starts[first:end].searchsorted(mention.end)
-        return np.arange(max(low - reach, first), min(high + reach, end))
+        return slice(low, first + words.starts[first:end].searchsorted(mention.end))
 
-    def neighbourhoods(self, texts: pa.Array) -> pa.Array:
-        """For each text its entities, each with the distinct terms near it."""
+    def sightings(self, texts: pa.Array) -> pa.Array:
+        """For each text a list: empty without a mention, else one entry with all its distinct entities and terms."""
         mentions = self.mentions(texts)
-        rows = [row for row, found in enumerate(mentions) if found]
-        words = split_words(texts.take(pa.array(rows, pa.int64())))
-        numbers, near = {}, [np.empty((2, 0), np.int64)]
-        for place, row in enumerate(rows):
-            for mention in mentions[row]:
-                entity = xxhash.xxh3_64_intdigest(f"{mention.kind}:{mention.value}".encode()) >> 1
-                at = self._around(words, place, mention, self._reach)
-                near.append(np.stack([np.full(len(at), numbers.setdefault((row, entity), len(numbers))), at]))
-        owners, at = np.concatenate(near, axis=1)
-        owners, terms = self._with_broader(owners, words.hashes.view(np.int64)[at])
-        order, (entity_rows, entities) = np.argsort(owners), np.array(list(numbers), np.int64).reshape(-1, 2).T
-        terms = group_by_row(terms[order], owners[order], len(numbers))
-        listed = pa.StructArray.from_arrays([entities, terms], ["entity", "terms"])
-        return group_by_row(listed, entity_rows, len(texts))
+        rows = np.flatnonzero(list(map(len, mentions)))
+        entities = [
+            list({xxhash.xxh3_64_intdigest(f"{found.kind}:{found.value}".encode()) >> 1 for found in mentions[row]})
+            for row in rows
+        ]
+        words = split_words(texts.take(rows))
+        owners, terms = self._with_broader(row_numbers(words.offsets), words.hashes.view(np.int64))
+        order = np.argsort(owners, kind="stable")
+        fields = [pa.array(entities, pa.list_(pa.int64())), group_by_row(terms[order], owners[order], len(rows))]
+        return group_by_row(pa.StructArray.from_arrays(fields, ["entities", "terms"]), rows, len(texts))
 
     def frequencies(self, texts: pa.Array, wanted: Callable) -> pa.RecordBatch:
         """In how many of the texts each wanted term occurs."""
@@ -130,19 +124,16 @@ class _Reader:
     def spans(self, texts: pa.Array, risky: Callable, widespread: Callable) -> pa.Array:
         """For each text its mentions, and outside them the occurrences of terms that may be risky.
 
-        A risky term that is not widespread occurs only in texts in which it is near a mention.
+        A risky term that is not widespread occurs only in texts that have a mention.
         """
         mentions, words = self.mentions(texts), split_words(texts)
         terms = words.hashes.view(np.int64)
         is_suspect = widespread(terms)
         for row in (row for row, found in enumerate(mentions) if found):
-            near, covered = (
-                np.concatenate([self._around(words, row, mention, reach) for mention in mentions[row]])
-                for reach in (self._reach, 0)
-            )
             own = slice(*words.offsets[row : row + 2])
-            is_suspect[own] |= np.isin(terms[own], terms[near][risky(terms[near])])
-            is_suspect[covered] = False
+            is_suspect[own] |= risky(terms[own])
+            for mention in mentions[row]:
+                is_suspect[self._touched(words, row, mention)] = False
         at = np.flatnonzero(is_suspect)
         suspects = pa.StructArray.from_arrays([terms[at], words.starts[at], words.ends[at]], ["term", "start", "end"])
         mention_type = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -161,35 +152,55 @@ def _term_filter(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return lambda hashes: bitmap[hashes >> 6 & _FILTER_WORDS - 1] >> (hashes & 63) & 1 == 1
 
 
-def term_disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def _entity_groups(texts: DataFrame) -> DataFrame:
+    """For each text's ``copy`` hash, each ``group`` of its entities, and the ``entity_rows`` of any of its members.
+
+    Entities that occur in the very same texts are disclosed alike, so a list of thousands of addresses is scored once.
+    """
+    held = texts.select("copy", "rows", F.explode("entities").alias("entity"))
+    groups = held.groupBy("entity").agg(F.bit_xor("copy").alias("group"), F.sum("rows").alias("entity_rows"))
+    return materialize(held.join(lookup_table(groups), "entity").select("copy", "group", "entity_rows").distinct())
+
+
+def term_disclosures(docs: DataFrame, policy: Policy = Policy(), at_least: float | None = None) -> DataFrame:
     """For the hash of each ``term`` with enough support, its greatest ``disclosure`` of any entity.
 
-    A term is ``widespread`` unless there is an entity that it is near in every row that holds it.
+    A term is ``widespread`` unless there is an entity that occurs in every row that holds it. With ``at_least``, only
+    the terms that disclose so much are given, which is far less work.
     """
     reader = _Reader(policy)
-    listed = map_texts("text", reader.neighbourhoods, "array<struct<entity long, terms array<long>>>")
-    sightings = materialize(docs.select(F.xxhash64("text").alias("copy"), F.inline(listed)))
-    entities = lookup_table(sightings.groupBy("entity").agg(F.count("*").alias("entity_rows")))
-    pairs = sightings.select("copy", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("joint_rows"), F.count_distinct("copy").alias("support"))
-    pairs = materialize(pairs.where(F.col("support") >= policy.min_support))
-    wanted = _term_filter(pairs)
+    listed = map_texts("text", reader.sightings, "array<struct<entities array<long>, terms array<long>>>")
+    copies = docs.select(F.xxhash64("text").alias("copy"), F.inline(listed)).groupBy("copy")
+    texts = materialize(
+        copies.agg(F.count("*").alias("rows"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
+    )
+    groups, held = _entity_groups(texts), texts.select("copy", "rows", F.explode("terms").alias("term"))
+    wanted = _term_filter(held)
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (reader.frequencies(batch["text"], wanted) for batch in sliced_batches(batches))
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(count_terms, "term long, rows long")
-    terms = lookup_table(counted.groupBy("term").agg(F.sum("rows").alias("term_rows")))
-    information = F.log(docs.count() / F.col("entity_rows"))
+    terms = counted.groupBy("term").agg(F.sum("rows").alias("term_rows"))
+    information, may_reach = F.log(docs.count() / F.col("entity_rows")), F.lit(True)
+    if at_least is not None:
+        # A term in more rows falls short even if it is in all those of the entity. The one added allows for rounding.
+        most_rows = F.floor(F.col("entity_rows") * F.exp((1 - at_least) * information)) + 1
+        terms = terms.where(F.col("term_rows") <= (groups.agg(F.max(most_rows)).first()[0] or 0))
+        may_reach = F.col("term_rows") <= most_rows
+    pairs = held.join(lookup_table(terms), "term").join(groups, "copy").where(may_reach)
+    pairs = pairs.groupBy("term", "term_rows", "group", "entity_rows")
+    pairs = pairs.agg(F.sum("rows").alias("joint_rows"), F.count("*").alias("support"))
     disclosure = F.try_divide(information + F.log(F.col("joint_rows") / F.col("term_rows")), information)
     widespread = F.bool_and(F.col("joint_rows") < F.col("term_rows"))
-    by_term = pairs.join(terms, "term").join(entities, "entity").groupBy("term")
-    return by_term.agg(F.max(disclosure).alias("disclosure"), widespread.alias("widespread"))
+    by_term = pairs.where(F.col("support") >= policy.min_support).groupBy("term")
+    scored = by_term.agg(F.max(disclosure).alias("disclosure"), widespread.alias("widespread"))
+    return scored if at_least is None else scored.where(F.col("disclosure") >= at_least)
 
 
 def _replacements(docs: DataFrame, policy: Policy, chains: list[tuple]) -> DataFrame:
     """Each ``term`` over the threshold, whether it is ``widespread``, and its ``replacement``."""
-    risky = materialize(term_disclosures(docs, policy).where(F.col("disclosure") >= policy.max_disclosure))
+    risky = materialize(term_disclosures(docs, policy, at_least=policy.max_disclosure))
     steps = docs.sparkSession.createDataFrame(chains, "term long, step int, broader long, spelling string")
     safe = steps.join(risky.select(F.col("term").alias("broader")), "broader", "left_anti")
     narrowest = safe.groupBy("term").agg(F.min_by("spelling", "step").alias("replacement"))

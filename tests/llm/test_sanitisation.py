@@ -50,7 +50,8 @@ def test_long_runs_that_lead_nowhere_take_linear_time():
 
 
 @pytest.mark.side_by_side
-def test_disclosure_is_mutual_information_over_information_content(spark):
+@pytest.mark.parametrize("at_least", [None, 0.2, 0.98])
+def test_disclosure_is_mutual_information_over_information_content(spark, at_least):
     chance = random.Random(2)
     vocabulary, entities = [f"w{letter}" for letter in "abcdefghijklmnop"], ["ann", "bo", "cy"]
     documents = [chance.choices(vocabulary + entities, k=chance.randint(0, 9)) for _ in range(120)]
@@ -59,19 +60,28 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     for entity in entities:
         with_entity = [text for text in documents if entity in text]
         for term in vocabulary + entities:
-            near = [
-                t
-                for t in with_entity
-                if any(term in t[max(at - 2, 0) : at + 3] for at, w in enumerate(t) if w == entity)
-            ]
-            if len(set(map(tuple, near))) >= 6:
-                given_term = len(near) / sum(term in text for text in documents)
+            joint = [text for text in with_entity if term in text]
+            if len(set(map(tuple, joint))) >= 6:
+                given_term = len(joint) / sum(term in text for text in documents)
                 prior = len(with_entity) / len(documents)
                 expected.setdefault(term_hash(term), []).append(math.log(given_term / prior) / -math.log(prior))
     found = term_disclosures(
-        corpus(spark, map(" ".join, documents)), Policy(reach=2, min_support=6, protected=entities)
+        corpus(spark, map(" ".join, documents)), Policy(min_support=6, protected=entities), at_least
     )
-    assert_same_rows(rows_of(found, "term", "disclosure"), [(term, max(values)) for term, values in expected.items()])
+    greatest = [(term, max(values)) for term, values in expected.items() if at_least is None or max(values) >= at_least]
+    assert_same_rows(rows_of(found, "term", "disclosure"), greatest)
+
+
+@pytest.mark.side_by_side
+def test_a_term_discloses_an_entity_from_anywhere_in_its_texts(spark):
+    # The names and addresses are made up for the test.
+    filler = "word " * 300
+    texts = [f"Zorblat {filler}note{n} z@example.org" for n in range(3)]
+    texts += [f"note{n} Quenwick {gap}q@example.org" for n, gap in enumerate(["", "", filler])]
+    texts += [f"Vexmoor {filler}v@example.org w@example.org"]
+    others = [f"word note{n % 3}" for n in range(200)]
+    expected = [re.sub(r"\S+@\S+", "[email]", re.sub("Zorblat|Quenwick|Vexmoor", "[removed]", text)) for text in texts]
+    assert rows_of(sanitise(corpus(spark, texts + others)), "doc_id", "text") == list(enumerate(expected + others))
 
 
 @pytest.mark.side_by_side
