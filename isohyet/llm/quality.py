@@ -15,11 +15,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isohyet.llm.arrays import row_numbers
+from isohyet.llm.arrays import mix, row_numbers
 from isohyet.llm.joins import lookup_table
 from isohyet.llm.texts import map_texts
 from isohyet.llm.words import code_points, map_characters, words_of_code_points
@@ -43,7 +44,6 @@ _BANDS = tuple(len(edges) + 1 for edges in BAND_EDGES.values())
 CELLS = math.prod(_BANDS)
 
 _OTHER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _LINE_BREAK = range(6)
-_PHRASE_REACH = 12
 
 
 def _kind(character: str) -> int:
@@ -64,17 +64,15 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     kinds, words = map_characters(codes, _kind, np.uint8), words_of_code_points(codes, offsets)
     after_capital = np.append(False, kinds == _CAPITAL)
     after_capital[offsets] = False
-    own_words = words.hashes + row_numbers(words.offsets).astype(np.uint64)
-    # echoes[d, i]: word i is the one d + 1 places before it in the same text.
-    echoes = np.zeros((_PHRASE_REACH, len(own_words)), bool)
-    for distance in range(1, _PHRASE_REACH + 1):
-        echoes[distance - 1, distance:] = own_words[distance:] == own_words[:-distance]
+    rows = row_numbers(words.offsets).astype(np.uint64)
+    # Each word with the next one. A pair's hash depends on its text, so only repeats within one text count.
+    pairs, in_one_text = mix(words.hashes + rows)[:-1] + words.hashes[1:], rows[:-1] == rows[1:]
     counts = {
         "symbols": _count(kinds == _SYMBOL, offsets),
         "doubled_capitals": _count((kinds == _CAPITAL) & after_capital[:-1], offsets),
         "digits": _count(kinds == _DIGIT, offsets),
-        "repeated_words": _count(echoes[0], words.offsets),
-        "repeated_phrases": _count((echoes[:, :-1] & echoes[:, 1:]).any(axis=0), words.offsets),
+        "repeated_words": _count(in_one_text & (words.hashes[:-1] == words.hashes[1:]), words.offsets),
+        "repeated_phrases": _count(in_one_text & pd.Series(pairs).duplicated().to_numpy(), words.offsets),
         "punctuation": _count(kinds == _PUNCTUATION, offsets),
         "line_breaks": _count(kinds == _LINE_BREAK, offsets),
         "short_words": _count(words.ends - words.starts <= 3, words.offsets),

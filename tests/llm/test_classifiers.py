@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from isohyet.llm import queries, toxicity
-from isohyet.llm.quality import fit_quality_model, keep_good_documents, non_negative_risk
+from isohyet.llm.quality import fit_quality_model, keep_good_documents, non_negative_risk, text_statistics
 from tests.llm.support import CLASHING, corpus, prose, read_rows, words, write_corpus
 from tests.support import rows_of
 
@@ -58,6 +58,13 @@ def test_held_out_labels_language_and_source_change_no_score(spark, data_dirs, t
     assert rows_of(query(spark, altered)) == rows_of(query(spark, given))
 
 
+@pytest.mark.parametrize("size", [2, 13, 5000])
+def test_a_repeated_passage_counts_at_any_distance_but_only_within_its_text(size):
+    passage = " ".join(f"w{n}" for n in range(size))
+    statistics = text_statistics(pa.array([passage, "", passage, f"{passage} {passage}", passage]))
+    assert list(statistics["repeated_phrases"]) == [0, 0, 0, (size - 1) / (2 * size + 5), 0]
+
+
 def test_the_risk_on_negatives_is_never_below_zero():
     p, u, margins = np.array([1.0, 0.0]), np.array([0.5, 0.5]), np.array([8.0, -8.0])
     risk, slopes = non_negative_risk(margins, p, u, prior=0.9)
