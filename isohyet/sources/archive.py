@@ -1,6 +1,6 @@
 """The weather archive: the live service, or a recording of calls to it. Both follow one retry rule."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -71,20 +71,27 @@ class LiveArchive:
 
     def fetch(self, wanted: DataFrame, variables: Sequence[str] = VARIABLE_NAMES) -> DataFrame:
         client = self.client
-        schema = StructType.fromDDL(ddl(OUTCOME))
-        arrow_schema = to_arrow_schema(schema)
-
-        def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
-                    outcomes = [
-                        row | client.fetch_day(row["latitude"], row["longitude"], row["business_date"], variables)
-                        for row in batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
-                    ]
-                    yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
-
         requests = wanted.select(*PAIR, "latitude", "longitude").repartition(self.connections, *PAIR)
-        return requests.mapInArrow(fetch_partition, schema)
+        return fetch_in_tasks(requests, lambda _: client, variables)
+
+
+def fetch_in_tasks(
+    requests: DataFrame, client_for: Callable[[dict], ArchiveClient], variables: Sequence[str] = VARIABLE_NAMES
+) -> DataFrame:
+    """One OUTCOME row for each request, fetched in its task by the client that ``client_for`` gives for its row."""
+    schema = StructType.fromDDL(ddl(OUTCOME))
+    arrow_schema = to_arrow_schema(schema)
+
+    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
+                outcomes = [
+                    row | client_for(row).fetch_day(row["latitude"], row["longitude"], row["business_date"], variables)
+                    for row in batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
+                ]
+                yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+
+    return requests.mapInArrow(fetch_partition, schema)
 
 
 def replay_calls(calls: DataFrame, rule: RetryRule = RETRY_RULE) -> DataFrame:
