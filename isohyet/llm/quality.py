@@ -44,6 +44,7 @@ _BANDS = tuple(len(edges) + 1 for edges in BAND_EDGES.values())
 CELLS = math.prod(_BANDS)
 
 _OTHER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL, _LINE_BREAK = range(6)
+_LONE_PAIR_REACH = 12
 
 
 def _kind(character: str) -> int:
@@ -59,6 +60,20 @@ def _count(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(marks), offsets))
 
 
+def _repeated(pairs: np.ndarray, in_one_text: np.ndarray) -> np.ndarray:
+    """Which word pairs belong to a phrase of three or more words that occurred anywhere earlier in their text.
+
+    A pair on its own counts only close to its earlier copy, since clean prose repeats pairs such as "of the" by chance.
+    """
+    triples = pd.Series(mix(pairs[:-1]) + pairs[1:]).duplicated().to_numpy() & in_one_text[:-1] & in_one_text[1:]
+    repeated = np.zeros(len(pairs), bool)
+    repeated[:-1] |= triples
+    repeated[1:] |= triples
+    for distance in range(1, _LONE_PAIR_REACH + 1):
+        repeated[distance:] |= pairs[distance:] == pairs[:-distance]
+    return repeated & in_one_text
+
+
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     codes, offsets = code_points(texts)
     kinds, words = map_characters(codes, _kind, np.uint8), words_of_code_points(codes, offsets)
@@ -72,7 +87,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "doubled_capitals": _count((kinds == _CAPITAL) & after_capital[:-1], offsets),
         "digits": _count(kinds == _DIGIT, offsets),
         "repeated_words": _count(in_one_text & (words.hashes[:-1] == words.hashes[1:]), words.offsets),
-        "repeated_phrases": _count(in_one_text & pd.Series(pairs).duplicated().to_numpy(), words.offsets),
+        "repeated_phrases": _count(_repeated(pairs, in_one_text), words.offsets),
         "punctuation": _count(kinds == _PUNCTUATION, offsets),
         "line_breaks": _count(kinds == _LINE_BREAK, offsets),
         "short_words": _count(words.ends - words.starts <= 3, words.offsets),
