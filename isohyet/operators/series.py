@@ -1,7 +1,8 @@
 """Operators that follow a location's readings in time order.
 
 One location may hold a large share of all rows, so no window spans its readings. Windows over readings cover one
-location-day. What crosses midnight is settled on a few rows per day, whose number the calendar bounds.
+location-day. What crosses midnight is settled on a few rows per day, whose number the calendar bounds. The number of
+tasks follows the number of readings, so a task's memory does not.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -12,7 +13,7 @@ from isohyet.functions.times import HOUR, hour_start, micros_between, utc_date
 from isohyet.operators.missing import without_nan
 from isohyet.operators.runs import number_runs
 from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR
-from isohyet.session import materialize
+from isohyet.session import materialize, tasks_to_sort
 
 
 def _dated(observations: DataFrame, *measures: str) -> DataFrame:
@@ -53,14 +54,16 @@ def resample_hourly(observations: DataFrame) -> DataFrame:
 def observation_gaps(observations: DataFrame) -> DataFrame:
     """Every two successive observations of a location that are more than an hour apart."""
     day = _within_day()
-    marked = _dated(observations).withColumns(
+    tasks = tasks_to_sort(observations)
+    readings = _dated(observations).repartition(tasks, *LOCATION_DAY)
+    marked = readings.withColumns(
         {
             "follows": F.coalesce(micros_between(F.lag("timestamp").over(day), "timestamp") <= HOUR, F.lit(False)),
             "followed": F.coalesce(micros_between("timestamp", F.lead("timestamp").over(day)) <= HOUR, F.lit(False)),
         }
     )
     # Only the ends of a day's unbroken stretches can border a gap, and a day has at most 24 stretches.
-    ends = marked.where("NOT (follows AND followed)")
+    ends = marked.where("NOT (follows AND followed)").repartition(tasks, "location_id")
     length = micros_between("gap_start", "timestamp")
     return (
         ends.withColumn("gap_start", F.lag("timestamp").over(Window.partitionBy("location_id").orderBy("timestamp")))
@@ -78,7 +81,12 @@ def stuck_readings(observations: DataFrame, min_hours: float = 6) -> DataFrame:
 
     is_long = micros_between("start_time", "end_time") >= min_hours * HOUR
     day = _within_day()
-    readings = _dated(observations, "temperature_c").withColumn("closes_day", F.lead("timestamp").over(day).isNull())
+    tasks = tasks_to_sort(observations)
+    readings = (
+        _dated(observations, "temperature_c")
+        .repartition(tasks, *LOCATION_DAY)
+        .withColumn("closes_day", F.lead("timestamp").over(day).isNull())
+    )
     pieces = (
         number_runs(readings, day, continues(day, "timestamp", "timestamp"))
         .groupBy(*LOCATION_DAY, "run")
@@ -91,6 +99,7 @@ def stuck_readings(observations: DataFrame, min_hours: float = 6) -> DataFrame:
         )
         .withColumn("opens_day", F.col("run") == 1)
         .where(F.col("opens_day") | F.col("closes_day") | is_long)
+        .repartition(tasks, "location_id")
     )
     # The piece before one that opens a day is always the one that closed the location's previous day.
     history = Window.partitionBy("location_id").orderBy("start_time")
@@ -136,7 +145,8 @@ def fill_missing_temperatures(observations: DataFrame, max_span_hours: float = 6
         nearest(F.col("first"), ["location_id"], F.desc("date")).alias("after_day"),
     )
     own = anchor(measured_time, F.col("temperature_c"))
-    anchored = readings.join(materialize(around_days.where("NOT complete")), LOCATION_DAY).withColumns(
+    incomplete = readings.join(materialize(around_days.where("NOT complete")), LOCATION_DAY)
+    anchored = incomplete.repartition(tasks_to_sort(observations), *LOCATION_DAY).withColumns(
         {
             "previous": F.coalesce(nearest(own, LOCATION_DAY, F.asc("timestamp")), "before_day"),
             "next": F.coalesce(nearest(own, LOCATION_DAY, F.desc("timestamp")), "after_day"),

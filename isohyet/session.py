@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which intermediate results outlive an executor."""
 
+import math
 import os
 import sys
 import tempfile
@@ -18,6 +19,9 @@ Materialize = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# So many readings take a few hundred megabytes in a task that sorts them.
+ROWS_PER_TASK = 500_000
+
 # Results do not depend on these settings. They make plans faster, and ad hoc SQL agree with the UTC days of Gold.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -114,6 +118,15 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def tasks_to_sort(rows: DataFrame) -> int:
+    """How many tasks occupy the cluster and get no more than about ``ROWS_PER_TASK`` rows each. The rows are counted.
+
+    Spark alone would keep to its fixed number of shuffle partitions, and merge them by their compressed size. Narrow
+    readings compress so well that a task then sorts millions of them.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     columns = ", ".join(f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in schema.items())

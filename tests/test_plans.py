@@ -13,7 +13,7 @@ from isohyet import session
 from isohyet.operators import documents, locations, series, water
 from isohyet.queries import analytics, climate, climate_sql, monitoring, monitoring_sql, stages, stages_sql
 from isohyet.sources.inputs import read_table, read_tables
-from tests.support import assert_same_rows, at, rows_of, run_sql
+from tests.support import assert_same_rows, at, fact_of, reading, rows_of, run_sql
 
 
 @pytest.fixture
@@ -62,6 +62,18 @@ def test_readings_are_shuffled_by_day_and_not_by_location(spark, data_dirs, plan
     assert re.match(r" hashpartitioning\(location_id#\d+, date#", text.rpartition("Exchange")[2])
 
 
+@pytest.mark.parametrize("operator", [series.observation_gaps, series.stuck_readings, series.fill_missing_temperatures])
+def test_more_readings_are_sorted_by_more_tasks(spark, plan, monkeypatch, operator):
+    tasks = spark.sparkContext.defaultParallelism + 9
+    hours = [step + step // 50 for step in range(10 * tasks)]
+    fact = fact_of(spark, [reading("a", hour, temperature_c=hour // 30 if hour % 17 else None) for hour in hours])
+    expected = rows_of(operator(fact))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    spread = operator(fact)
+    assert re.search(rf"hashpartitioning\(location_id#\d+, date#\d+, {tasks}\)", plan(spread))
+    assert expected and rows_of(spread) == expected
+
+
 def test_attributes_beyond_the_size_limit_are_joined_with_a_salt(spark, data_dirs, plan, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     fact, dimension = read_tables(spark, data_dirs["awkward"], "hourly_observations", "locations")
