@@ -8,6 +8,7 @@ from isohyet.functions.times import DAY, utc_date
 from isohyet.operators.runs import day_runs
 from isohyet.operators.summaries import per_day
 from isohyet.schemas import LOCATION_DAY
+from isohyet.session import tasks_to_sort
 from isohyet.thresholds import THRESHOLDS, Thresholds
 
 
@@ -50,7 +51,8 @@ def rolling_rainfall_peaks(observations: DataFrame, thresholds: Thresholds = THR
     after_now = day.orderBy(F.desc("clock")).rangeBetween(Window.unboundedPreceding, -1)
     total = F.sum("today_mm").over(up_to_now) + F.zeroifnull(F.sum("yesterday_mm").over(after_now))
     levels = (
-        filed.withColumn("total", total)
+        filed.repartition(tasks_to_sort(observations), *LOCATION_DAY)
+        .withColumn("total", total)
         .where("today_mm IS NOT NULL")
         .groupBy(*LOCATION_DAY, "total")
         .agg((F.unix_date("date").cast("bigint") * DAY + F.min("clock")).alias("end"))

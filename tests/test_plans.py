@@ -125,6 +125,15 @@ def test_rolling_totals_of_a_reading_per_second_take_linear_time(spark):
     assert peaks == [(86400 * 0.25, at(24) - timedelta(seconds=1))]
 
 
+def test_rolling_totals_of_more_readings_are_sorted_by_more_tasks(spark, plan, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    readings = [reading(str(site), hour, precipitation_mm=1.5) for site in range(tasks) for hour in range(20, 30)]
+    peaks = water.rolling_rainfall_peaks(fact_of(spark, readings))
+    assert re.search(rf"hashpartitioning\(location_id#\d+, date#\d+, {tasks}\)", plan(peaks))
+    assert rows_of(peaks, "peak_24h_mm", "peak_end") == [(15.0, at(29))] * tasks
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = session.materialize(spark.range(3)).inputFiles()
     assert files and all(session.shared_folder(spark).removeprefix("file:") in file for file in files)
