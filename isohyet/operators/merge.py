@@ -13,6 +13,9 @@ from isohyet.operators.partitions import distinct_dates
 from isohyet.schemas import LOCATION_DAY, OBSERVATION_KEY, PAIR
 from isohyet.session import materialize
 
+# The length, in words of 64 bits, of the bitmap in which ``split_by_days`` marks location-days.
+_BITMAP_WORDS = 2**18
+
 
 def _side_by_side(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of both sides with their other columns as ``old`` and ``new``, null where that side has no row."""
@@ -104,6 +107,27 @@ def on_covered_days(observations: DataFrame, ranges: DataFrame) -> DataFrame:
     return observations.where(on_days("timestamp", distinct_dates(covered_days(ranges), "date")))
 
 
+def split_by_days(observations: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them: the observations that may lie on some location ``days``, and those that surely do not.
+
+    The days are hashed into a bitmap of a fixed size, so what is broadcast is bounded however many there are. A day
+    that shares its bit with one of them merely lands in the first part as well.
+    """
+
+    def word(day: Column) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64("location_id", day), 6), F.lit(_BITMAP_WORDS))
+
+    def bit(day: Column) -> Column:
+        place = F.pmod(F.xxhash64("location_id", day), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    listed, observed = F.col("date"), utc_date("timestamp")
+    bitmap = days.groupBy(word(listed).alias("word")).agg(F.bit_or(bit(listed)).alias("bits"))
+    marked = observations.join(F.broadcast(bitmap), word(observed) == F.col("word"), "left")
+    is_set = F.zeroifnull("bits").bitwiseAND(bit(observed)) != 0
+    return marked.where(is_set).drop("word", "bits"), marked.where(~is_set).drop("word", "bits")
+
+
 def join_ranges(rows: DataFrame, ranges: DataFrame, how: str, *conditions: Column) -> DataFrame:
     """Join rows, as ``row``, to the time ranges of their location that hold them, as ``range``.
 

@@ -81,7 +81,7 @@ def load_batches(run: Run, silver: DataFrame) -> Load:
     """Let each Silver batch replace its time range in the fact, unless it breaks a key or is of no target.
 
     The fact changes in one step. Only the buckets of the loaded locations are read and written, on the dates that the
-    ranges reach.
+    ranges reach. Of a large fact, the rows of other location-days in them are copied without a shuffle.
     """
     lake = run.lake
     batches = materialize(merge.vet_batches(silver, run.targets))
@@ -96,5 +96,6 @@ def load_batches(run: Run, silver: DataFrame) -> Load:
         lake.observations.rewrite(
             change.extent,
             lambda stored: merge.replace_time_ranges(stored, silver, ranges, run.started_at, lake.missing),
+            lambda stored: merge.split_by_days(stored, change.days),
         )
     return Load(batches, ranges, tallies, change)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.functions.times import utc_date
+from isohyet.functions.times import instant, utc_date
 from isohyet.operators.documents import reaches_silver, silver_rows
 from isohyet.operators.extremes import extreme_events
 from isohyet.operators.merge import surviving_rows
@@ -49,7 +49,10 @@ def corrected_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     second = _republished(run, "business_date", materialize(corrected.union(overlapping).distinct()))
 
     fact = without_nan(lake.observations.read())
-    fact = fact.join(first, OBSERVATION_KEY, "left").join(second, OBSERVATION_KEY, "left")
+    # A load stamps every row that it writes, so rows with another load time need no join to find their origin.
+    is_stamped = F.coalesce(F.col("ingested_at").isin(instant(LOADED_AT), instant(run.started_at)), F.lit(False))
+    loaded = fact.where(is_stamped).join(first, OBSERVATION_KEY, "left").join(second, OBSERVATION_KEY, "left")
+    fact = loaded.unionByName(fact.where(~is_stamped), allowMissingColumns=True)
     origin = F.coalesce("business_date", "previous_business_date").alias("business_date")
     return fact.select(*OBSERVATION_KEY, origin, "previous_business_date", *MEASURE_NAMES, "ingested_at")
 

@@ -8,9 +8,11 @@ folder of every partition. Until that file exists the change does not, and a Dat
 import json
 import uuid
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
+from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from isohyet.errors import WriteConflict
 from isohyet.functions.times import date_in, utc_date
 from isohyet.schemas import Schema, ddl
-from isohyet.session import configured, no_rows
+from isohyet.session import ROWS_PER_TASK, configured, no_rows
 from isohyet.sources.files import Folder
 
 Grain = Literal["day", "month", "year"]
@@ -199,11 +201,25 @@ class Table:
         base = self._version_to_change()
         self._commit(base, self._write(rows, base), notes)
 
-    def rewrite(self, where: Where, change: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Replace the partitions that an extent meets by what ``change`` makes of all their rows."""
+    def rewrite(
+        self,
+        where: Where,
+        change: Callable[[DataFrame], DataFrame],
+        split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None,
+        **notes: Any,
+    ) -> None:
+        """Replace the partitions that an extent meets by what ``change`` makes of all their rows.
+
+        ``split`` divides rows into those that the change may concern and those that it would leave as they are. A large
+        rewrite of a counted table copies the latter without a shuffle, into files of their own. A small one shuffles
+        all rows, which keeps a partition in one file.
+        """
         base, extent = self._version_to_change(), _extent(where)
         replaced, written = set(base.meeting(extent, base.folders)), {}
-        if extent.dates is None or extent.dates:
+        if split and sum(base.row_counts.get(partition, 0) for partition in replaced) > ROWS_PER_TASK:
+            concerned, unchanged = split(self._scan_to_sort(base, replaced))
+            written = self._write(change(concerned), base, unchanged)
+        elif extent.dates is None or extent.dates:
             written = self._write(change(self._scan(base.folders[partition] for partition in sorted(replaced))), base)
         if strays := written.keys() - base.meeting(extent, written):
             raise ValueError(f"Rows for {self.path} lie outside the partitions being rewritten: {sorted(strays)}")
@@ -247,18 +263,34 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(paths, self.file_format, ddl(self.schema), **_OPTIONS[self.file_format])
 
-    def _write(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        folder = f"data/{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+    def _scan_to_sort(self, version: Version, partitions: Iterable[str]) -> DataFrame:
+        """A scan whose tasks get about ``ROWS_PER_TASK`` rows at most, or one file, however well the files compress.
+
+        Spark spreads any scan over all cores, so partitions of like size are scanned in lots of that many rows a core.
+        """
+        lot_rows = ROWS_PER_TASK * self.spark.sparkContext.defaultParallelism
+        lots, passed = defaultdict(list), 0
+        for size, partition in sorted((version.row_counts.get(partition, 0), partition) for partition in partitions):
+            lots[passed // lot_rows].append(version.folders[partition])
+            passed += size
+        return reduce(DataFrame.union, map(self._scan, lots.values()))
+
+    def _as_stored(self, rows: DataFrame, base: Version) -> DataFrame:
         rows = rows.selectExpr(*[f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.schema.items()])
-        partitioning = list(self.partition_columns(base))
         if self.dated_by:
             rows = rows.withColumn(PERIOD, self._period(base.grain))
         if base.buckets:
             rows = rows.withColumn(BUCKET, F.expr(bucket_sql(base.buckets)))
+        return rows
+
+    def _write(self, rows: DataFrame, base: Version, unchanged: DataFrame | None = None) -> dict[str, str]:
+        folder = f"data/{base.number + 1:08d}-{uuid.uuid4().hex[:12]}"
+        partitioning = list(self.partition_columns(base))
         # Rebalancing splits a large partition over many tasks, and keeps a small one in one file.
-        arranged = rows.hint("rebalance", *partitioning).sortWithinPartitions(
-            *partitioning, *map(F.asc_nulls_last, self.keys)
-        )
+        rows = self._as_stored(rows, base).hint("rebalance", *partitioning)
+        if unchanged is not None:
+            rows = rows.union(self._as_stored(unchanged, base))
+        arranged = rows.sortWithinPartitions(*partitioning, *map(F.asc_nulls_last, self.keys))
         writer = arranged.write.format(self.file_format).options(**_OPTIONS[self.file_format])
         writer.partitionBy(*partitioning).save(f"{self.path}/{folder}")
         written = _partitions(self.folder, folder) if self.dated_by else {WHOLE: folder}
