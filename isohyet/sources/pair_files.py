@@ -26,13 +26,12 @@ from isohyet.variables import VARIABLES, Variable
 
 def _pair_files(
     spark: SparkSession,
-    path: str,
+    uri: str,
     extension: str,
     dates: Sequence[date] | None = None,
     targets: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``path``, time ``modified``, pair and ``content`` of the wanted files. Others are not opened."""
-    uri = Folder(spark, path).uri
+    """The ``path``, time ``modified`` and pair of the wanted files. No file is opened."""
     start = configured(spark).range(1, numPartitions=1)
     folders = start.mapInArrow(partial(task_files.find_folders, uri, "location="), "path string")
     spread = folders.repartition(spark.sparkContext.defaultParallelism, "path")
@@ -40,16 +39,15 @@ def _pair_files(
     files = files.withColumns({"location_id": key_location(F.col("path")), "business_date": key_date(F.col("path"))})
     on_dates = F.isnotnull("business_date") if dates is None else date_in("business_date", dates)
     files = files.where(F.col("path").endswith(f".{extension}") & on_dates)
-    if targets is not None:
-        files = files.join(targets, "location_id", "left_semi")
-    return files.mapInArrow(
-        partial(task_files.add_content, uri), schemas.ddl(dict(files.dtypes) | {"content": "binary"})
-    )
+    return files if targets is None else files.join(targets, "location_id", "left_semi")
 
 
 def read_document_folder(spark: SparkSession, path: str) -> DataFrame:
     """A store of JSON documents, as uploads. A file of zero bytes is a document with an empty body."""
-    return _pair_files(spark, path, "json").select(
+    uri = Folder(spark, path).uri
+    files = _pair_files(spark, uri, "json")
+    with_content = schemas.ddl(dict(files.dtypes) | {"content": "binary"})
+    return files.mapInArrow(partial(task_files.add_content, uri), with_content).select(
         F.shiftrightunsigned(F.xxhash64("path", "modified"), 1).alias("upload_id"),
         *PAIR,
         F.col("modified").alias("uploaded_at"),
@@ -71,6 +69,7 @@ def read_silver_folder(
     schema = schemas.silver(variables)
     integers = [name for name, sql_type in schema.items() if sql_type == "int"]
     widest = StructType.fromDDL(schemas.ddl(schema | dict.fromkeys(integers, "double")))
-    files = _pair_files(spark, path, "parquet", dates, targets).select(*PAIR, "content")
-    rows = files.mapInArrow(partial(task_files.parse_parquet, to_arrow_schema(widest)), widest)
+    uri = Folder(spark, path).uri
+    files = _pair_files(spark, uri, "parquet", dates, targets).select(*PAIR, "path")
+    rows = files.mapInArrow(partial(task_files.read_parquet, uri, to_arrow_schema(widest)), widest)
     return rows.withColumns({name: whole_number(F.col(name)) for name in integers})

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_PER_BATCH = 64
+_ROWS_PER_BATCH = 10_000
 
 
 def open_folder(uri: str) -> pafs.FileSystem:
@@ -43,37 +45,54 @@ def list_files(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
             yield pa.record_batch({"path": paths, "modified": modified})
 
 
-def add_content(uri: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the bytes of the file at each ``path`` as ``content``."""
-    files = open_folder(uri)
+def _content(files: pafs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path) as stream:
+        return stream.read()
 
-    def read(path: str) -> bytes:
-        with files.open_input_stream(path) as stream:
-            return stream.read()
 
+def add_content(uri: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the bytes of the file at each ``path`` as ``content``."""
+    read = partial(_content, open_folder(uri))
     for batch in listed:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             some = batch.slice(start, _FILES_PER_BATCH)
             yield some.append_column("content", pa.array(map(read, some["path"].to_pylist()), pa.binary()))
 
 
-def parse_parquet(schema: pa.Schema, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each ``content`` in one schema. A field that the file's own row has is taken from there.
+def read_parquet(uri: str, schema: pa.Schema, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the file at each ``path`` in one schema. A field that the file's own row has is taken from there.
 
     Other fields are cast, or null where a file lacks them. A timestamp without a zone is UTC, and loses any
-    nanoseconds.
+    nanoseconds. A task holds the bytes of one file and one batch of rows at a time, however many files it reads.
     """
+    files, types = open_folder(uri), dict(zip(schema.names, schema.types, strict=True))
+
+    def conform(rows: pa.RecordBatch, file: dict) -> pa.RecordBatch:
+        stored = dict(zip(rows.schema.names, rows.columns, strict=True))
+
+        def column(name: str, kind: pa.DataType) -> pa.Array:
+            if name in file or name not in stored:
+                return pa.repeat(pa.scalar(file.get(name), kind), len(rows))
+            return stored[name] if stored[name].type == kind else stored[name].cast(kind, safe=False)
+
+        return pa.record_batch([column(name, kind) for name, kind in types.items()], schema=schema)
+
+    def rows_of(file: dict) -> Iterator[pa.RecordBatch]:
+        if content := _content(files, file["path"]):
+            for rows in pq.ParquetFile(pa.BufferReader(content)).iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                yield conform(rows, file)
+
+    yield from _gathered(rows for batch in listed for file in batch.to_pylist() for rows in rows_of(file))
+
 
-    def conform(file: dict) -> pa.Table:
-        rows = pq.ParquetFile(pa.BufferReader(file["content"])).read(use_threads=False)
-        columns = [
-            rows[field.name].cast(field.type, safe=False)
-            if field.name not in file and field.name in rows.column_names
-            else pa.repeat(pa.scalar(file.get(field.name), field.type), len(rows))
-            for field in schema
-        ]
-        return pa.table(columns, schema=schema)
-
-    for batch in files:
-        tables = [conform(file) for file in batch.to_pylist() if file["content"]]
-        yield from pa.concat_tables([schema.empty_table(), *tables]).combine_chunks().to_batches()
+def _gathered(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small pieces into batches. Their number is limited too, as a piece of a few rows is mostly overhead."""
+    held, rows = [], 0
+    for piece in pieces:
+        if held and (len(held) == _FILES_PER_BATCH or rows + len(piece) > _ROWS_PER_BATCH):
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows = [], 0
+        held.append(piece)
+        rows += len(piece)
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
