neighbour_check: find medians a batch at a time

Symptom: neighbour_check used 2,042 CPU seconds per GB, mostly in Python.
Evidence: The median stage took 120 of 122 task seconds for only 470,021 rows, as every grid cell and date paid for its own Arrow transfer and Python call.
Fix: Sort the rows by date and cell, pass them to Python in ordinary batches and solve small groups together. Crowded cells keep the halving search, and a task holds one batch plus one group.
Effect: at 1 GB of input CPU 1717 -> 241 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 8063 -> 762 s, shuffle 3.78 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 58 -> 9 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1594 -> 228 s, shuffle 0.35 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -3,9 +3,12 @@
 The points are halved again and again. For each part, the values that are in reach of all of it are ranked once, and of
 those only the few around the middle are kept. Distances are computed just for the ring that a small part leaves open. A
 cluster that lies within the radius thus costs no distance between any two of its points.
+
+For a few points that set-up costs more than all their distances, so small tiles are compared whole, many at once.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,9 @@ from pyspark import cloudpickle
 # This code travels with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A tile is the means of one date that are within reach of one grid cell.
+TILE = ["date", "x", "y", "z"]
+
 _DISTANCES_AT_ONCE = 2**15
 # On the unit sphere this is six millimetres, far more than any rounding.
 _MARGIN = 1e-9
@@ -25,8 +31,8 @@ def unit_points(latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
 
 
 def chords(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The straight distance from each point to each other one."""
-    return np.sqrt(sum(np.subtract.outer(points[:, axis], others[:, axis]) ** 2 for axis in range(3)))
+    """The straight distance from each point to each other one. Both may be stacks of such sets, taken in pairs."""
+    return np.sqrt(sum((points[..., :, None, axis] - others[..., None, :, axis]) ** 2 for axis in range(3)))
 
 
 def middles_within(
@@ -60,14 +66,64 @@ def middles_within(
     return counts, middles
 
 
-def neighbour_medians(reach: float, tile: pa.Table) -> pa.Table:
-    """For the rows of a tile that have a ``location_id``: how many other rows are within reach, and their median."""
-    is_home = tile["location_id"].is_valid().to_numpy()
-    latitudes, longitudes, means = (tile[name].to_numpy() for name in ("latitude", "longitude", "avg_temp_c"))
-    points = unit_points(latitudes, longitudes)
-    counts, middles = middles_within(points[is_home], points, means, reach)
+def middles_of_few(
+    homes: np.ndarray, points: np.ndarray, values: np.ndarray, reach: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """``middles_within`` for homes that each have a short row of points and values of their own."""
+    near = chords(homes[:, None], points)[:, 0] <= reach
+    counts = near.sum(axis=1)
+    # NaN sorts last, behind the values that count.
+    ordered = np.sort(np.where(near, values, np.nan), axis=1)
+    ranks = np.clip(counts[:, None] // 2 + [-1, 0, 1], 0, counts[:, None] - 1)
+    return counts, np.take_along_axis(ordered, ranks, axis=1)
+
+
+def _tile_starts(tiles: pa.Table | pa.RecordBatch) -> np.ndarray:
+    keys = (tiles[name].to_numpy(zero_copy_only=False).astype(np.int64) for name in TILE)
+    return np.flatnonzero(np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0)))
+
+
+def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by tile anew, so that no tile is divided. A batch grows by one tile at most."""
+    last_tile = []
+    for batch in filter(len, batches):
+        cut = _tile_starts(batch)[-1]
+        if cut or (last_tile and last_tile[0].select(TILE)[:1] != batch.select(TILE)[:1]):
+            yield pa.Table.from_batches([*last_tile, batch[:cut]])
+            last_tile = []
+        last_tile.append(batch[cut:])
+    if last_tile:
+        yield pa.Table.from_batches(last_tile)
+
+
+def neighbour_medians(reach: float, tiles: pa.Table) -> pa.Table:
+    """For the rows that have a ``location_id``: how many others of their tile are within reach, and their median."""
+    starts, is_home = _tile_starts(tiles), tiles["location_id"].is_valid().to_numpy()
+    latitudes, longitudes, means = (tiles[name].to_numpy() for name in ("latitude", "longitude", "avg_temp_c"))
+    points, sizes = unit_points(latitudes, longitudes), np.diff(starts, append=len(tiles))
+    counts, middles = np.zeros(is_home.sum(), np.int64), np.zeros((is_home.sum(), 3))
+    is_small = sizes**2 <= _DISTANCES_AT_ONCE
+    for start, size in zip(starts[~is_small], sizes[~is_small], strict=True):
+        tile, places = slice(start, start + size), slice(is_home[:start].sum(), is_home[: start + size].sum())
+        counts[places], middles[places] = middles_within(points[tile][is_home[tile]], points[tile], means[tile], reach)
+    homes = np.flatnonzero(is_home)
+    for size in np.unique(sizes[is_small]):
+        alike, at_once = starts[sizes == size], _DISTANCES_AT_ONCE // size**2
+        for first in range(0, len(alike), at_once):
+            rows = alike[first : first + at_once, None] + np.arange(size)
+            tile, offset = np.nonzero(is_home[rows])
+            members, places = rows[tile], homes.searchsorted(rows[tile, offset])
+            counts[places], middles[places] = middles_of_few(
+                points[homes[places]], points[members], means[members], reach
+            )
     # A row's own mean is among the values, so those from it upwards move down by one rank.
     lower, upper = np.where(middles[:, :2] < means[is_home, None], middles[:, :2], middles[:, 1:]).T
     medians = np.where(counts % 2 == 0, lower, (lower + upper) / 2)
-    homes = {name: tile[name].filter(is_home) for name in ("location_id", "date", "avg_temp_c")}
-    return pa.table(homes | {"neighbours": counts - 1, "neighbour_median_c": medians})
+    own = {name: tiles[name].filter(is_home) for name in ("location_id", "date", "avg_temp_c")}
+    return pa.table(own | {"neighbours": counts - 1, "neighbour_median_c": medians})
+
+
+def medians_of_batches(reach: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``neighbour_medians`` of rows that are sorted by tile and arrive in batches of any length."""
+    for tiles in whole_tiles(batches):
+        yield from neighbour_medians(reach, tiles).to_batches()

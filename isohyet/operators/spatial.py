@@ -5,7 +5,7 @@ dense cluster: each decides about whole cells or boxes first.
 """
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.functions import geo
 from isohyet.operators.components import connected_components
 from isohyet.operators.extremes import hot_days
-from isohyet.operators.medians import neighbour_medians
+from isohyet.operators.medians import TILE, medians_of_batches
 from isohyet.operators.summaries import daily_means
 from isohyet.session import materialize
 from isohyet.thresholds import THRESHOLDS, Thresholds
@@ -114,7 +114,8 @@ def neighbour_check(
     """Compare each location's daily mean with the exact median of its neighbours' means.
 
     A day's mean goes to each of the few occupied cells within its reach, so the rows shuffled grow like the locations
-    and not like their pairs. One task then finds all medians of a cell and date together.
+    and not like their pairs. One task then finds all medians of a cell and date together. Most such tiles have only a
+    few rows, so they go to Python in sorted batches and not one by one.
     """
     placed = _placed(locations)
     occupied = materialize(placed.select(_own_cell(radius_km).alias("cell")).distinct())
@@ -126,11 +127,11 @@ def neighbour_check(
     # Tiles cost more than their bytes suggest, so their partitions are fixed and Spark does not merge them.
     partitions = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     medians = (
-        tiles.select("cell", "date", at_home, "site.*", "avg_temp_c")
-        .repartition(partitions, "cell", "date")
-        .groupBy("cell", "date")
-        .applyInArrow(
-            lambda tile: neighbour_medians(reach, tile),
+        tiles.select("cell.*", "date", at_home, "site.*", "avg_temp_c")
+        .repartition(partitions, *TILE)
+        .sortWithinPartitions(*TILE)
+        .mapInArrow(
+            partial(medians_of_batches, reach),
             "location_id string, date date, avg_temp_c double, neighbours bigint, neighbour_median_c double",
         )
     )

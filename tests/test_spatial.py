@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from isohyet.operators import medians, spatial
@@ -11,6 +12,7 @@ from isohyet.operators.components import connected_components
 from isohyet.queries import climate, climate_sql
 from isohyet.session import materialize
 from tests.support import (
+    DAY,
     NAN,
     assert_same_rows,
     catalog_of,
@@ -87,6 +89,33 @@ def test_medians_of_a_dense_cluster_are_exact_and_cost_far_less_than_its_pairs(m
     assert (fewer, more) == (8000, 16000) if degrees < 1 else more < min(3.2 * fewer, 16000**2 / 10)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_tiles_reach_python_in_batches_that_may_end_anywhere(spark, crowded_world, settings, monkeypatch, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    monkeypatch.setattr(medians, "_DISTANCES_AT_ONCE", 2**10)
+    checked = climate.neighbour_check(spark, crowded_world)
+    assert "FlatMapGroups" not in checked._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(checked), rows_of(run_sql(crowded_world, climate_sql.NEIGHBOUR_CHECK)))
+
+
+def test_batches_that_end_with_their_tiles_do_not_pile_up():
+    batches = [pa.record_batch({name: [tile, tile] for name in medians.TILE}) for tile in (1, 2, 2, 3)]
+    assert [batch["x"].to_pylist() for batch in medians.whole_tiles(batches)] == [[1] * 2, [2] * 4, [3] * 2]
+
+
+def test_neighbours_with_repeated_ids_missing_keys_and_no_readings(spark):
+    places = catalog_of(spark, "a", "a", "b", "c", location("nowhere", None), location("x") | {"location_id": None})
+    temperatures = {"a": 1.0, "b": 2.0, "c": 9.0, "nowhere": 50.0, "unknown": 60.0, None: 70.0}
+    timed = [reading(site, 0, temperature_c=value) for site, value in temperatures.items()]
+    fact = fact_of(spark, [*timed, *timed, *[row | {"timestamp": None} for row in timed], reading("a", 24)])
+    expected = [*[("a", 1.0, 3, 2.0, False)] * 2, ("b", 2.0, 3, 1.0, False), ("c", 9.0, 3, 1.0, True)]
+    assert_same_rows(
+        rows_of(spatial.neighbour_check(fact, places)),
+        [(site, of_day, *figures) for site, *figures in expected for of_day in (DAY, None)],
+    )
+    assert spatial.neighbour_check(fact_of(spark, []), places).isEmpty()
+
+
 @pytest.mark.parametrize(("gap_km", "events"), [(100.2, 2), (99.9, 1)])
 def test_two_dense_clusters_at_the_limit_are_decided_by_few_boxes(spark, monkeypatch, gap_km, events):
     chance, km, pair_counts = random.Random(2), 1 / 111.195, []
